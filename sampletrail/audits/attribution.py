@@ -19,6 +19,7 @@ from sampletrail.models.marts import VIDEO_MATCH
 from sampletrail.models.shipments import chain_shipments
 from sampletrail.operators.as_of import AsOfIndex
 from sampletrail.operators.intervals import count_overlaps
+from sampletrail.operators.joins import look_up
 from sampletrail.plans.graph import Models, open_models
 from sampletrail.schemas import SHIPMENTS
 from sampletrail.session import side_by_side
@@ -79,7 +80,7 @@ def attribution_name_vs_id(spark: SparkSession, data_dir: str) -> DataFrame:
     first_samples = summarize(sent, ["handle", "prod_contain"], first_sample="min(ngay_duyet_mau)")
     named = airings.selectExpr("*", "lower(creator_name) AS handle")
     videos = summarize(
-        named.join(first_samples, ["handle", "prod_contain"], "left"),
+        look_up(named, first_samples, ["handle", "prod_contain"]),
         ["video_id"],
         by_id="any(by_id)",
         by_name="any((first_sample <= last_aired) IS TRUE)",
@@ -109,7 +110,7 @@ def attribution_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         gmv=total("video_revenue"),
     )
     recipients = models.intervals.selectExpr("creator_id", "true AS got_any").distinct()
-    refined = per_video.join(recipients, "creator_id", "left").selectExpr(
+    refined = look_up(per_video, recipients, ["creator_id"]).selectExpr(
         "*", "if(found = 'product_not_sampled' AND got_any IS NULL, 'creator_not_sampled', found) AS reason"
     )
     return summarize(

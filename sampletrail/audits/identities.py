@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sampletrail.functions.aggregates import summarize, total
 from sampletrail.functions.text import trimmed_or_null
 from sampletrail.operators.components import connected_components, link_by_shared_value
+from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import materialize
 from sampletrail.operators.sequences import number_in_order
 from sampletrail.operators.similar import within_two_edits
@@ -31,9 +32,8 @@ def creator_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     names = open_models(spark, data_dir).pinned("name_map").drop("creator_name")
     renamed = summarize(names, ["creator_id"], handles="count(*)").where("handles > 1")
     order = ["first_seen IS NULL", "first_seen", "last_seen IS NULL", "last_seen", "creator_name_key"]
-    return number_in_order(
-        names.join(renamed, "creator_id", "left_semi"), ["creator_id"], order, ["creator_name_key", "last_seen"]
-    ).selectExpr(
+    handles = look_up(names, renamed, ["creator_id"], "left_semi")
+    return number_in_order(handles, ["creator_id"], order, ["creator_name_key", "last_seen"]).selectExpr(
         *names.columns,
         "int(place) AS name_no",
         "previous.creator_name_key AS previous_name_key",
@@ -74,7 +74,7 @@ def reused_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = summarize(
         members, ["component"], cluster_id="min(node)", cluster_size="count(*)", shared_names="sum(names)"
     )
-    return members.join(clusters, "component").selectExpr(
+    return look_up(members, clusters, ["component"]).selectExpr(
         "node AS creator_id", "cluster_id", "cluster_size", "shared_names"
     )
 
@@ -103,7 +103,7 @@ def shared_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         cluster_size="count(*)",
         cluster_shipments="sum(shipments)",
     )
-    return members.join(clusters, "component").selectExpr(
+    return look_up(members, clusters, ["component"]).selectExpr(
         "node AS name_key", "cluster_id", "cluster_size", "cluster_shipments"
     )
 

@@ -14,7 +14,7 @@ _PLAIN_FRACTION = r"\A[0-9]\.[0-9]++\z"
 
 def read_date(text: str) -> str:
     """A real day as ``yyyy-MM-dd``; anything after a following space is ignored."""
-    return f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast(left(ltrim({text}), 10) AS DATE) END"
+    return f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast({text} AS DATE) END"
 
 
 def read_bigint(text: str) -> str:
@@ -23,20 +23,26 @@ def read_bigint(text: str) -> str:
     Rounding is done on the exact decimal. Values near zero bypass it, since scaling ``1e-99999999``
     would keep a task busy for minutes.
     """
-    return f"""CASE
-        WHEN {text} = '0' THEN 0L
-        WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN bigint({text})
-        WHEN {text} RLIKE r'{_NUMBER}' THEN
-            if(abs(double({text})) < 0.25D, 0L, try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT))
-    END"""
+    rounded = "if(abs(double(number)) < 0.25D, 0L, try_cast(try_cast(number AS DECIMAL(19, 0)) AS BIGINT))"
+    return _read_number(text, "bigint", _PLAIN_INTEGER, rounded)
 
 
 def read_double(text: str) -> str:
     """Decimal text with optional sign, fraction and exponent, as a finite double."""
+    finite = "if(abs(double(number)) < double('inf'), double(number), NULL)"
+    return _read_number(text, "double", _PLAIN_FRACTION, finite)
+
+
+def _read_number(text: str, kind: str, plain: str, general: str) -> str:
+    """Cast text of the ``plain`` form, and read any other ``number`` by the ``general`` expression.
+
+    The lambda keeps that rare case out of the generated code. Inlined for every column, it makes the
+    stage's method too long for the JVM to compile, and the wide mart takes twice as long.
+    """
     return f"""CASE
-        WHEN {text} = '0' THEN 0D
-        WHEN {text} RLIKE r'{_PLAIN_FRACTION}' THEN double({text})
-        WHEN {text} RLIKE r'{_NUMBER}' THEN if(abs(double({text})) < double('inf'), double({text}), NULL)
+        WHEN {text} = '0' THEN {kind}(0)
+        WHEN {text} RLIKE r'{plain}' THEN {kind}({text})
+        WHEN {text} <> '' THEN transform(array({text}), number -> if(number RLIKE r'{_NUMBER}', {general}, NULL))[0]
     END"""
 
 

@@ -1,6 +1,12 @@
 """Text cleaning. Trimming removes spaces only, and accents are never normalised."""
 
 
+def literal(value: str) -> str:
+    """Any text as a SQL literal. All ASCII punctuation is escaped, so none of it can act as syntax."""
+    escaped = (f"\\u{ord(char):04x}" if char.isascii() and not char.isalnum() else char for char in value)
+    return f"'{''.join(escaped)}'"
+
+
 def empty_as_null(text: str) -> str:
     """Null for empty text; spaces count as a value."""
     return f"CASE WHEN {text} <> '' THEN {text} END"
@@ -22,8 +28,8 @@ def name_key(name: str) -> str:
 
 
 def mentions(text: str, *words: str) -> str:
-    """Whether the text contains any of the given constant words, in any case."""
-    return "(" + " OR ".join(f"contains(lower({text}), '{word.lower()}')" for word in words) + ")"
+    """Whether the text contains any of the given words, in any case."""
+    return "(" + " OR ".join(f"contains(lower({text}), {literal(word.lower())})" for word in words) + ")"
 
 
 def names_where(conditions: dict[str, str]) -> str:

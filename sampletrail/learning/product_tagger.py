@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.text import has_text
+from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import materialize
 from sampletrail.plans.graph import open_models
 
@@ -60,7 +61,7 @@ def train_tagger(examples: DataFrame) -> DataFrame:
 
 def tag_titles(titles: DataFrame, model: DataFrame) -> DataFrame:
     """The ``predicted`` label of each distinct title that has a known term."""
-    votes = title_terms(titles.select("title").distinct()).join(model, "term")
+    votes = look_up(title_terms(titles.select("title").distinct()), model, ["term"], "inner")
     scores = summarize(votes, ["title", "predicted"], score="round(sum(weight), 9)")
     return summarize(scores, ["title"], predicted="max_by(predicted, struct(score, predicted))")
 
@@ -90,7 +91,7 @@ def learned_product_tagger(
 
     examples = videos.where("split = 'train'")
     commonest = examples.groupBy("label").count().selectExpr("max_by(label, struct(count, label))").scalar()
-    predictions = videos.join(tag_titles(videos, train_tagger(examples)), "title", "left")
+    predictions = look_up(videos, tag_titles(videos, train_tagger(examples)), ["title"])
     tagged = materialize(predictions.select(*videos.columns, F.coalesce("predicted", commonest).alias("predicted")))
     log.info("product tagger: %s", tagger_accuracy(tagged).first().asDict())
     return tagged

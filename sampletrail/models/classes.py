@@ -32,7 +32,10 @@ def priority(creator_class: str) -> str:
 
 def class_group(creator_class: str) -> str:
     """The level that a class belongs to, or else the class itself."""
-    levels = " ".join(f"WHEN {mentions(creator_class, level)} THEN '{level}'" for level in LEVELS)
+    levels = " ".join(
+        f"WHEN contains({creator_class}, '{level}') OR contains({creator_class}, '{level.lower()}') THEN '{level}'"
+        for level in LEVELS
+    )
     return f"CASE {levels} ELSE {creator_class} END"
 
 

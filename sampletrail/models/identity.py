@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.text import has_text, name_key
+from sampletrail.operators.joins import look_up
 
 NAME_MAP_KEY = ("creator_id", "creator_name_key")
 
@@ -45,7 +46,7 @@ def resolved_names(names: DataFrame) -> DataFrame:
 def flag_resolving(names: DataFrame) -> DataFrame:
     """Add ``resolves`` to a name map. It is never stored, since any later load can turn it false."""
     flags = summarize(names, ["creator_name_key"], resolves="count(*) = 1")
-    return names.join(flags, "creator_name_key").select(*names.columns, "resolves")
+    return look_up(names, flags, ["creator_name_key"]).select(*names.columns, "resolves")
 
 
 def creator_dimension(names: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from sampletrail.models.attribution import CREDITED, SAMPLE_KEY, VALIDITY, attri
 from sampletrail.models.classes import class_group
 from sampletrail.models.products import AGENCY_VIDEO
 from sampletrail.operators.as_of import AsOfIndex
+from sampletrail.operators.joins import look_up
 
 # Upper ends of the age buckets in days, and the bucket of everything older.
 AGE_BUCKETS = (7, 14, 30, 60, 90, 180)
@@ -190,8 +191,8 @@ def shipment_mart(videos: DataFrame, intervals: DataFrame, timeline: AsOfIndex)
     per_day = summarize(known, [*VIDEO_MATCH, "time"], videos="count(*)")
     per_interval = summarize(within_validity(per_day, timeline), interval, videos="sum(videos)")
 
-    booked = intervals.where(f"{booking} IS NOT NULL").join(per_booking, booking, "left")
-    others = intervals.where(f"{booking} IS NULL").join(per_interval, interval, "left")
+    booked = look_up(intervals.where(f"{booking} IS NOT NULL"), per_booking, [booking])
+    others = look_up(intervals.where(f"{booking} IS NULL"), per_interval, interval)
     method = f"""CASE
         WHEN {booking} IS NOT NULL THEN '{COUNTED_BY_BOOKING}'
         WHEN {" AND ".join(f"{name} IS NOT NULL" for name in VIDEO_MATCH)} THEN '{COUNTED_BY_MATCH}'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from sampletrail.functions.text import empty_as_null, mentions
 from sampletrail.operators.classify import Rule, classify_repeated
+from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 
 # The labels that reports show for videos made by an agency, and for all others.
@@ -38,7 +39,7 @@ def video_notes(product_map: DataFrame, agency_list: DataFrame) -> DataFrame:
     )
     agency = agency_list.where("video_id <> ''").selectExpr("video_id", "true AS by_agency").distinct()
     unmapped = agency.join(mapped.select("video_id").distinct(), "video_id", "left_anti")
-    notes = mapped.join(agency, "video_id", "left").unionByName(unmapped, allowMissingColumns=True)
+    notes = look_up(mapped, agency, ["video_id"]).unionByName(unmapped, allowMissingColumns=True)
     return broadcast_if_small(materialize(notes))
 
 

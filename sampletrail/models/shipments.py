@@ -3,37 +3,39 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sampletrail.functions.text import empty_as_null, mentions
+from sampletrail.functions.text import empty_as_null, mentions, name_key
+from sampletrail.models.options import Options
 from sampletrail.operators.classify import Rule, classify
 from sampletrail.operators.intervals import close_intervals
+from sampletrail.operators.joins import look_up
 from sampletrail.schemas import PERSONAL_COLUMNS
 
-# Sheets with this word in their name report a sample by its product, not by the item as typed.
-PRODUCT_LEVEL_SHEET = "tavolix"
-
 # A sample is valid until the same creator gets the same product again. Chains follow the creator id, so a
 # rename does not leave two samples valid at once; the handle stands in where the id is unknown.
 CHAIN = ("coalesce(creator_id, koc_kol)", "prod_contain")
 
 
 def describe_shipments(
-    shipments: DataFrame, resolved_names: DataFrame, staff_names: DataFrame, rules: Sequence[Rule]
+    shipments: DataFrame,
+    resolved_names: DataFrame,
+    staff_names: DataFrame,
+    rules: Sequence[Rule],
+    options: Options = Options(),
 ) -> DataFrame:
     """Drop the personal data of staged shipments, and add creator id, product and staff display name."""
     published = [name for name in shipments.columns if name not in PERSONAL_COLUMNS]
-    return (
+    keyed = (
         classify(shipments, "ten_san_pham", rules, "prod_contain")
         .join(staff_names.selectExpr("raw_name AS pic", "doi_ten"), "pic", "left")
-        .join(resolved_names, F.expr("lower(koc_kol) = creator_name_key"), "left")
-        .selectExpr(
-            *published,
-            "creator_id",
-            "prod_contain",
-            f"coalesce({empty_as_null('doi_ten')}, pic) AS pic_rename",
-            f"if({mentions('sheet', PRODUCT_LEVEL_SHEET)}, prod_contain, ten_san_pham) AS product_detail",
-        )
+        .selectExpr("*", f"{name_key('koc_kol')} AS creator_name_key")
+    )
+    return look_up(keyed, resolved_names, ["creator_name_key"]).selectExpr(
+        *published,
+        "creator_id",
+        "prod_contain",
+        f"coalesce({empty_as_null('doi_ten')}, pic) AS pic_rename",
+        f"if({mentions('sheet', options.product_level_sheet)}, prod_contain, ten_san_pham) AS product_detail",
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.parsing import READERS, is_unreadable, read_bigint
-from sampletrail.functions.text import empty_as_null, has_text, trimmed_or_null
+from sampletrail.functions.text import empty_as_null, has_text, literal, trimmed_or_null
+from sampletrail.models.options import Options
 from sampletrail.schemas import PERSONAL_COLUMNS, SHIPMENT_TYPES, SNAPSHOT_TYPES
 
 # The class of a creator for whom staff entered none.
@@ -37,31 +38,28 @@ def apply_types(raw: DataFrame, types: Mapping[str, str], strict: bool = False)
     return raw.selectExpr(*typed)
 
 
-def stage_snapshots(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage_snapshots(raw: DataFrame, options: Options = Options()) -> DataFrame:
     """Type the snapshots row for row, and drop the backslashes that the export leaves in names and titles."""
     unescaped = {name: F.expr(rf"replace({name}, '\\', '')") for name in ("creator_name", "product_name")}
-    return apply_types(raw, SNAPSHOT_TYPES, strict).withColumns(unescaped)
+    return apply_types(raw, SNAPSHOT_TYPES, options.strict).withColumns(unescaped)
 
 
-def stage_shipments(
-    raw: DataFrame, staff_map: DataFrame, strict: bool = False, handle_fixes: Mapping[str, str] | None = None
-) -> DataFrame:
+def stage_shipments(raw: DataFrame, staff_map: DataFrame, options: Options = Options()) -> DataFrame:
     """Type the shipments that name a creator and a staff member, and give them that member's id.
 
     The id on the row wins over the one that ``staff_map`` has for the spelling. A spelling that the map
-    lists twice doubles its shipments. ``handle_fixes`` replaces known misspellings within handles.
+    lists twice doubles its shipments.
     """
-    handle = F.expr("replace(koc_kol, '@', '')")
-    for wrong, right in (handle_fixes or {}).items():
-        handle = F.replace(handle, F.lit(wrong), F.lit(right))
+    handle = "replace(koc_kol, '@', '')"
+    for wrong, right in options.handle_fixes.items():
+        handle = f"replace({handle}, {literal(wrong)}, {literal(right)})"
     return (
-        apply_types(raw, SHIPMENT_TYPES, strict)
+        apply_types(raw, SHIPMENT_TYPES, options.strict)
         .where(f"{has_text('koc_kol')} AND {has_text('pic')}")
         .join(staff_ids(staff_map), "pic", "left")
-        .withColumn("koc_kol", F.trim(handle))
         .selectExpr(
             "ngay_duyet_mau",
-            "koc_kol",
+            f"trim({handle}) AS koc_kol",
             "pic",
             f"coalesce(trim(phan_loai_creator), '{DEFAULT_CLASS}') AS phan_loai_creator",
             "nguon_yeu_cau",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampletrail.operators.materialize import broadcast_if_small, materialize
+from sampletrail.session import side_by_side
 
 BIN_DAYS = 32
 
@@ -34,27 +35,29 @@ class AsOfIndex:
         crowded = f"count(*) OVER ({whole}) > {BIN_DAYS}"
         ranges = states.selectExpr("*", f"{_day_number(day)} AS _from").selectExpr(
             "*",
-            f"lead(_from, 1, {_DUSK}) OVER ({history}) - 1 AS _to",
+            f"lead(_from, 1, {_DUSK}) OVER ({history}) AS _until",
             f"if({crowded}, min(unix_date({day})) OVER ({whole}), NULL) AS _earliest",
             f"if({crowded}, max(unix_date({day})) OVER ({whole}), NULL) AS _latest",
         )
-        bins = f"explode(sequence({_bin('_from')}, {_bin('_to')})) AS _bin"
+        bins = f"explode(sequence({_bin('_from')}, {_bin('_until - 1')})) AS _bin"
         binned = materialize(ranges.selectExpr("*", bins))
-        self._ranges = broadcast_if_small(binned)
-
-        extents = binned.where("_earliest IS NOT NULL").select(*keys, "_earliest", "_latest")
-        self._crowded = None if extents.isEmpty() else broadcast_if_small(materialize(extents.distinct()))
+        extents = binned.where(f"_earliest IS NOT NULL AND _until = {_DUSK}").select(*keys, "_earliest", "_latest")
+        self._ranges, self._crowded = side_by_side(
+            states.sparkSession,
+            lambda: broadcast_if_small(binned),
+            lambda: None if extents.isEmpty() else broadcast_if_small(extents),
+        )
 
     def join(self, rows: DataFrame, day: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Add the ``columns`` (default: all) of the state in effect on ``day``; null if there is none."""
         columns = self.columns if columns is None else columns
-        matches = [f"{key} = _key_{key}" for key in self.keys] + ["_day >= _from", "_day <= _to"]
+        matches = [f"{key} = _key_{key}" for key in self.keys] + ["_day >= _from", "_day < _until"]
         probes = rows.selectExpr("*", f"{_day_number(day)} AS _day")
         if self._crowded is not None:
             probes = probes.join(self._crowded, self.keys, "left")
             matches.append(f"{_bin('_day')} = _bin")
         ranges = self._ranges.selectExpr(
-            *(f"{key} AS _key_{key}" for key in self.keys), "_bin", "_from", "_to", *columns
+            *(f"{key} AS _key_{key}" for key in self.keys), "_bin", "_from", "_until", *columns
         )
         return probes.join(ranges, F.expr(" AND ".join(matches)), "left").selectExpr(*rows.columns, *columns)
 

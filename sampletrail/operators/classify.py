@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sampletrail.functions.text import literal
 from sampletrail.operators.materialize import is_small, materialize
 
 
@@ -19,18 +20,17 @@ class Rule(NamedTuple):
     and_term: str | None
     label: str
 
-    def fits(self, lowered: Column) -> Column:
+    def fits(self, lowered: str) -> str:
         """Whether the rule applies to a lower-cased text."""
-        found = lowered.contains(self.term)
-        return found if self.and_term is None else found & lowered.contains(self.and_term)
+        terms = [self.term] if self.and_term is None else [self.term, self.and_term]
+        return " AND ".join(f"contains({lowered}, {literal(term)})" for term in terms)
 
 
 def classify(rows: DataFrame, text: str, rules: Sequence[Rule], label: str) -> DataFrame:
     """Add the label of the first rule that fits the column ``text``, or null."""
-    lowered = F.col("_lowered")
-    labels = [F.when(rule.fits(lowered), rule.label) for rule in rules]
-    first = F.coalesce(*labels, F.expr("string(NULL)"))
-    return rows.withColumn("_lowered", F.lower(text)).withColumn(label, first).drop("_lowered")
+    branches = " ".join(f"WHEN {rule.fits('_lowered')} THEN {literal(rule.label)}" for rule in rules)
+    first = f"CASE {branches} END" if rules else "string(NULL)"
+    return _with_lowered(rows, text).selectExpr("* EXCEPT (_lowered)", f"{first} AS {label}")
 
 
 def classify_repeated(rows: DataFrame, text: str, rules: Sequence[Rule], label: str) -> DataFrame:
@@ -48,10 +48,13 @@ def classify_repeated(rows: DataFrame, text: str, rules: Sequence[Rule], label:
 
 def fitting_rules(rows: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per input row and rule that fits it, with ``rule_no`` and whether that rule ``wins``."""
-    lowered = F.col("_lowered")
-    numbers = F.array(*(F.when(rule.fits(lowered), rule.number) for rule in rules)).cast("array<bigint>")
+    numbers = ", ".join(f"if({rule.fits('_lowered')}, {rule.number}L, NULL)" for rule in rules)
     return (
-        rows.withColumn("_lowered", F.lower(text))
-        .select("*", F.posexplode(F.array_compact(numbers)).alias("_place", "rule_no"))
-        .selectExpr(*rows.columns, "rule_no", "_place = 0 AS wins")
+        _with_lowered(rows, text)
+        .selectExpr("*", f"posexplode(array_compact(array({numbers}))) AS (_place, rule_no)")
+        .selectExpr(*rows.columns, "bigint(rule_no) AS rule_no", "_place = 0 AS wins")
     )
+
+
+def _with_lowered(rows: DataFrame, text: str) -> DataFrame:
+    return rows.selectExpr("*", f"lower({text}) AS _lowered")

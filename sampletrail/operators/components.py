@@ -5,13 +5,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from sampletrail.functions.aggregates import summarize
+from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import materialize
 
 
 def link_by_shared_value(memberships: DataFrame, node: str, *value: str) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes with the same ``value``: a star each, never all pairs."""
     hubs = summarize(memberships, value, a=f"min({node})", members="count(*)").where("members > 1")
-    return memberships.join(hubs, list(value)).selectExpr("a", f"{node} AS b")
+    return look_up(memberships, hubs, value, "inner").selectExpr("a", f"{node} AS b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

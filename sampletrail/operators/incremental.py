@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.periods import DayRange
+from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.sources.table import Part, Table, Version, day_slots
 
@@ -34,7 +35,7 @@ def grow_schema(stored: StructType, batch: StructType, allow_missing: bool = Fal
 
 def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in the batch. A key with a null matches nothing."""
-    return rows.join(batch.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+    return look_up(rows, batch.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
 def append(table: Table, batch: DataFrame, batch_id: int | None = None) -> None:
@@ -44,19 +45,23 @@ def append(table: Table, batch: DataFrame, batch_id: int | None = None) -> None:
     _swap(table, base, schema, [], table.write(batch), batch_id)
 
 
+def cut_at(table: Table, ranges: Sequence[DayRange]) -> None:
+    """Split the folders that cross an end of any of the ranges. The table's rows stay the same."""
+    base, spans = table.current(), [day_slots(days) for days in ranges]
+    cuts = {cut for first, last in spans for cut in (first, last + 1)}
+    dated = [part for part in base.parts if part.first is not None]
+    crossing = [part for part in dated if not cuts.isdisjoint(range(part.first + 1, part.last + 1))]
+    if crossing:
+        spans += [(part.first, part.last) for part in crossing]
+        _swap(table, base, base.schema, crossing, table.write(table.scan(crossing, base.schema), spans))
+
+
 def replace_days(table: Table, days: DayRange, written: Sequence[Part], schema: StructType) -> None:
     """Put ``written`` folders in place of all stored rows of ``days``, also of days that they lack."""
-    base = table.current()
-    first, last = day_slots(days)
-    touched = [part for part in base.parts if part.overlaps(first, last)]
-    straddling = [part for part in touched if part.first < first or part.last > last]
-    rest = []
-    if straddling:
-        outside = f"{table.partitioning.slot} NOT BETWEEN {first} AND {last}"
-        spans = [(first, last), *((part.first, part.last) for part in straddling)]
-        rest = table.write(table.scan(straddling, base.schema).where(outside), spans)
-    schema = grow_schema(base.schema, schema, allow_missing=True)
-    _swap(table, base, schema, touched, [*rest, *written])
+    cut_at(table, [days])
+    base, (first, last) = table.current(), day_slots(days)
+    replaced = [part for part in base.parts if part.overlaps(first, last)]
+    _swap(table, base, grow_schema(base.schema, schema, allow_missing=True), replaced, written)
 
 
 def replace_partitions(table: Table, batch: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sampletrail.functions.periods import DayRange
 from sampletrail.models import attribution, identity, marts, products, staging
+from sampletrail.models.options import Options
 from sampletrail.models.shipments import chain_shipments, describe_shipments
 from sampletrail.operators.as_of import AsOfIndex
 from sampletrail.operators.classify import Rule
@@ -26,11 +27,11 @@ class Models:
     consumer reads and types only the columns that it needs.
     """
 
-    def __init__(self, tables: ExportFolder | Warehouse, strict: bool = False, **ready: Any) -> None:
+    def __init__(self, tables: ExportFolder | Warehouse, options: Options = Options(), **ready: Any) -> None:
         self.tables = tables
         self.spark = tables.spark
         self.raw = tables.raw
-        self.strict = strict
+        self.options = options
         for name, model in ready.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
                 raise ValueError(f"there is no model {name!r}")
@@ -54,8 +55,8 @@ class Models:
         )
         return Models(
             self.tables,
-            self.strict,
-            shipments=staging.stage_shipments(log, self.raw("pic_user_map"), self.strict),
+            self.options,
+            shipments=self.stage(log),
             rules=self.rules,
             resolved_names=resolved,
             tagged_snapshots=tagged,
@@ -68,12 +69,16 @@ class Models:
 
     def snapshots_in(self, days: DayRange | None) -> DataFrame:
         """The typed snapshots of some days, or all of them."""
-        return staging.stage_snapshots(self.raw(SNAPSHOTS, days), self.strict)
+        return staging.stage_snapshots(self.raw(SNAPSHOTS, days), self.options)
 
     @cached_property
     def shipments(self) -> DataFrame:
         """Typed shipments, still with personal data."""
-        return staging.stage_shipments(self.raw(SHIPMENTS), self.raw("pic_user_map"), self.strict)
+        return self.stage(self.raw(SHIPMENTS))
+
+    def stage(self, shipment_log: DataFrame) -> DataFrame:
+        """Type any raw shipments."""
+        return staging.stage_shipments(shipment_log, self.raw("pic_user_map"), self.options)
 
     @cached_property
     def rules(self) -> list[Rule]:
@@ -98,8 +103,11 @@ class Models:
     @cached_property
     def intervals(self) -> DataFrame:
         """Shipments with creator, product and validity."""
-        described = describe_shipments(self.shipments, self.resolved_names, self.raw("pic_team"), self.rules)
-        return materialize(chain_shipments(described))
+        return materialize(chain_shipments(self.describe(self.shipments)))
+
+    def describe(self, shipments: DataFrame) -> DataFrame:
+        """Give any typed shipments their creator, product and staff name."""
+        return describe_shipments(shipments, self.resolved_names, self.raw("pic_team"), self.rules, self.options)
 
     @cached_property
     def timeline(self) -> AsOfIndex:
@@ -167,8 +175,8 @@ def _stored(table: str) -> cached_property:
 class StoredModels(Models):
     """The models of a warehouse: what it publishes is read, the rest is derived from its raw layer."""
 
-    def __init__(self, warehouse: Warehouse, strict: bool = False) -> None:
-        super().__init__(warehouse, strict)
+    def __init__(self, warehouse: Warehouse, options: Options = Options()) -> None:
+        super().__init__(warehouse, options)
         self.warehouse = warehouse
 
     name_map = _stored("creator_name_map")
@@ -185,12 +193,12 @@ class StoredModels(Models):
         return self.warehouse.table("mart_data").read(*days).where(_dated_in(days))
 
 
-def open_models(spark: SparkSession, data_dir: str, strict: bool = False) -> Models:
+def open_models(spark: SparkSession, data_dir: str, options: Options = Options()) -> Models:
     """The models behind a folder, which is either a built warehouse or a folder of exports."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.exists():
-        return StoredModels(warehouse, strict)
-    return Models(ExportFolder(spark, data_dir), strict)
+        return StoredModels(warehouse, options)
+    return Models(ExportFolder(spark, data_dir), options)
 
 
 def _dated_in(days: tuple[DayRange, ...]) -> str:

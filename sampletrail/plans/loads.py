@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sampletrail.functions.periods import DayRange
-from sampletrail.operators.incremental import grow_schema, replace_days
+from sampletrail.operators.incremental import cut_at, grow_schema, replace_days
 from sampletrail.plans.warehouse import Warehouse
 from sampletrail.schemas import LOOKUP_COLUMNS, SNAPSHOTS, SOURCE_COLUMNS
 from sampletrail.session import side_by_side
@@ -164,6 +164,7 @@ def load_chunked(
 
     removed = warehouse.raw(SNAPSHOTS, days).count() if base.parts else 0
     changing = [chunk for chunk in chunks if sizes[chunk] or _parts_in(base.parts, chunk)]
+    cut_at(target, changing)
     budget = rows_per_pass or max(sizes.total() // MAX_PASSES + 1, MIN_ROWS_PER_PASS)
     for group in _passes(changing, sizes, budget):
         rows = source.extract(SNAPSHOTS, DayRange(group[0].first, group[-1].last))

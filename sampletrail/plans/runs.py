@@ -12,6 +12,7 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from sampletrail.functions.periods import DayRange
+from sampletrail.models.options import Options
 from sampletrail.plans.builds import Scope, build
 from sampletrail.plans.graph import StoredModels
 from sampletrail.plans.loads import load_lookups, load_raw
@@ -60,15 +61,15 @@ class RunLog:
 
 
 def run_full_rebuild(
-    warehouse: Warehouse, source: Source, chunk_days: int = 30, strict: bool = False
+    warehouse: Warehouse, source: Source, chunk_days: int = 30, options: Options = Options()
 ) -> RunLog:
     """The weekly run: land everything and rebuild every table, which picks up edits to old shipments."""
-    run = RunLog(warehouse, "full_rebuild", chunk_days=chunk_days, strict=strict)
+    run = RunLog(warehouse, "full_rebuild", chunk_days=chunk_days, **asdict(options))
     with run.step("load_raw") as entry:
         entry["loads"] = [asdict(report) for report in load_raw(warehouse, source, chunk_days=chunk_days)]
     with run.step("load_lookups") as entry:
         entry["loads"] = [asdict(report) for report in load_lookups(warehouse, source)]
-    return _publish(run, warehouse, Scope(full_refresh=True), PUBLISHED, strict)
+    return _publish(run, warehouse, Scope(full_refresh=True), PUBLISHED, options)
 
 
 def run_daily(
@@ -77,32 +78,32 @@ def run_daily(
     as_of: date,
     days: int = 7,
     months: str | Sequence[str] = (),
-    strict: bool = False,
+    options: Options = Options(),
 ) -> RunLog:
     """The daily run: reload the latest snapshots and the whole shipment log, then update every table.
 
     Load and build share one window. If they differed, loaded days could silently miss the marts.
     """
     scope = Scope(as_of, days, months)
-    run = RunLog(warehouse, "daily", **asdict(scope), strict=strict)
+    run = RunLog(warehouse, "daily", **asdict(scope), **asdict(options))
     with run.step("load_raw") as entry:
         reports = load_raw(warehouse, source, [SNAPSHOTS, SHIPMENTS], DayRange.trailing(as_of, days))
         entry["loads"] = [asdict(report) for report in reports]
-    return _publish(run, warehouse, scope, PUBLISHED, strict)
+    return _publish(run, warehouse, scope, PUBLISHED, options)
 
 
 def run_build(
-    warehouse: Warehouse, scope: Scope = Scope(), tables: Sequence[str] = PUBLISHED, strict: bool = False
+    warehouse: Warehouse, scope: Scope = Scope(), tables: Sequence[str] = PUBLISHED, options: Options = Options()
 ) -> RunLog:
     """Build some or all published tables from the raw layer as it is."""
     if unknown := [name for name in tables if name not in PUBLISHED]:
         raise ValueError(f"unknown tables {unknown}; choose from {list(PUBLISHED)}")
-    run = RunLog(warehouse, "build", **asdict(scope), tables=tables, strict=strict)
-    return _publish(run, warehouse, scope, tables, strict)
+    run = RunLog(warehouse, "build", **asdict(scope), tables=tables, **asdict(options))
+    return _publish(run, warehouse, scope, tables, options)
 
 
-def _publish(run: RunLog, warehouse: Warehouse, scope: Scope, tables: Sequence[str], strict: bool) -> RunLog:
-    models = StoredModels(warehouse, strict)
+def _publish(run: RunLog, warehouse: Warehouse, scope: Scope, tables: Sequence[str], options: Options) -> RunLog:
+    models = StoredModels(warehouse, options)
     for name in PUBLISHED:
         if name in tables:
             with run.step(name) as entry:

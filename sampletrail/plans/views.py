@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sampletrail.models import classes
 from sampletrail.models.attribution import airings, attribute
+from sampletrail.models.options import Options
 from sampletrail.plans.graph import open_models
 
 
 def stage_performance(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The video snapshots, typed and cleaned. If ``strict``, an unreadable date or number is an error."""
-    return open_models(spark, data_dir, strict).snapshots
+    return open_models(spark, data_dir, Options(strict)).snapshots
 
 
 def stage_shipments(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The shipment log, typed and cleaned, with the id of each shipment's staff member."""
-    return open_models(spark, data_dir, strict).shipments
+    return open_models(spark, data_dir, Options(strict)).shipments
 
 
 def valid_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from sampletrail.models.identity import NAME_MAP_KEY
 from sampletrail.schemas import RAW_COLUMNS, SNAPSHOT_DAY, SNAPSHOTS
 from sampletrail.session import tune
 from sampletrail.sources.files import Folder
-from sampletrail.sources.table import HASH_SLOTS, Partitioning, Table
+from sampletrail.sources.table import Partitioning, Table
 
 # The published tables, each after those that it is built from.
 PUBLISHED = (
@@ -27,6 +27,7 @@ PUBLISHED = (
 )
 
 _GIB = 1024**3
+_HASH_SLOTS = 4096
 
 
 @dataclass(frozen=True)
@@ -35,19 +36,27 @@ class Layout:
 
     days_per_folder: int = 1
     hash_folders: int = 64
+    gather: bool = True
 
     @classmethod
     def for_size(cls, source_bytes: int) -> Layout:
-        """A folder per day once a day fills a Parquet file; below that, fewer and larger folders."""
-        return cls(1 if source_bytes >= 32 * _GIB else 32, min(1 + source_bytes // _GIB, HASH_SLOTS))
+        """A folder per day once a day fills a Parquet file; below that, few folders and no shuffle for them."""
+        if source_bytes < 32 * _GIB:
+            return cls(days_per_folder=32, hash_folders=1, gather=False)
+        return cls(hash_folders=min(source_bytes // (8 * _GIB), _HASH_SLOTS))
 
     def by_day(self, day: str) -> Partitioning:
         """Partition by a date expression."""
-        return Partitioning.by_day(day, self.days_per_folder)
+        return Partitioning(f"unix_date({day})", self.days_per_folder, self.gather)
+
+    def by_month(self, label: str) -> Partitioning:
+        """Partition by a month given as ``yyyy-MM``, always with a folder for each."""
+        return Partitioning(f"unix_date(date({label} || '-01'))", 1, self.gather)
 
     def by_hash(self, keys: Sequence[str]) -> Partitioning:
         """Partition by the hash of key expressions."""
-        return Partitioning.by_hash(keys, self.hash_folders)
+        slot = f"pmod(xxhash64({', '.join(keys)}), {_HASH_SLOTS})"
+        return Partitioning(slot, max(_HASH_SLOTS // self.hash_folders, 1), self.gather)
 
 
 class Warehouse:
@@ -61,7 +70,7 @@ class Warehouse:
             SNAPSHOTS: layout.by_day(read_date(SNAPSHOT_DAY)),
             "creator_name_map": layout.by_hash(NAME_MAP_KEY),
             "mart_data": layout.by_day(SNAPSHOT_DAY),
-            "mart_data_agg": Partitioning.by_day("date(thang || '-01')", 1),
+            "mart_data_agg": layout.by_month("thang"),
         }
 
     def exists(self) -> bool:
@@ -81,6 +90,10 @@ class Warehouse:
             return self.table(table).read()
         return self.table(table).read(days).where(days.holds_text(SNAPSHOT_DAY))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table's current version needs. The library itself never removes data."""
+        return [folder for name in (*RAW_COLUMNS, *PUBLISHED) for folder in self.table(name).unused_folders()]
+
     def register_views(self) -> None:
         """Make the current version of each published table available to ``spark.sql`` under its name."""
         for name in PUBLISHED:

@@ -19,19 +19,27 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash the lookup side of a shuffled join when its partitions prove small, so wide rows are not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM never compiles a longer method, and typing 24 columns in one stage generates one.
+    # The JVM would only interpret a longer generated method.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # All-text Parquet compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# These can only be chosen when a session starts.
+START_UP = {
+    "spark.ui.enabled": "false",
+    # A run generates several times the hundred classes that Spark caches by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each expression's Python call site multiplies the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _CHECKPOINT_SETUP = Lock()
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Get a tuned session. The master and the cluster's resources come from spark-submit or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return tune(builder.config(map=settings or {}).getOrCreate())
+    return tune(SparkSession.builder.appName(app_name).config(map=START_UP | (settings or {})).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

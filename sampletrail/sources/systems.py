@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sampletrail.functions.parsing import read_date
 from sampletrail.functions.periods import DayRange
 from sampletrail.functions.text import empty_as_null
-from sampletrail.schemas import RAW_COLUMNS, SHIPMENTS, SNAPSHOT_DAY, SNAPSHOTS
+from sampletrail.schemas import RAW_COLUMNS, SHIPMENT_SYSTEM_NAMES, SHIPMENTS, SNAPSHOT_DAY, SNAPSHOTS
 from sampletrail.session import tune
 from sampletrail.sources.files import Folder
 
@@ -162,6 +163,26 @@ class CombinedSource:
         return self._owners[SNAPSHOTS].snapshots_per_day()
 
 
+def databases(spark: SparkSession, description: Sequence[Mapping[str, Any]]) -> CombinedSource:
+    """The JDBC sources described by a list of ``{"url", "properties", "tables"}``.
+
+    ``tables`` maps a raw table to ``{"table", "extra_columns", "source_names"}``, all optional. Values of
+    ``properties`` may name environment variables as ``${NAME}``, which keeps passwords out of files.
+    """
+
+    def extract(name: str, spec: Mapping[str, Any]) -> Extract:
+        columns = (*RAW_COLUMNS[name], *spec.get("extra_columns", ()))
+        usual_names = SHIPMENT_SYSTEM_NAMES if name == SHIPMENTS else {}
+        return Extract(spec.get("table", name), columns, spec.get("source_names", usual_names))
+
+    def database(system: Mapping[str, Any]) -> JdbcSource:
+        properties = {key: os.path.expandvars(value) for key, value in system.get("properties", {}).items()}
+        extracts = {name: extract(name, spec) for name, spec in system["tables"].items()}
+        return JdbcSource(spark, system["url"], properties, **extracts)
+
+    return CombinedSource(*map(database, description))
+
+
 def export_schema(columns: Sequence[str]) -> str:
     """The schema of an all-text export. The number of a product rule is the only column that is not text."""
     return ", ".join(f"`{name}` {'BIGINT' if name == 'rule_no' else 'STRING'}" for name in columns)

@@ -19,24 +19,17 @@ from pyspark.sql.types import StructType
 from sampletrail.functions.periods import DayRange
 from sampletrail.sources.files import Folder
 
-HASH_SLOTS = 4096
-
 
 class Partitioning(NamedTuple):
-    """Gives each row a whole number, its ``slot``; one folder holds up to ``width`` consecutive slots."""
+    """Gives each row a whole number, its ``slot``; one folder holds up to ``width`` consecutive slots.
+
+    With ``gather``, rows are shuffled to their folders first, so that not every task writes into every
+    folder. Spark splits a hot folder over several tasks.
+    """
 
     slot: str
     width: int
-
-    @classmethod
-    def by_day(cls, day: str, days_per_folder: int) -> Partitioning:
-        """Slots are the day numbers of a date expression."""
-        return cls(f"unix_date({day})", days_per_folder)
-
-    @classmethod
-    def by_hash(cls, keys: Sequence[str], folders: int) -> Partitioning:
-        """Slots are hashes of key expressions."""
-        return cls(f"pmod(xxhash64({', '.join(keys)}), {HASH_SLOTS})", max(HASH_SLOTS // folders, 1))
+    gather: bool = True
 
 
 def day_slots(days: DayRange) -> tuple[int, int]:
@@ -119,16 +112,15 @@ class Table:
             rows.write.parquet(f"{self._data.path}/{name}")
             return [Part(name)]
 
-        slot, width = self.partitioning
+        slot, width, gather = self.partitioning
         cuts = sorted({cut for first, last in spans for cut in (first, last + 1) if cut % width})
         starts = [f"_slot - pmod(_slot, {width})", *(f"if(_slot >= {cut}, {cut}, NULL)" for cut in cuts)]
-        (
-            rows.selectExpr("*", f"{slot} AS _slot")
-            .selectExpr("* EXCEPT (_slot)", f"greatest({', '.join(starts)}, NULL) AS from_slot")
-            .hint("rebalance", "from_slot")
-            .write.partitionBy("from_slot")
-            .parquet(f"{self._data.path}/{name}")
+        placed = rows.selectExpr("*", f"{slot} AS _slot").selectExpr(
+            "* EXCEPT (_slot)", f"greatest({', '.join(starts)}, NULL) AS from_slot"
         )
+        if gather:
+            placed = placed.hint("rebalance", "from_slot")
+        placed.write.partitionBy("from_slot").parquet(f"{self._data.path}/{name}")
 
         def describe(folder: str) -> Part:
             value = folder.removeprefix("from_slot=")

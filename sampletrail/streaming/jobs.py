@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sampletrail.functions.aggregates import summarize, totals
 from sampletrail.functions.periods import DayRange
 from sampletrail.models import identity, marts
-from sampletrail.models.shipments import CHAIN, chain_shipments, describe_shipments
-from sampletrail.models.staging import stage_shipments, stage_snapshots
+from sampletrail.models.shipments import CHAIN, chain_shipments
+from sampletrail.models.staging import stage_snapshots
 from sampletrail.operators import incremental
+from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import materialize
 from sampletrail.plans.graph import Models
 from sampletrail.plans.warehouse import Layout
@@ -72,19 +73,18 @@ def keep_name_map(spark: SparkSession, feed: Feed, path: str, layout: Layout = L
 def keep_intervals(models: Models, feed: Feed, path: str, layout: Layout = Layout()) -> DataFrame:
     """Fit arriving shipments into their chains; a backdated one shortens the stored one before it."""
     table = Table(models.spark, path, layout.by_hash(CHAIN))
-    staff_map, staff_names = models.raw("pic_user_map"), models.raw("pic_team")
-    resolved = models.pinned("resolved_names")
+    models.pinned("resolved_names")
     chain = f"struct({', '.join(CHAIN)}) AS _chain"
 
     def rechain(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         keyed, touched = stored.selectExpr("*", chain), arrived.selectExpr(chain).distinct()
-        affected = keyed.join(touched, "_chain", "left_semi").drop("_chain")
-        untouched = keyed.join(touched, "_chain", "left_anti").drop("_chain")
+        affected = look_up(keyed, touched, ["_chain"], "left_semi").drop("_chain")
+        untouched = look_up(keyed, touched, ["_chain"], "left_anti").drop("_chain")
         return chain_shipments(affected.unionByName(arrived)).unionByName(untouched)
 
     def apply(batch: DataFrame, number: int) -> None:
-        described = describe_shipments(stage_shipments(batch, staff_map), resolved, staff_names, models.rules)
-        incremental.merge(table, chain_shipments(materialize(described)), rechain, number)
+        described = materialize(models.describe(models.stage(batch)))
+        incremental.merge(table, chain_shipments(described), rechain, number)
 
     catch_up(table, feed.read(models.spark, SHIPMENTS), apply)
     return table.read()
