@@ -387,3 +387,11 @@ ORPHAN_DIMENSION_KEYS = over_models(
         )
     )
 )
+
+SHARED_BOOKING_OVERCOUNT = over_models("""
+    SELECT *, (shipments - 1) * videos AS overcounted_videos
+    FROM (
+        SELECT koc_booking_content_id, count(*) AS shipments, count(DISTINCT pic_user_id) AS staff,
+               (SELECT count(video_id) FROM mart_new_video v
+                WHERE v.koc_booking_content_id = s.koc_booking_content_id) AS videos
+        FROM shipment_intervals s WHERE koc_booking_content_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)""")

@@ -85,6 +85,15 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     loads.load_raw(_warehouse(spark, args), _source(spark, args), args.tables, window, args.chunk_days)
 
 
+def _counts(spark: SparkSession, args: Namespace) -> int:
+    """Compare the row counts of the sources and the raw layer; a difference fails the command."""
+    window = loads.snapshot_window(args.date_from, args.date_to, args.days, args.as_of)
+    counts = loads.row_counts(_warehouse(spark, args), _source(spark, args), window).collect()
+    for table, source_rows, landed_rows in counts:
+        print(f"{table}: {source_rows} at the source, {landed_rows} landed")
+    return int(any(count.source_rows != count.landed_rows for count in counts))
+
+
 def _load_sheet(spark: SparkSession, args: Namespace) -> None:
     """Land a hand-kept lookup from CSV."""
     loads.load_sheet(_warehouse(spark, args), args.table, args.path)
@@ -190,10 +199,11 @@ def _parser() -> ArgumentParser:
 
     load = command("load", _load, stored, sourced, dated)
     load.add_argument("--tables", nargs="+", choices=SOURCE_COLUMNS, default=list(SOURCE_COLUMNS))
-    load.add_argument("--from", dest="date_from", type=date.fromisoformat, help="first snapshot day")
-    load.add_argument("--to", dest="date_to", type=date.fromisoformat, help="last snapshot day")
-    load.add_argument("--days", type=int, help="reload the as-of day and this many days before it")
     load.add_argument("--chunk-days", type=int, help="commit the snapshots this many days at a time")
+    for ranged in (load, command("counts", _counts, stored, sourced, dated)):
+        ranged.add_argument("--from", dest="date_from", type=date.fromisoformat, help="first snapshot day")
+        ranged.add_argument("--to", dest="date_to", type=date.fromisoformat, help="last snapshot day")
+        ranged.add_argument("--days", type=int, help="the as-of day and this many snapshot days before it")
 
     sheet = command("load-sheet", _load_sheet, stored)
     sheet.add_argument("table", choices=LOOKUP_COLUMNS)

@@ -17,6 +17,8 @@ from sampletrail.plans.graph import open_models
 
 # An estimate from this many samples gets the same weight as the broader average that it is pulled towards.
 PRIOR_SAMPLES = 10
+# A month's revenue is winsorised at this quantile. Otherwise one viral video decides a product's estimate.
+WINSORISED_AT = 0.99
 
 
 def monthly_results(tagged: DataFrame) -> DataFrame:
@@ -78,11 +80,8 @@ def estimate_uplift(monthly: DataFrame, tiers: DataFrame, samples: DataFrame, mo
         excess="sum(coalesce(change, 0) - trend)",
     )
     tier_average = "sum(excess) OVER (PARTITION BY tier) / sum(samples_observed) OVER (PARTITION BY tier)"
-    return effects.selectExpr(
-        "* EXCEPT (excess)",
-        f"round((excess + {PRIOR_SAMPLES} * {tier_average}) / (samples_observed + {PRIOR_SAMPLES}))"
-        " AS expected_uplift",
-    )
+    pulled = f"(excess + {PRIOR_SAMPLES} * {tier_average}) / (samples_observed + {PRIOR_SAMPLES})"
+    return effects.selectExpr("* EXCEPT (excess)", f"bigint(round({pulled})) AS expected_uplift")
 
 
 def learned_sample_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +92,18 @@ def learned_sample_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged, intervals = open_models(spark, data_dir).together("tagged_snapshots", "intervals")
     monthly = materialize(monthly_results(tagged))
     tiers, samples = materialize(creator_tiers(monthly)), first_samples(intervals)
-    first, current = monthly.selectExpr(
-        "coalesce(min(month), 0)", f"coalesce({_month_number('date_add(max(latest), 1)')}, 0)"
-    ).first()
+    bounds = summarize(
+        monthly,
+        [],
+        first="min(month)",
+        current=_month_number("date_add(max(latest), 1)"),
+        ceiling=f"percentile_approx(revenue, {WINSORISED_AT})",
+    )
+    first, current, ceiling = bounds.fillna(0).first()
 
-    costs = summarize(samples, ["prod_contain"], sample_cost="round(coalesce(avg(cost), 0))")
-    offers = estimate_uplift(monthly, tiers, samples, range(first + 2, current - 1)).join(costs, "prod_contain")
+    winsorised = monthly.selectExpr("* EXCEPT (revenue)", f"least(revenue, {ceiling}) AS revenue")
+    costs = summarize(samples, ["prod_contain"], sample_cost="coalesce(percentile_approx(cost, 0.5), 0)")
+    offers = estimate_uplift(winsorised, tiers, samples, range(first + 2, current - 1)).join(costs, "prod_contain")
 
     # Sampled products are labels of the keyword rules, so a creator has few options.
     active = tiers.where(f"month = {current}")

@@ -9,6 +9,7 @@ from sampletrail.models.classes import class_group
 from sampletrail.models.products import AGENCY_VIDEO
 from sampletrail.operators.as_of import AsOfIndex
 from sampletrail.operators.joins import look_up
+from sampletrail.operators.materialize import materialize
 
 # Upper ends of the age buckets in days, and the bucket of everything older.
 AGE_BUCKETS = (7, 14, 30, 60, 90, 180)
@@ -187,8 +188,8 @@ def shipment_mart(videos: DataFrame, intervals: DataFrame, timeline: AsOfIndex)
     """
     booking, interval = "koc_booking_content_id", [*VIDEO_MATCH, *VALIDITY]
     known = videos.where("video_id IS NOT NULL")
-    per_booking = summarize(known, [booking], videos="count(*)")
-    per_day = summarize(known, [*VIDEO_MATCH, "time"], videos="count(*)")
+    per_day = materialize(summarize(known, [booking, *VIDEO_MATCH, "time"], videos="count(*)"))
+    per_booking = summarize(per_day, [booking], videos="sum(videos)")
     per_interval = summarize(within_validity(per_day, timeline), interval, videos="sum(videos)")
 
     booked = look_up(intervals.where(f"{booking} IS NOT NULL"), per_booking, [booking])

@@ -21,13 +21,13 @@ class UnreadableValue(ValueError):
 
 def unreadable_cells(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """``column_name`` and ``raw_value`` of every cell that is filled in but gives no date or number."""
-    cells = [
-        f"'{name}', CASE WHEN {is_unreadable(name, kind)} THEN {name} END"
-        for name, kind in types.items()
-        if kind in READERS
-    ]
-    stacked = raw.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, raw_value)")
-    return stacked.where("raw_value IS NOT NULL")
+    typed = {name: kind for name, kind in types.items() if kind in READERS}
+    findings = (
+        f"if({is_unreadable(name, kind)}, struct('{name}' AS column_name, {name} AS raw_value), NULL) AS {name}"
+        for name, kind in typed.items()
+    )
+    # Not a filter: Spark's constraint inference takes exponential time on a predicate over so many columns.
+    return raw.selectExpr(*findings).selectExpr(f"inline(array_compact(array({', '.join(typed)})))")
 
 
 def apply_types(raw: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:

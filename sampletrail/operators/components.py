@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.operators.joins import look_up
-from sampletrail.operators.materialize import materialize
+from sampletrail.operators.materialize import materialize_as_files
 
 
 def link_by_shared_value(memberships: DataFrame, node: str, *value: str) -> DataFrame:
@@ -19,19 +19,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that the edges ``(a, b)`` link to another the ``component`` that it is in.
 
     A component is named after one of its nodes. In every step each node merges into the neighbour, or
-    itself, with the least hash, and the hash changes from step to step. That removes a constant share of
-    the nodes whatever the graph's shape, so even a long chain takes logarithmically many steps, each on a
-    smaller graph. A node's neighbours are only ever aggregated, so hubs need no memory.
+    itself, with the least hash. A fresh hash removes a constant share of the nodes whatever the graph's
+    shape, so even a long chain takes logarithmically many steps, each on a smaller graph. Each hash is used
+    twice, which collapses any star. A node's neighbours are only ever aggregated, so hubs need no memory.
     """
-    edges = materialize(_simplified(edges))
+    edges = materialize_as_files(_simplified(edges))
     merges = []
     for step in count():
         if merges and edges.isEmpty():
             break
         around = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-        target = f"min_by(other, struct(xxhash64({step}, other), other))"
-        merges.append(materialize(summarize(around, ["node"], component=target)))
-        edges = materialize(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+        target = f"min_by(other, struct(xxhash64({step // 2}, other), other))"
+        merges.append(materialize_as_files(summarize(around, ["node"], component=target)))
+        edges = materialize_as_files(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
 
     labels = merges.pop()
     for merge in reversed(merges):

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.periods import DayRange
-from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.sources.table import Part, Table, Version, day_slots
 
@@ -35,7 +34,8 @@ def grow_schema(stored: StructType, batch: StructType, allow_missing: bool = Fal
 
 def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in the batch. A key with a null matches nothing."""
-    return look_up(rows, batch.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    replaced = broadcast_if_small(materialize(batch.select(*keys).distinct()))
+    return rows.join(replaced, list(keys), "left_anti").select(*rows.columns)
 
 
 def append(table: Table, batch: DataFrame, batch_id: int | None = None) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampletrail.session import checkpoint_folder
+from sampletrail.session import checkpoint_folder, scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.sampletrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -19,6 +19,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_files(rows: DataFrame) -> DataFrame:
+    """``materialize`` for loops: the rows go to Parquet in the shared folder, so Spark knows their size.
+
+    A checkpoint keeps its plan's size estimate. Every join multiplies those, and after a dozen iterations
+    the planner spends minutes on numbers with millions of digits.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Measure whether flat ``rows`` fit the broadcast limit. This scans them, so materialize them first."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -20,14 +20,15 @@ _PIECES = 6
 
 def within_two_edits(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """All ``(probe, candidate, distance)`` of two one-column frames with a Levenshtein distance up to 2."""
-    probes, candidates = probes.toDF("text"), candidates.toDF("text")
+    # Spark sizes stages and joins by the texts, not by their many signatures, so it is told how to spread them.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes, candidates = (texts.toDF("text").repartition(tasks, "text") for texts in (probes, candidates))
     left = _remainders(probes.where(f"length(text) <= {_LONGEST_SHORT + MAX_EDITS}")).unionByName(
         _intact_pieces(probes.where(f"length(text) > {_LONGEST_SHORT - MAX_EDITS}"), MAX_EDITS)
     )
     right = _remainders(candidates.where(f"length(text) <= {_LONGEST_SHORT}")).unionByName(
         _intact_pieces(candidates.where(f"length(text) > {_LONGEST_SHORT}"), 0)
     )
-    # A shuffle is asked for because Spark would size either side by the texts, not by their many signatures.
     pairs = left.toDF("probe", "signature").join(right.toDF("candidate", "signature").hint("merge"), "signature")
     measured = pairs.selectExpr("probe", "candidate", f"levenshtein(probe, candidate, {MAX_EDITS}) AS distance")
     return measured.where("distance >= 0").distinct()

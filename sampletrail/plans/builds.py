@@ -29,12 +29,13 @@ class Scope:
     full_refresh: bool = False
 
     def __post_init__(self) -> None:
+        """Fail on an impossible window or month now, and not half way through a run."""
         self.recent_days()
         self.aggregate_months()
 
     def recent_days(self) -> DayRange | None:
         """The window and everything after it."""
-        return self.as_of and DayRange(DayRange.trailing(self.as_of, self.days).first)
+        return DayRange(DayRange.trailing(self.as_of, self.days).first) if self.as_of else None
 
     def aggregate_months(self) -> list[DayRange]:
         """The named months, else all from the previous one on, or from the window's if that is earlier."""
@@ -49,8 +50,9 @@ class Scope:
 
 def _store_name_map(table: Table, models: Models, scope: Scope) -> None:
     """Even a full refresh only merges: once the source purges its history, old handles exist only here."""
-    days = scope.recent_days() if table.exists() else None
-    incremental.merge(table, identity.name_map(models.snapshots_in(days)), identity.upsert_names)
+    days = scope.recent_days()
+    snapshots = models.snapshots_in(days) if days and table.exists() else models.snapshots
+    incremental.merge(table, identity.name_map(snapshots), identity.upsert_names)
 
 
 def _store_wide_mart(table: Table, models: Models, scope: Scope) -> None:

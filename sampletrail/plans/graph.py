@@ -65,11 +65,11 @@ class Models:
     @cached_property
     def snapshots(self) -> DataFrame:
         """Typed snapshots."""
-        return self.snapshots_in(None)
+        return staging.stage_snapshots(self.raw(SNAPSHOTS), self.options)
 
-    def snapshots_in(self, days: DayRange | None) -> DataFrame:
-        """The typed snapshots of some days, or all of them."""
-        return staging.stage_snapshots(self.raw(SNAPSHOTS, days), self.options)
+    def snapshots_in(self, days: DayRange) -> DataFrame:
+        """The typed snapshots of a range of days."""
+        return self.snapshots.where(days.holds(SNAPSHOT_DAY))
 
     @cached_property
     def shipments(self) -> DataFrame:
@@ -188,6 +188,10 @@ class StoredModels(Models):
     creators = _stored("dim_creator")
     staff = _stored("dim_pic")
 
+    def snapshots_in(self, days: DayRange) -> DataFrame:
+        """The typed snapshots of a range of days, from the folders of those days alone."""
+        return staging.stage_snapshots(self.raw(SNAPSHOTS, days), self.options)
+
     def wide_mart_in(self, *days: DayRange) -> DataFrame:
         """The wide rows of one or more ranges of days, from the folders of those days alone."""
         return self.warehouse.table("mart_data").read(*days).where(_dated_in(days))

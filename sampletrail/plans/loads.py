@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from sampletrail.functions.periods import DayRange
 from sampletrail.operators.incremental import cut_at, grow_schema, replace_days
+from sampletrail.operators.profile import union_all
 from sampletrail.plans.warehouse import Warehouse
 from sampletrail.schemas import LOOKUP_COLUMNS, SNAPSHOTS, SOURCE_COLUMNS
 from sampletrail.session import side_by_side
@@ -176,6 +177,19 @@ def load_chunked(
     return _report(SNAPSHOTS, base, no_rows, removed, sizes.total(), days)
 
 
+def row_counts(warehouse: Warehouse, source: Source, window: DayRange | None = None) -> DataFrame:
+    """Each source table's rows at the source and in the raw layer; for snapshots, within ``window``."""
+
+    def both_sides(table: str) -> DataFrame:
+        days = window if table == SNAPSHOTS else None
+        sides = source.extract(table, days).selectExpr("false AS landed")
+        if warehouse.table(table).exists():
+            sides = sides.union(warehouse.raw(table, days).selectExpr("true"))
+        return sides.selectExpr("count_if(NOT landed) AS source_rows", "count_if(landed) AS landed_rows")
+
+    return union_all({table: both_sides(table) for table in SOURCE_COLUMNS if table in source.extracts}, "table_name")
+
+
 def _passes(chunks: list[DayRange], sizes: Counter, budget: int) -> Iterator[list[DayRange]]:
     group, rows = [], 0
     for chunk in chunks:

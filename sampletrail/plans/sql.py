@@ -103,6 +103,28 @@ MART_DATA_INCREMENTAL = with_tables(
     ),
 )
 
+_DRIFTING = """date_file_excel, video_id, video_revenue, prod_contain, duration_date, phan_loai_creator, pic,
+    pic_user_id, vi_tri, mau_gui, nguon_yeu_cau, campaign_id, koc_booking_content_id"""
+
+INCREMENTAL_DRIFT = with_tables(
+    f"""
+    SELECT date_file_excel, count(*) FILTER (side = 0) AS stored_rows, count(*) FILTER (side = 1) AS outdated_rows,
+           count(*) FILTER (side = -1) AS missing_rows,
+           {sums(outdated_revenue="if(side = 1, video_revenue, 0)", excess_revenue="side * video_revenue")}
+    FROM (SELECT 0 AS side, * FROM updated
+          UNION ALL SELECT 1, * FROM (FROM updated EXCEPT ALL FROM refreshed)
+          UNION ALL SELECT -1, * FROM (FROM refreshed EXCEPT ALL FROM updated))
+    GROUP BY 1 HAVING outdated_rows + missing_rows > 0""",
+    updated=f"SELECT {_DRIFTING} FROM ({MART_DATA_INCREMENTAL})",
+    merged_names=CREATOR_NAME_MAP_UPSERT,
+    loaded=staged_snapshots(f"({LOAD_RAW_DAYS})"),
+    refreshed=with_later_shipments(
+        over_models(
+            f"SELECT {_DRIFTING} FROM mart_data", stage_performance="FROM loaded", creator_name_map="FROM merged_names"
+        )
+    ),
+)
+
 MART_DATA_AGG_RECENT = _replaced_months(f"FROM ({MART_DATA_INCREMENTAL}) WHERE date_file_excel >= '2026-02-01'")
 
 MART_DATA_AGG_MONTHS = _replaced_months(

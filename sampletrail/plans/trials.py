@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sampletrail.audits.marts import drift_by_day
 from sampletrail.functions.aggregates import summarize, total
 from sampletrail.functions.parsing import read_date
 from sampletrail.functions.periods import DayRange
 from sampletrail.models import identity
+from sampletrail.models.marts import wide_mart
 from sampletrail.models.staging import stage_snapshots
 from sampletrail.operators.incremental import without_keys
 from sampletrail.operators.profile import text_coverage, union_all
@@ -133,8 +135,9 @@ def creator_name_map_upsert(
     """The name map after the handles of the latest window were merged into it."""
     warehouse, exports = scratch_warehouse(spark, export_dir)
     build(warehouse, "creator_name_map", Models(exports))
-    reloaded = Models(_Reloaded(exports, DayRange.trailing(as_of, days)))
-    return build(warehouse, "creator_name_map", reloaded, Scope(as_of, days)).read()
+    scope = Scope(as_of, days)
+    reloaded = Models(exports, snapshots=_recent_snapshots(exports, scope))
+    return build(warehouse, "creator_name_map", reloaded, scope).read()
 
 
 def creator_name_map_guard(spark: SparkSession, export_dir: str, as_of: date = REFRESH_DAY) -> DataFrame:
@@ -171,6 +174,16 @@ def mart_data_incremental(
     return build(warehouse, "mart_data", after, Scope(as_of, days)).read()
 
 
+def incremental_drift(spark: SparkSession, export_dir: str, as_of: date = REFRESH_DAY, days: int = 7) -> DataFrame:
+    """The snapshot days on which the wide mart, after a daily update, differs from a full refresh."""
+    exports, scope = ExportFolder(spark, export_dir), Scope(as_of, days)
+    before, after = _before_and_after_daily_load(exports, scope)
+    side_by_side(spark, lambda: before.wide_mart, lambda: after.wide_mart)
+    older = before.tagged_snapshots.where(f"{scope.recent_days().holds(SNAPSHOT_DAY)} IS NOT TRUE")
+    refreshed = wide_mart(older.unionByName(after.tagged_snapshots), after.timeline)
+    return drift_by_day(_updated_wide_mart(before, after), refreshed)
+
+
 def mart_data_agg(spark: SparkSession, export_dir: str) -> DataFrame:
     """The reporting aggregate: six sums per video, month, ISO week and attribution."""
     return _first_build(spark, export_dir, "mart_data_agg")
@@ -183,13 +196,8 @@ def mart_data_agg_recent(
     warehouse, exports = scratch_warehouse(spark, export_dir)
     scope = Scope(as_of, days)
     before, after = _before_and_after_daily_load(exports, scope)
-    _, window = side_by_side(
-        spark,
-        partial(build, warehouse, "mart_data_agg", before),
-        lambda: after.widen(after.snapshots_in(scope.recent_days())),
-    )
-    kept = without_keys(before.wide_mart, after.snapshots_in(scope.recent_days()), SNAPSHOT_KEY)
-    updated = Models(exports, wide_mart=kept.unionByName(window))
+    side_by_side(spark, partial(build, warehouse, "mart_data_agg", before), lambda: after.wide_mart)
+    updated = Models(exports, wide_mart=_updated_wide_mart(before, after))
     return build(warehouse, "mart_data_agg", updated, scope).read()
 
 
@@ -244,29 +252,24 @@ def _first_build(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
     return build(warehouse, name, Models(exports)).read()
 
 
-class _Reloaded(ExportFolder):
-    """The raw layer as a daily load of ``window`` would leave it, read in place from both exports."""
-
-    def __init__(self, exports: ExportFolder, window: DayRange) -> None:
-        super().__init__(exports.spark, exports.path, **exports.refreshed(SHIPMENTS).extracts)
-        self.window = window
-
-    def raw(self, table: str, days: DayRange | None = None) -> DataFrame:
-        rows = super().raw(table, days)
-        if table != SNAPSHOTS:
-            return rows
-        reloaded = self.window.holds_text(SNAPSHOT_DAY)
-        later = self.refreshed(SNAPSHOTS).raw(table, days)
-        return rows.where(f"{reloaded} IS NOT TRUE").unionByName(later.where(reloaded))
+def _recent_snapshots(exports: ExportFolder, scope: Scope) -> DataFrame:
+    """What a build finds after the daily load: the later export's window, and the first one's future days."""
+    window = DayRange.trailing(scope.as_of, scope.days)
+    future = exports.raw(SNAPSHOTS, DayRange(window.last + timedelta(1)))
+    return stage_snapshots(exports.refreshed(SNAPSHOTS).raw(SNAPSHOTS, window).union(future))
 
 
 def _before_and_after_daily_load(exports: ExportFolder, scope: Scope) -> tuple[Models, Models]:
-    before = Models(exports)
-    names, rules, notes = side_by_side(
-        exports.spark, lambda: before.pinned("name_map"), lambda: before.rules, lambda: before.video_notes
+    """The models of the first export, and those of the recent snapshots with the later shipment log."""
+    before, recent = Models(exports), _recent_snapshots(exports, scope)
+    names, (rules, notes) = side_by_side(
+        exports.spark, partial(before.pinned, "name_map"), partial(before.together, "rules", "video_notes")
     )
-    reloaded = _Reloaded(exports, DayRange.trailing(scope.as_of, scope.days))
-    after = Models(reloaded, rules=rules, video_notes=notes)
-    recent_names = identity.name_map(after.snapshots_in(scope.recent_days()))
-    after.name_map = identity.upsert_names(names, recent_names)
+    merged = identity.upsert_names(names, identity.name_map(recent))
+    after = Models(exports.refreshed(SHIPMENTS), snapshots=recent, name_map=merged, rules=rules, video_notes=notes)
     return before, after
+
+
+def _updated_wide_mart(before: Models, after: Models) -> DataFrame:
+    """The rows that an incremental build leaves in the wide mart, without storing them."""
+    return without_keys(before.wide_mart, after.snapshots, SNAPSHOT_KEY).unionByName(after.wide_mart)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sampletrail.functions.parsing import read_date
 from sampletrail.functions.periods import DayRange
 from sampletrail.models.identity import NAME_MAP_KEY
-from sampletrail.schemas import RAW_COLUMNS, SNAPSHOT_DAY, SNAPSHOTS
+from sampletrail.schemas import RAW_COLUMNS, REPORT_NAMES_BY_TABLE, SNAPSHOT_DAY, SNAPSHOTS
 from sampletrail.session import tune
 from sampletrail.sources.files import Folder
 from sampletrail.sources.table import Partitioning, Table
@@ -94,7 +94,8 @@ class Warehouse:
         """The folders that no table's current version needs. The library itself never removes data."""
         return [folder for name in (*RAW_COLUMNS, *PUBLISHED) for folder in self.table(name).unused_folders()]
 
-    def register_views(self) -> None:
-        """Make the current version of each published table available to ``spark.sql`` under its name."""
+    def register_views(self, report_names: bool = False) -> None:
+        """Offer each published table's current version to ``spark.sql``, optionally with the reports' headings."""
         for name in PUBLISHED:
-            self.table(name).read().createOrReplaceTempView(name)
+            headings = REPORT_NAMES_BY_TABLE.get(name, {}) if report_names else {}
+            self.table(name).read().withColumnsRenamed(headings).createOrReplaceTempView(name)

@@ -87,6 +87,25 @@ LOOKUP_COLUMNS = {
 
 RAW_COLUMNS = SOURCE_COLUMNS | LOOKUP_COLUMNS
 
+# What existing reports call the columns that the wide mart adds, wherever the marts carry them.
+REPORT_NAMES = {
+    "loai_video": "Loại video",
+    "ngay_gui_mau": "Ngày gửi mẫu",
+    "video_duoctinhpfm": "video_duoctinhPFM",
+    "dk_creator_duoc_gui_mau": "DK Creator được gửi mẫu",
+    "dk_time_air_video": "DK Time air video",
+    "phan_loai_creator": "Phân loại Creator",
+    "group_creator": "Group creator",
+    "pic": "PIC",
+    "vi_tri": "Vị trí",
+    "mau_gui": "Mẫu gửi",
+}
+REPORT_NAMES_BY_TABLE = {
+    "mart_data": REPORT_NAMES,
+    "mart_data_agg": REPORT_NAMES,
+    "mart_new_video": REPORT_NAMES | {"so_view": "View"},
+}
+
 # What the shipment system calls its columns, where that differs from the raw layer.
 SHIPMENT_SYSTEM_NAMES = {
     "ngay_duyet_mau": "Ngày duyệt mẫu",

@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from sampletrail.functions.periods import DayRange
 from sampletrail.sources.files import Folder
 
+# A folder of a small table may be a single file. Short row groups still let several tasks read it.
+_SMALL_ROW_GROUP = 100_000
+
 
 class Partitioning(NamedTuple):
     """Gives each row a whole number, its ``slot``; one folder holds up to ``width`` consecutive slots.
@@ -119,8 +122,10 @@ class Table:
             "* EXCEPT (_slot)", f"greatest({', '.join(starts)}, NULL) AS from_slot"
         )
         if gather:
-            placed = placed.hint("rebalance", "from_slot")
-        placed.write.partitionBy("from_slot").parquet(f"{self._data.path}/{name}")
+            writer = placed.hint("rebalance", "from_slot").write
+        else:
+            writer = placed.write.option("parquet.block.row.count.limit", _SMALL_ROW_GROUP)
+        writer.partitionBy("from_slot").parquet(f"{self._data.path}/{name}")
 
         def describe(folder: str) -> Part:
             value = folder.removeprefix("from_slot=")

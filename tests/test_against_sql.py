@@ -57,6 +57,7 @@ ON_A_WAREHOUSE = [
         marts.mart_profile,
         marts.mart_reconciliation,
         marts.orphan_dimension_keys,
+        marts.shared_booking_overcount,
         marts.video_attribute_drift,
     ),
     *cases(
@@ -98,6 +99,7 @@ ON_EXPORTS = [
         trials.creator_name_map_upsert,
         trials.creator_name_map_guard,
         trials.mart_data_incremental,
+        trials.incremental_drift,
         trials.mart_data_agg_recent,
         trials.mart_data_agg_months,
         trials.full_rebuild,

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from sampletrail.audits.marts import wide_mart_drift
 from sampletrail.cli import QUERIES, main
 from sampletrail.functions.periods import DayRange
 from sampletrail.plans import sql as plan_sql
@@ -83,12 +84,13 @@ def test_a_rebuild_remembers_handles_that_the_source_has_forgotten(spark, tmp_pa
         folder = write_exports(
             tmp_path / handle,
             performance_list=[snapshot(creator_name=handle)],
-            send_sample=[shipment(campaign_id="5")],
+            send_sample=[shipment()],
             product_rules=RULES,
         )
         run_full_rebuild(warehouse, ExportFolder(spark, folder))
-    warehouse.register_views()
-    assert bag(spark.sql("SELECT creator_name, campaign_id FROM mart_data")) == {("renamed", 5): 1}
+    warehouse.register_views(report_names=True)
+    assert bag(spark.sql("SELECT creator_name, `Mẫu gửi` FROM mart_data")) == {("renamed", "Kẽm mini"): 1}
+    assert wide_mart_drift(spark, warehouse.root).isEmpty()
     assert spark.table("creator_name_map").count() == 2
 
 
@@ -101,6 +103,8 @@ def test_the_command_line_from_a_first_rebuild_to_a_report(spark, tmp_path, caps
 
     assert main(daily) == 1
     assert main(["rebuild", "--warehouse", root, "--exports", first]) == 0
+    assert main(["counts", "--warehouse", root, "--exports", first]) == 0
+    assert main(["counts", "--warehouse", root, "--exports", write_exports(tmp_path / "emptied")]) == 1
     assert main([*daily, "--days", "0"]) == 2
     assert main([*daily, "--strict"]) == 1
     assert main(["build", "--warehouse", root, "--as-of", "2025-03-14", "--tables", "mart_data_agg", "mart_data"]) == 0
