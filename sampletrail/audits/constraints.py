@@ -1,12 +1,11 @@
 """The data tests that follow every build."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.models.staging import staff_ids
 from sampletrail.operators.checks import null_rows, repeated_keys
+from sampletrail.operators.unions import union_all
 from sampletrail.plans.graph import open_models
 
 # Model, test and columns of each constraint. A violation is an error.
@@ -72,7 +71,7 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         ("stage_shipments", column, warning.__name__, "warn", warning(spark, data_dir))
         for column, warning in (("pic", unmapped_staff), ("user_id_nguon", staff_id_disagreement))
     ]
-    outcomes = (
+    return union_all(
         violations.selectExpr(
             f"'{model}' AS model",
             f"'{column}' AS column_name",
@@ -83,4 +82,3 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for model, column, test, severity, violations in findings
     )
-    return reduce(lambda left, right: left.union(right), outcomes)

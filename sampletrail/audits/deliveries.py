@@ -11,7 +11,7 @@ from sampletrail.models.staging import unreadable_cells
 from sampletrail.operators.checks import repeated_keys
 from sampletrail.operators.compare import count_copies
 from sampletrail.operators.materialize import broadcast_if_small, materialize
-from sampletrail.operators.profile import union_all
+from sampletrail.operators.unions import union_labelled
 from sampletrail.plans.graph import open_models
 from sampletrail.schemas import (
     PERSONAL_COLUMNS,
@@ -35,7 +35,7 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
         SHIPMENTS: unreadable_cells(models.raw(SHIPMENTS), SHIPMENT_TYPES),
     }
     keys = ["table_name", "column_name", "raw_value"]
-    return summarize(union_all(cells, "table_name"), keys, row_count="count(*)")
+    return summarize(union_labelled(cells, "table_name"), keys, row_count="count(*)")
 
 
 def repeated_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,10 @@ from sampletrail.schemas import PERSONAL_COLUMNS
 
 
 def ambiguous_creator_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The handles that several creators used, and the shipments that get no creator because of that."""
+    """The handles that several creators used, and the shipments that get no creator because of that.
+
+    ``creator_ids`` lists each of a handle's creators once, however many snapshots they have.
+    """
     models = open_models(spark, data_dir)
     owners = summarize(
         models.name_map,

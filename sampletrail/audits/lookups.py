@@ -10,7 +10,7 @@ from sampletrail.functions.aggregates import summarize, total, totals
 from sampletrail.models.staging import staff_ids
 from sampletrail.operators.classify import fitting_rules
 from sampletrail.operators.materialize import materialize
-from sampletrail.operators.profile import union_all
+from sampletrail.operators.unions import union_labelled
 from sampletrail.plans.graph import open_models
 from sampletrail.schemas import SHIPMENTS, SNAPSHOTS
 from sampletrail.session import scratch_folder
@@ -38,7 +38,7 @@ def lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         uses = summarize(facts, ["lookup_key"], fact_rows="count(*)")
         return keys.where("lookup_rows > 1").join(uses, "lookup_key", "left")
 
-    found = union_all({name: repeats(name, *join) for name, join in _JOINS.items()}, "table_name")
+    found = union_labelled({name: repeats(name, *join) for name, join in _JOINS.items()}, "table_name")
     return found.fillna(0, ["fact_rows"]).selectExpr("*", "fact_rows * (lookup_rows - 1) AS extra_rows")
 
 
@@ -54,7 +54,7 @@ def unclassified_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         "snapshot": without_product(tagged, "product_name", "video_revenue", "date_file_excel"),
         "shipment": without_product(intervals, "ten_san_pham", "cost", "ngay_duyet_mau"),
     }
-    return union_all(origins, "origin")
+    return union_labelled(origins, "origin")
 
 
 def product_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def product_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         shipments_fit="shipments",
         shipments_won="if(wins, shipments, 0)",
     )
-    rules = models.raw("product_rules").selectExpr("bigint(rule_no) AS rule_no", "prod_contain")
+    rules = models.raw("product_rules").selectExpr("bigint(rule_no) AS rule_no", "prod_contain").fillna("")
     return rules.join(summarize(fits, ["rule_no"], **counts), "rule_no", "left").fillna(0, list(counts))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property, partial
 from typing import Any
 
@@ -188,6 +189,12 @@ class StoredModels(Models):
     creators = _stored("dim_creator")
     staff = _stored("dim_pic")
 
+    def pinned(self, name: str, *columns: str) -> DataFrame:
+        """A stored table is computed already, so only the derived models need a copy."""
+        if name in vars(StoredModels):
+            return getattr(self, name).select(*columns or ["*"])
+        return super().pinned(name, *columns)
+
     def snapshots_in(self, days: DayRange) -> DataFrame:
         """The typed snapshots of a range of days, from the folders of those days alone."""
         return staging.stage_snapshots(self.raw(SNAPSHOTS, days), self.options)
@@ -197,12 +204,12 @@ class StoredModels(Models):
         return self.warehouse.table("mart_data").read(*days).where(_dated_in(days))
 
 
-def open_models(spark: SparkSession, data_dir: str, options: Options = Options()) -> Models:
+def open_models(spark: SparkSession, data_dir: str, strict: bool = False) -> Models:
     """The models behind a folder, which is either a built warehouse or a folder of exports."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.exists():
-        return StoredModels(warehouse, options)
-    return Models(ExportFolder(spark, data_dir), options)
+        return StoredModels(warehouse, replace(warehouse.options(), strict=strict))
+    return Models(ExportFolder(spark, data_dir), Options(strict))
 
 
 def _dated_in(days: tuple[DayRange, ...]) -> str:

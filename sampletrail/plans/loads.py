@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from sampletrail.functions.periods import DayRange
 from sampletrail.operators.incremental import cut_at, grow_schema, replace_days
-from sampletrail.operators.profile import union_all
+from sampletrail.operators.unions import union_labelled
 from sampletrail.plans.warehouse import Warehouse
 from sampletrail.schemas import LOOKUP_COLUMNS, SNAPSHOTS, SOURCE_COLUMNS
 from sampletrail.session import side_by_side
@@ -187,7 +187,8 @@ def row_counts(warehouse: Warehouse, source: Source, window: DayRange | None = N
             sides = sides.union(warehouse.raw(table, days).selectExpr("true"))
         return sides.selectExpr("count_if(NOT landed) AS source_rows", "count_if(landed) AS landed_rows")
 
-    return union_all({table: both_sides(table) for table in SOURCE_COLUMNS if table in source.extracts}, "table_name")
+    offered = [table for table in SOURCE_COLUMNS if table in source.extracts]
+    return union_labelled({table: both_sides(table) for table in offered}, "table_name")
 
 
 def _passes(chunks: list[DayRange], sizes: Counter, budget: int) -> Iterator[list[DayRange]]:

@@ -103,6 +103,7 @@ def run_build(
 
 
 def _publish(run: RunLog, warehouse: Warehouse, scope: Scope, tables: Sequence[str], options: Options) -> RunLog:
+    warehouse.remember(options)
     models = StoredModels(warehouse, options)
     for name in PUBLISHED:
         if name in tables:

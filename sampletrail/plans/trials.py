@@ -21,7 +21,8 @@ from sampletrail.models import identity
 from sampletrail.models.marts import wide_mart
 from sampletrail.models.staging import stage_snapshots
 from sampletrail.operators.incremental import without_keys
-from sampletrail.operators.profile import text_coverage, union_all
+from sampletrail.operators.profile import text_coverage
+from sampletrail.operators.unions import union_labelled
 from sampletrail.plans import loads
 from sampletrail.plans.builds import Scope, build
 from sampletrail.plans.graph import Models, StoredModels
@@ -64,7 +65,7 @@ def load_raw_full(spark: SparkSession, export_dir: str) -> DataFrame:
     """Land all source tables, and show how many rows, values and characters each landed column holds."""
     warehouse, exports = scratch_warehouse(spark, export_dir)
     loads.load_raw(warehouse, exports)
-    return union_all({name: text_coverage(warehouse.raw(name)) for name in SOURCE_COLUMNS}, "table_name")
+    return union_labelled({name: text_coverage(warehouse.raw(name)) for name in SOURCE_COLUMNS}, "table_name")
 
 
 def load_raw_range(spark: SparkSession, export_dir: str, days: DayRange = RESTATED_DAYS) -> DataFrame:
@@ -75,7 +76,7 @@ def load_raw_range(spark: SparkSession, export_dir: str, days: DayRange = RESTAT
     loads.load_days(warehouse, exports.refreshed(SNAPSHOTS), days)
     after = stage_snapshots(warehouse.raw(SNAPSHOTS)).select(SNAPSHOT_DAY, "vv")
     return summarize(
-        union_all({"before": before, "after": after}, "state"),
+        union_labelled({"before": before, "after": after}, "state"),
         [SNAPSHOT_DAY],
         rows_before="count_if(state = 'before')",
         rows_after="count_if(state = 'after')",
@@ -237,7 +238,7 @@ def full_rebuild(spark: SparkSession, export_dir: str) -> DataFrame:
         videos, revenue = figures.get(name, ("bigint(NULL)", "bigint(NULL)"))
         return summarize(warehouse.table(name).read(), [], row_count="count(*)", videos=videos, revenue=revenue)
 
-    return union_all({name: summary(name) for name in PUBLISHED}, "table_name")
+    return union_labelled({name: summary(name) for name in PUBLISHED}, "table_name")
 
 
 def daily_run(spark: SparkSession, export_dir: str, as_of: date = REFRESH_DAY, days: int = 7) -> DataFrame:

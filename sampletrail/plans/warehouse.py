@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sampletrail.functions.parsing import read_date
 from sampletrail.functions.periods import DayRange
 from sampletrail.models.identity import NAME_MAP_KEY
+from sampletrail.models.options import Options
 from sampletrail.schemas import RAW_COLUMNS, REPORT_NAMES_BY_TABLE, SNAPSHOT_DAY, SNAPSHOTS
 from sampletrail.session import tune
 from sampletrail.sources.files import Folder
@@ -77,6 +79,19 @@ class Warehouse:
         """Whether a wide mart was ever built here."""
         return Folder(self.spark, self.root).exists("marts/mart_data/versions")
 
+    def options(self) -> Options:
+        """The options of the latest build, so that what is derived on reading agrees with what is stored."""
+        folder = Folder(self.spark, f"{self.root}/options")
+        latest = folder.last_name("*.json")
+        return Options(**folder.read_json(latest)) if latest else Options()
+
+    def remember(self, options: Options) -> None:
+        """Record a build's options. Strictness belongs to the run and is not kept."""
+        lasting = replace(options, strict=False)
+        if lasting != self.options():
+            name = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json"
+            Folder(self.spark, f"{self.root}/options").create_json(name, asdict(lasting))
+
     def table(self, name: str) -> Table:
         """A raw or published table, which need not exist yet."""
         if name not in RAW_COLUMNS and name not in PUBLISHED:

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from threading import Lock
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -58,11 +59,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _CHECKPOINT_SETUP:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(configured or _local_folder().name)
+        configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if configured and not (in_use and urlparse(configured).path.strip("./") in in_use):
+            context.setCheckpointDir(configured)
+        elif not in_use and context.master.startswith("local"):
+            context.setCheckpointDir(_local_folder().name)
+        elif not in_use:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         return context.getCheckpointDir()
 
 

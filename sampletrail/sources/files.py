@@ -26,6 +26,11 @@ class Folder:
         entries = self._fs.listStatus(self._locate(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching the others."""
+        by_name = self._fs.globStatus(self._locate(pattern))
+        return by_name[-1].getPath().getName() if by_name else None
+
     def size(self) -> int:
         """The bytes of all files at or below the path; 0 if it is missing."""
         return self._fs.getContentSummary(self._locate("")).getLength() if self.exists() else 0

@@ -80,10 +80,10 @@ class Table:
 
     def current(self) -> Version:
         """The latest committed state."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
+        latest = self._versions.last_name("*.json")
+        if latest is None:
             return Version()
-        saved = self._versions.read_json(names[-1])
+        saved = self._versions.read_json(latest)
         parts = [Part(*part) for part in saved["parts"]]
         return Version(saved["number"], StructType.fromJson(saved["schema"]), parts, saved["last_batch"])
 

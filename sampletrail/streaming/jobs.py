@@ -6,7 +6,6 @@ The outcome does not depend on the order in which rows arrive, nor on how they f
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,7 @@ from sampletrail.models.staging import stage_snapshots
 from sampletrail.operators import incremental
 from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import materialize
+from sampletrail.operators.unions import union_all
 from sampletrail.plans.graph import Models
 from sampletrail.plans.warehouse import Layout
 from sampletrail.schemas import SHIPMENTS, SNAPSHOT_DAY, SNAPSHOT_TYPES, SNAPSHOTS
@@ -57,7 +57,7 @@ def keep_latest_days(
     table = Table(spark, path, layout.by_day(SNAPSHOT_DAY))
     catch_up(
         table,
-        reduce(lambda left, right: left.union(right), streams),
+        union_all(streams),
         lambda batch, number: incremental.append_superseding(table, batch, SNAPSHOT_DAY, "export_no", number),
     )
     return table.read()

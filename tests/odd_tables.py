@@ -129,7 +129,8 @@ def _snapshots(rng, videos):
         aired = date(2025, 9, 1) + timedelta(rng.randrange(180))
         title, brand = rng.choice(_TITLES), rng.choice(["Kovrella", "Kovrella", "Tavolix", "", None])
         for _ in range(rng.randrange(1, 16)):
-            seen = rng.choice([aired + timedelta(rng.randrange(-2, 35)), date(2026, 3, 6) - timedelta(rng.randrange(22))])
+            early, recent = aired + timedelta(rng.randrange(-2, 35)), date(2026, 3, 6) - timedelta(rng.randrange(22))
+            seen = rng.choice([early, recent])
             row = {name: _number(rng) for name in SNAPSHOT_TYPES}
             rows.append(
                 row

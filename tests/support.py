@@ -34,7 +34,8 @@ def snapshot(**changes):
 
 def shipment(**changes):
     """A raw shipment of one sample."""
-    return {"ngay_duyet_mau": "2025-03-05", "koc_kol": "lan", "pic": "An", "ten_san_pham": "Kẽm mini", "sl": "1"} | changes
+    sample = {"koc_kol": "lan", "pic": "An", "ten_san_pham": "Kẽm mini", "sl": "1"}
+    return sample | {"ngay_duyet_mau": "2025-03-05"} | changes
 
 
 def given_tables(scale):

@@ -164,18 +164,21 @@ def test_fewer_points_than_segments_are_numbered_without_gaps(spark, tmp_path):
 def test_uplift_recovers_a_planted_effect_despite_a_trend_and_favoured_creators(spark, tmp_path):
     rng = random.Random(6)
     monthly_effect, sampled = {"kẽm": 5000, "sắt": 0}, {"kẽm": range(0, 100), "sắt": range(100, 200)}
+
+    def revenue(creator, product, month):
+        usual = 2000 * month + rng.randrange(500)
+        return usual + 30000 + (month >= 4) * monthly_effect[product] if creator in sampled[product] else usual
+
     snapshots = [
         snapshot(
             creator_id=str(creator),
             creator_name=f"c{creator}",
             product_name=product,
             date_file_excel=f"2025-{month:02d}-15",
-            video_revenue=str(
-                2000 * month + rng.randrange(500) + (creator in favoured) * (30000 + (month >= 4) * monthly_effect[product])
-            ),
+            video_revenue=str(revenue(creator, product, month)),
         )
         for creator in range(300)
-        for product, favoured in sampled.items()
+        for product in sampled
         for month in range(1, 8)
     ]
     shipments = [

@@ -7,8 +7,9 @@ from sampletrail.models.classes import valid_classes
 from sampletrail.models.options import Options
 from sampletrail.models.staging import UnreadableValue
 from sampletrail.operators.intervals import OPEN_END
-from sampletrail.plans.graph import open_models
+from sampletrail.plans.graph import Models
 from sampletrail.schemas import PERSONAL_COLUMNS
+from sampletrail.sources.systems import ExportFolder
 from tests.support import RULES, bag, day, shipment, snapshot, write_exports
 
 
@@ -16,7 +17,7 @@ from tests.support import RULES, bag, day, shipment, snapshot, write_exports
 def models_of(spark, tmp_path):
     def build(snapshots=(), shipments=(), options=Options(), **others):
         tables = {"performance_list": list(snapshots), "send_sample": list(shipments), "product_rules": RULES}
-        return open_models(spark, write_exports(tmp_path, **tables, **others), options)
+        return Models(ExportFolder(spark, write_exports(tmp_path, **tables, **others)), options)
 
     return build
 
@@ -59,7 +60,8 @@ def test_strict_staging_accepts_blanks(models_of):
 
 def test_remarks_are_not_classes(models_of):
     rows = [shipment(phan_loai_creator=entry) for entry in ["S", "S", "s", "QUÀ tặng", "In-House", " "]]
-    assert set(bag(valid_classes(models_of(shipments=rows).shipments))) == {("S",), ("s",), ("T",), ("L2.1",), ("L2.2",)}
+    classes = valid_classes(models_of(shipments=rows).shipments).collect()
+    assert sorted(name for (name,) in classes) == ["L2.1", "L2.2", "S", "T", "s"]
 
 
 def test_a_handle_that_two_creators_used_resolves_to_nobody(models_of):

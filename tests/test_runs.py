@@ -12,6 +12,7 @@ from sampletrail.plans import sql as plan_sql
 from sampletrail.plans.builds import Scope
 from sampletrail.plans.runs import StepFailed, run_daily, run_full_rebuild
 from sampletrail.plans.trials import running_warehouse
+from sampletrail.plans.views import shipment_intervals
 from sampletrail.plans.warehouse import PUBLISHED, Warehouse
 from sampletrail.schemas import SHIPMENTS, SNAPSHOTS
 from sampletrail.sources.systems import REFRESH_DAY, ExportFolder
@@ -67,7 +68,8 @@ def test_a_daily_run_that_stops_repeatedly_ends_like_an_unbroken_one(spark, odd_
 
     run_daily(warehouse, source, REFRESH_DAY)
     steps = logged_steps(warehouse.root)
-    assert [(entry["step"], entry["status"]) for entry in steps] == [(s, "ok") for s in ("start", "load_raw", *PUBLISHED)]
+    assert [entry["step"] for entry in steps] == ["start", "load_raw", *PUBLISHED]
+    assert {entry["status"] for entry in steps} == {"ok"}
     assert (steps[0]["parameters"]["as_of"], steps[0]["parameters"]["days"]) == ("2026-03-04", 7)
     assert_matches_sql(warehouse.raw(SNAPSHOTS), odd_exports, plan_sql.LOAD_RAW_DAYS)
     for table, statement in [
@@ -94,6 +96,13 @@ def test_a_rebuild_remembers_handles_that_the_source_has_forgotten(spark, tmp_pa
     assert spark.table("creator_name_map").count() == 2
 
 
+def test_derived_models_follow_the_options_that_the_warehouse_was_built_with(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    exports = write_exports(tmp_path / "exports", performance_list=[snapshot()], send_sample=[shipment(koc_kol="lann")])
+    assert main(["rebuild", "--warehouse", root, "--exports", exports, "--handle-fix", "lann", "lan"]) == 0
+    assert bag(shipment_intervals(spark, root), "koc_kol", "creator_id") == {("lan", "1"): 1}
+
+
 def test_the_command_line_from_a_first_rebuild_to_a_report(spark, tmp_path, capsys):
     root, out, export = str(tmp_path / "warehouse"), str(tmp_path / "out"), tmp_path / "export.csv"
     tables = {"send_sample": [shipment()], "product_rules": RULES}
