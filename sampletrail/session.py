@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split the hot partitions of a join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark finds them by compressed size, which understates a hot key's near-identical rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash the lookup side of a shuffled join when its partitions prove small, so wide rows are not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM would only interpret a longer generated method.
