@@ -18,6 +18,9 @@ from sampletrail.schemas import RAW_COLUMNS, SHIPMENT_SYSTEM_NAMES, SHIPMENTS, S
 from sampletrail.session import tune
 from sampletrail.sources.files import Folder
 
+# A range of more days than this, as a mistyped year causes, is read several days per query.
+_MAX_QUERIES_PER_RANGE = 1000
+
 
 class Source(Protocol):
     """What a load needs from a source system."""
@@ -133,7 +136,8 @@ class JdbcSource:
         """Conditions that select each snapshot of the range, or of the whole table, exactly once."""
         day = self._day_column()
         if days:
-            bounds, outside = [chunk.first for chunk in days.chunks(1)] + [days.last + timedelta(1)], []
+            slices = days.chunks((days.last - days.first).days // _MAX_QUERIES_PER_RANGE + 1)
+            bounds, outside = [piece.first for piece in slices] + [days.last + timedelta(1)], []
         elif bounds := sorted(self.snapshots_per_day()):
             outside = [f"{day} < '{bounds[0]}' OR {day} IS NULL", f"{day} >= '{bounds[-1]}'"]
         else:
