@@ -102,11 +102,10 @@ def load_raw_chunked(spark: SparkSession, export_dir: str, chunk_days: int = 30)
     span = loads.load_chunked(warehouse, exports, chunk_days).days
 
     first, last = (f"DATE'{span.first}'", f"DATE'{span.last}'") if span else ("date(NULL)", "date(NULL)")
-    chunks = spark.range(1 + (len(span.chunks(chunk_days)) if span else 0)).selectExpr(
-        "int(id) AS chunk_no",
-        f"if(id = 0, NULL, date_add({first}, int(id - 1) * {chunk_days})) AS date_from",
-        f"if(id = 0, NULL, least(date_add({first}, int(id) * {chunk_days} - 1), {last})) AS date_to",
-    )
+    numbers = spark.range(1 + len(span.chunks(chunk_days)) if span else 1)
+    chunks = numbers.selectExpr(
+        "int(id) AS chunk_no", f"if(id = 0, NULL, date_add({first}, int(id - 1) * {chunk_days})) AS date_from"
+    ).selectExpr("*", f"if(chunk_no = 0, NULL, least(date_add(date_from, {chunk_days - 1}), {last})) AS date_to")
     number = f"int(if(day BETWEEN {first} AND {last}, datediff(day, {first}) DIV {chunk_days} + 1, 0))"
     per_day = warehouse.raw(SNAPSHOTS).selectExpr(f"{read_date(SNAPSHOT_DAY)} AS day").groupBy("day").count()
     counted = chunks.join(per_day.selectExpr(f"{number} AS chunk_no", "count"), "chunk_no", "left")

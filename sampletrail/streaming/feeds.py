@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from sampletrail.schemas import RAW_COLUMNS
 from sampletrail.sources.systems import export_schema
 from sampletrail.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -36,6 +39,7 @@ def catch_up(table: Table, stream: DataFrame, apply: Callable[[DataFrame, int],
     def once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.current().last_batch:
             apply(batch, batch_id)
+            log.info("%s: applied batch %d", table.path, batch_id)
 
     writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", f"{table.path}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()

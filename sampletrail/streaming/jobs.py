@@ -1,6 +1,7 @@
 """The streaming jobs. Each brings the table at ``path`` up to date with a feed, and returns its rows.
 
-The outcome does not depend on the order in which rows arrive, nor on how they fall into batches.
+The outcome does not depend on the order in which rows arrive, nor on how they fall into batches. The first
+batch creates the table, so a feed that has never had a file is an error.
 """
 
 from __future__ import annotations

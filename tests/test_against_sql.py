@@ -10,6 +10,7 @@ from sampletrail.plans import trials, views
 from sampletrail.plans.warehouse import PUBLISHED, Warehouse
 from sampletrail.reports import performance, samples
 from sampletrail.reports import sql as report_sql
+from sampletrail.sources.systems import ExportFolder
 from sampletrail.streaming import replays
 from sampletrail.streaming import sql as stream_sql
 from tests.support import assert_matches_sql
@@ -150,6 +151,12 @@ def test_without_broadcasts(spark, odd_exports, query, statement):
     assert_matches_sql(query(spark, odd_exports), odd_exports, statement)
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_an_incremental_build_in_the_layout_of_large_tables(spark, odd_exports, monkeypatch):
+    monkeypatch.setattr(ExportFolder, "size", lambda exports, table: 32 * 1024**3)
+    assert_matches_sql(trials.mart_data_incremental(spark, odd_exports), odd_exports, plan_sql.MART_DATA_INCREMENTAL)
+
+
 def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, odd_exports, configure):
     configure({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Kiritimati"})
     assert_matches_sql(trials.mart_data_agg(spark, odd_exports), odd_exports, model_sql.MART_DATA_AGG)

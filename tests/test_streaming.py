@@ -60,6 +60,15 @@ def test_ingest_takes_each_file_once_across_a_stop(spark, deliver, target, monke
     assert bag(stored, "vv") == {(1,): 2, (2,): 1}
 
 
+def test_merging_a_streamed_tables_folders_keeps_its_position(spark, deliver, target):
+    deliver(snapshot(vv="1"))
+    jobs.ingest_snapshots(spark, deliver(snapshot(vv="2")), *target)
+    table = Table(spark, target[0], target[1].by_day("date_file_excel"))
+    table.replace(table.read())
+    assert (len(table.current().parts), table.current().last_batch) == (1, 1)
+    assert bag(jobs.ingest_snapshots(spark, deliver(snapshot(vv="3")), *target), "vv") == {(1,): 1, (2,): 1, (3,): 1}
+
+
 def test_a_resent_day_wins_even_if_the_older_export_trickles_in_afterwards(spark, deliver, target):
     def catch_up(first_rows, later_rows):
         exports = {
