@@ -39,7 +39,7 @@ def pack_prefix_trees(
     model: PieceModel,
     max_tokens: int = 16_384,
     max_conversations: int = 1024,
-    turns_per_part: int = 4096,
+    turns_per_part: int | None = 4096,
 ) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)`` and return one row per tree, with the columns of ``TREES``.
 
@@ -49,6 +49,7 @@ def pack_prefix_trees(
     A tree that would pass ``max_tokens`` or ``max_conversations`` is closed, and the next one repeats the
     shared turns. Nothing is cut off: a longer conversation gets a tree to itself. One without end, such as a
     chat room's log, is divided into parts by ``turn // turns_per_part``, and each part starts a new context.
+    That bounds what a task holds. With None, every conversation stays in one piece.
 
     A null text or role is empty. Rows are ordered by turn, null last, then by role and text, and repeated rows
     are all kept. Rows without a conv_id form one conversation. Other columns are ignored.
@@ -60,7 +61,7 @@ def pack_prefix_trees(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    part = F.expr(f"greatest(turn, 0) div {int(turns_per_part)}")
+    part = F.expr(f"greatest(turn, 0) div {int(turns_per_part)}" if turns_per_part else "0L")
     conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part")).agg(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )

@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tune(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def document_key(*content: str) -> Column:
+def document_key(*content: Column | str) -> Column:
     """``doc_id`` with a hash of the ``content`` columns: a join key that is never null, even if they are."""
     return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("content"))
 
