@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sampletrail.functions.text import empty_as_null, mentions
-from sampletrail.operators.classify import Rule, classify_repeated
+from sampletrail.operators.classify import Rule, classify
 from sampletrail.operators.joins import look_up
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 
@@ -13,18 +13,13 @@ from sampletrail.operators.materialize import broadcast_if_small, materialize
 AGENCY_VIDEO = "Video AI"
 ORDINARY_VIDEO = "Video thường"
 
-# Rules are written by hand and compiled into the query plan. A longer table is an error.
-MAX_RULES = 5000
-
 
 def product_rules(rule_table: DataFrame) -> list[Rule]:
-    """The keyword rules in order of precedence."""
+    """The keyword rules in order of precedence. People write them, so they do not grow with the data."""
     rules = rule_table.selectExpr(
         "bigint(rule_no)", "lower(coalesce(term, ''))", "lower(and_term)", "coalesce(prod_contain, '')"
-    ).take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"there are more than {MAX_RULES} product rules")
-    return sorted((Rule(*rule) for rule in rules), key=lambda rule: rule.number)
+    )
+    return sorted((Rule(*rule) for rule in rules.collect()), key=lambda rule: rule.number)
 
 
 def video_notes(product_map: DataFrame, agency_list: DataFrame) -> DataFrame:
@@ -44,14 +39,11 @@ def video_notes(product_map: DataFrame, agency_list: DataFrame) -> DataFrame:
 
 
 def tag_products(snapshots: DataFrame, rules: Sequence[Rule], notes: DataFrame) -> DataFrame:
-    """Add product, bundle and kind of video. A product noted by hand wins over the keyword rules."""
-    return (
-        classify_repeated(snapshots, "product_name", rules, "ruled_product")
-        .join(notes, "video_id", "left")
-        .selectExpr(
-            *snapshots.columns,
-            "coalesce(noted_product, ruled_product) AS prod_contain",
-            "coalesce(noted_bundle, noted_product, ruled_product) AS prod_contain_combo",
-            f"if(by_agency, '{AGENCY_VIDEO}', '{ORDINARY_VIDEO}') AS loai_video",
-        )
+    """Add product, bundle and kind of video. Titles are searched only where no product was noted by hand."""
+    noted = snapshots.join(notes, "video_id", "left")
+    return classify(noted, "if(noted_product IS NULL, product_name, NULL)", rules, "ruled_product").selectExpr(
+        *snapshots.columns,
+        "coalesce(noted_product, ruled_product) AS prod_contain",
+        "coalesce(noted_bundle, noted_product, ruled_product) AS prod_contain_combo",
+        f"if(by_agency, '{AGENCY_VIDEO}', '{ORDINARY_VIDEO}') AS loai_video",
     )

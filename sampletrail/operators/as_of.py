@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.session import side_by_side
 
-BIN_DAYS = 32
+BIN_STATES = 32
 
 # Day numbers before and after every date.
 _DAWN = -(10**9)
@@ -21,9 +21,10 @@ class AsOfIndex:
     ``states`` has at most one row per key and day, so the calendar bounds the rows of a key. A null day,
     on either side, counts as earlier than all dates.
 
-    A join reads the probing rows once, never sorts them by time, and compares each with about
-    ``BIN_DAYS`` states at most. Keys with more states than that are cut into bins of ``BIN_DAYS`` days.
-    The bin is part of the join key, so it also spreads the rows of those keys over many tasks.
+    A join reads the probing rows once, never sorts them by time, and compares each with one bin of its key's
+    states. A bin holds ``BIN_STATES`` of them, or the square root of their number if that is more, however
+    far apart their days lie. So the index has one row per state. The bin is part of the join key, which also
+    spreads the rows of a crowded key over many tasks.
     """
 
     def __init__(self, states: DataFrame, keys: Sequence[str], day: str) -> None:
@@ -32,20 +33,24 @@ class AsOfIndex:
 
         history = f"PARTITION BY {', '.join(keys)} ORDER BY _from"
         whole = f"{history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        crowded = f"count(*) OVER ({whole}) > {BIN_DAYS}"
-        ranges = states.selectExpr("*", f"{_day_number(day)} AS _from").selectExpr(
+        placed = states.selectExpr("*", f"{_day_number(day)} AS _from").selectExpr(
             "*",
             f"lead(_from, 1, {_DUSK}) OVER ({history}) AS _until",
-            f"if({crowded}, min(unix_date({day})) OVER ({whole}), NULL) AS _earliest",
-            f"if({crowded}, max(unix_date({day})) OVER ({whole}), NULL) AS _latest",
+            f"row_number() OVER ({history}) - 1 AS _place",
+            f"greatest({BIN_STATES}, ceil(sqrt(count(*) OVER ({whole})))) AS _width",
         )
-        bins = f"explode(sequence({_bin('_from')}, {_bin('_until - 1')})) AS _bin"
-        binned = materialize(ranges.selectExpr("*", bins))
-        extents = binned.where(f"_earliest IS NOT NULL AND _until = {_DUSK}").select(*keys, "_earliest", "_latest")
-        self._ranges, self._crowded = side_by_side(
+        # A cut lies half a day before its bin's first state, so that no day equals one.
+        cuts = f"collect_list(if(_place > 0 AND _place % _width = 0, _from - 0.5D, NULL)) OVER ({whole})"
+        binned = materialize(
+            placed.selectExpr(
+                "* EXCEPT (_place, _width)", "_place DIV _width AS _bin", f"if(_place = _width, {cuts}, NULL) AS _cuts"
+            )
+        )
+        crowded = binned.where("_cuts IS NOT NULL").select(*keys, "_cuts")
+        self.entries, self._crowded = side_by_side(
             states.sparkSession,
-            lambda: broadcast_if_small(binned),
-            lambda: None if extents.isEmpty() else broadcast_if_small(extents),
+            lambda: broadcast_if_small(binned.drop("_cuts")),
+            lambda: None if crowded.isEmpty() else broadcast_if_small(crowded),
         )
 
     def join(self, rows: DataFrame, day: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -54,18 +59,14 @@ class AsOfIndex:
         matches = [f"{key} = _key_{key}" for key in self.keys] + ["_day >= _from", "_day < _until"]
         probes = rows.selectExpr("*", f"{_day_number(day)} AS _day")
         if self._crowded is not None:
-            probes = probes.join(self._crowded, self.keys, "left")
-            matches.append(f"{_bin('_day')} = _bin")
-        ranges = self._ranges.selectExpr(
+            passed = "coalesce(array_position(sort_array(concat(_cuts, array(double(_day)))), _day) - 1, 0)"
+            probes = probes.join(self._crowded, self.keys, "left").selectExpr("* EXCEPT (_cuts)", f"{passed} AS _passed")
+            matches.append("_passed = _bin")
+        entries = self.entries.selectExpr(
             *(f"{key} AS _key_{key}" for key in self.keys), "_bin", "_from", "_until", *columns
         )
-        return probes.join(ranges, F.expr(" AND ".join(matches)), "left").selectExpr(*rows.columns, *columns)
+        return probes.join(entries, F.expr(" AND ".join(matches)), "left").selectExpr(*rows.columns, *columns)
 
 
 def _day_number(day: str) -> str:
     return f"coalesce(unix_date({day}), {_DAWN})"
-
-
-def _bin(day_number: str) -> str:
-    """Days outside a crowded key's history fall into its outer bins; other keys have a single bin."""
-    return f"if(_earliest IS NULL, 0L, greatest(_earliest, least({day_number}, _latest)) DIV {BIN_DAYS})"

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sampletrail.functions.text import literal
-from sampletrail.operators.materialize import is_small, materialize
+
+# So many rules are compiled into the plan. More would make a method that is too long for the JVM to optimise.
+_COMPILED_RULES = 40
 
 
 class Rule(NamedTuple):
@@ -27,34 +29,30 @@ class Rule(NamedTuple):
 
 
 def classify(rows: DataFrame, text: str, rules: Sequence[Rule], label: str) -> DataFrame:
-    """Add the label of the first rule that fits the column ``text``, or null."""
-    branches = " ".join(f"WHEN {rule.fits('_lowered')} THEN {literal(rule.label)}" for rule in rules)
-    first = f"CASE {branches} END" if rules else "string(NULL)"
+    """Add the label of the first rule that fits the expression ``text``, or null. There may be any number of rules."""
+    compiled, rest = rules[:_COMPILED_RULES], rules[_COMPILED_RULES:]
+    branches = " ".join(f"WHEN {rule.fits('_lowered')} THEN {literal(rule.label)}" for rule in compiled)
+    otherwise = f"get({_fitting(rest)}, 0).label" if rest else "string(NULL)"
+    first = f"CASE WHEN _lowered IS NULL THEN NULL {branches} ELSE {otherwise} END"
     return _with_lowered(rows, text).selectExpr("* EXCEPT (_lowered)", f"{first} AS {label}")
 
 
-def classify_repeated(rows: DataFrame, text: str, rules: Sequence[Rule], label: str) -> DataFrame:
-    """``classify`` for texts that repeat a lot: search each distinct text once and look the label up.
-
-    If the distinct texts are too many to broadcast, every row is searched where it lies, which is still
-    cheaper than shuffling the rows by their text.
-    """
-    texts = rows.selectExpr(f"{text} AS _text").distinct()
-    labelled = materialize(classify(texts, "_text", rules, label)).where(f"{label} IS NOT NULL")
-    if not is_small(labelled):
-        return classify(rows, text, rules, label)
-    return rows.join(F.broadcast(labelled), F.expr(f"{text} = _text"), "left").drop("_text")
-
-
 def fitting_rules(rows: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per input row and rule that fits it, with ``rule_no`` and whether that rule ``wins``."""
-    numbers = ", ".join(f"if({rule.fits('_lowered')}, {rule.number}L, NULL)" for rule in rules)
+    numbers = f"if(_lowered IS NULL, NULL, {_fitting(rules)}.number)"
     return (
         _with_lowered(rows, text)
-        .selectExpr("*", f"posexplode(array_compact(array({numbers}))) AS (_place, rule_no)")
-        .selectExpr(*rows.columns, "bigint(rule_no) AS rule_no", "_place = 0 AS wins")
+        .selectExpr("*", f"posexplode({numbers}) AS (_place, rule_no)")
+        .selectExpr(*rows.columns, "rule_no", "_place = 0 AS wins")
     )
 
 
+def _fitting(rules: Sequence[Rule]) -> str:
+    """Those of the rules that fit, in order. They enter the plan as a single constant."""
+    listed = literal(json.dumps([rule._asdict() for rule in rules], ensure_ascii=False))
+    array = f"from_json({listed}, 'array<struct<number: bigint, term: string, and_term: string, label: string>>')"
+    return f"filter({array}, r -> contains(_lowered, r.term) AND contains(_lowered, coalesce(r.and_term, '')))"
+
+
 def _with_lowered(rows: DataFrame, text: str) -> DataFrame:
     return rows.selectExpr("*", f"lower({text}) AS _lowered")

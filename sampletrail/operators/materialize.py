@@ -31,10 +31,14 @@ def materialize_as_files(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure whether flat ``rows`` fit the broadcast limit. This scans them, so materialize them first."""
+    """Measure whether ``rows`` fit the broadcast limit. This scans them, so materialize them first.
+
+    Their columns may be plain values, or arrays of numbers.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     sizes = [f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L"]
     sizes += [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    sizes += [f"8L * coalesce(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
 
 

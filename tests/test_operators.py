@@ -9,9 +9,9 @@ import pytest
 
 from sampletrail.audits.identities import creator_name_suggestions
 from sampletrail.models import sql as model_sql
-from sampletrail.operators.as_of import BIN_DAYS, AsOfIndex
+from sampletrail.operators.as_of import BIN_STATES, AsOfIndex
 from sampletrail.operators.checks import null_rows, repeated_keys
-from sampletrail.operators.classify import Rule, classify, classify_repeated, fitting_rules
+from sampletrail.operators.classify import Rule, classify, fitting_rules
 from sampletrail.operators.compare import column_differences
 from sampletrail.operators.components import connected_components
 from sampletrail.operators.intervals import OPEN_END, close_intervals, count_overlaps
@@ -73,8 +73,8 @@ def test_as_of_join_finds_the_latest_state_for_short_and_crowded_histories(spark
     histories = {
         "short": [10, 11, 200],
         "opened": [None, 50],
-        "crowded": [-3000, *rng.sample(range(300), 3 * BIN_DAYS), 9000],
-        "crowded and opened": [None, *range(100, 100 + 2 * BIN_DAYS)],
+        "crowded": [-3000, *rng.sample(range(300), 3 * BIN_STATES), 9000],
+        "crowded and opened": [None, *range(100, 100 + 2 * BIN_STATES)],
     }
     states = [(key, nth_day(n), f"{key} {n}") for key, days in histories.items() for n in days]
     probes = [(key, n) for key in [*histories, "unknown", None] for n in [None, -5000, 5, 5, 20000, *range(-5, 320)]]
@@ -88,15 +88,27 @@ def test_as_of_join_finds_the_latest_state_for_short_and_crowded_histories(spark
     assert bag(index.join(rows, "seen", ["state"])) == Counter((k, nth_day(n), latest(k, n)) for k, n in probes)
 
 
+def test_mistyped_years_do_not_enlarge_the_as_of_index(spark):
+    days = [date(205, 3, 1), *map(nth_day, range(2000)), date(9025, 3, 1)]
+    states = frame(spark, "key int, since date", [(key, since) for key in range(3) for since in days])
+    index = AsOfIndex(states, ["key"], "since")
+    assert index.entries.count() == states.count()
+    latest = {date(204, 1, 1): None, date(1500, 1, 1): days[0], date(5000, 1, 1): days[-2], date.max: days[-1]}
+    latest |= {since: since for since in days}
+    probes = frame(spark, "key int, seen date", [(1, seen) for seen in latest])
+    assert bag(index.join(probes, "seen"), "seen", "since") == dict.fromkeys(latest.items(), 1)
+
+
 RULES = [Rule(1, "kẽm", "viên", "pill"), Rule(2, "kẽm", None, "zinc"), Rule(3, "a_%", None, "it's literal")]
 LABELS = {"VIÊN KẼM": "pill", "kẽm": "zinc", "kem": None, "xa_%x": "it's literal", "abc": None, None: None}
 
 
-@pytest.mark.parametrize(("label", "limit"), [(classify, "0"), (classify_repeated, "0"), (classify_repeated, "9999")])
-def test_the_first_fitting_rule_wins(spark, configure, label, limit):
-    configure({"spark.sampletrail.broadcastLimitBytes": limit})
+@pytest.mark.parametrize(("before", "between"), [(0, 0), (0, 6000), (6000, 0)])
+def test_the_first_fitting_rule_wins_among_any_number(spark, before, between):
+    idle = [Rule(0, f'never "{n}" \\', None, "idle") for n in range(6000)]
+    rules = [*idle[:before], RULES[0], *idle[:between], *RULES[1:]]
     texts = frame(spark, "title string", [(title,) for title in LABELS] * 2)
-    assert bag(label(texts, "title", RULES, "product")) == dict.fromkeys(LABELS.items(), 2)
+    assert bag(classify(texts, "title", rules, "product")) == dict.fromkeys(LABELS.items(), 2)
 
 
 def test_all_fitting_rules_are_listed(spark):
