@@ -5,37 +5,55 @@ estimate is a difference in differences. Take a product's revenue with a creator
 sample and the next, less that of the two months before. From this, subtract the same change among the
 creators of the same size who had no sample of the product by then. That removes what creators and seasons
 bring by themselves, provided both groups would have moved alike; it is no substitute for an experiment.
+
+A few viral videos bring most of the revenue, and all of it counts. An estimate that rests on such a video has
+a large variance, and is pulled that much further towards the average of its tier.
 """
 
+from __future__ import annotations
+
+from datetime import date, timedelta
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sampletrail.functions.aggregates import summarize, totals
 from sampletrail.functions.text import has_text
 from sampletrail.models.attribution import SAMPLE_KEY, placed_shipments
-from sampletrail.operators.materialize import materialize
+from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.plans.graph import open_models
 
-# An estimate from this many samples gets the same weight as the broader average that it is pulled towards.
-PRIOR_SAMPLES = 10
-# A month's revenue is winsorised at this quantile. Otherwise one viral video decides a product's estimate.
-WINSORISED_AT = 0.99
+# A tier is a number of digits, and no count of views has more.
+_HIGHEST_TIER = 19
 
 
 def monthly_results(tagged: DataFrame) -> DataFrame:
-    """Views and revenue per creator, product and month number, with the month's latest snapshot day."""
+    """Snapshots, views and revenue per creator, product and month number, with the month's latest snapshot day."""
     dated = tagged.where(f"{has_text('creator_id')} AND date_file_excel IS NOT NULL")
     return summarize(
         dated.selectExpr("*", f"{_month_number('date_file_excel')} AS month"),
         [*SAMPLE_KEY, "month"],
+        snapshots="count(*)",
         **totals(views="vv", revenue="video_revenue"),
         latest="max(date_file_excel)",
     )
 
 
+def observed_period(monthly: DataFrame) -> tuple[int, date]:
+    """The first month number and the last day of the fullest run of consecutive months.
+
+    A mistyped year lies outside that run, and so moves neither end.
+    """
+    months = sorted(summarize(monthly, ["month"], **totals("snapshots"), latest="max(latest)").collect())
+    runs = [[row for _, row in run] for _, run in groupby(enumerate(months), lambda entry: entry[1].month - entry[0])]
+    fullest = max(runs, key=lambda run: sum(row.snapshots for row in run), default=None)
+    return (fullest[0].month, fullest[-1].latest) if fullest else (0, date.min)
+
+
 def creator_tiers(monthly: DataFrame) -> DataFrame:
     """For each month, the creators active in the two before it; ``tier`` is the digits of their views."""
     ahead = monthly.selectExpr("creator_id", "views", "explode(array(month + 1, month + 2)) AS month")
-    return summarize(ahead, ["creator_id", "month"], tier="length(string(greatest(sum(views), 0)))")
+    return summarize(ahead, ["creator_id", "month"], tier=_tier("sum(views)"))
 
 
 def first_samples(intervals: DataFrame) -> DataFrame:
@@ -48,79 +66,125 @@ def first_samples(intervals: DataFrame) -> DataFrame:
     )
 
 
-def estimate_uplift(monthly: DataFrame, tiers: DataFrame, samples: DataFrame, months: range) -> DataFrame:
-    """The ``expected_uplift`` per product and tier, from the first samples of the given month numbers.
+def observed_effects(monthly: DataFrame, tiers: DataFrame, samples: DataFrame, months: range) -> DataFrame:
+    """The mean ``effect`` of ``n`` first samples per product and tier, from those of the given month numbers.
 
-    Most creators never touch a given product. Their change is 0, so they are counted and never listed.
+    ``scatter`` is the samples' sum of squared deviations, and ``trend_variance`` what the uncertainty of the
+    subtracted trends adds to the mean's variance. Most creators never touch a given product. Their change is
+    0, so they are counted and never listed.
     """
-    cohort, pair = ["month", "tier"], [*SAMPLE_KEY, "month"]
+    cohort, pair = ["month", "tier", "prod_contain"], [*SAMPLE_KEY, "month"]
     studied = tiers.where(f"month >= {months.start} AND month < {months.stop}")
     shifts = monthly.dropna(subset=["prod_contain"]).selectExpr(
         *SAMPLE_KEY,
         """stack(4, month - 1, revenue, month, revenue, month + 1, -revenue, month + 2, -revenue)
             AS (month, change)""",
     )
-    changes = summarize(shifts, pair, **totals("change"))
+    changes = summarize(shifts, pair, change="double(sum(change))")
 
     exposed = studied.join(samples, "creator_id").where("sampled_in <= month + 1")
     untreated = changes.join(exposed, pair, "left_anti").join(studied, ["creator_id", "month"])
     trends = (
-        summarize(exposed, [*cohort, "prod_contain"], exposed="count(*)")
-        .join(summarize(studied, cohort, creators="count(*)"), cohort)
-        .join(summarize(untreated, [*cohort, "prod_contain"], **totals("change")), [*cohort, "prod_contain"], "left")
+        summarize(exposed, cohort, exposed="count(*)", treated="count_if(sampled_in = month)")
+        .join(summarize(studied, cohort[:2], creators="count(*)"), cohort[:2])
+        .join(summarize(untreated, cohort, total="sum(change)", squares="sum(change * change)"), cohort, "left")
         .where("creators > exposed")
-        .selectExpr(*cohort, "prod_contain", "coalesce(change, 0) / (creators - exposed) AS trend")
+        .selectExpr("*", "creators - exposed AS controls", "coalesce(total, 0) / controls AS trend")
+        .selectExpr(
+            *cohort, "trend", "treated * greatest(squares / controls - trend * trend, 0) / controls AS shared_variance"
+        )
     )
 
-    treated = exposed.where("sampled_in = month").join(changes, pair, "left")
-    effects = summarize(
-        treated.join(trends, [*cohort, "prod_contain"]),
+    treated = exposed.where("sampled_in = month").join(changes, pair, "left").join(trends, cohort)
+    return summarize(
+        treated.selectExpr("*", "coalesce(change, 0) - trend AS excess"),
         ["prod_contain", "tier"],
-        samples_observed="count(*)",
-        excess="sum(coalesce(change, 0) - trend)",
+        n="count(*)",
+        effect="avg(excess)",
+        scatter="count(*) * var_pop(excess)",
+        trend_variance="avg(shared_variance) / count(*)",
     )
-    tier_average = "sum(excess) OVER (PARTITION BY tier) / sum(samples_observed) OVER (PARTITION BY tier)"
-    pulled = f"(excess + {PRIOR_SAMPLES} * {tier_average}) / (samples_observed + {PRIOR_SAMPLES})"
-    return effects.selectExpr("* EXCEPT (excess)", f"bigint(round({pulled})) AS expected_uplift")
 
 
-def learned_sample_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each recently active creator, the product not yet sampled whose uplift most exceeds its cost.
+def estimate_uplift(effects: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``expected_uplift`` and its ``standard_error`` for each of the ``products`` in every tier.
 
-    ``worth_sending`` says whether it does exceed it. Creators of a tier without any evidence get no row.
+    This is empirical Bayes: a product's own effect counts by the share that real differences between the
+    tier's products have in its variance. ``evidence`` tells what an estimate rests on: the 'product and tier',
+    the 'tier' alone, the 'product' in the other tiers, or 'none', in which case it is null. The error is null
+    where a single sample leaves it unknown.
     """
-    tagged, intervals = open_models(spark, data_dir).together("tagged_snapshots", "intervals")
-    monthly = materialize(monthly_results(tagged))
-    tiers, samples = materialize(creator_tiers(monthly)), first_samples(intervals)
-    bounds = summarize(
-        monthly,
-        [],
-        first="min(month)",
-        current=_month_number("date_add(max(latest), 1)"),
-        ceiling=f"percentile_approx(revenue, {WINSORISED_AT})",
+    tier = "OVER (PARTITION BY tier)"
+    cells = (
+        effects.selectExpr("*", f"sum(n) {tier} AS tier_n", f"sum(n * effect) {tier} / sum(n) {tier} AS tier_effect")
+        .selectExpr("*", "n * pow(effect - tier_effect, 2) AS between_products")
+        # The tier lends each product one sample's worth of its variance, so that a lone sample has some.
+        .selectExpr("*", f"try_divide(sum(scatter + between_products) {tier}, tier_n - 1) AS lent")
+        .selectExpr("*", "(scatter + lent) / n / n + trend_variance AS noise")
+        .selectExpr(
+            "*",
+            f"greatest(sum(between_products - n * (1 - n / tier_n) * noise) {tier} / tier_n, 0) AS signal",
+            f"sum(pow(n / tier_n, 2) * noise) {tier} AS tier_noise",
+        )
+        .selectExpr("*", "coalesce(try_divide(signal, signal + noise), 0) AS trust")
     )
-    first, current, ceiling = bounds.fillna(0).first()
 
-    winsorised = monthly.selectExpr("* EXCEPT (revenue)", f"least(revenue, {ceiling}) AS revenue")
-    costs = summarize(samples, ["prod_contain"], sample_cost="coalesce(percentile_approx(cost, 0.5), 0)")
-    offers = estimate_uplift(winsorised, tiers, samples, range(first + 2, current - 1)).join(costs, "prod_contain")
+    def estimate(evidence: str, samples: str, uplift: str, variance: str) -> str:
+        return f"""struct('{evidence}' AS evidence, bigint({samples}) AS samples_observed,
+            bigint(round(double({uplift}))) AS expected_uplift, bigint(round(sqrt({variance}))) AS standard_error)"""
 
+    pulled = "tier_effect + trust * (effect - tier_effect)", "trust * noise + pow(1 - trust, 2) * tier_noise"
+    pooled = "sum(n * effect) / sum(n)", "if(every(noise IS NOT NULL), sum(pow(n, 2) * noise), NULL) / pow(sum(n), 2)"
+    by_both = cells.selectExpr("prod_contain", "tier", f"{estimate('product and tier', 'n', *pulled)} AS by_both")
+    by_tier = summarize(
+        cells, ["tier"], by_tier=estimate("tier", "sum(n)", "max(tier_effect)", "max(signal + tier_noise)")
+    )
+    by_product = summarize(cells, ["prod_contain"], by_product=estimate("product", "sum(n)", *pooled))
+    return (
+        products.selectExpr("*", f"explode(sequence(1, {_HIGHEST_TIER})) AS tier")
+        .join(by_both, ["prod_contain", "tier"], "left")
+        .join(by_tier, "tier", "left")
+        .join(by_product, "prod_contain", "left")
+        .selectExpr("*", f"coalesce(by_both, by_tier, by_product, {estimate('none', '0', 'NULL', 'NULL')}) AS chosen")
+        .select(*products.columns, "tier", "chosen.*")
+    )
+
+
+def learned_sample_uplift(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """For each recently active creator, the product not yet sampled whose uplift most exceeds its cost.
+
+    ``worth_sending`` says whether it does exceed it. Creators are active if they have a snapshot in the last two
+    whole months or since. Nothing after ``as_of`` is looked at; by default that is where ``observed_period`` ends.
+    """
+    tagged, intervals = open_models(spark, data_dir).together("tagged_snapshots", "intervals")
+    if as_of:
+        tagged = tagged.where(f"date_file_excel <= DATE'{as_of}'")
+        intervals = intervals.where(f"ngay_duyet_mau <= DATE'{as_of}'")
+    monthly, samples = materialize(monthly_results(tagged)), materialize(first_samples(intervals))
+    first, last_day = observed_period(monthly)
+    last_day = min(as_of or last_day, date.max - timedelta(1))
+    last, current = (day.year * 12 + day.month for day in (last_day, last_day + timedelta(1)))
+
+    effects = observed_effects(monthly, materialize(creator_tiers(monthly)), samples, range(first + 2, current - 1))
+    costs = summarize(samples, ["prod_contain"], sample_cost="coalesce(percentile_approx(cost, 0.5), 0)")
     # Sampled products are labels of the keyword rules, so a creator has few options.
-    active = tiers.where(f"month = {current}")
-    options = active.join(materialize(offers), "tier").join(samples, list(SAMPLE_KEY), "left_anti")
-    offer = """struct(expected_uplift - sample_cost AS expected_gain, prod_contain, expected_uplift, sample_cost,
-        samples_observed)"""
+    offers = broadcast_if_small(materialize(estimate_uplift(materialize(effects), costs)))
+
+    active = summarize(monthly.where(f"month BETWEEN {current - 2} AND {last}"), ["creator_id"], tier=_tier("sum(views)"))
+    options = active.join(offers, "tier").join(samples, list(SAMPLE_KEY), "left_anti")
+    shown = ("prod_contain", "evidence", "samples_observed", "expected_uplift", "standard_error", "sample_cost")
+    offer = f"struct(expected_uplift - sample_cost AS expected_gain, -sample_cost AS thrift, {', '.join(shown)})"
     return summarize(options, ["creator_id", "tier"], best=f"max({offer})").selectExpr(
         "creator_id",
         "tier",
-        "best.prod_contain",
-        "best.samples_observed",
-        "best.expected_uplift",
-        "best.sample_cost",
-        "best.expected_gain",
-        "best.expected_gain > 0 AS worth_sending",
+        *(f"best.{name}" for name in (*shown, "expected_gain")),
+        "(best.expected_gain > 0) IS TRUE AS worth_sending",
     )
 
 
+def _tier(views: str) -> str:
+    return f"length(string(greatest({views}, 0)))"
+
+
 def _month_number(day: str) -> str:
     return f"(year({day}) * 12 + month({day}))"

@@ -1,6 +1,7 @@
 """A video's views in the rest of its first month, forecast from its first week."""
 
 import logging
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -13,9 +14,6 @@ from sampletrail.plans.graph import open_models
 
 log = logging.getLogger(__name__)
 
-# Snapshots begin on this day, so the first weeks of older videos are unknown.
-FIRST_SNAPSHOT_DAY = "2024-11-01"
-
 _FEATURES = {
     "first_week": log_scale("early_views"),
     "second_half": log_scale("second_half_views"),
@@ -26,8 +24,8 @@ _FEATURES = {
 }
 
 
-def early_lives(snapshots: DataFrame) -> DataFrame:
-    """One row per video that was seen in its first week, with its views by age."""
+def early_lives(snapshots: DataFrame, aired_from: date) -> DataFrame:
+    """One row per video from ``aired_from`` on that was seen in its first week, with its views by age."""
     daily = summarize(
         snapshots.where("video_id IS NOT NULL"), ["video_id", "date_file_excel"], aired="min(time)", vv="sum(vv)"
     )
@@ -35,7 +33,7 @@ def early_lives(snapshots: DataFrame) -> DataFrame:
         "*", "datediff(date_file_excel, air_date) AS age"
     )
     return summarize(
-        aged.where(f"age BETWEEN 0 AND 30 AND air_date >= DATE'{FIRST_SNAPSHOT_DAY}'"),
+        aged.where(f"age BETWEEN 0 AND 30 AND air_date >= DATE'{aired_from}'"),
         ["video_id", "air_date"],
         **totals(
             early_views="if(age <= 7, vv, 0)",
@@ -61,11 +59,16 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def learned_view_forecast(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit()) -> DataFrame:
-    """Forecast the views at ages 8 to 30 days by a regression, on a log scale, on those at ages 0 to 7."""
+def learned_view_forecast(
+    spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit(), aired_from: date = date(2024, 11, 1)
+) -> DataFrame:
+    """Forecast the views at ages 8 to 30 days by a regression, on a log scale, on those at ages 0 to 7.
+
+    ``aired_from`` is the day on which snapshots begin; the first weeks of older videos are unknown.
+    """
     shown = ["video_id", "air_date", "early_views", "later_views", "split"]
     examples = materialize(
-        early_lives(open_models(spark, data_dir).snapshots)
+        early_lives(open_models(spark, data_dir).snapshots, aired_from)
         .selectExpr("*", f"{split.of('air_date')} AS split", f"{log_scale('later_views')} AS label")
         .selectExpr(*shown, "label", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
     )

@@ -1,5 +1,6 @@
 """The learned models: their held-out quality, what they may not look at, and scant input."""
 
+import logging
 import random
 import unicodedata
 
@@ -50,6 +51,13 @@ def on_given_tables(spark, model):
     return model(spark, given_tables("sf0.01")).toArrow().to_pandas()
 
 
+@pytest.fixture
+def reported(caplog):
+    """What a model last logged about its held-out quality."""
+    caplog.set_level(logging.INFO, "sampletrail.learning")
+    return lambda: [record.args for record in caplog.records if record.name.startswith("sampletrail.learning")][-1]
+
+
 def log_scale(values):
     return np.log1p(np.maximum(values, 0))
 
@@ -77,10 +85,11 @@ def test_without_training_rows_a_neutral_value_is_predicted(spark, tmp_path, mod
     assert bag(model(spark, folder), prediction) == {(fallback,): 1}
 
 
-def test_the_tagger_halves_the_error_of_the_commonest_label(spark):
+def test_the_tagger_halves_the_error_of_the_commonest_label(spark, reported):
     videos = on_given_tables(spark, learned_product_tagger)
     train, test = videos[videos.split == "train"], videos[videos.split == "test"]
     assert (test.predicted != test.label).mean() <= (test.label != train.label.mode()[0]).mean() / 2
+    assert pytest.approx((test.predicted == test.label).mean()) in list(reported().values())
     assert videos.groupby("title").predicted.nunique().max() == 1
 
 
@@ -100,11 +109,12 @@ def test_the_tagger_reads_whole_titles_in_any_unicode_form_and_never_learns_from
     assert bag(learned_product_tagger(spark, folder), "title", "predicted") == dict.fromkeys(expected.items(), 1)
 
 
-def test_the_yield_model_ranks_held_out_samples(spark):
+def test_the_yield_model_ranks_held_out_samples(spark, reported):
     samples = on_given_tables(spark, learned_shipment_yield)
     test = samples[samples.split == "test"]
     followed, idle = (test.probability[test.delivered == outcome].to_numpy() for outcome in (1, 0))
     assert (followed[:, None] > idle).mean() >= 0.6
+    assert reported()[0] == pytest.approx((followed[:, None] > idle).mean(), abs=0.01)
     assert samples.probability.between(0, 1).all()
 
 
@@ -125,11 +135,13 @@ def test_a_samples_history_holds_only_what_was_known_before_its_approval(spark,
     }
 
 
-def test_the_forecast_beats_the_training_median(spark):
+def test_the_forecast_beats_the_training_median(spark, reported):
     videos = on_given_tables(spark, learned_view_forecast)
     median, test = videos[videos.split == "train"].later_views.median(), videos[videos.split == "test"]
     actual = log_scale(test.later_views)
     assert abs(log_scale(test.predicted_views) - actual).mean() <= 0.85 * abs(log_scale(median) - actual).mean()
+    assert reported()["error"] == pytest.approx(abs(log_scale(test.predicted_views) - actual).mean())
+    assert reported()["baseline_error"] == pytest.approx(abs(log_scale(median) - actual).mean(), rel=0.01)
     assert (videos.predicted_views >= 0).all()
 
 
@@ -196,3 +208,34 @@ def test_uplift_recovers_a_planted_effect_despite_a_trend_and_favoured_creators(
         product = "sắt" if creator in sampled["kẽm"] else "kẽm"
         assert (row.prod_contain, row.worth_sending) == (product, product == "kẽm")
         assert row.expected_uplift == pytest.approx(2 * monthly_effect[product], abs=700)
+
+
+def test_uplift_among_the_largest_creators_is_recovered_in_full_and_everyone_gets_advice(spark, tmp_path):
+    rng, effect, large, sampled = random.Random(7), 400_000_000, range(12), [*range(6), *range(100, 300)]
+
+    def month_of(creator, month, views):
+        revenue = rng.randrange(10**7 if creator in large else 1000) + (creator < 6 and month >= 4) * effect
+        own = {"creator_id": str(creator), "creator_name": f"c{creator}", "vv": str(views)}
+        return snapshot(**own, date_file_excel=f"2025-{month:02d}-15", video_revenue=str(revenue))
+
+    snapshots = [month_of(n, month, 10**6 if n in large else 1) for n in range(1200) for month in range(1, 8)]
+    snapshots.append(month_of(5000, 7, 1000))
+    shipments = [shipment(koc_kol=f"c{n}", ngay_duyet_mau="2025-04-01", cost="3000") for n in sampled]
+
+    def advice(name, *more_rows, **options):
+        tables = {"performance_list": [*snapshots, *more_rows], "send_sample": shipments, "product_rules": RULES}
+        rows = learned_sample_uplift(spark, write_exports(tmp_path / name, **tables), **options).collect()
+        return {int(row.creator_id): row for row in rows}
+
+    given = advice("clean")
+    assert sorted(given) == [n for n in [*range(1200), 5000] if n not in sampled]
+    assert given[6].expected_uplift == pytest.approx(2 * effect, rel=0.02)
+    assert abs(given[6].expected_uplift - 2 * effect) < 4 * given[6].standard_error < 0.05 * effect
+    assert [(given[n].evidence, given[n].worth_sending) for n in (6, 50, 5000)] == [
+        ("product and tier", True),
+        ("product and tier", False),
+        ("product", True),
+    ]
+    mistyped = [month_of(50, 1, 1) | {"date_file_excel": seen} for seen in ("2062-01-15", "0205-01-15")]
+    assert advice("mistyped", *mistyped) == given
+    assert {row.evidence for row in advice("early", as_of=day("2025-04-30")).values()} == {"none"}
