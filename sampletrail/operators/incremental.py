@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.periods import DayRange
+from sampletrail.operators.compare import count_copies
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.sources.table import Part, Table, Version, day_slots
 
 log = logging.getLogger(__name__)
 
+# This many appended writes of one size are folded into one of the next.
+FOLDED_AT_ONCE = 8
+
 
 class SchemaMismatch(ValueError):
     """A batch would drop or retype a column of a stored table."""
@@ -45,6 +50,24 @@ def append(table: Table, batch: DataFrame, batch_id: int | None = None) -> None:
     _swap(table, base, schema, [], table.write(batch), batch_id)
 
 
+def append_partial(
+    table: Table, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+) -> None:
+    """Append partial results to a table whose content is ``fold`` of its stored rows.
+
+    ``fold`` must give the same whether or not the latest rows were folded before. Most batches write only
+    their own rows. Like the carries of a counter, every eighth also folds the seven before it, every 64th the
+    63 before it, and so on. So a row is rewritten, and a reader meets a key, a logarithmic number of times.
+    """
+    base = table.current()
+    schema = grow_schema(base.schema, batch.schema)
+    carries = next(level for level in count() if (base.number + 1) % FOLDED_AT_ONCE ** (level + 1))
+    newest_first = list(dict.fromkeys(part.write for part in reversed(base.parts)))
+    folded = [part for part in base.parts if part.write in newest_first[: carries * (FOLDED_AT_ONCE - 1)]]
+    rows = fold(table.scan(folded, schema).unionByName(batch)) if folded else batch
+    _swap(table, base, schema, folded, table.write(rows), batch_id)
+
+
 def cut_at(table: Table, ranges: Sequence[DayRange]) -> None:
     """Split the folders that cross an end of any of the ranges. The table's rows stay the same."""
     base, spans = table.current(), [day_slots(days) for days in ranges]
@@ -72,6 +95,22 @@ def replace_partitions(table: Table, batch: DataFrame) -> None:
     _swap(table, base, schema, _overlapping(base, written), written)
 
 
+def replace_parts(table: Table, parts: Sequence[Part], batch: DataFrame) -> None:
+    """Put the batch in place of some of the table's folders."""
+    base = table.current()
+    _swap(table, base, grow_schema(base.schema, batch.schema), parts, table.write(batch))
+
+
+def replace_if_changed(table: Table, rows: DataFrame) -> None:
+    """Replace a table's rows, unless it holds just these already."""
+    base = table.require()
+    schema = grow_schema(base.schema, rows.schema)
+    written = table.write(rows)
+    copies = count_copies(table.scan(base.parts, schema), table.scan(written, schema), schema.names)
+    if not copies.where("left_copies <> right_copies").isEmpty():
+        table.commit(base, schema, written)
+
+
 def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Remove the stored rows whose key occurs in the batch, then add the whole batch; keys may repeat.
 

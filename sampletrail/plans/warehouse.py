@@ -42,14 +42,14 @@ class Layout:
 
     @classmethod
     def for_size(cls, source_bytes: int) -> Layout:
-        """A folder per day once a day fills a Parquet file; below that, few folders and no shuffle for them."""
+        """A folder per day once a day fills a Parquet file; below that, one per month and no shuffle for them."""
         if source_bytes < 32 * _GIB:
-            return cls(days_per_folder=32, hash_folders=1, gather=False)
+            return cls(days_per_folder=31, hash_folders=1, gather=False)
         return cls(hash_folders=min(source_bytes // (8 * _GIB), _HASH_SLOTS))
 
     def by_day(self, day: str) -> Partitioning:
         """Partition by a date expression."""
-        return Partitioning(f"unix_date({day})", self.days_per_folder, self.gather)
+        return Partitioning(f"unix_date({day})", self.days_per_folder, self.gather, days=True)
 
     def by_month(self, label: str) -> Partitioning:
         """Partition by a month given as ``yyyy-MM``, always with a folder for each."""

@@ -31,6 +31,10 @@ class Folder:
         by_name = self._fs.globStatus(self._locate(pattern))
         return by_name[-1].getPath().getName() if by_name else None
 
+    def qualified(self, name: str = "") -> str:
+        """The folder's path, or an entry's, as it reads from any working directory."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def size(self) -> int:
         """The bytes of all files at or below the path; 0 if it is missing."""
         return self._fs.getContentSummary(self._locate("")).getLength() if self.exists() else 0

@@ -9,8 +9,9 @@ rows. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from calendar import monthrange
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +22,37 @@ from sampletrail.sources.files import Folder
 
 # A folder of a small table may be a single file. Short row groups still let several tasks read it.
 _SMALL_ROW_GROUP = 100_000
+_EPOCH = date(1970, 1, 1)
 
 
 class Partitioning(NamedTuple):
     """Gives each row a whole number, its ``slot``; one folder holds up to ``width`` consecutive slots.
 
     With ``gather``, rows are shuffled to their folders first, so that not every task writes into every
-    folder. Spark splits a hot folder over several tasks.
+    folder. Spark splits a hot folder over several tasks. If slots are ``days``, each month starts a new folder.
     """
 
     slot: str
     width: int
     gather: bool = True
+    days: bool = False
+
+    def start(self, slot: str) -> str:
+        """The first slot of the folder that a slot belongs to."""
+        place = f"day(date_from_unix_date({slot})) - 1" if self.days else slot
+        return f"{slot} - pmod({place}, {self.width})"
+
+    def following(self, slot: int) -> int:
+        """The first slot of the folder after the one that a slot belongs to."""
+        if not self.days:
+            return slot + self.width - slot % self.width
+        day = _EPOCH + timedelta(slot)
+        return slot + min(self.width - (day.day - 1) % self.width, monthrange(day.year, day.month)[1] - day.day + 1)
 
 
 def day_slots(days: DayRange) -> tuple[int, int]:
     """The first and last slot of a range of days."""
-    epoch = date(1970, 1, 1)
-    return (days.first - epoch).days, (days.last - epoch).days
+    return (days.first - _EPOCH).days, (days.last - _EPOCH).days
 
 
 class Part(NamedTuple):
@@ -48,6 +62,11 @@ class Part(NamedTuple):
     first: int | None = None
     last: int | None = None
 
+    @property
+    def write(self) -> str:
+        """The name of the write that made the folder."""
+        return self.folder.partition("/")[0]
+
     def overlaps(self, first: int | None, last: int | None) -> bool:
         """Whether the folder can hold rows within these bounds."""
         if self.first is None or first is None:
@@ -94,10 +113,10 @@ class Table:
             raise FileNotFoundError(f"the table {self.path} does not exist yet; build it in full first")
         return version
 
-    def read(self, *days: DayRange) -> DataFrame:
-        """The table's rows. Given ranges of days, folders that hold none of them are left out."""
+    def read(self, *days: DayRange | None) -> DataFrame:
+        """The table's rows. Given ranges of days, None for undated rows, folders that hold none are left out."""
         version = self.require()
-        wanted = [day_slots(window) for window in days]
+        wanted = [day_slots(window) if window else (None, None) for window in days]
         parts = [part for part in version.parts if not days or any(part.overlaps(*span) for span in wanted)]
         return self.scan(parts, version.schema)
 
@@ -108,6 +127,11 @@ class Table:
             return self.spark.range(0).selectExpr(*nulls)
         return self.spark.read.schema(schema).parquet(*(f"{self._data.path}/{part.folder}" for part in parts))
 
+    def location(self, *parts: Part) -> str:
+        """One absolute path for one or more folders."""
+        folders = ",".join(part.folder for part in parts)
+        return f"{self._data.qualified()}/" + (f"{{{folders}}}" if len(parts) > 1 else folders)
+
     def write(self, rows: DataFrame, spans: Iterable[tuple[int, int]] = ()) -> list[Part]:
         """Write rows without committing them. No folder will cross an end of the given slot ``spans``."""
         name = uuid.uuid4().hex
@@ -115,13 +139,13 @@ class Table:
             rows.write.parquet(f"{self._data.path}/{name}")
             return [Part(name)]
 
-        slot, width, gather = self.partitioning
-        cuts = sorted({cut for first, last in spans for cut in (first, last + 1) if cut % width})
-        starts = [f"_slot - pmod(_slot, {width})", *(f"if(_slot >= {cut}, {cut}, NULL)" for cut in cuts)]
-        placed = rows.selectExpr("*", f"{slot} AS _slot").selectExpr(
+        layout = self.partitioning
+        cuts = sorted({cut for first, last in spans for cut in (first, last + 1) if layout.width > 1})
+        starts = [layout.start("_slot"), *(f"if(_slot >= {cut}, {cut}, NULL)" for cut in cuts)]
+        placed = rows.selectExpr("*", f"{layout.slot} AS _slot").selectExpr(
             "* EXCEPT (_slot)", f"greatest({', '.join(starts)}, NULL) AS from_slot"
         )
-        if gather:
+        if layout.gather:
             writer = placed.hint("rebalance", "from_slot").write
         else:
             writer = placed.write.option("parquet.block.row.count.limit", _SMALL_ROW_GROUP)
@@ -132,7 +156,7 @@ class Table:
             if value == "__HIVE_DEFAULT_PARTITION__":
                 return Part(f"{name}/{folder}")
             first = int(value)
-            following = min([first - first % width + width, *(cut for cut in cuts if cut > first)])
+            following = min([layout.following(first), *(cut for cut in cuts if cut > first)])
             return Part(f"{name}/{folder}", first, following - 1)
 
         return [describe(folder) for folder in self._data.names(name) if folder.startswith("from_slot=")]

@@ -1,5 +1,6 @@
 """Keeping tables current from files as they arrive, with Structured Streaming.
 
 No row is ever too late here, so there are no watermarks, and state would never expire. It therefore lives
-in the stored tables themselves, of which a batch touches only some folders, and not in executor memory.
+in the stored tables themselves, and not in executor memory. A batch appends what it adds to its own keys.
+Those partial results are folded when they are read, and now and then in storage.
 """

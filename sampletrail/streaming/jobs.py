@@ -1,7 +1,8 @@
 """The streaming jobs. Each brings the table at ``path`` up to date with a feed, and returns its rows.
 
 The outcome does not depend on the order in which rows arrive, nor on how they fall into batches. The first
-batch creates the table, so a feed that has never had a file is an error.
+batch creates the table, so a feed that has never had a file is an error. Tables that are kept per key hold
+partial results, so take their rows from the job, which does no other work if no file is new.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from sampletrail.models.shipments import CHAIN, chain_shipments
 from sampletrail.models.staging import stage_snapshots
 from sampletrail.operators import incremental
 from sampletrail.operators.joins import look_up
-from sampletrail.operators.materialize import materialize
+from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.operators.unions import union_all
 from sampletrail.plans.graph import Models
 from sampletrail.plans.warehouse import Layout
@@ -72,23 +73,32 @@ def keep_name_map(spark: SparkSession, feed: Feed, path: str, layout: Layout = L
 
 
 def keep_intervals(models: Models, feed: Feed, path: str, layout: Layout = Layout()) -> DataFrame:
-    """Fit arriving shipments into their chains; a backdated one shortens the stored one before it."""
+    """Fit arriving shipments into their chains; a backdated one shortens the stored one before it.
+
+    A batch stores a new edition of each chain that it touches, and of no other.
+    """
     table = Table(models.spark, path, layout.by_hash(CHAIN))
     models.pinned("resolved_names")
     chain = f"struct({', '.join(CHAIN)}) AS _chain"
 
-    def rechain(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        keyed, touched = stored.selectExpr("*", chain), arrived.selectExpr(chain).distinct()
-        affected = look_up(keyed, touched, ["_chain"], "left_semi").drop("_chain")
-        untouched = look_up(keyed, touched, ["_chain"], "left_anti").drop("_chain")
-        return chain_shipments(affected.unionByName(arrived)).unionByName(untouched)
+    def newest(editions: DataFrame) -> DataFrame:
+        keyed = editions.fillna(-1, ["edition"]).selectExpr("*", chain)
+        latest = summarize(keyed, ["_chain"], edition="max(edition)")
+        return look_up(keyed, latest, ["_chain", "edition"], "left_semi").select(*editions.columns)
 
     def apply(batch: DataFrame, number: int) -> None:
-        described = materialize(models.describe(models.stage(batch)))
-        incremental.merge(table, chain_shipments(described), rechain, number)
+        shipments, stored = materialize(models.describe(models.stage(batch))), table.current()
+        if stored.parts:
+            nearby = table.scan(incremental.touched_parts(table, stored.parts, shipments), stored.schema)
+            touched = shipments.selectExpr(*(f"{key} AS part{n}" for n, key in enumerate(CHAIN))).distinct()
+            touched = broadcast_if_small(materialize(touched)).selectExpr("struct(*) AS _chain")
+            earlier = nearby.selectExpr("*", chain).join(touched, "_chain", "left_semi").drop("_chain")
+            shipments = shipments.unionByName(newest(earlier).select(*shipments.columns))
+        chained = chain_shipments(shipments).selectExpr("*", f"{number}L AS edition")
+        incremental.append_partial(table, chained, newest, number)
 
     catch_up(table, feed.read(models.spark, SHIPMENTS), apply)
-    return table.read()
+    return newest(table.read()).drop("edition")
 
 
 def keep_attributed_totals(models: Models, feed: Feed, path: str, layout: Layout = Layout()) -> DataFrame:
@@ -133,7 +143,7 @@ def keep_weekly_totals(spark: SparkSession, feed: Feed, path: str, layout: Layou
             fresh = materialize(fresh.join(earlier, row_key, "left_anti"))
         if number > weekly.current().last_batch:
             dated = fresh.selectExpr("*", f"trunc({SNAPSHOT_DAY}, 'week') AS week_start")
-            _fold_into(weekly, _totals(dated, keys), lambda partial: _added_up(partial, keys), number)
+            incremental.merge(weekly, _totals(dated, keys), lambda *both: _added_up(union_all(both), keys), number)
         incremental.append(seen, fresh.select(*row_key), number)
 
     # Adding 0 turns -0.0 into 0.0, which it equals but would not print as.
@@ -156,16 +166,12 @@ def _added_up(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(partial, keys, **totals("row_count", *marts.HEADLINE_MEASURES))
 
 
-def _fold_into(table: Table, partial: DataFrame, fold: Callable[[DataFrame], DataFrame], number: int) -> None:
-    incremental.merge(table, partial, lambda stored, new: fold(stored.unionByName(new)), number)
-
-
 def _accumulate(
     table: Table,
     stream: DataFrame,
     condense: Callable[[DataFrame], DataFrame],
     fold: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """``condense`` each batch to one row per key, and ``fold`` those rows together with the stored ones."""
-    catch_up(table, stream, lambda batch, number: _fold_into(table, condense(batch), fold, number))
-    return table.read()
+    """``condense`` each batch to one row per key and append those; ``fold`` reduces such rows to one per key."""
+    catch_up(table, stream, lambda batch, number: incremental.append_partial(table, condense(batch), fold, number))
+    return fold(table.read())

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from sampletrail.functions.periods import DayRange
 from sampletrail.models.identity import flag_resolving
+from sampletrail.operators import incremental
 from sampletrail.operators.intervals import OPEN_END
 from sampletrail.plans.graph import open_models
+from sampletrail.plans.warehouse import Layout
 from sampletrail.schemas import SHIPMENTS, SNAPSHOTS
 from sampletrail.sources.table import Table
 from sampletrail.streaming import jobs
@@ -123,6 +125,45 @@ def test_a_video_keeps_its_earlier_totals_and_takes_an_earlier_airing_that_comes
     assert after(snapshot(time="2025-03-06", vv="100")) == {(day("2025-03-06"), None, 111): 1}
 
 
+KEPT_PER_KEY = {
+    "names": (lambda models, *rest: jobs.keep_name_map(models.spark, *rest), SNAPSHOTS, snapshot, "creator_id"),
+    "videos": (jobs.keep_video_mart, SNAPSHOTS, snapshot, "video_id"),
+    "intervals": (jobs.keep_intervals, SHIPMENTS, shipment, "koc_kol"),
+}
+
+
+@pytest.mark.parametrize(("job", "source", "row", "key"), KEPT_PER_KEY.values(), ids=KEPT_PER_KEY)
+def test_a_batch_writes_only_its_own_keys_and_only_once_across_a_stop(
+    models, deliver, tmp_path, monkeypatch, job, source, row, key
+):
+    def run(keys):
+        feed = deliver(*(row(**{key: f"k{number}"}) for number in keys), table=source)
+        return job(models, feed, table.path, Layout(hash_folders=64))
+
+    table = Table(models.spark, str(tmp_path / "table"))
+    run(range(600))
+    before = set(table.current().parts)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after_commit(patch, table.path)
+        run(range(550, 650))
+    result, after = run([]), table.current()
+
+    repeats = 50 if source == SHIPMENTS else 0
+    assert len(before) == 64 and before < set(after.parts)
+    assert table.scan(list(set(after.parts) - before), after.schema).count() == 100 + repeats
+    assert result.count() == 650 + repeats
+    if "so_view" in result.columns:
+        assert bag(result, "so_view") == {(1,): 600, (2,): 50}
+
+
+def test_folding_keeps_only_the_newest_edition_of_each_chain(models, deliver, target, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDED_AT_ONCE", 2)
+    deliver(shipment(), shipment(koc_kol="other"), table=SHIPMENTS)
+    stored = jobs.keep_intervals(models, deliver(shipment(ngay_duyet_mau="2025-04-01"), table=SHIPMENTS), *target)
+    assert bag(stored, "ngay_ket_thuc") == {(day("2025-03-31"),): 1, (OPEN_END,): 2}
+    assert Table(models.spark, target[0]).read().count() == 3
+
+
 def test_weekly_totals_count_a_row_once_even_if_stopped_between_their_two_commits(spark, deliver, target, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_after_commit(patch, target[0])

@@ -1,5 +1,6 @@
 """Stored tables change as one unit, and only where they have to."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.periods import DayRange
 from sampletrail.operators import incremental
+from sampletrail.plans.warehouse import Layout
 from sampletrail.sources.table import Table, day_slots
 from tests.support import FEW_FOLDERS, MANY_FOLDERS, bag, day, frame
 
@@ -110,6 +112,27 @@ def test_merging_rewrites_only_the_buckets_of_the_batch(spark, tmp_path):
     assert (len(before), len(before - set(counts.current().parts))) == (4, 1)
 
 
+def test_no_folder_of_days_crosses_the_end_of_a_month(spark, tmp_path):
+    days = [day("2024-02-01") + timedelta(n) for n in range(-3, 33)] + [date.min, date.max]
+    table = Table(spark, str(tmp_path), Layout(days_per_folder=20).by_day("seen"))
+    table.replace(frame(spark, "seen date", [(seen,) for seen in days]))
+    ends = ["0001-01-20", "2024-01-31", "2024-02-20", "2024-02-29", "2024-03-20", "9999-12-31"]
+    assert sorted(part.last for part in table.current().parts) == [day_slots(DayRange(day(end)))[0] for end in ends]
+    assert table.read(DayRange.month("2024-02")).count() == 29
+
+
+def test_partial_results_are_appended_and_folded_like_the_digits_of_a_counter(spark, tmp_path, monkeypatch):
+    def fold(rows):
+        return summarize(rows, ["id"], n="sum(n)")
+
+    monkeypatch.setattr(incremental, "FOLDED_AT_ONCE", 3)
+    counts, stored = Table(spark, str(tmp_path)), []
+    for _ in range(10):
+        incremental.append_partial(counts, spark.range(1).selectExpr("id", "1L AS n"), fold)
+        stored.append(sorted(row.n for row in counts.read().collect()))
+    assert stored == [[1], [1, 1], [3], [1, 3], [1, 1, 3], [3, 3], [1, 3, 3], [1, 1, 3, 3], [9], [1, 9]]
+
+
 def test_unused_folders_hold_exactly_the_files_that_are_no_longer_read(spark, table):
     incremental.replace_keys(table, frame(spark, SCHEMA, [("a", MAR_2, 2)]), ["id", "seen"])
     unused = {file for folder in table.unused_folders() for file in Path(folder).rglob("*.parquet")}
