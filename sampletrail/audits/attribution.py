@@ -23,7 +23,7 @@ from sampletrail.operators.joins import look_up
 from sampletrail.plans.graph import Models, open_models
 from sampletrail.schemas import SHIPMENTS
 from sampletrail.session import side_by_side
-from sampletrail.sources.systems import REFRESH_DAY, ExportFolder
+from sampletrail.sources.systems import REFRESH_DAY, Source
 
 
 def interval_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +131,14 @@ def campaign_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_attribution(
-    spark: SparkSession, export_dir: str, as_of: date = REFRESH_DAY, days: int = 7
+    spark: SparkSession, data_dir: str, source: Source | None = None, as_of: date | None = None, days: int = 7
 ) -> DataFrame:
-    """The airings that the later shipment log attributes anew, in snapshots that the daily window misses."""
-    before, after = _with_both_logs(spark, export_dir)
+    """The airings that the source's shipment log attributes anew, in snapshots that the daily window misses.
+
+    The window ends on ``as_of``, by default today. Without a source, the folder's later export and its day are used.
+    """
+    before, after = _with_both_logs(spark, data_dir, source)
+    as_of = as_of or (date.today() if source else REFRESH_DAY)
     in_reach = DayRange(DayRange.trailing(as_of, days).first).holds("date_file_excel")
     stale = summarize(
         before.tagged_snapshots.where(f"{in_reach} IS NOT TRUE").dropna(subset=AIRING_KEY),
@@ -151,18 +155,22 @@ def stale_attribution(
     )
 
 
-def video_mart_changes(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The videos that leave or enter the video mart, or change owner, when the later shipment log is loaded."""
+def video_mart_changes(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:
+    """The videos that leave or enter the video mart, or change owner, in a rebuild with the source's shipment log.
+
+    Without a source, the folder's later export is used.
+    """
 
     def owners(models: Models, side: str) -> DataFrame:
         videos = models.video_mart.where("video_id IS NOT NULL")
         return videos.selectExpr("video_id", f"struct(pic_user_id, campaign_id, gmv) AS {side}")
 
-    before, after = _with_both_logs(spark, export_dir)
+    before, after = _with_both_logs(spark, data_dir, source)
+    same_owner = "old.pic_user_id <=> new.pic_user_id AND old.campaign_id <=> new.campaign_id"
     return (
         owners(before, "old")
         .join(owners(after, "new"), "video_id", "full")
-        .where("old IS DISTINCT FROM new")
+        .where(f"old IS NULL OR new IS NULL OR NOT ({same_owner})")
         .selectExpr(
             "video_id",
             "CASE WHEN new IS NULL THEN 'lost' WHEN old IS NULL THEN 'gained' ELSE 'reassigned' END AS outcome",
@@ -175,9 +183,8 @@ def video_mart_changes(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
-def _with_both_logs(spark: SparkSession, export_dir: str) -> tuple[Models, Models]:
-    exports = ExportFolder(spark, export_dir)
-    before = Models(exports)
-    after = before.with_shipment_log(exports.refreshed(SHIPMENTS).raw(SHIPMENTS))
+def _with_both_logs(spark: SparkSession, data_dir: str, source: Source | None) -> tuple[Models, Models]:
+    before = open_models(spark, data_dir)
+    after = before.with_shipment_log((source or before.later_export()).extract(SHIPMENTS))
     side_by_side(spark, lambda: before.timeline, lambda: after.timeline)
     return before, after

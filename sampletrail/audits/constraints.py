@@ -1,12 +1,14 @@
 """The data tests that follow every build."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.models.staging import staff_ids
 from sampletrail.operators.checks import null_rows, repeated_keys
 from sampletrail.operators.unions import union_all
-from sampletrail.plans.graph import open_models
+from sampletrail.plans.graph import Models, open_models
 
 # Model, test and columns of each constraint. A violation is an error.
 CONSTRAINTS = (
@@ -26,13 +28,23 @@ CONSTRAINTS = (
     ("mart_new_video", "unique", ("video_id",)),
 )
 
+# The rows of each model that has tests.
+TESTED: dict[str, Callable[[Models], DataFrame]] = {
+    "stage_shipments": lambda models: models.shipments,
+    "product_name_map": lambda models: models.raw("product_name_map"),
+    "creator_name_map": lambda models: models.pinned("name_map"),
+    "creator_name_resolve": lambda models: models.resolved_names,
+    "dim_creator": lambda models: models.creators,
+    "dim_pic": lambda models: models.staff,
+    "mart_new_video": lambda models: models.pinned("video_mart", "video_id"),
+}
+
 _VIOLATIONS = {"not_null": null_rows, "unique": repeated_keys}
 
 
 def unmapped_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of staff spellings that lead to no user id; their shipments are credited to nobody."""
-    unmapped = open_models(spark, data_dir).shipments.where("pic_user_id IS NULL")
-    return summarize(unmapped, ["pic"], so_dong="count(*)", severity="'warn'")
+    return _unmapped(open_models(spark, data_dir))
 
 
 def staff_id_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,37 +52,27 @@ def staff_id_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The id on the row is that of whoever entered it, so this mostly finds rows entered for a colleague.
     """
-    models = open_models(spark, data_dir)
-    disagreeing = (
-        models.shipments.where("user_id_nguon IS NOT NULL")
-        .join(staff_ids(models.raw("pic_user_map")), "pic")
-        .where("user_id_nguon IS DISTINCT FROM mapped_id")
-        .withColumnRenamed("mapped_text", "user_id_theo_ten")
-    )
-    keys = ["pic", "user_id_nguon", "user_id_theo_ten"]
-    return summarize(disagreeing, keys, so_dong="count(*)", severity="'warn'")
+    return _disagreeing(open_models(spark, data_dir))
 
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all constraints and both staff warnings, and give each one's number of failures and status."""
-    models = open_models(spark, data_dir)
-    tested = {
-        "creator_name_map": models.pinned("name_map"),
-        "creator_name_resolve": models.resolved_names,
-        "stage_shipments": models.shipments,
-        "product_name_map": models.raw("product_name_map"),
-        "dim_creator": models.creators,
-        "dim_pic": models.staff,
-        "mart_new_video": models.pinned("video_mart", "video_id"),
-    }
+    return outcomes_of_tests(open_models(spark, data_dir))
+
+
+def outcomes_of_tests(models: Models, names: Collection[str] = tuple(TESTED)) -> DataFrame:
+    """The number of failures and the status of each test on one or more of the ``TESTED`` models."""
+    tested = {name: rows_of(models) for name, rows_of in TESTED.items() if name in names}
     findings = [
         (model, ",".join(columns), test, "error", _VIOLATIONS[test](tested[model], *columns))
         for model, test, columns in CONSTRAINTS
+        if model in tested
     ]
-    findings += [
-        ("stage_shipments", column, warning.__name__, "warn", warning(spark, data_dir))
-        for column, warning in (("pic", unmapped_staff), ("user_id_nguon", staff_id_disagreement))
-    ]
+    if "stage_shipments" in tested:
+        findings += [
+            ("stage_shipments", "pic", "unmapped_staff", "warn", _unmapped(models)),
+            ("stage_shipments", "user_id_nguon", "staff_id_disagreement", "warn", _disagreeing(models)),
+        ]
     return union_all(
         violations.selectExpr(
             f"'{model}' AS model",
@@ -82,3 +84,18 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for model, column, test, severity, violations in findings
     )
+
+
+def _unmapped(models: Models) -> DataFrame:
+    return summarize(models.shipments.where("pic_user_id IS NULL"), ["pic"], so_dong="count(*)", severity="'warn'")
+
+
+def _disagreeing(models: Models) -> DataFrame:
+    disagreeing = (
+        models.shipments.where("user_id_nguon IS NOT NULL")
+        .join(staff_ids(models.raw("pic_user_map")), "pic")
+        .where("user_id_nguon IS DISTINCT FROM mapped_id")
+        .withColumnRenamed("mapped_text", "user_id_theo_ten")
+    )
+    keys = ["pic", "user_id_nguon", "user_id_theo_ten"]
+    return summarize(disagreeing, keys, so_dong="count(*)", severity="'warn'")

@@ -22,7 +22,7 @@ from sampletrail.schemas import (
     SNAPSHOT_TYPES,
     SNAPSHOTS,
 )
-from sampletrail.sources.systems import REFRESH_COMPLETE_FROM, ExportFolder
+from sampletrail.sources.systems import REFRESH_COMPLETE_FROM, Source
 
 _SUMMED_FIGURES = ("vv", "count_order", "video_revenue")
 
@@ -117,19 +117,26 @@ def reconcile_days(landed: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def load_reconciliation(spark: SparkSession, export_dir: str, since: date = REFRESH_COMPLETE_FROM) -> DataFrame:
-    """Compare the first export's snapshots with the later one's by day, to see which days need a reload."""
-    exports, days = ExportFolder(spark, export_dir), DayRange(since)
-    return reconcile_days(exports.raw(SNAPSHOTS, days), exports.refreshed(SNAPSHOTS).raw(SNAPSHOTS, days))
+def load_reconciliation(
+    spark: SparkSession, data_dir: str, source: Source | None = None, since: date | None = None
+) -> DataFrame:
+    """Compare the landed snapshots with the source's by day, to see which days need a reload.
+
+    All days are compared, or those from ``since``. Without a source, the folder's later export is used, for
+    the days that it holds in full.
+    """
+    models, days = open_models(spark, data_dir), DayRange(since or (date.min if source else REFRESH_COMPLETE_FROM))
+    return reconcile_days(models.raw(SNAPSHOTS, days), (source or models.later_export()).extract(SNAPSHOTS, days))
 
 
-def shipment_log_changes(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The rows that two exports of the shipment log do not hold equally often, without personal data.
+def shipment_log_changes(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:
+    """The rows that the landed shipment log and the source's do not hold equally often, without personal data.
 
-    The log has no key and no change time, so an edit shows as one row gone and one row new.
+    The log has no key and no change time, so an edit shows as one row gone and one row new. Without a source,
+    the folder's later export is used.
     """
-    exports = ExportFolder(spark, export_dir)
-    before, after = exports.raw(SHIPMENTS), exports.refreshed(SHIPMENTS).raw(SHIPMENTS)
+    models = open_models(spark, data_dir)
+    before, after = models.raw(SHIPMENTS), (source or models.later_export()).extract(SHIPMENTS)
     shared = [name for name in before.columns if name in after.columns and name not in PERSONAL_COLUMNS]
     changed = count_copies(before, after, shared).where("left_copies <> right_copies")
     return changed.withColumnsRenamed({"left_copies": "copies_before", "right_copies": "copies_after"})

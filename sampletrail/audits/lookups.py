@@ -13,7 +13,6 @@ from sampletrail.operators.materialize import materialize
 from sampletrail.operators.unions import union_labelled
 from sampletrail.plans.graph import open_models
 from sampletrail.schemas import SHIPMENTS, SNAPSHOTS
-from sampletrail.session import scratch_folder
 from sampletrail.sources.sheets import write_sheet
 
 log = logging.getLogger(__name__)
@@ -77,7 +76,7 @@ def product_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_alias_worksheet(spark: SparkSession, data_dir: str, sheet_path: str | None = None) -> DataFrame:
     """Every staff spelling in the shipment log with what is known of it, for people to fill in user ids.
 
-    The rows are also written as CSV to ``sheet_path``, by default a new folder in the scratch space.
+    The rows are also written as CSV to ``sheet_path``, by default a new folder among a warehouse's outputs.
     """
     models = open_models(spark, data_dir)
     entries = summarize(
@@ -101,7 +100,7 @@ def staff_alias_worksheet(spark: SparkSession, data_dir: str, sheet_path: str |
     known = spellings.join(labels, "pic", "left").join(ids, "pic", "left")
     worksheet = materialize(known.selectExpr("* EXCEPT (usual)", "usual.user_id_nguon AS usual_user_id"))
 
-    sheet_path = sheet_path or scratch_folder(spark, "staff-worksheet")
+    sheet_path = sheet_path or models.output_folder("staff-worksheet")
     write_sheet(worksheet, sheet_path)
     log.info("wrote the staff worksheet to %s", sheet_path)
     return worksheet

@@ -1,6 +1,7 @@
 """The audits in plain DuckDB SQL, pair by pair and row by row. Tests hold the Spark code to these."""
 
 from sampletrail.models.sql import (
+    MART_DATA,
     MART_NEW_VIDEO,
     SHIPMENT_ATTRIBUTION,
     SHIPMENT_READERS,
@@ -12,6 +13,7 @@ from sampletrail.models.sql import (
     over_models,
     rule_fits,
     sums,
+    typed,
     with_later_shipments,
     with_tables,
 )
@@ -64,14 +66,13 @@ _VIOLATIONS = [
     ("stage_shipments", "pic", "unmapped_staff", "warn", _UNMAPPED),
     ("stage_shipments", "user_id_nguon", "staff_id_disagreement", "warn", _DISAGREEING),
 ]
-MODEL_TESTS = over_models(
-    " UNION ALL ".join(
-        f"""SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test_name,
-                   '{severity}' AS severity, count(*) AS failures,
-                   if(count(*) = 0, 'pass', '{severity}') AS status FROM ({rows})"""
-        for model, column, test, severity, rows in _VIOLATIONS
-    )
+TEST_OUTCOMES = " UNION ALL ".join(
+    f"""SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test_name,
+               '{severity}' AS severity, count(*) AS failures,
+               if(count(*) = 0, 'pass', '{severity}') AS status FROM ({rows})"""
+    for model, column, test, severity, rows in _VIOLATIONS
 )
+MODEL_TESTS = over_models(TEST_OUTCOMES)
 
 UNREADABLE_VALUES = " UNION ALL ".join(
     f"""
@@ -395,3 +396,39 @@ SHARED_BOOKING_OVERCOUNT = over_models("""
                (SELECT count(video_id) FROM mart_new_video v
                 WHERE v.koc_booking_content_id = s.koc_booking_content_id) AS videos
         FROM shipment_intervals s WHERE koc_booking_content_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)""")
+
+_EXPORT_READERS = {
+    **SNAPSHOT_READERS,
+    "ngay_gui_mau": as_date,
+    **dict.fromkeys(("duration_date", "range_date", "video_duoctinhpfm"), as_bigint),
+    **dict.fromkeys(("pic_user_id", "campaign_id", "koc_booking_content_id"), as_bigint),
+}
+
+
+def _values_per_key_and_column(rows: str) -> str:
+    return f"""
+    SELECT video_id, date_file_excel, column_name, list(value ORDER BY value) AS held
+    FROM (UNPIVOT (
+        SELECT video_id, date_file_excel, coalesce('=' || COLUMNS(* EXCLUDE (video_id, date_file_excel)), 'null')
+        FROM ({rows})
+    ) ON COLUMNS(* EXCLUDE (video_id, date_file_excel)) INTO NAME column_name VALUE value)
+    GROUP BY ALL"""
+
+
+REPORT_EXPORT_RECONCILIATION = with_tables(
+    """
+    SELECT column_name, count(*) FILTER (ours IS NOT NULL AND theirs IS NOT NULL) AS shared_keys,
+           count(*) FILTER (theirs IS NULL) AS mart_only_keys, count(*) FILTER (ours IS NULL) AS export_only_keys,
+           count(*) FILTER (ours <> theirs) AS differing_keys,
+           first(video_id ORDER BY video_id NULLS FIRST) FILTER (ours <> theirs) AS first_video_id,
+           first(date_file_excel ORDER BY video_id NULLS FIRST, date_file_excel NULLS FIRST)
+               FILTER (ours <> theirs) AS first_date_file_excel
+    FROM (
+        SELECT coalesce(m.column_name, e.column_name) AS column_name, m.video_id, m.date_file_excel,
+               m.held AS ours, e.held AS theirs
+        FROM in_mart m FULL JOIN in_export e ON m.column_name = e.column_name
+            AND m.video_id IS NOT DISTINCT FROM e.video_id AND m.date_file_excel IS NOT DISTINCT FROM e.date_file_excel)
+    GROUP BY 1""",
+    in_mart=_values_per_key_and_column(MART_DATA),
+    in_export=_values_per_key_and_column(typed("report_export", _EXPORT_READERS)),
+)

@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,9 @@ from sampletrail.learning import (
     shipment_yield,
     view_forecast,
 )
+from sampletrail.learning.splits import TimeSplit
 from sampletrail.models.options import Options
-from sampletrail.plans import loads, runs, views
+from sampletrail.plans import catalog, loads, migrations, repairs, runs, views
 from sampletrail.plans.builds import Scope
 from sampletrail.plans.graph import open_models
 from sampletrail.plans.warehouse import PUBLISHED, Layout, Warehouse
@@ -52,6 +54,17 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and "spark" in inspect.signature(function).parameters
 }
 
+# How the text of a query's option is read, by the type of its parameter.
+_OPTION_READERS: dict[Any, Callable[[str], Any]] = {
+    str | None: str,
+    int: int,
+    bool: lambda text: bool(("false", "true").index(text.lower())),
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
+    TimeSplit: lambda text: TimeSplit(*(date.fromisoformat(day) for day in text.split(",", 1))),
+}
+
 _SELF_CONTAINED_STREAMS = {
     "snapshots": jobs.ingest_snapshots,
     "name-map": jobs.keep_name_map,
@@ -102,18 +115,39 @@ def _load_sheet(spark: SparkSession, args: Namespace) -> None:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build published tables from the raw layer as it is."""
     scope = Scope(args.as_of, args.days, args.months, args.full_refresh)
-    runs.run_build(_warehouse(spark, args), scope, args.tables, _options(args))
+    runs.run_build(_warehouse(spark, args), scope, args.tables, _options(args), args.stop_on_test_error)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """The weekly run: land everything and rebuild every table."""
-    runs.run_full_rebuild(_warehouse(spark, args), _source(spark, args), args.chunk_days, _options(args))
+    warehouse, source = _warehouse(spark, args), _source(spark, args)
+    runs.run_full_rebuild(warehouse, source, args.chunk_days, _options(args), args.stop_on_test_error)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """The daily run: reload the latest days and update every table."""
     warehouse, source = _warehouse(spark, args), _source(spark, args)
-    runs.run_daily(warehouse, source, args.as_of, args.days, args.months, _options(args))
+    settings = {"tables": args.tables, "extra_columns": _extra_columns(args), "options": _options(args)}
+    runs.run_daily(
+        warehouse, source, args.as_of, args.days, args.months, **settings, stop_on_test_error=args.stop_on_test_error
+    )
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Give the published tables stable names in the SQL catalog; later runs keep them current."""
+    catalog.publish(_warehouse(spark, args), args.schema)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Carry edits of the shipment log into all history of the marts, rewriting only what they affect."""
+    changes = repairs.repair_attribution(_warehouse(spark, args), _source(spark, args))
+    for month in changes.where("rows_removed + rows_added > 0").orderBy("table_name", "thang").collect():
+        print(f"{month.table_name} {month.thang}: {month.rows_removed} rows removed, {month.rows_added} added")
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Retype or drop columns of stored marts, keeping their rows."""
+    migrations.migrate_columns(_warehouse(spark, args), args.tables, dict(args.retype), args.drop)
 
 
 def _test(spark: SparkSession, args: Namespace) -> int:
@@ -126,7 +160,15 @@ def _test(spark: SparkSession, args: Namespace) -> int:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Preview or save a view, audit, report or learned model."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    query, known = QUERIES[args.name], _options_of(QUERIES[args.name])
+    if unknown := [name for name, _ in args.option if name not in known]:
+        raise ValueError(f"{args.name} has no options {unknown}; it has {list(known)}")
+    options = {name: known[name](text) for name, text in args.option}
+    if args.exports or args.databases:
+        if "source" not in inspect.signature(query).parameters:
+            raise ValueError(f"{args.name} reads no source")
+        options["source"] = _source(spark, args)
+    result = query(spark, args.data_dir, **options)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -167,8 +209,18 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.exports:
-        return ExportFolder(spark, args.exports)
-    return databases(spark, json.loads(Path(args.databases).read_text(encoding="utf-8")))
+        source = ExportFolder(spark, args.exports)
+    else:
+        source = databases(spark, json.loads(Path(args.databases).read_text(encoding="utf-8")))
+    return source.with_columns(_extra_columns(args))
+
+
+def _extra_columns(args: Namespace) -> dict[str, list[str]]:
+    return {table: [name for owner, name in args.extra_column if owner == table] for table, _ in args.extra_column}
+
+
+def _options_of(query: Callable) -> dict[str, Callable[[str], Any]]:
+    return {name: _OPTION_READERS[kind] for name, kind in get_type_hints(query).items() if kind in _OPTION_READERS}
 
 
 def _options(args: Namespace) -> Options:
@@ -176,15 +228,18 @@ def _options(args: Namespace) -> Options:
 
 
 def _parser() -> ArgumentParser:
-    sized, sourced, dated, modelled, reading = (ArgumentParser(add_help=False) for _ in range(5))
+    sized, sourced, maybe_sourced, dated, modelled, reading = (ArgumentParser(add_help=False) for _ in range(6))
     sized.add_argument("--history-gib", type=int, help="size of all snapshots; less gives fewer folders")
     stored = ArgumentParser(add_help=False, parents=[sized])
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    source = sourced.add_mutually_exclusive_group(required=True)
-    source.add_argument("--exports", help="a folder with one Parquet export per table")
-    source.add_argument("--databases", help="a JSON file that describes JDBC sources")
+    for parent in (sourced, maybe_sourced):
+        source = parent.add_mutually_exclusive_group(required=parent is sourced)
+        source.add_argument("--exports", help="a folder with one Parquet export per table")
+        source.add_argument("--databases", help="a JSON file that describes JDBC sources")
+        parent.add_argument("--extra-column", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMN"))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     modelled.add_argument("--strict", action="store_true", help="fail on unreadable dates and numbers")
+    modelled.add_argument("--stop-on-test-error", action="store_true", help="build nothing after a failed data test")
     modelled.add_argument("--handle-fix", nargs=2, action="append", default=[], metavar=("WRONG", "RIGHT"))
     modelled.add_argument("--product-level-sheet", default=Options().product_level_sheet, metavar="WORD")
     reading.add_argument("data_dir", help="a built warehouse or a folder of exports")
@@ -212,19 +267,32 @@ def _parser() -> ArgumentParser:
     build = command("build", _build, stored, dated, modelled)
     build.add_argument("--tables", nargs="+", choices=PUBLISHED, default=PUBLISHED)
     build.add_argument("--full-refresh", action="store_true", help="rebuild the marts from all history")
-    for run, days in ((build, Scope().days), (command("daily", _daily, stored, sourced, dated, modelled), 7)):
+    daily = command("daily", _daily, stored, sourced, dated, modelled)
+    daily.add_argument("--tables", nargs="+", choices=SOURCE_COLUMNS, default=runs.DAILY_TABLES, help="to reload")
+    for run, days in ((build, Scope().days), (daily, 7)):
         run.add_argument("--days", type=int, default=days, help="length of the window; default: %(default)s")
         run.add_argument("--months", nargs="+", default=(), metavar="YYYY-MM", help="months to aggregate")
 
     command("rebuild", _rebuild, stored, sourced, modelled).add_argument("--chunk-days", type=int, default=30)
     command("test", _test, reading)
     command("unused", _unused, stored)
+    command("publish", _publish, stored).add_argument("--schema", default=catalog.DEFAULT_SCHEMA)
+    command("repair", _repair, stored, sourced)
+
+    migrate = command("migrate", _migrate, stored)
+    migrate.add_argument("--tables", nargs="+", choices=PUBLISHED, required=True)
+    migrate.add_argument("--retype", nargs=2, action="append", default=[], metavar=("COLUMN", "TYPE"))
+    migrate.add_argument("--drop", nargs="+", default=(), metavar="COLUMN")
 
-    query = command("query", _query, reading)
+    query = command("query", _query, reading, maybe_sourced)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--out", help="a new folder for the result as Parquet")
+    query.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="as below")
     query.formatter_class = RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in QUERIES.items())
+    query.epilog = "\n".join(
+        " ".join([name, *(f"[{option}]" for option in _options_of(job))]) + f"\n    {job.__doc__.splitlines()[0]}"
+        for name, job in QUERIES.items()
+    )
 
     compare = command("compare-export", _compare_export, reading)
     compare.add_argument("path", help="the CSV export")

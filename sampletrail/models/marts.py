@@ -53,6 +53,23 @@ MEASURES = {
 }
 HEADLINE_MEASURES = {name: MEASURES[name] for name in ("so_view", "so_don", "gmv")}
 
+# All that the aggregate and the video mart read of the wide mart.
+ROLLED_UP = ("date_file_excel", *AGGREGATE_DIMENSIONS, *MEASURES.values())
+
+# The columns that ``wide_mart`` adds, and those of a tagged snapshot that it derives them from.
+ATTRIBUTION_COLUMNS = (
+    "ngay_gui_mau",
+    "duration_date",
+    "range_date",
+    "video_duoctinhpfm",
+    "dk_creator_duoc_gui_mau",
+    "dk_time_air_video",
+    "phan_loai_creator",
+    "group_creator",
+    *CREDITED,
+)
+ATTRIBUTION_INPUT = (*SAMPLE_KEY, "time", "date_file_excel", "loai_video")
+
 VIDEO_ATTRIBUTES = (
     "creator_id",
     "mau_gui",

@@ -55,7 +55,8 @@ SHIPMENT_READERS = {
 }
 
 
-def _typed(table: str, readers: dict) -> str:
+def typed(table: str, readers: dict) -> str:
+    """An all-text table with some columns read as dates or numbers."""
     columns = ", ".join(f"{read(f'raw.{name}')} AS {name}" for name, read in readers.items())
     return f"SELECT * REPLACE ({columns}) FROM ({landed(table)}) raw"
 
@@ -65,7 +66,7 @@ def staged_snapshots(table: str) -> str:
     return rf"""
     SELECT * REPLACE (replace(creator_name, '\', '') AS creator_name,
                       replace(product_name, '\', '') AS product_name)
-    FROM ({_typed(table, SNAPSHOT_READERS)})"""
+    FROM ({typed(table, SNAPSHOT_READERS)})"""
 
 
 def name_map_of(snapshots: str) -> str:
@@ -104,7 +105,7 @@ DEFINITIONS = {
                sl, sheet, so_video, ma_don_hang, vi_tri, cost, campaign_id, agency_id,
                s.user_id AS user_id_nguon, coalesce(s.user_id, {as_bigint("m.user_id")}) AS pic_user_id,
                koc_booking_content_id, mst_cccd, sdt
-        FROM ({_typed("send_sample", SHIPMENT_READERS)}) s
+        FROM ({typed("send_sample", SHIPMENT_READERS)}) s
         LEFT JOIN pic_user_map m ON m.pic_trong_send_sample = s.pic
         WHERE trim(s.koc_kol, ' ') <> '' AND trim(s.pic, ' ') <> ''""",
     "valid_classes": """

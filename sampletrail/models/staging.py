@@ -30,10 +30,16 @@ def unreadable_cells(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return raw.selectExpr(*findings).selectExpr(f"inline(array_compact(array({', '.join(typed)})))")
 
 
+def require_readable(raw: DataFrame, types: Mapping[str, str]) -> None:
+    """Fail if there is any of the ``unreadable_cells``."""
+    if cell := unreadable_cells(raw, types).first():
+        raise UnreadableValue(f"{cell.column_name} holds {cell.raw_value!r}, not a {types[cell.column_name]}")
+
+
 def apply_types(raw: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Give text columns their types. An unreadable value becomes null or, if ``strict``, fails the call."""
-    if strict and (cell := unreadable_cells(raw, types).first()):
-        raise UnreadableValue(f"{cell.column_name} holds {cell.raw_value!r}, not a {types[cell.column_name]}")
+    if strict:
+        require_readable(raw, types)
     typed = (f"{READERS.get(kind, empty_as_null)(name)} AS {name}" for name, kind in types.items())
     return raw.selectExpr(*typed)
 

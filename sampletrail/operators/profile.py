@@ -18,6 +18,16 @@ def text_coverage(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr("inline(columns)")
 
 
+def column_figures(rows: DataFrame) -> DataFrame:
+    """For each column: its type, the table's rows, and the column's non-null values."""
+    columns = [
+        f"""named_struct('column_name', '{name}', 'data_type', '{kind}', 'row_count', count(*),
+            'filled_count', count(`{name}`))"""
+        for name, kind in rows.dtypes
+    ]
+    return rows.selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr("inline(columns)")
+
+
 def distribution(
     rows: DataFrame, by_count: Sequence[str], by_value: Sequence[str], filled: Sequence[str]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from sampletrail.functions.periods import DayRange
 from sampletrail.models import identity, marts, staging
 from sampletrail.operators import incremental
+from sampletrail.plans.catalog import republish
 from sampletrail.plans.graph import Models
 from sampletrail.plans.warehouse import Warehouse
 from sampletrail.schemas import SNAPSHOT_KEY
@@ -108,4 +109,5 @@ def build(warehouse: Warehouse, name: str, models: Models, scope: Scope = Scope(
     """Bring one published table up to date from the models upstream of it, and return it."""
     table = warehouse.table(name)
     _BUILDERS[name](table, models, scope)
+    republish(warehouse, name)
     return table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import cached_property, partial
 from typing import Any
 
@@ -15,10 +16,11 @@ from sampletrail.models.shipments import chain_shipments, describe_shipments
 from sampletrail.operators.as_of import AsOfIndex
 from sampletrail.operators.classify import Rule
 from sampletrail.operators.materialize import materialize
+from sampletrail.operators.unions import union_all
 from sampletrail.plans.warehouse import Warehouse
 from sampletrail.schemas import SHIPMENTS, SNAPSHOT_DAY, SNAPSHOTS
-from sampletrail.session import side_by_side
-from sampletrail.sources.systems import ExportFolder
+from sampletrail.session import scratch_folder, side_by_side
+from sampletrail.sources.systems import ExportFolder, Source
 
 
 class Models:
@@ -33,6 +35,7 @@ class Models:
         self.spark = tables.spark
         self.raw = tables.raw
         self.options = options
+        self._supplied = set(ready)
         for name, model in ready.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
                 raise ValueError(f"there is no model {name!r}")
@@ -49,19 +52,25 @@ class Models:
         setattr(self, name, materialize(getattr(self, name)))
         return getattr(self, name)
 
+    def pin_rolled_up_columns(self) -> None:
+        """Derive the wide mart once for the marts above it. It then has only the columns that those read."""
+        self.wide_mart = self.pinned("wide_mart", *marts.ROLLED_UP)
+
     def with_shipment_log(self, log: DataFrame) -> Models:
         """The models as they would be with another raw shipment log. What does not depend on it is shared."""
-        resolved, tagged = side_by_side(
-            self.spark, lambda: self.pinned("resolved_names"), lambda: self.tagged_snapshots
-        )
-        return Models(
-            self.tables,
-            self.options,
-            shipments=self.stage(log),
-            rules=self.rules,
-            resolved_names=resolved,
-            tagged_snapshots=tagged,
+        resolved, (rules, notes) = side_by_side(
+            self.spark, partial(self.pinned, "resolved_names"), partial(self.together, "rules", "video_notes")
         )
+        shared = {"rules": rules, "resolved_names": resolved, "video_notes": notes}
+        return Models(self.tables, self.options, shipments=self.stage(log), **shared)
+
+    def later_export(self) -> Source:
+        """What the sources hold now, where a folder has a later export beside the first."""
+        return self.tables.refreshed(SNAPSHOTS, SHIPMENTS)
+
+    def output_folder(self, label: str) -> str:
+        """An unused folder for what a job hands out. Exports are only read, so it is in the scratch space."""
+        return scratch_folder(self.spark, label)
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -69,8 +78,10 @@ class Models:
         return staging.stage_snapshots(self.raw(SNAPSHOTS), self.options)
 
     def snapshots_in(self, days: DayRange) -> DataFrame:
-        """The typed snapshots of a range of days."""
-        return self.snapshots.where(days.holds(SNAPSHOT_DAY))
+        """The typed snapshots of a range of days. Only the folders or row groups of those days are read."""
+        if "snapshots" in self._supplied:
+            return self.snapshots.where(days.holds(SNAPSHOT_DAY))
+        return staging.stage_snapshots(self.raw(SNAPSHOTS, days), self.options)
 
     @cached_property
     def shipments(self) -> DataFrame:
@@ -135,8 +146,8 @@ class Models:
         return marts.wide_mart(*self.together("tagged_snapshots", "timeline"))
 
     def wide_mart_in(self, *days: DayRange) -> DataFrame:
-        """The wide rows of one or more ranges of days."""
-        return self.wide_mart.where(_dated_in(days))
+        """The wide rows of one or more ranges of days that do not overlap, from those days' snapshots alone."""
+        return self.widen(union_all(self.snapshots_in(window) for window in dict.fromkeys(days)))
 
     @cached_property
     def aggregate_mart(self) -> DataFrame:
@@ -195,12 +206,19 @@ class StoredModels(Models):
             return getattr(self, name).select(*columns or ["*"])
         return super().pinned(name, *columns)
 
-    def snapshots_in(self, days: DayRange) -> DataFrame:
-        """The typed snapshots of a range of days, from the folders of those days alone."""
-        return staging.stage_snapshots(self.raw(SNAPSHOTS, days), self.options)
+    def pin_rolled_up_columns(self) -> None:
+        """Each mart is stored, so none is derived from the wide mart."""
 
-    def wide_mart_in(self, *days: DayRange) -> DataFrame:
-        """The wide rows of one or more ranges of days, from the folders of those days alone."""
+    def later_export(self) -> Source:
+        """A warehouse holds only what was landed."""
+        raise ValueError("name the source that the warehouse is to be compared with")
+
+    def output_folder(self, label: str) -> str:
+        """An unused folder under ``<warehouse>/outputs`` for what a job hands out."""
+        return f"{self.warehouse.root}/outputs/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+    def wide_mart_in(self, *days: DayRange | None) -> DataFrame:
+        """The wide rows of one or more ranges of days, None for undated ones, from those days' folders alone."""
         return self.warehouse.table("mart_data").read(*days).where(_dated_in(days))
 
 
@@ -212,5 +230,5 @@ def open_models(spark: SparkSession, data_dir: str, strict: bool = False) -> Mod
     return Models(ExportFolder(spark, data_dir), Options(strict))
 
 
-def _dated_in(days: tuple[DayRange, ...]) -> str:
-    return " OR ".join(window.holds(SNAPSHOT_DAY) for window in days)
+def _dated_in(days: tuple[DayRange | None, ...]) -> str:
+    return " OR ".join(window.holds(SNAPSHOT_DAY) if window else f"{SNAPSHOT_DAY} IS NULL" for window in days)

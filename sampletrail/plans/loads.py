@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -19,16 +19,15 @@ from sampletrail.operators.incremental import cut_at, grow_schema, replace_days
 from sampletrail.operators.unions import union_labelled
 from sampletrail.plans.warehouse import Warehouse
 from sampletrail.schemas import LOOKUP_COLUMNS, SNAPSHOTS, SOURCE_COLUMNS
-from sampletrail.session import side_by_side
+from sampletrail.session import a_few_at_a_time, side_by_side
 from sampletrail.sources.sheets import read_sheet
 from sampletrail.sources.systems import Source
 from sampletrail.sources.table import Part, Table, Version, day_slots
 
 log = logging.getLogger(__name__)
 
-# A chunked load scans an export once per pass, and a stop loses at most the pass under way.
-MAX_PASSES = 4
-MIN_ROWS_PER_PASS = 10_000_000
+# A stop loses at most the chunks that are under way.
+CHUNKS_AT_ONCE = 6
 
 
 class RowCountMismatch(RuntimeError):
@@ -84,19 +83,20 @@ def load_raw(
             return load_chunked(warehouse, source, chunk_days, window)
         if table == SNAPSHOTS and window:
             return load_days(warehouse, source, window)
-        return land(warehouse, table, source.extract(table))
+        return load_whole(warehouse, source, table)
 
     return side_by_side(warehouse.spark, *(partial(load, table) for table in dict.fromkeys(tables)))
 
 
 def load_lookups(warehouse: Warehouse, source: Source) -> list[LoadReport]:
     """Land those of the hand-kept lookups that a source offers."""
+    offered = [table for table in LOOKUP_COLUMNS if table in source.extracts]
+    return side_by_side(warehouse.spark, *(partial(load_whole, warehouse, source, table) for table in offered))
 
-    def load(table: str) -> LoadReport:
-        return land(warehouse, table, source.extract(table))
 
-    offered = [table for table in LOOKUP_COLUMNS if table in source.extracts]
-    return side_by_side(warehouse.spark, *(partial(load, table) for table in offered))
+def load_whole(warehouse: Warehouse, source: Source, table: str) -> LoadReport:
+    """Make a raw table equal the source's."""
+    return land(warehouse, table, source.extract(table), partial(source.count, table))
 
 
 def load_sheet(warehouse: Warehouse, table: str, path: str) -> LoadReport:
@@ -104,14 +104,21 @@ def load_sheet(warehouse: Warehouse, table: str, path: str) -> LoadReport:
     return land(warehouse, table, read_sheet(warehouse.spark, path, LOOKUP_COLUMNS[table]))
 
 
-def land(warehouse: Warehouse, table: str, rows: DataFrame) -> LoadReport:
-    """Replace all rows of a raw table. It gains their new columns, and keeps as null those that they lack."""
+def land(warehouse: Warehouse, table: str, rows: DataFrame, count: Callable[[], int] | None = None) -> LoadReport:
+    """Replace all rows of a raw table. It gains their new columns, and keeps as null those that they lack.
+
+    ``count`` asks the source how many rows to expect; without it the rows are read a second time.
+    """
     target = warehouse.table(table)
     base = target.current()
     schema = grow_schema(base.schema, rows.schema, allow_missing=True)
-    written, expected = side_by_side(warehouse.spark, lambda: target.write(rows), rows.count)
+    written, expected, removed = side_by_side(
+        warehouse.spark,
+        lambda: target.write(rows),
+        count or rows.count,
+        lambda: target.scan(base.parts, schema).count() if base.parts else 0,
+    )
     _check_count(target, written, rows, expected)
-    removed = target.scan(base.parts, schema).count() if base.parts else 0
     target.commit(base, schema, written)
     return _report(table, base, rows, removed, expected)
 
@@ -124,7 +131,7 @@ def load_days(warehouse: Warehouse, source: Source, days: DayRange) -> LoadRepor
     written, expected, removed = side_by_side(
         warehouse.spark,
         lambda: target.write(rows, [day_slots(days)]),
-        rows.count,
+        lambda: sum(source.snapshots_per_day(days).values()),
         warehouse.raw(SNAPSHOTS, days).count,
     )
     _check_count(target, written, rows, expected)
@@ -132,20 +139,13 @@ def load_days(warehouse: Warehouse, source: Source, days: DayRange) -> LoadRepor
     return _report(SNAPSHOTS, base, rows, removed, expected, days)
 
 
-def load_chunked(
-    warehouse: Warehouse,
-    source: Source,
-    chunk_days: int,
-    days: DayRange | None = None,
-    rows_per_pass: int | None = None,
-) -> LoadReport:
-    """Reload ``days``, by default the source's whole span, committing ``chunk_days`` days at a time.
+def load_chunked(warehouse: Warehouse, source: Source, chunk_days: int, days: DayRange | None = None) -> LoadReport:
+    """Reload ``days``, by default the source's whole span, in chunks of ``chunk_days`` days.
 
-    Raw rows that are undated or outside the span survive, and undated source rows never land. After a
-    stop the finished chunks stay; run again, or pass the remaining days.
+    Each chunk is extracted by a job of its own, counted and committed, oldest first. After a stop the
+    finished chunks stay; run again, or pass the days after the last one that was logged.
 
-    Neighbouring chunks are extracted in one pass until it holds ``rows_per_pass`` rows. Set it to 1 to
-    extract each chunk on its own, which suits a database with an index on the day.
+    Raw rows that are undated or outside the span survive, and undated source rows never land.
     """
     _check_chunk_size(chunk_days)
     target = warehouse.table(SNAPSHOTS)
@@ -154,26 +154,26 @@ def load_chunked(
     if base.number == 0:
         target.commit(base, no_rows.schema, [])
 
-    per_day = source.snapshots_per_day()
+    per_day = source.snapshots_per_day(days)
     if days is None and not per_day:
         return LoadReport(SNAPSHOTS, 0, 0, [])
     days = days or DayRange(min(per_day), max(per_day))
     chunks, sizes = days.chunks(chunk_days), Counter()
     for day, count in per_day.items():
-        if days.first <= day <= days.last:
-            sizes[chunks[(day - days.first).days // chunk_days]] += count
+        sizes[chunks[(day - days.first).days // chunk_days]] += count
+
+    def extract(chunk: DayRange) -> tuple[DayRange, list[Part]]:
+        rows = source.extract(SNAPSHOTS, chunk)
+        written = target.write(rows, [day_slots(chunk)])
+        _check_count(target, written, rows, sizes[chunk])
+        return chunk, written
 
     removed = warehouse.raw(SNAPSHOTS, days).count() if base.parts else 0
     changing = [chunk for chunk in chunks if sizes[chunk] or _parts_in(base.parts, chunk)]
     cut_at(target, changing)
-    budget = rows_per_pass or max(sizes.total() // MAX_PASSES + 1, MIN_ROWS_PER_PASS)
-    for group in _passes(changing, sizes, budget):
-        rows = source.extract(SNAPSHOTS, DayRange(group[0].first, group[-1].last))
-        written = target.write(rows, [day_slots(chunk) for chunk in group])
-        _check_count(target, written, rows, sum(sizes[chunk] for chunk in group))
-        for chunk in group:
-            replace_days(target, chunk, _parts_in(written, chunk), rows.schema)
-            log.info("%s: stored %d rows of %s to %s", SNAPSHOTS, sizes[chunk], chunk.first, chunk.last)
+    for chunk, written in a_few_at_a_time(warehouse.spark, (partial(extract, c) for c in changing), CHUNKS_AT_ONCE):
+        replace_days(target, chunk, written, no_rows.schema)
+        log.info("%s: stored %d rows of %s to %s", SNAPSHOTS, sizes[chunk], chunk.first, chunk.last)
     return _report(SNAPSHOTS, base, no_rows, removed, sizes.total(), days)
 
 

@@ -1,4 +1,8 @@
-"""The scheduled runs. Every step can be repeated, so a run that stopped is simply started again."""
+"""The scheduled runs. Every step can be repeated, so a run that stopped is simply started again.
+
+A run ends with the data tests of what it loaded and built, and logs their outcomes. With ``stop_on_test_error``,
+each model is tested before the next is built, and an error, but no warning, stops the run there.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any
 
+from sampletrail.audits.constraints import TESTED, outcomes_of_tests
 from sampletrail.functions.periods import DayRange
 from sampletrail.models.options import Options
 from sampletrail.plans.builds import Scope, build
@@ -18,11 +24,22 @@ from sampletrail.plans.graph import StoredModels
 from sampletrail.plans.loads import load_lookups, load_raw
 from sampletrail.plans.warehouse import PUBLISHED, Warehouse
 from sampletrail.schemas import SHIPMENTS, SNAPSHOTS
+from sampletrail.session import side_by_side
 from sampletrail.sources.files import Folder
-from sampletrail.sources.systems import Source
+from sampletrail.sources.systems import ExtraColumns, Source
 
 log = logging.getLogger(__name__)
 
+DAILY_TABLES = (SNAPSHOTS, SHIPMENTS)
+
+# The tested models that are never stored: those that follow from a load, and from a published table.
+_DERIVED_FROM_RAW = ("stage_shipments", "product_name_map")
+_DERIVED_FROM = {"creator_name_map": ("creator_name_resolve",)}
+
+
+class DataTestError(RuntimeError):
+    """A model violates a constraint."""
+
 
 class StepFailed(RuntimeError):
     """A run stopped at ``step``; no later step has run."""
@@ -41,6 +58,11 @@ class RunLog:
         self.entries: list[dict[str, Any]] = []
         self._record({"step": "start", "status": "ok", "run": run, "parameters": parameters})
 
+    @property
+    def tests(self) -> list[dict[str, Any]]:
+        """The outcomes of the data tests that have run."""
+        return [outcome for entry in self.entries for outcome in entry.get("tests", ())]
+
     @contextmanager
     def step(self, name: str) -> Iterator[dict[str, Any]]:
         """Log the outcome of the enclosed work, with whatever it adds to the yielded entry."""
@@ -61,15 +83,20 @@ class RunLog:
 
 
 def run_full_rebuild(
-    warehouse: Warehouse, source: Source, chunk_days: int = 30, options: Options = Options()
+    warehouse: Warehouse,
+    source: Source,
+    chunk_days: int = 30,
+    options: Options = Options(),
+    stop_on_test_error: bool = False,
 ) -> RunLog:
     """The weekly run: land everything and rebuild every table, which picks up edits to old shipments."""
-    run = RunLog(warehouse, "full_rebuild", chunk_days=chunk_days, **asdict(options))
+    settings = {"chunk_days": chunk_days, "stop_on_test_error": stop_on_test_error}
+    run = RunLog(warehouse, "full_rebuild", **settings, **asdict(options))
     with run.step("load_raw") as entry:
-        entry["loads"] = [asdict(report) for report in load_raw(warehouse, source, chunk_days=chunk_days)]
-    with run.step("load_lookups") as entry:
-        entry["loads"] = [asdict(report) for report in load_lookups(warehouse, source)]
-    return _publish(run, warehouse, Scope(full_refresh=True), PUBLISHED, options)
+        loads = partial(load_raw, warehouse, source, chunk_days=chunk_days), partial(load_lookups, warehouse, source)
+        entry["loads"] = [asdict(report) for reports in side_by_side(warehouse.spark, *loads) for report in reports]
+    scope = Scope(full_refresh=True)
+    return _build_and_test(run, warehouse, scope, PUBLISHED, options, _DERIVED_FROM_RAW, stop_on_test_error)
 
 
 def run_daily(
@@ -79,34 +106,69 @@ def run_daily(
     days: int = 7,
     months: str | Sequence[str] = (),
     options: Options = Options(),
+    tables: Sequence[str] = DAILY_TABLES,
+    extra_columns: ExtraColumns | None = None,
+    stop_on_test_error: bool = False,
 ) -> RunLog:
-    """The daily run: reload the latest snapshots and the whole shipment log, then update every table.
+    """The daily run: reload ``tables``, with any ``extra_columns``, then update every published table.
 
-    Load and build share one window. If they differed, loaded days could silently miss the marts.
+    Of the snapshots only the latest days are reloaded; the other tables come whole. Load and build share
+    one window. If they differed, loaded days could silently miss the marts.
     """
-    scope = Scope(as_of, days, months)
-    run = RunLog(warehouse, "daily", **asdict(scope), **asdict(options))
+    scope, source = Scope(as_of, days, months), source.with_columns(extra_columns or {})
+    settings = {"tables": list(tables), "extra_columns": extra_columns, "stop_on_test_error": stop_on_test_error}
+    run = RunLog(warehouse, "daily", **asdict(scope), **settings, **asdict(options))
     with run.step("load_raw") as entry:
-        reports = load_raw(warehouse, source, [SNAPSHOTS, SHIPMENTS], DayRange.trailing(as_of, days))
+        reports = load_raw(warehouse, source, tables, DayRange.trailing(as_of, days))
         entry["loads"] = [asdict(report) for report in reports]
-    return _publish(run, warehouse, scope, PUBLISHED, options)
+    return _build_and_test(run, warehouse, scope, PUBLISHED, options, _DERIVED_FROM_RAW, stop_on_test_error)
 
 
 def run_build(
-    warehouse: Warehouse, scope: Scope = Scope(), tables: Sequence[str] = PUBLISHED, options: Options = Options()
+    warehouse: Warehouse,
+    scope: Scope = Scope(),
+    tables: Sequence[str] = PUBLISHED,
+    options: Options = Options(),
+    stop_on_test_error: bool = False,
 ) -> RunLog:
     """Build some or all published tables from the raw layer as it is."""
     if unknown := [name for name in tables if name not in PUBLISHED]:
         raise ValueError(f"unknown tables {unknown}; choose from {list(PUBLISHED)}")
-    run = RunLog(warehouse, "build", **asdict(scope), tables=tables, **asdict(options))
-    return _publish(run, warehouse, scope, tables, options)
+    settings = {"tables": tables, "stop_on_test_error": stop_on_test_error}
+    run = RunLog(warehouse, "build", **asdict(scope), **settings, **asdict(options))
+    return _build_and_test(run, warehouse, scope, tables, options, (), stop_on_test_error)
 
 
-def _publish(run: RunLog, warehouse: Warehouse, scope: Scope, tables: Sequence[str], options: Options) -> RunLog:
+def _build_and_test(
+    run: RunLog,
+    warehouse: Warehouse,
+    scope: Scope,
+    tables: Sequence[str],
+    options: Options,
+    loaded: Sequence[str],
+    stop_on_test_error: bool,
+) -> RunLog:
     warehouse.remember(options)
-    models = StoredModels(warehouse, options)
+    models, untested = StoredModels(warehouse, options), set(loaded)
+
+    def test() -> None:
+        if untested.isdisjoint(TESTED):
+            return
+        with run.step("data_tests") as entry:
+            entry["tests"] = [outcome.asDict() for outcome in outcomes_of_tests(models, untested).collect()]
+            failed = [outcome for outcome in entry["tests"] if outcome["failures"]]
+            for outcome in failed:
+                log.warning("%(status)s: %(test_name)s on %(model)s.%(column_name)s: %(failures)d failures", outcome)
+            if stop_on_test_error and (broken := {test["model"] for test in failed if test["status"] == "error"}):
+                raise DataTestError(f"data tests failed on {sorted(broken)}")
+        untested.clear()
+
     for name in PUBLISHED:
         if name in tables:
+            if stop_on_test_error:
+                test()
             with run.step(name) as entry:
                 entry["version"] = build(warehouse, name, models, scope).current().number
+            untested.update([name, *_DERIVED_FROM.get(name, ())])
+    test()
     return run

@@ -18,13 +18,15 @@ from sampletrail.models.sql import (
 _DAY = as_date("date_file_excel")
 
 
-def _reloaded(first: str, last: str) -> str:
+def reloaded(first: str, last: str) -> str:
+    """The raw snapshots after a range of days was reloaded from the later export."""
     return f"""
     {landed("performance_list")} WHERE ({_DAY} BETWEEN '{first}' AND '{last}') IS NOT TRUE
     UNION ALL {landed("performance_refresh")} WHERE {_DAY} BETWEEN '{first}' AND '{last}'"""
 
 
-def _merged_names(raw: str, since: str) -> str:
+def merged_names(raw: str, since: str) -> str:
+    """The name map after the handles of the ``raw`` snapshots from a day on were merged into it."""
     return with_tables(
         """
         SELECT creator_id, creator_name_key, coalesce(b.creator_name, s.creator_name) AS creator_name,
@@ -36,7 +38,35 @@ def _merged_names(raw: str, since: str) -> str:
     )
 
 
-def _replaced_months(wide_rows: str) -> str:
+def updated_wide_mart(raw: str, since: str) -> str:
+    """The wide mart after an update with the later shipment log and the ``raw`` snapshots from a day on."""
+    return with_tables(
+        "FROM stored ANTI JOIN batch USING (video_id, date_file_excel) UNION ALL FROM batch",
+        merged_names=merged_names(raw, since),
+        stored=MART_DATA,
+        recent=f"FROM ({staged_snapshots(f'({raw})')}) WHERE date_file_excel >= '{since}'",
+        batch=with_later_shipments(
+            over_models("FROM mart_data", stage_performance="FROM recent", creator_name_map="FROM merged_names")
+        ),
+    )
+
+
+def column_counts(rows: str) -> str:
+    """Each column of a statement with its type, the number of rows and the number of its filled values."""
+    return with_tables(
+        """
+        SELECT column_name, figures.*
+        FROM (UNPIVOT (
+            SELECT {'data_type': replace(replace(lower(typeof(min(COLUMNS(*)))), 'varchar', 'string'), 'integer', 'int'),
+                    'row_count': count(*), 'filled_count': count(COLUMNS(*))}
+            FROM counted
+        ) ON COLUMNS(*) INTO NAME column_name VALUE figures)""",
+        counted=rows,
+    )
+
+
+def replaced_months(wide_rows: str) -> str:
+    """The aggregate after the months of some wide rows were replaced."""
     return with_tables(
         "FROM stored ANTI JOIN batch USING (thang) UNION ALL FROM batch",
         stored=MART_DATA_AGG,
@@ -66,10 +96,10 @@ LOAD_RAW_RANGE = f"""
     SELECT {_DAY} AS snapshot_date, count(*) FILTER (NOT reloaded) AS rows_before,
            count(*) FILTER (reloaded) AS rows_after, {sums(views_after=f"if(reloaded, {as_bigint('vv')}, 0)")}
     FROM (SELECT *, false AS reloaded FROM performance_list
-          UNION ALL SELECT *, true FROM ({_reloaded("2026-02-16", "2026-03-02")}))
+          UNION ALL SELECT *, true FROM ({reloaded("2026-02-16", "2026-03-02")}))
     GROUP BY 1"""
 
-LOAD_RAW_DAYS = _reloaded("2026-02-25", "2026-03-04")
+LOAD_RAW_DAYS = reloaded("2026-02-25", "2026-03-04")
 
 LOAD_RAW_CHUNKED = with_tables(
     """
@@ -87,24 +117,13 @@ LOAD_RAW_CHUNKED = with_tables(
 
 LOAD_RAW_NEW_COLUMN = f"SELECT * REPLACE (NULL::VARCHAR AS sdt) FROM ({landed('send_sample_refresh')})"
 
-CREATOR_NAME_MAP_UPSERT = _merged_names(LOAD_RAW_DAYS, "2026-02-25")
+CREATOR_NAME_MAP_UPSERT = merged_names(LOAD_RAW_DAYS, "2026-02-25")
 
 CREATOR_NAME_MAP_GUARD = f"""
     SELECT *, count(*) OVER (PARTITION BY creator_name_key) = 1 AS resolves
-    FROM ({_merged_names("FROM performance_refresh", "2025-12-04")})"""
-
-MART_DATA_INCREMENTAL = with_tables(
-    "FROM stored ANTI JOIN batch USING (video_id, date_file_excel) UNION ALL FROM batch",
-    merged_names=CREATOR_NAME_MAP_UPSERT,
-    stored=MART_DATA,
-    recent=f"FROM ({staged_snapshots(f'({LOAD_RAW_DAYS})')}) WHERE date_file_excel >= '2026-02-25'",
-    batch=with_later_shipments(
-        over_models("FROM mart_data", stage_performance="FROM recent", creator_name_map="FROM merged_names")
-    ),
-)
+    FROM ({merged_names("FROM performance_refresh", "2025-12-04")})"""
 
-_DRIFTING = """date_file_excel, video_id, video_revenue, prod_contain, duration_date, phan_loai_creator, pic,
-    pic_user_id, vi_tri, mau_gui, nguon_yeu_cau, campaign_id, koc_booking_content_id"""
+MART_DATA_INCREMENTAL = updated_wide_mart(LOAD_RAW_DAYS, "2026-02-25")
 
 INCREMENTAL_DRIFT = with_tables(
     f"""
@@ -115,19 +134,17 @@ INCREMENTAL_DRIFT = with_tables(
           UNION ALL SELECT 1, * FROM (FROM updated EXCEPT ALL FROM refreshed)
           UNION ALL SELECT -1, * FROM (FROM refreshed EXCEPT ALL FROM updated))
     GROUP BY 1 HAVING outdated_rows + missing_rows > 0""",
-    updated=f"SELECT {_DRIFTING} FROM ({MART_DATA_INCREMENTAL})",
+    updated=MART_DATA_INCREMENTAL,
     merged_names=CREATOR_NAME_MAP_UPSERT,
     loaded=staged_snapshots(f"({LOAD_RAW_DAYS})"),
     refreshed=with_later_shipments(
-        over_models(
-            f"SELECT {_DRIFTING} FROM mart_data", stage_performance="FROM loaded", creator_name_map="FROM merged_names"
-        )
+        over_models("FROM mart_data", stage_performance="FROM loaded", creator_name_map="FROM merged_names")
     ),
 )
 
-MART_DATA_AGG_RECENT = _replaced_months(f"FROM ({MART_DATA_INCREMENTAL}) WHERE date_file_excel >= '2026-02-01'")
+MART_DATA_AGG_RECENT = replaced_months(f"FROM ({MART_DATA_INCREMENTAL}) WHERE date_file_excel >= '2026-02-01'")
 
-MART_DATA_AGG_MONTHS = _replaced_months(
+MART_DATA_AGG_MONTHS = replaced_months(
     f"""FROM ({with_later_shipments(MART_DATA)})
     WHERE strftime(date_file_excel, '%Y-%m') IN ('2025-10', '2025-12')"""
 )
@@ -156,3 +173,49 @@ FULL_REBUILD = over_models(
     UNION ALL SELECT 'dim_pic', count(*), NULL, NULL FROM dim_pic""",
     stage_performance=f"FROM ({staged_snapshots('performance_list')}) WHERE date_file_excel IS NOT NULL",
 )
+
+# Each published table after the daily run.
+_AFTER_DAILY_RUN = {
+    "creator_name_map": CREATOR_NAME_MAP_UPSERT,
+    "mart_data": MART_DATA_INCREMENTAL,
+    "mart_data_agg": MART_DATA_AGG_RECENT,
+    "mart_new_video": DAILY_RUN,
+    "mart_send_sample": SHIPMENT_MART_AFTER_DAILY_RUN,
+    "dim_creator": with_tables(
+        over_models("FROM dim_creator", creator_name_map="FROM merged_names"), merged_names=CREATOR_NAME_MAP_UPSERT
+    ),
+    "dim_pic": over_models("FROM dim_pic"),
+}
+
+PUBLISH_MARTS = " UNION ALL ".join(
+    f"SELECT '{edition}' AS edition, '{table}' AS table_name, * FROM ({column_counts(rows)})"
+    for table, updated in _AFTER_DAILY_RUN.items()
+    for edition, rows in (("first", over_models(f"FROM {table}")), ("updated", updated))
+)
+
+_CHANGES_BY_MONTH = """
+    SELECT '{table}' AS table_name, {month} AS thang,
+           count(*) FILTER (side = 'old') AS rows_before, count(*) FILTER (side = 'new') AS rows_after,
+           count(*) FILTER (side = 'gone') AS rows_removed, count(*) FILTER (side = 'come') AS rows_added,
+           count(pic_user_id) FILTER (side = 'new') AS with_staff,
+           count(campaign_id) FILTER (side = 'new') AS with_campaign
+    FROM (SELECT 'old' AS side, * FROM stored UNION ALL SELECT 'new', * FROM repaired
+          UNION ALL SELECT 'gone', * FROM (FROM stored EXCEPT ALL FROM repaired)
+          UNION ALL SELECT 'come', * FROM (FROM repaired EXCEPT ALL FROM stored))
+    GROUP BY 2"""
+
+ATTRIBUTION_REPAIR = " UNION ALL ".join(
+    "({})".format(
+        with_tables(
+            _CHANGES_BY_MONTH.format(table=table, month=month),
+            stored=over_models(f"FROM {table}"),
+            repaired=with_later_shipments(over_models(f"FROM {table}")),
+        )
+    )
+    for table, month in {
+        "mart_data": "strftime(date_file_excel, '%Y-%m')",
+        "mart_data_agg": "thang",
+        "mart_new_video": "strftime(time, '%Y-%m')",
+        "mart_send_sample": "strftime(ngay_duyet_mau, '%Y-%m')",
+    }.items()
+)

@@ -18,19 +18,19 @@ from sampletrail.functions.aggregates import summarize, total
 from sampletrail.functions.parsing import read_date
 from sampletrail.functions.periods import DayRange
 from sampletrail.models import identity
-from sampletrail.models.marts import wide_mart
 from sampletrail.models.staging import stage_snapshots
-from sampletrail.operators.incremental import without_keys
+from sampletrail.operators.materialize import materialize
 from sampletrail.operators.profile import text_coverage
 from sampletrail.operators.unions import union_labelled
-from sampletrail.plans import loads
+from sampletrail.plans import catalog, loads
 from sampletrail.plans.builds import Scope, build
 from sampletrail.plans.graph import Models, StoredModels
+from sampletrail.plans.repairs import repair_attribution
 from sampletrail.plans.runs import run_daily, run_full_rebuild
 from sampletrail.plans.warehouse import PUBLISHED, Layout, Warehouse
-from sampletrail.schemas import SHIPMENTS, SNAPSHOT_DAY, SNAPSHOT_KEY, SNAPSHOTS, SOURCE_COLUMNS
+from sampletrail.schemas import SHIPMENTS, SNAPSHOT_DAY, SNAPSHOTS, SOURCE_COLUMNS
 from sampletrail.session import scratch_folder, side_by_side
-from sampletrail.sources.systems import REFRESH_DAY, REFRESHES, ExportFolder
+from sampletrail.sources.systems import REFRESH_DAY, ExportFolder
 
 # The days for which the later export restates figures.
 RESTATED_DAYS = DayRange(date(2026, 2, 16), date(2026, 3, 2))
@@ -43,24 +43,34 @@ def scratch_warehouse(spark: SparkSession, export_dir: str) -> tuple[Warehouse,
     return Warehouse(spark, scratch_folder(spark, "warehouse"), layout), exports
 
 
-def running_warehouse(spark: SparkSession, export_dir: str) -> tuple[Warehouse, ExportFolder]:
-    """A warehouse whose raw layer and incremental tables hold the first export, and the exports."""
+def running_warehouse(
+    spark: SparkSession, export_dir: str, above_wide_mart: Sequence[str] = ("mart_data_agg",)
+) -> tuple[Warehouse, ExportFolder]:
+    """A warehouse whose raw layer, name map, wide mart and further tables hold the first export, and the exports."""
     warehouse, exports = scratch_warehouse(spark, export_dir)
 
-    def build_incremental_tables() -> None:
+    def build_wide_mart() -> None:
         names = build(warehouse, "creator_name_map", Models(exports)).read()
         build(warehouse, "mart_data", Models(exports, name_map=names))
-        build(warehouse, "mart_data_agg", StoredModels(warehouse))
 
     side_by_side(
         spark,
-        build_incremental_tables,
+        build_wide_mart,
         partial(loads.load_raw, warehouse, exports),
         partial(loads.load_lookups, warehouse, exports),
     )
+    stored = StoredModels(warehouse)
+    for name in above_wide_mart:
+        build(warehouse, name, stored)
     return warehouse, exports
 
 
+def later_export(exports: ExportFolder) -> ExportFolder:
+    """The later export of the snapshots and the shipment log, with whatever columns the log has gained."""
+    later = exports.refreshed(SNAPSHOTS, SHIPMENTS)
+    return later.with_columns({SHIPMENTS: later.undeclared_columns(SHIPMENTS)})
+
+
 def load_raw_full(spark: SparkSession, export_dir: str) -> DataFrame:
     """Land all source tables, and show how many rows, values and characters each landed column holds."""
     warehouse, exports = scratch_warehouse(spark, export_dir)
@@ -118,7 +128,7 @@ def load_raw_new_column(
     """The raw shipments after a reload that brings a new column and no longer takes the ``withheld`` ones."""
     warehouse, exports = scratch_warehouse(spark, export_dir)
     loads.load_raw(warehouse, exports, [SHIPMENTS])
-    later = REFRESHES[SHIPMENTS]
+    later = later_export(exports).extracts[SHIPMENTS]
     extract = replace(later, columns=[name for name in later.columns if name not in withheld])
     loads.load_raw(warehouse, ExportFolder(spark, export_dir, send_sample=extract), [SHIPMENTS])
     return warehouse.raw(SHIPMENTS)
@@ -169,19 +179,16 @@ def mart_data_incremental(
 ) -> DataFrame:
     """The wide mart after its latest window was updated per video and snapshot day."""
     warehouse, exports = scratch_warehouse(spark, export_dir)
-    before, after = _before_and_after_daily_load(exports, Scope(as_of, days))
-    side_by_side(spark, partial(build, warehouse, "mart_data", before), lambda: after.timeline)
-    return build(warehouse, "mart_data", after, Scope(as_of, days)).read()
+    _build_and_update_wide_mart(warehouse, exports, Scope(as_of, days))
+    return warehouse.table("mart_data").read()
 
 
 def incremental_drift(spark: SparkSession, export_dir: str, as_of: date = REFRESH_DAY, days: int = 7) -> DataFrame:
-    """The snapshot days on which the wide mart, after a daily update, differs from a full refresh."""
-    exports, scope = ExportFolder(spark, export_dir), Scope(as_of, days)
-    before, after = _before_and_after_daily_load(exports, scope)
-    side_by_side(spark, lambda: before.wide_mart, lambda: after.wide_mart)
-    older = before.tagged_snapshots.where(f"{scope.recent_days().holds(SNAPSHOT_DAY)} IS NOT TRUE")
-    refreshed = wide_mart(older.unionByName(after.tagged_snapshots), after.timeline)
-    return drift_by_day(_updated_wide_mart(before, after), refreshed)
+    """The snapshot days on which the stored wide mart, after a daily update, differs from a full refresh."""
+    (warehouse, exports), scope = scratch_warehouse(spark, export_dir), Scope(as_of, days)
+    before, after = _build_and_update_wide_mart(warehouse, exports, scope)
+    older = before.snapshots.where(f"{scope.recent_days().holds(SNAPSHOT_DAY)} IS NOT TRUE")
+    return drift_by_day(warehouse.table("mart_data").read(), after.widen(older.unionByName(after.snapshots)))
 
 
 def mart_data_agg(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -196,9 +203,15 @@ def mart_data_agg_recent(
     warehouse, exports = scratch_warehouse(spark, export_dir)
     scope = Scope(as_of, days)
     before, after = _before_and_after_daily_load(exports, scope)
-    side_by_side(spark, partial(build, warehouse, "mart_data_agg", before), lambda: after.wide_mart)
-    updated = Models(exports, wide_mart=_updated_wide_mart(before, after))
-    return build(warehouse, "mart_data_agg", updated, scope).read()
+    side_by_side(spark, lambda: before.timeline, lambda: after.timeline)
+
+    def update_wide_mart() -> None:
+        # The aggregate's update reads no other months, so the trial stores none.
+        warehouse.table("mart_data").replace(before.wide_mart_in(*scope.aggregate_months()))
+        build(warehouse, "mart_data", after, scope)
+
+    side_by_side(spark, partial(build, warehouse, "mart_data_agg", before), update_wide_mart)
+    return build(warehouse, "mart_data_agg", StoredModels(warehouse), scope).read()
 
 
 def mart_data_agg_months(
@@ -243,10 +256,28 @@ def full_rebuild(spark: SparkSession, export_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, export_dir: str, as_of: date = REFRESH_DAY, days: int = 7) -> DataFrame:
     """The video mart after a daily run on the later export."""
     warehouse, exports = running_warehouse(spark, export_dir)
-    run_daily(warehouse, exports.refreshed(SNAPSHOTS, SHIPMENTS), as_of, days)
+    run_daily(warehouse, later_export(exports), as_of, days)
     return warehouse.table("mart_new_video").read()
 
 
+def publish_marts(spark: SparkSession, export_dir: str, schema: str = catalog.DEFAULT_SCHEMA) -> DataFrame:
+    """What the published names show, column by column, before and after a daily run.
+
+    This points the names in ``schema`` at the trial's warehouse, so choose another one in a catalog that is in use.
+    """
+    warehouse, exports = running_warehouse(spark, export_dir, PUBLISHED[2:])
+    catalog.publish(warehouse, schema)
+    first = materialize(catalog.published_columns(spark, schema))
+    run_daily(warehouse, later_export(exports), REFRESH_DAY)
+    return union_labelled({"first": first, "updated": catalog.published_columns(spark, schema)}, "edition")
+
+
+def attribution_repair(spark: SparkSession, export_dir: str) -> DataFrame:
+    """What changes in each mart and month when the later shipment log is carried into all of their history."""
+    warehouse, exports = running_warehouse(spark, export_dir, ("mart_data_agg", "mart_new_video", "mart_send_sample"))
+    return repair_attribution(warehouse, later_export(exports))
+
+
 def _first_build(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
     warehouse, exports = scratch_warehouse(spark, export_dir)
     return build(warehouse, name, Models(exports)).read()
@@ -270,6 +301,8 @@ def _before_and_after_daily_load(exports: ExportFolder, scope: Scope) -> tuple[M
     return before, after
 
 
-def _updated_wide_mart(before: Models, after: Models) -> DataFrame:
-    """The rows that an incremental build leaves in the wide mart, without storing them."""
-    return without_keys(before.wide_mart, after.snapshots, SNAPSHOT_KEY).unionByName(after.wide_mart)
+def _build_and_update_wide_mart(warehouse: Warehouse, exports: ExportFolder, scope: Scope) -> tuple[Models, Models]:
+    before, after = _before_and_after_daily_load(exports, scope)
+    side_by_side(exports.spark, partial(build, warehouse, "mart_data", before), lambda: after.timeline)
+    build(warehouse, "mart_data", after, scope)
+    return before, after

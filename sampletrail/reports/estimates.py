@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.periods import each_period, month_label, week_label
 from sampletrail.plans.graph import open_models
-from sampletrail.session import scratch_folder
 from sampletrail.sources.table import Table
 
 # 2^14 registers give a standard error below 1 %.
@@ -43,10 +42,11 @@ def reach(summaries: DataFrame, *keys: str) -> DataFrame:
 def approx_period_reach(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
     """Each brand's distinct videos and creators per week, month and all time, from stored daily sketches.
 
-    The sketches go to a table at ``summary_path``, by default a new one in the scratch space.
+    The sketches go to a table at ``summary_path``, by default a new one among a warehouse's outputs.
     """
-    summaries = Table(spark, summary_path or scratch_folder(spark, "daily-reach"))
-    summaries.replace(daily_reach(open_models(spark, data_dir).snapshots))
+    models = open_models(spark, data_dir)
+    summaries = Table(spark, summary_path or models.output_folder("daily-reach"))
+    summaries.replace(daily_reach(models.snapshots))
     periods = each_period(week=week_label("date_file_excel"), month=month_label("date_file_excel"), all="'all'")
     return reach(summaries.read().selectExpr("*", periods), "grain", "period", "brand")
 

@@ -58,8 +58,10 @@ SHIPMENT_TYPES = {
 # A recipient's tax number and phone. They go no further than staging.
 PERSONAL_COLUMNS = ("mst_cccd", "sdt")
 
-# Tables extracted from the source systems. Credentials and e-mail addresses of staff are not listed,
-# so they are never read.
+# Columns of the staff accounts that are never read.
+ACCOUNT_SECRETS = ("email", "password", "reset_password_token")
+
+# Tables extracted from the source systems.
 SOURCE_COLUMNS = {
     SNAPSHOTS: tuple(SNAPSHOT_TYPES),
     SHIPMENTS: tuple(SHIPMENT_TYPES),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from threading import Lock
@@ -84,6 +85,18 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def a_few_at_a_time(spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_once: int) -> Iterator[Any]:
+    """Yield the results of independent jobs in order, with at most ``at_once`` started and not yet yielded."""
+    started = deque()
+    with ThreadPoolExecutor(at_once) as pool:
+        for task in tasks:
+            started.append(pool.submit(inheritable_thread_target(spark)(task)))
+            if len(started) == at_once:
+                yield started.popleft().result()
+        while started:
+            yield started.popleft().result()
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="sampletrail-", ignore_cleanup_errors=True)

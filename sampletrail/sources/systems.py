@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
+from itertools import pairwise
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sampletrail.functions.parsing import read_date
 from sampletrail.functions.periods import DayRange
 from sampletrail.functions.text import empty_as_null
-from sampletrail.schemas import RAW_COLUMNS, SHIPMENT_SYSTEM_NAMES, SHIPMENTS, SNAPSHOT_DAY, SNAPSHOTS
+from sampletrail.schemas import ACCOUNT_SECRETS, RAW_COLUMNS, SHIPMENT_SYSTEM_NAMES, SHIPMENTS, SNAPSHOT_DAY, SNAPSHOTS
 from sampletrail.session import tune
 from sampletrail.sources.files import Folder
 
 # A range of more days than this, as a mistyped year causes, is read several days per query.
 _MAX_QUERIES_PER_RANGE = 1000
 
+# The other tables that grow, and the column by which a database read of each is split.
+SPLIT_COLUMNS = {SHIPMENTS: "ngay_duyet_mau", "product_name_map": "video_id"}
+ROWS_PER_QUERY = 1_000_000
+
+ExtraColumns = Mapping[str, Sequence[str]]
+
 
 class Source(Protocol):
     """What a load needs from a source system."""
@@ -30,17 +38,28 @@ class Source(Protocol):
     def extract(self, table: str, days: DayRange | None = None) -> DataFrame:
         """A table's declared columns as text, for snapshots optionally only those of some days."""
 
-    def snapshots_per_day(self) -> dict[date, int]:
-        """The number of snapshots on each readable day."""
+    def count(self, table: str) -> int:
+        """A table's number of rows."""
+
+    def snapshots_per_day(self, days: DayRange | None = None) -> dict[date, int]:
+        """The number of snapshots on each readable day, optionally within a range."""
+
+    def with_columns(self, extra: ExtraColumns) -> Source:
+        """The same source, from whose tables the named columns are taken as well."""
 
 
 @dataclass(frozen=True)
 class Extract:
-    """What to take from a source: its name for the table, the columns, and its names for those."""
+    """What to take from a source: its name for the table, the columns, and its names for those.
+
+    A database is read in ranges of ``split_by`` that hold about ``rows_per_query`` rows each.
+    """
 
     table: str
     columns: Sequence[str]
     source_names: Mapping[str, str] = field(default_factory=dict)
+    split_by: str | None = None
+    rows_per_query: int = ROWS_PER_QUERY
 
     @property
     def raw_schema(self) -> StructType:
@@ -59,10 +78,10 @@ class Extract:
 
 
 # A later export of the two changing tables, lying beside the first: the latest weeks of snapshots, and the
-# whole shipment log, which has gained a column.
+# whole shipment log.
 REFRESHES = {
     SNAPSHOTS: Extract("performance_refresh", RAW_COLUMNS[SNAPSHOTS]),
-    SHIPMENTS: Extract("send_sample_refresh", (*RAW_COLUMNS[SHIPMENTS], "kol_booking_content_id")),
+    SHIPMENTS: Extract("send_sample_refresh", RAW_COLUMNS[SHIPMENTS]),
 }
 # The day of that export, and the first snapshot day that it holds in full.
 REFRESH_DAY = date(2026, 3, 4)
@@ -72,18 +91,29 @@ REFRESH_COMPLETE_FROM = date(2026, 2, 2)
 class ExportFolder:
     """A folder with one Parquet export, ``<table>.parquet``, for each source table and lookup.
 
-    Keywords replace the default ``Extract`` of the table that they name.
+    Keywords replace the default ``Extract`` of the table that they name. Open the folder anew for each run.
     """
 
     def __init__(self, spark: SparkSession, path: str, **extracts: Extract) -> None:
         self.spark = tune(spark)
         self.path = str(path).rstrip("/")
         self.extracts = {name: Extract(name, columns) for name, columns in RAW_COLUMNS.items()} | extracts
+        self._listed: dict[str, DataFrame] = {}
 
     def refreshed(self, *tables: str) -> ExportFolder:
         """The same folder with the later export of the given tables in place of their first."""
         return ExportFolder(self.spark, self.path, **self.extracts | {name: REFRESHES[name] for name in tables})
 
+    def with_columns(self, extra: ExtraColumns) -> ExportFolder:
+        """The same folder, from whose exports the named columns are taken as well."""
+        return ExportFolder(self.spark, self.path, **_widened(self.extracts, extra))
+
+    def undeclared_columns(self, table: str) -> list[str]:
+        """The columns that a table's export has beside those that are taken from it."""
+        extract = self.extracts[table]
+        taken = {extract.source_names.get(name, name) for name in extract.columns}
+        return [name for name in self._read(table).columns if name not in taken]
+
     def location(self, table: str) -> str:
         """Where a table's export lies."""
         return f"{self.path}/{self.extracts[table].table}.parquet"
@@ -94,7 +124,7 @@ class ExportFolder:
 
     def extract(self, table: str, days: DayRange | None = None) -> DataFrame:
         """Read an export of any column types for landing; a missing column is an error."""
-        return self.extracts[table].apply(self.spark.read.parquet(self.location(table)), days)
+        return self.extracts[table].apply(self._read(table), days)
 
     def raw(self, table: str, days: DayRange | None = None) -> DataFrame:
         """Use an all-text export in place, as if it had been landed."""
@@ -102,11 +132,20 @@ class ExportFolder:
         rows = self.spark.read.schema(export_schema(extract.columns)).parquet(self.location(table))
         return extract.apply(rows, days)
 
-    def snapshots_per_day(self) -> dict[date, int]:
-        """The number of snapshots on each readable day."""
-        day = self.extracts[SNAPSHOTS].text_of(SNAPSHOT_DAY)
-        days = self.spark.read.parquet(self.location(SNAPSHOTS)).selectExpr(f"{day} AS day")
-        return _per_readable_day(days.groupBy("day").count())
+    def count(self, table: str) -> int:
+        """A table's number of rows, from its files' footers."""
+        return self._read(table).count()
+
+    def snapshots_per_day(self, days: DayRange | None = None) -> dict[date, int]:
+        """The number of snapshots on each readable day, optionally within a range."""
+        texts = self._read(SNAPSHOTS).selectExpr(f"{self.extracts[SNAPSHOTS].text_of(SNAPSHOT_DAY)} AS day")
+        return _per_readable_day(texts.where(days.holds_text("day") if days else "true").groupBy("day").count(), days)
+
+    def _read(self, table: str) -> DataFrame:
+        """An export's files are listed once, so all the reads of one load see the same rows."""
+        if table not in self._listed:
+            self._listed[table] = self.spark.read.parquet(self.location(table))
+        return self._listed[table]
 
 
 class JdbcSource:
@@ -120,32 +159,60 @@ class JdbcSource:
         self.properties = {"fetchsize": "10000", **properties}
         self.extracts = extracts
 
+    def with_columns(self, extra: ExtraColumns) -> JdbcSource:
+        """The same database, from whose tables the named columns are taken as well."""
+        return JdbcSource(self.spark, self.url, self.properties, **_widened(self.extracts, extra))
+
     def extract(self, table: str, days: DayRange | None = None) -> DataFrame:
-        """Read the declared columns only. Snapshots come in one query per day, so tasks share the work."""
+        """Read the declared columns only. Growing tables come in several queries, so tasks share the work."""
         extract = self.extracts[table]
-        predicates = self.snapshot_predicates(days) if table == SNAPSHOTS else None
+        predicates = self._snapshot_predicates(days) if table == SNAPSHOTS else self._even_predicates(table)
         return extract.apply(self._read(extract.table, predicates), days)
 
-    def snapshots_per_day(self) -> dict[date, int]:
-        """The number of snapshots on each readable day, counted by the database."""
-        table, day = self.extracts[SNAPSHOTS].table, self._day_column()
+    def count(self, table: str) -> int:
+        """A table's number of rows, counted by the database."""
+        return int(self._read(f"(SELECT COUNT(*) AS n FROM {self.extracts[table].table}) counted").first()[0])
+
+    def snapshots_per_day(self, days: DayRange | None = None) -> dict[date, int]:
+        """The number of snapshots on each readable day, counted by the database.
+
+        The range is applied here and not there, so that these counts can expose a query that misses rows.
+        """
+        table, day = self.extracts[SNAPSHOTS].table, self._column(SNAPSHOTS, SNAPSHOT_DAY)
         counts = self._read(f"(SELECT {day}, COUNT(*) AS n FROM {table} GROUP BY {day}) per_day")
-        return _per_readable_day(counts.toDF("day", "count"))
+        return _per_readable_day(counts.toDF("day", "count"), days)
 
-    def snapshot_predicates(self, days: DayRange | None) -> list[str] | None:
+    def _snapshot_predicates(self, days: DayRange | None) -> list[str] | None:
         """Conditions that select each snapshot of the range, or of the whole table, exactly once."""
-        day = self._day_column()
-        if days:
-            slices = days.chunks((days.last - days.first).days // _MAX_QUERIES_PER_RANGE + 1)
-            bounds, outside = [piece.first for piece in slices] + [days.last + timedelta(1)], []
-        elif bounds := sorted(self.snapshots_per_day()):
-            outside = [f"{day} < '{bounds[0]}' OR {day} IS NULL", f"{day} >= '{bounds[-1]}'"]
-        else:
+        table, day = self.extracts[SNAPSHOTS].table, self._column(SNAPSHOTS, SNAPSHOT_DAY)
+        if days is None or days.last == date.max:
+            return _all_rows_between(day, sorted(self.snapshots_per_day(days)))
+        slices, end = days.chunks((days.last - days.first).days // _MAX_QUERIES_PER_RANGE + 1), days.last + timedelta(1)
+        ranges = _between(day, [*(piece.first for piece in slices), end])
+        if self._read(f"(SELECT {day} FROM {table}) typed").dtypes[0][1] != "string":
+            return ranges
+        # Dates typed with leading spaces sort apart from their day, in a way that depends on the collation.
+        (padded,) = _between(f"LTRIM({day})", [days.first, end])
+        return [*(f"{within} AND {day} NOT LIKE ' %'" for within in ranges), f"{day} LIKE ' %' AND {padded}"]
+
+    def _even_predicates(self, table: str) -> list[str] | None:
+        """Conditions that cut a table into ranges of about equal size, in the database's own order."""
+        extract = self.extracts[table]
+        if extract.split_by is None or (queries := -(-self.count(table) // extract.rows_per_query)) < 2:
             return None
-        return [f"{day} >= '{low}' AND {day} < '{high}'" for low, high in zip(bounds, bounds[1:])] + outside
-
-    def _day_column(self) -> str:
-        return self.extracts[SNAPSHOTS].source_names.get(SNAPSHOT_DAY, SNAPSHOT_DAY)
+        column = self._column(table, extract.split_by)
+        tiles = f"SELECT {column} AS place, NTILE({queries}) OVER (ORDER BY {column}) AS tile FROM {extract.table}"
+        starts = self._read(f"(SELECT tile, MIN(place) AS low FROM ({tiles}) tiles GROUP BY tile) starts")
+        texts = [text for _, text in sorted(starts.selectExpr("tile", "string(low)").collect())[1:]]
+        # Any of the bounds may be left out, so those are that no two databases would quote alike.
+        return _all_rows_between(column, [text for text in dict.fromkeys(texts) if re.fullmatch(r"[\w .:-]+", text or "")])
+
+    def _column(self, table: str, column: str) -> str:
+        name = self.extracts[table].source_names.get(column, column)
+        if name.isascii() and name.isidentifier():
+            return name
+        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return quote + name.replace(quote, 2 * quote) + quote
 
     def _read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self.properties)
@@ -155,6 +222,7 @@ class CombinedSource:
     """Several systems as one source. Each table comes from the first system that declares it."""
 
     def __init__(self, *systems: Source) -> None:
+        self._systems = systems
         self._owners = {table: system for system in reversed(systems) for table in system.extracts}
         self.extracts = {table: system.extracts[table] for table, system in self._owners.items()}
 
@@ -162,22 +230,32 @@ class CombinedSource:
         """A table's rows from the system that holds it."""
         return self._owners[table].extract(table, days)
 
-    def snapshots_per_day(self) -> dict[date, int]:
+    def count(self, table: str) -> int:
+        """A table's number of rows in the system that holds it."""
+        return self._owners[table].count(table)
+
+    def snapshots_per_day(self, days: DayRange | None = None) -> dict[date, int]:
         """The daily counts of the system that holds the snapshots."""
-        return self._owners[SNAPSHOTS].snapshots_per_day()
+        return self._owners[SNAPSHOTS].snapshots_per_day(days)
+
+    def with_columns(self, extra: ExtraColumns) -> CombinedSource:
+        """The same systems, from whose tables the named columns are taken as well."""
+        return CombinedSource(*(system.with_columns(extra) for system in self._systems))
 
 
 def databases(spark: SparkSession, description: Sequence[Mapping[str, Any]]) -> CombinedSource:
     """The JDBC sources described by a list of ``{"url", "properties", "tables"}``.
 
-    ``tables`` maps a raw table to ``{"table", "extra_columns", "source_names"}``, all optional. Values of
-    ``properties`` may name environment variables as ``${NAME}``, which keeps passwords out of files.
+    ``tables`` maps a raw table to ``{"table", "extra_columns", "source_names", "split_by", "rows_per_query"}``,
+    all optional. Values of ``properties`` may name environment variables as ``${NAME}``, which keeps passwords
+    out of files.
     """
 
     def extract(name: str, spec: Mapping[str, Any]) -> Extract:
         columns = (*RAW_COLUMNS[name], *spec.get("extra_columns", ()))
         usual_names = SHIPMENT_SYSTEM_NAMES if name == SHIPMENTS else {}
-        return Extract(spec.get("table", name), columns, spec.get("source_names", usual_names))
+        splitting = spec.get("split_by", SPLIT_COLUMNS.get(name)), spec.get("rows_per_query", ROWS_PER_QUERY)
+        return Extract(spec.get("table", name), columns, spec.get("source_names", usual_names), *splitting)
 
     def database(system: Mapping[str, Any]) -> JdbcSource:
         properties = {key: os.path.expandvars(value) for key, value in system.get("properties", {}).items()}
@@ -192,6 +270,29 @@ def export_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"`{name}` {'BIGINT' if name == 'rule_no' else 'STRING'}" for name in columns)
 
 
-def _per_readable_day(counts: DataFrame) -> dict[date, int]:
-    days = counts.selectExpr(f"{read_date('string(day)')} AS day", "count").groupBy("day").sum("count")
-    return {day: rows for day, rows in days.collect() if day is not None}
+def _widened(extracts: Mapping[str, Extract], extra: ExtraColumns) -> dict[str, Extract]:
+    if unknown := [table for table in extra if table not in RAW_COLUMNS]:
+        raise ValueError(f"unknown tables {unknown}; choose from {list(RAW_COLUMNS)}")
+    if secret := [name for name in extra.get("staff_users", ()) if name.lower() in ACCOUNT_SECRETS]:
+        raise ValueError(f"the columns {secret} of staff_users must never be landed")
+    return {
+        table: replace(extract, columns=tuple(dict.fromkeys([*extract.columns, *extra.get(table, ())])))
+        for table, extract in extracts.items()
+    }
+
+
+def _between(column: str, bounds: Sequence[object]) -> list[str]:
+    return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(bounds)]
+
+
+def _all_rows_between(column: str, bounds: Sequence[object]) -> list[str] | None:
+    if not bounds:
+        return None
+    return [*_between(column, bounds), f"{column} < '{bounds[0]}' OR {column} IS NULL", f"{column} >= '{bounds[-1]}'"]
+
+
+def _per_readable_day(counts: DataFrame, days: DayRange | None) -> dict[date, int]:
+    dated = counts.selectExpr(f"{read_date('string(day)')} AS day", "bigint(count) AS count")
+    within = days or DayRange(date.min)
+    per_day = dated.groupBy("day").sum("count").collect()
+    return {day: rows for day, rows in per_day if day is not None and within.first <= day <= within.last}

@@ -105,6 +105,10 @@ def odd_tables(seed=7):
                 ("", "3", None),
             ]
         ],
+        "report_export": [
+            row | {"prod_contain": "kẽm", "duration_date": "1.0", "campaign_id": " 5", "ngay_gui_mau": "2025-09-20"}
+            for row in restated[100:] + renamed
+        ],
         "staff_users": [
             {"id": user, "username": name, "team": team, "status": " active "}
             for user, name, team in [("1", " an ", "Live"), ("01", "old", None), ("2", "  ", ""), ("x", "lost", "Live")]

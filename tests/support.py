@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import json
 import os
 from collections import Counter
 from datetime import date
@@ -8,15 +9,23 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sampletrail.models.marts import ATTRIBUTION_COLUMNS
 from sampletrail.plans.warehouse import Layout
-from sampletrail.schemas import RAW_COLUMNS
+from sampletrail.schemas import RAW_COLUMNS, SNAPSHOTS
 from sampletrail.sources.systems import REFRESHES
 
 EXPORT_COLUMNS = RAW_COLUMNS | {extract.table: extract.columns for extract in REFRESHES.values()}
 EXPORT_COLUMNS["staff_users"] += ("email", "password", "reset_password_token")
+EXPORT_COLUMNS["send_sample_refresh"] += ("kol_booking_content_id",)
+EXPORT_COLUMNS["report_export"] = (
+    *RAW_COLUMNS[SNAPSHOTS],
+    *("prod_contain", "prod_contain_combo", "loai_video"),
+    *ATTRIBUTION_COLUMNS,
+)
 
 FEW_FOLDERS = Layout.for_size(0)
 MANY_FOLDERS = Layout(days_per_folder=1, hash_folders=4)
@@ -40,6 +49,8 @@ def shipment(**changes):
 
 def given_tables(scale):
     """The folder of shared test tables of a scale such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -97,6 +108,12 @@ def assert_matches_sql(result, export_dir, statement):
     )
 
 
+def logged_steps(warehouse_root):
+    """The entries of a warehouse's latest run log."""
+    latest = max((Path(warehouse_root.removeprefix("file:")) / "logs").iterdir())
+    return [json.loads(file.read_text()) for file in sorted(latest.glob("*.json"))]
+
+
 def final_plan(result):
     """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
     result.collect()

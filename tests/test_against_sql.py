@@ -105,6 +105,8 @@ ON_EXPORTS = [
         trials.mart_data_agg_months,
         trials.full_rebuild,
         trials.daily_run,
+        trials.publish_marts,
+        trials.attribution_repair,
     ),
     *cases(
         audit_sql,
@@ -112,6 +114,9 @@ ON_EXPORTS = [
         attribution.video_mart_changes,
         deliveries.load_reconciliation,
         deliveries.shipment_log_changes,
+        marts.campaign_coverage,
+        marts.mart_reconciliation,
+        marts.report_export_reconciliation,
     ),
     *cases(report_sql, performance.period_rollup, performance.staff_scorecard),
     *(

@@ -1,10 +1,11 @@
 """Landing sources in the raw layer."""
 
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from sampletrail.functions.periods import DayRange
 from sampletrail.plans import loads
@@ -87,13 +88,20 @@ def test_a_full_load_keeps_text_as_it_is_and_no_secrets(warehouse, exports):
 
 def test_a_reload_replaces_the_rows_and_only_ever_adds_columns(warehouse, exports):
     loads.load_raw(warehouse, exports, [SHIPMENTS])
-    assert loads.load_raw(warehouse, exports.refreshed(SHIPMENTS), [SHIPMENTS]) == [
+    later = exports.refreshed(SHIPMENTS).with_columns({SHIPMENTS: ["kol_booking_content_id"]})
+    assert loads.load_raw(warehouse, later, [SHIPMENTS]) == [
         loads.LoadReport(SHIPMENTS, rows_removed=1, rows_added=2, new_columns=["kol_booking_content_id"])
     ]
     loads.load_raw(warehouse, exports, [SHIPMENTS])
     assert bag(warehouse.raw(SHIPMENTS), "kol_booking_content_id") == {(None,): 1}
 
 
+@pytest.mark.parametrize("extra", [{"orders": ["note"]}, {"staff_users": ["Password"]}])
+def test_extra_columns_of_unknown_tables_and_secrets_are_refused(exports, extra):
+    with pytest.raises(ValueError):
+        exports.with_columns(extra)
+
+
 def test_a_typed_source_with_its_own_names_lands_as_text(spark, warehouse, tmp_path):
     extract = Extract("log", ("ngay_duyet_mau", "koc_kol", "sl"), SHIPMENT_SYSTEM_NAMES)
     system = ExportFolder(spark, tmp_path, send_sample=extract)
@@ -134,7 +142,7 @@ def test_a_stopped_backfill_keeps_its_finished_chunks_and_ends_the_same_after_a_
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(exports, "extract", breaking)
-        loads.load_chunked(warehouse, exports, 10, rows_per_pass=1)
+        loads.load_chunked(warehouse, exports, 10)
     settled = {(seen, "first"): 1 for seen in ["2026-01-01", "2026-01-02 08:00:00", "2026-01-03"]}
     settled |= {("2025-12-01", "later"): 1, (None, "later"): 1}
     assert stored_days(warehouse) == settled | {("2026-01-15", "later"): 1}
@@ -143,6 +151,21 @@ def test_a_stopped_backfill_keeps_its_finished_chunks_and_ends_the_same_after_a_
     assert stored_days(warehouse) == settled | {("2026-01-25", "first"): 1}
 
 
+def test_a_job_that_fails_in_the_last_chunk_costs_no_other_chunk(spark, warehouse, tmp_path, monkeypatch):
+    days = [str(day("2025-01-01") + timedelta(30 * number)) for number in range(9)]
+    source = ExportFolder(spark, write_exports(tmp_path, performance_list=[snapshot(date_file_excel=d) for d in days]))
+    extract = source.extract
+    failing = f"if(date_file_excel = '{days[-1]}', raise_error('broken on purpose'), brand) AS brand"
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="broken on purpose"):
+        patch.setattr(source, "extract", lambda *asked: extract(*asked).selectExpr("* EXCEPT (brand)", failing))
+        loads.load_raw(warehouse, source, [SNAPSHOTS], chunk_days=30)
+    assert stored_days(warehouse) == {(seen, None): 1 for seen in days[:-1]}
+
+    loads.load_raw(warehouse, source, [SNAPSHOTS], chunk_days=30)
+    assert stored_days(warehouse) == {(seen, None): 1 for seen in days}
+
+
 def test_a_backfill_of_a_given_range_creates_the_table(warehouse, exports):
     loads.load_raw(warehouse, exports, [SNAPSHOTS], DayRange(day("2026-01-03"), day("2026-01-24")), chunk_days=7)
     assert stored_days(warehouse) == {("2026-01-03", "first"): 1}
@@ -156,9 +179,11 @@ def test_a_backfill_copes_with_no_dates_and_with_mistyped_years(spark, warehouse
 
 
 def test_rows_are_not_committed_if_their_number_is_not_the_sources(warehouse, exports, monkeypatch):
-    monkeypatch.setattr(exports, "snapshots_per_day", lambda: {day("2026-01-01"): 2})
+    monkeypatch.setattr(exports, "snapshots_per_day", lambda days: {day("2026-01-01"): 2})
     with pytest.raises(loads.RowCountMismatch):
         loads.load_chunked(warehouse, exports, 30)
+    with pytest.raises(loads.RowCountMismatch):
+        loads.load_days(warehouse, exports, DayRange(day("2026-01-01"), day("2026-01-01")))
     assert warehouse.raw(SNAPSHOTS).isEmpty()
 
 
@@ -186,25 +211,29 @@ def test_a_sheet_with_other_columns_is_refused(warehouse, tmp_path):
     assert not warehouse.table("product_rules").exists()
 
 
-@pytest.fixture
-def two_databases(spark, exports, monkeypatch):
+def answered_by_spark(spark, description):
     """JDBC sources whose statements Spark answers from views, and the reads that they made."""
-    monkeypatch.setenv("SHOP_PASSWORD", "made-up")
-    rows = exports.raw(SNAPSHOTS).selectExpr("* EXCEPT (date_file_excel)", "try_to_timestamp(date_file_excel) taken")
-    rows.createOrReplaceTempView("shop_snapshots")
-    exports.raw("staff_users").createOrReplaceTempView("staff_users")
     reads = []
 
     def jdbc(url, table, predicates, properties):
         reads.append((url, properties.get("password"), len(predicates or [])))
         return spark.sql(" UNION ALL ".join(f"SELECT * FROM {table} WHERE {p}" for p in predicates or ["true"]))
 
+    return databases(SimpleNamespace(read=SimpleNamespace(jdbc=jdbc)), description), reads
+
+
+@pytest.fixture
+def two_databases(spark, exports, monkeypatch):
+    monkeypatch.setenv("SHOP_PASSWORD", "made-up")
+    rows = exports.raw(SNAPSHOTS).selectExpr("* EXCEPT (date_file_excel)", "try_to_timestamp(date_file_excel) taken")
+    rows.createOrReplaceTempView("shop_snapshots")
+    exports.raw("staff_users").createOrReplaceTempView("staff_users")
     snapshots = {"table": "shop_snapshots", "source_names": {"date_file_excel": "taken"}}
     description = [
         {"url": "jdbc:shop", "properties": {"password": "${SHOP_PASSWORD}"}, "tables": {SNAPSHOTS: snapshots}},
         {"url": "jdbc:staff", "tables": {"staff_users": {}}},
     ]
-    return databases(SimpleNamespace(read=SimpleNamespace(jdbc=jdbc)), description), reads
+    return answered_by_spark(spark, description)
 
 
 def test_database_reads_are_split_by_day_and_take_every_row_once(warehouse, two_databases):
@@ -213,3 +242,26 @@ def test_database_reads_are_split_by_day_and_take_every_row_once(warehouse, two_
     assert [report.rows_added for report in loads.load_raw(warehouse, source, [SNAPSHOTS, "staff_users"])] == [6, 1]
     assert loads.load_days(warehouse, source, DayRange(day("2026-01-01"), day("2026-01-02"))).rows_added == 2
     assert {("jdbc:shop", "made-up", 5), ("jdbc:shop", "made-up", 2), ("jdbc:staff", None, 0)} <= set(reads)
+
+
+def test_a_database_reload_takes_days_that_are_typed_with_leading_spaces(spark, warehouse, tmp_path):
+    days = ["2026-03-01", " 2026-03-01", "  2026-03-02 10:00", " 2026-03-03", "2026-03-03"]
+    folder = write_exports(tmp_path, performance_list=[snapshot(date_file_excel=seen) for seen in days])
+    ExportFolder(spark, folder).raw(SNAPSHOTS).createOrReplaceTempView("typed_days")
+    source, _ = answered_by_spark(spark, [{"url": "jdbc:shop", "tables": {SNAPSHOTS: {"table": "typed_days"}}}])
+    loads.load_raw(warehouse, source, [SNAPSHOTS])
+    report = loads.load_days(warehouse, source, DayRange(day("2026-03-01"), day("2026-03-02")))
+    assert (report.rows_removed, report.rows_added) == (3, 3)
+    assert stored_days(warehouse) == {(seen, None): 1 for seen in days}
+    assert source.extract(SNAPSHOTS, DayRange(day("2026-03-02"))).count() == 3
+
+
+def test_a_growing_table_is_read_from_a_database_in_several_queries(spark, warehouse, tmp_path):
+    days = [None, "it's\\late", *(f"2025-03-{number % 9 + 1:02d}" for number in range(38))]
+    log = ExportFolder(spark, write_exports(tmp_path, send_sample=[shipment(ngay_duyet_mau=d) for d in days]))
+    log.raw(SHIPMENTS).withColumnsRenamed(SHIPMENT_SYSTEM_NAMES).createOrReplaceTempView("shipment_log")
+    tables = {SHIPMENTS: {"table": "shipment_log", "rows_per_query": 10}}
+    source, reads = answered_by_spark(spark, [{"url": "jdbc:mysql:shop", "tables": tables}])
+    loads.load_raw(warehouse, source, [SHIPMENTS])
+    assert bag(warehouse.raw(SHIPMENTS)) == bag(log.raw(SHIPMENTS))
+    assert [queries for _, _, queries in reads if queries] == [4]

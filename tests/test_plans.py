@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from sampletrail.audits.marts import campaign_coverage, mart_reconciliation
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.periods import DayRange
 from sampletrail.operators.as_of import AsOfIndex
@@ -58,6 +59,19 @@ def test_a_window_of_days_reaches_the_parquet_scan(spark, odd_exports):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_file_excel,2026-02-25\)", final_plan(rows))
 
 
+def test_windowed_builds_on_exports_read_only_their_days(spark, odd_exports):
+    models, months = open_models(spark, odd_exports), [DayRange.month("2025-10"), DayRange.month("2025-12")]
+    for rows, scans in [(models.widen(models.snapshots_in(DayRange(REFRESH_DAY))), 1), (models.wide_mart_in(*months), 2)]:
+        plan = final_plan(rows)
+        assert plan.count("FileScan") == scans
+        assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(date_file_excel,", plan)) == scans
+
+
+@pytest.mark.parametrize(("audit", "scans"), [(campaign_coverage, 0), (mart_reconciliation, 1)])
+def test_audits_of_several_layers_derive_the_wide_mart_once(spark, odd_exports, audit, scans):
+    assert final_plan(audit(spark, odd_exports)).count("performance_list.parquet") == scans
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, odd_exports):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(top_creators(spark, odd_exports)))
 

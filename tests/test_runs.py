@@ -1,8 +1,5 @@
 """The weekly and daily runs, from Python and from the command line."""
 
-import json
-from pathlib import Path
-
 import pytest
 
 from sampletrail.audits.marts import wide_mart_drift
@@ -17,12 +14,7 @@ from sampletrail.plans.warehouse import PUBLISHED, Warehouse
 from sampletrail.schemas import SHIPMENTS, SNAPSHOTS
 from sampletrail.sources.systems import REFRESH_DAY, ExportFolder
 from sampletrail.sources.table import Table
-from tests.support import RULES, assert_matches_sql, bag, day, shipment, snapshot, write_exports
-
-
-def logged_steps(warehouse_root):
-    latest = max((Path(warehouse_root.removeprefix("file:")) / "logs").iterdir())
-    return [json.loads(file.read_text()) for file in sorted(latest.glob("*.json"))]
+from tests.support import RULES, assert_matches_sql, bag, day, logged_steps, shipment, snapshot, write_exports
 
 
 @pytest.mark.parametrize(
@@ -68,7 +60,7 @@ def test_a_daily_run_that_stops_repeatedly_ends_like_an_unbroken_one(spark, odd_
 
     run_daily(warehouse, source, REFRESH_DAY)
     steps = logged_steps(warehouse.root)
-    assert [entry["step"] for entry in steps] == ["start", "load_raw", *PUBLISHED]
+    assert [entry["step"] for entry in steps] == ["start", "load_raw", *PUBLISHED, "data_tests"]
     assert {entry["status"] for entry in steps} == {"ok"}
     assert (steps[0]["parameters"]["as_of"], steps[0]["parameters"]["days"]) == ("2026-03-04", 7)
     assert_matches_sql(warehouse.raw(SNAPSHOTS), odd_exports, plan_sql.LOAD_RAW_DAYS)
