@@ -21,14 +21,17 @@ from sampletrail.llm import chat_template as template
 from sampletrail.llm.batches import arrow_schema, prepare, text_or_empty
 from sampletrail.llm.piece_model import Kind, PieceModel
 from sampletrail.llm.tokenization import PieceCodec
+from sampletrail.operators.materialize import broadcast_if_small, materialize_as_files
+from sampletrail.operators.sequences import number_in_order
 
 TREES = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, parent: int, uses: int, ancestors: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: long, part: long, last_node: int>>
+    conversations array<struct<conv_id: long, part: long, parts: long, last_node: int>>
 """
 UNPACKED = """
-    conv_id long, part long, formatted string, turns array<struct<role: string, text: string>>, loss_text string
+    conv_id long, part long, parts long,
+    formatted string, turns array<struct<role: string, text: string>>, loss_text string
 """
 
 _TOKENS_PER_BATCH = 500_000
@@ -39,7 +42,7 @@ def pack_prefix_trees(
     model: PieceModel,
     max_tokens: int = 16_384,
     max_conversations: int = 1024,
-    turns_per_part: int | None = 4096,
+    turns_per_part: int = 4096,
 ) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)`` and return one row per tree, with the columns of ``TREES``.
 
@@ -48,22 +51,18 @@ def pack_prefix_trees(
 
     A tree that would pass ``max_tokens`` or ``max_conversations`` is closed, and the next one repeats the
     shared turns. Nothing is cut off: a longer conversation gets a tree to itself. One without end, such as a
-    chat room's log, is divided into parts by ``turn // turns_per_part``, and each part starts a new context.
-    That bounds what a task holds. With None, every conversation stays in one piece.
+    chat room's log, is divided into ``parts`` of ``turns_per_part`` turns, each of which starts a new context.
+    That bounds what a task holds, and spreads such a conversation over the cluster.
 
     A null text or role is empty. Rows are ordered by turn, null last, then by role and text, and repeated rows
     are all kept. Rows without a conv_id form one conversation. Other columns are ignored.
     """
     prepare(turns.sparkSession)
-    turn = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        F.col("turn"),
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    )
-    part = F.expr(f"greatest(turn, 0) div {int(turns_per_part)}" if turns_per_part else "0L")
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    conversations = (
+        _in_parts(turns, turns_per_part)
+        .groupBy("conv_id", "part", "parts")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
     in_tree_order = conversations.withColumn("path", path).orderBy("path", "conv_id", "part").drop("path")
@@ -78,7 +77,7 @@ def pack_prefix_trees(
                 if tree.members and not tree.has_room(turns, max_tokens, max_conversations):
                     yield tree.row()
                     tree = _Tree()
-                tree.add(conversation["conv_id"], conversation["part"], turns)
+                tree.add({name: conversation[name] for name in ("conv_id", "part", "parts")}, turns)
         if tree.members:
             yield tree.row()
 
@@ -114,6 +113,22 @@ def unpack_prefix_trees(trees: DataFrame, model: PieceModel) -> DataFrame:
     return trees.select(*columns).mapInArrow(lambda batches: _batched(unpack(batches), schema, "formatted"), UNPACKED)
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with the ``part``, from 0, that each is in, and their conversation's number of ``parts``."""
+    columns = ["conv_id", "turn", "role", "text"]
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", text_or_empty("role"), text_or_empty("text"))
+    keyed = turns.toDF(*columns).withColumn("key", F.struct("conv_id"))
+    counted = keyed.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
+    divided = broadcast_if_small(materialize_as_files(counted.where("parts > 1")))
+
+    whole = keyed.selectExpr(*columns, "key", "0L AS part", "1L AS parts")
+    if divided.isEmpty():
+        return whole
+    numbered = number_in_order(keyed.join(divided, "key"), ["key"], ["turn IS NULL", *columns[1:]], ["turn"])
+    parts = numbered.selectExpr(*columns, "key", f"(place - 1) div {int(turns_per_part)} AS part", "parts")
+    return whole.join(divided, "key", "left_anti").unionByName(parts)
+
+
 class _Turn(NamedTuple):
     said: tuple[str, str]
     ids: np.ndarray
@@ -165,7 +180,7 @@ class _Tree:
         fits = not added or self._nodes[-1]["end"] + added <= max_tokens
         return shared > 0 and fits and len(self.members) < max_conversations
 
-    def add(self, conv_id: int | None, part: int, turns: list[_Turn]) -> None:
+    def add(self, member: dict, turns: list[_Turn]) -> None:
         self._path = self._shared_path(turns)
         for turn in turns[len(self._path) :]:
             start, parent = (self._nodes[-1]["end"], self._path[-1]) if self._nodes else (0, -1)
@@ -175,7 +190,7 @@ class _Tree:
             self._turns.append(turn)
         for node in self._path:
             self._nodes[node]["uses"] += 1
-        self.members.append({"conv_id": conv_id, "part": part, "last_node": self._path[-1]})
+        self.members.append(member | {"last_node": self._path[-1]})
 
     def row(self) -> dict:
         depths = [sum(span["end"] - span["start"] for span in node["ancestors"]) for node in self._nodes]

@@ -9,8 +9,8 @@ Queries and candidates are dealt into blocks of bounded size, and each task take
 is broadcast or collected, and of each pair of blocks only k rows per query are shuffled.
 """
 
-from collections.abc import Iterator
-from math import ceil, isqrt
+from collections.abc import Callable, Iterator
+from math import ceil
 from typing import Literal
 
 import numpy as np
@@ -26,19 +26,18 @@ HITS = "query_id long, vec_id long, score long"
 BLOCK_COMPONENTS = 1 << 21
 
 # Below this squared norm, neither kind of score can overflow a long.
-_LARGEST_SQUARED_NORM = 2.0**60
-_NO_SCORE = np.iinfo(np.int64).min
+_SAFE_SQUARED_NORM = 2.0**60
+_LARGEST_SCORE, _NO_SCORE = 2**63 - 1, -(2**63)
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _COMPONENTS_AT_ONCE = 256, 2048, 1 << 17
 # While more than this share of a tile survives, one matrix product is cheaper than picking the survivors out.
 _DENSE_SHARE = 0.02
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component as a long; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component as the nearest long; null for one that is null or not finite."""
 
     def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * scale))
 
     return F.transform(vector, whole)
 
@@ -57,9 +56,9 @@ def top_k(
     inner product, or minus the squared distance. Ranks start at 1, and ties go to the smaller vec_id. With
     ``exclude_self``, a candidate that has the query's id is passed over.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm is 2**30 or more. Shorter
-    vectors count as padded with zeros. A repeated candidate takes as many ranks as it has rows. Of query rows
-    with the same id, the greatest vector is used.
+    A row takes no part if its id, its vector or a component is null. Shorter vectors count as padded with
+    zeros. A score beyond ±(2**63 - 1) counts as that limit. A repeated candidate takes as many ranks as it has
+    rows. Of query rows with the same id, the greatest vector is used.
     """
     if k < 1 or metric not in ("inner_product", "euclidean"):
         raise ValueError("k must be positive, and metric 'inner_product' or 'euclidean'")
@@ -95,6 +94,14 @@ def top_k(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def segment_lengths(width: int) -> list[int]:
+    """The resolutions for vectors of a width, coarsest first: ..., 32, 8, 2."""
+    lengths = [2]
+    while 4 * lengths[0] < width:
+        lengths.insert(0, 4 * lengths[0])
+    return lengths
+
+
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     """Each segment's mean and deviation, scaled so that the distance between two such rows is the bound."""
     starts = np.arange(0, vectors.shape[1], length)
@@ -113,9 +120,9 @@ class Block:
         self.ids = rows["vec_id"].to_numpy()
         self.vectors = np.zeros((len(rows), width), np.int64)
         self.vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        lengths = [2 * 4**level for level in range(isqrt(width), -1, -1) if level == 0 or 2 * 4**level < width]
-        self.levels = [segment_statistics(self.vectors, length) for length in lengths]
+        rounded = self.vectors.astype(float)
+        self.squares = np.einsum("ij,ij->i", rounded, rounded)
+        self.levels = [segment_statistics(rounded, length) for length in segment_lengths(width)]
 
 
 def search_block(
@@ -131,9 +138,7 @@ def search_block(
             # Tiles start small and double, so that there is a good k-th score before most of the work.
             tile = slice(start, start + min(max(start, 4 * k), _CANDIDATES_AT_ONCE))
             q, c = survivors(queries, asking, candidates, tile, best[:, -1], metric)
-            scores = _products(queries.vectors[asking], q, candidates.vectors[tile], c)
-            if metric == "euclidean":
-                scores = 2 * scores - queries.squares[asking][q] - candidates.squares[tile][c]
+            scores = _exact_scores(queries, q + first, candidates, c + start, metric)
             enters = (scores > best[q, -1]) & ((ids[q] != candidates.ids[tile][c]) | (not exclude_self))
             best, places = _merged(best, places, q[enters], scores[enters], c[enters] + start)
             start = tile.stop
@@ -149,8 +154,8 @@ def survivors(
     Candidates come by ascending id and scores are whole, so it takes one more than ``to_beat`` to enter.
     That also rules out the later ones of many equal vectors.
     """
-    squares = queries.squares[asking, None].astype(float) + candidates.squares[tile]
-    needed = to_beat[:, None] + 1.0
+    squares = queries.squares[asking, None] + candidates.squares[tile]
+    needed = np.where(to_beat == _NO_SCORE, -np.inf, to_beat + 1.0)[:, None]
     # The least inner product that will do, lowered by far more than the bounds' rounding can amount to.
     needed = ((needed + squares) / 2 if metric == "euclidean" else needed) - 1e-9 * squares
 
@@ -160,16 +165,32 @@ def survivors(
             alive &= ours[asking] @ theirs[tile].T >= needed
         else:
             q, c = np.nonzero(alive)
-            alive[q, c] = _products(ours[asking], q, theirs[tile], c) >= needed[q, c]
+            alive[q, c] = _pairwise(_dot, ours[asking], q, theirs[tile], c) >= needed[q, c]
     return np.nonzero(alive)
 
 
-def _products(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
-    products, step = np.empty(len(i), left.dtype), max(1, _COMPONENTS_AT_ONCE // left.shape[1])
+def _exact_scores(queries: Block, q: np.ndarray, candidates: Block, c: np.ndarray, metric: Metric) -> np.ndarray:
+    def score(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return _dot(ours, theirs) if metric == "inner_product" else -_dot(ours - theirs, ours - theirs)
+
+    scores = _pairwise(score, queries.vectors, q, candidates.vectors, c)
+    for n in np.flatnonzero(np.maximum(queries.squares[q], candidates.squares[c]) >= _SAFE_SQUARED_NORM):
+        (unbounded,) = score(queries.vectors[[q[n]]].astype(object), candidates.vectors[[c[n]]].astype(object))
+        scores[n] = max(-_LARGEST_SCORE, min(unbounded, _LARGEST_SCORE))
+    return scores
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
+def _pairwise(function: Callable, left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``function`` of the rows ``left[i]`` and ``right[j]``, of which only a few are copied at a time."""
+    results, step = np.empty(len(i), left.dtype), max(1, _COMPONENTS_AT_ONCE // left.shape[1])
     for start in range(0, len(i), step):
         some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", left[i[some]], right[j[some]])
-    return products
+        results[some] = function(left[i[some]], right[j[some]])
+    return results
 
 
 def _merged(
@@ -184,7 +205,5 @@ def _merged(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    # A null vector or component makes the sum null.
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))

@@ -108,9 +108,13 @@ def test_repeated_and_unnumbered_turns_are_kept_in_a_fixed_order(spark, model):
     assert said(row) == [("x", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
 
 
-def test_an_endless_conversation_is_divided_into_parts(spark, model):
-    trees = pack_prefix_trees(table(spark, {1: [("assistant", str(n)) for n in range(7)]}), model, turns_per_part=3)
-    assert bag(unpack_prefix_trees(trees, model), "part", "loss_text") == {(0, "012"): 1, (1, "345"): 1, (2, "6"): 1}
+@pytest.mark.parametrize("key", [1, None])
+def test_only_an_endless_conversation_is_divided_into_parts(spark, configure, model, key):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(key, n // 2, "assistant", str(n)) for n in range(7)] + [(2, 10**n, "assistant", "x") for n in (0, 9)]
+    trees = pack_prefix_trees(frame(spark, TURNS, rows), model, turns_per_part=3)
+    parts = [(key, 0, 3, "012"), (key, 1, 3, "345"), (key, 2, 3, "6"), (2, 0, 1, "xx")]
+    assert bag(unpack_prefix_trees(trees, model), "conv_id", "part", "parts", "loss_text") == dict.fromkeys(parts, 1)
 
 
 def test_wrong_positions_are_noticed(spark, model):

@@ -18,7 +18,8 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(queries, candidates, k, metric, exclude_self=True):
     def score(a, b):
         pairs = zip_longest(a, b, fillvalue=0)
-        return sum(x * y if metric == "inner_product" else -((x - y) ** 2) for x, y in pairs)
+        exact = sum(x * y if metric == "inner_product" else -((x - y) ** 2) for x, y in pairs)
+        return max(1 - 2**63, min(exact, 2**63 - 1))
 
     hits = Counter()
     for query_id, query in queries:
@@ -55,7 +56,7 @@ def test_the_search_is_exact_with_ties_and_a_crowd_of_copies(spark, metric, spre
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (4, [-1, 0, 2]), (4, [-1, 0, 2])]
-    unusable = [(None, [1, 1, 1]), (5, None), (6, [1, None, 1]), (7, [2**40, 0, 0])]
+    unusable = [(None, [1, 1, 1]), (5, None), (6, [1, None, 1])]
     rows = frame(spark, VECTORS, usable + unusable).withColumns({"cell": F.lit("x"), "score": F.lit("y")})
     expected = brute_force(usable[:4], usable, 9, "inner_product", exclude_self=False)
     assert bag(top_k(rows, rows, 9, exclude_self=False)) == expected
@@ -63,9 +64,16 @@ def test_odd_rows(spark):
     assert top_k(rows.where("vec_id = 1"), rows.where("vec_id = 1"), 3).collect() == []
 
 
+@pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
+def test_huge_vectors_are_scored_exactly_as_far_as_a_long_reaches(spark, metric):
+    rows = list(enumerate([[1, 2], [2**40, 3], [2**62, -(2**62)], [2**62, 2**62], [-(2**63), 1], [2**40 + 1, 0]]))
+    given = frame(spark, VECTORS, rows)
+    assert bag(top_k(given, given, 5, metric)) == brute_force(rows, rows, 5, metric)
+
+
 def test_components_are_rounded_down(spark):
     rows = frame(spark, "v array<float>", [([0.5, -0.001, float("nan"), float("inf"), None, 3e38],)])
-    assert rows.select(quantize("v", 256)).first()[0] == [128, -1, None, None, None, None]
+    assert rows.select(quantize("v", 256)).first()[0] == [128, -1, None, None, None, 2**63 - 1]
 
 
 def test_the_embeddings_of_the_corpus_are_searched_without_a_broadcast(spark):
