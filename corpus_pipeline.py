@@ -2,8 +2,12 @@
 
 A stage takes the session, the documents that the stage before kept, and the folder of the corpus tables. All
 but the last return the columns of ``documents``; other columns are dropped. No documents give no rows.
+
+    spark-submit corpus_pipeline.py TABLES WORK_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from sampletrail.llm.documents import DOCUMENT_COLUMNS, read_table
 from sampletrail.llm.quality import score_quality
 from sampletrail.llm.queries import QUALITY_THRESHOLD, corpus_mix, corpus_quality_model
 from sampletrail.llm.simhash import drop_near_duplicates
-from sampletrail.session import scratch_folder
+from sampletrail.session import build_session, scratch_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
         result.write.parquet(f"{work_folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{work_folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("work_folder", help="a new folder for the stages' results; the last is <work_folder>/tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.work_folder)
