@@ -85,8 +85,8 @@ def write_exports(folder, **tables):
 def run_sql(export_dir, statement):
     """Run DuckDB SQL over a folder of exports, giving an Arrow table."""
     with duckdb.connect() as connection:
-        for table in EXPORT_COLUMNS:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{export_dir}/{table}.parquet'")
+        for export in Path(export_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {export.stem} AS FROM '{export}'")
         return connection.sql(statement).to_arrow_table()
 
 
