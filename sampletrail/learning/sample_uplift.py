@@ -170,7 +170,8 @@ def learned_sample_uplift(spark: SparkSession, data_dir: str, as_of: date | None
     # Sampled products are labels of the keyword rules, so a creator has few options.
     offers = broadcast_if_small(materialize(estimate_uplift(materialize(effects), costs)))
 
-    active = summarize(monthly.where(f"month BETWEEN {current - 2} AND {last}"), ["creator_id"], tier=_tier("sum(views)"))
+    recent = monthly.where(f"month BETWEEN {current - 2} AND {last}")
+    active = summarize(recent, ["creator_id"], tier=_tier("sum(views)"))
     options = active.join(offers, "tier").join(samples, list(SAMPLE_KEY), "left_anti")
     shown = ("prod_contain", "evidence", "samples_observed", "expected_uplift", "standard_error", "sample_cost")
     offer = f"struct(expected_uplift - sample_cost AS expected_gain, -sample_cost AS thrift, {', '.join(shown)})"

@@ -59,8 +59,8 @@ class AsOfIndex:
         matches = [f"{key} = _key_{key}" for key in self.keys] + ["_day >= _from", "_day < _until"]
         probes = rows.selectExpr("*", f"{_day_number(day)} AS _day")
         if self._crowded is not None:
-            passed = "coalesce(array_position(sort_array(concat(_cuts, array(double(_day)))), _day) - 1, 0)"
-            probes = probes.join(self._crowded, self.keys, "left").selectExpr("* EXCEPT (_cuts)", f"{passed} AS _passed")
+            passed = "coalesce(array_position(sort_array(concat(_cuts, array(double(_day)))), _day) - 1, 0) AS _passed"
+            probes = probes.join(self._crowded, self.keys, "left").selectExpr("* EXCEPT (_cuts)", passed)
             matches.append("_passed = _bin")
         entries = self.entries.selectExpr(
             *(f"{key} AS _key_{key}" for key in self.keys), "_bin", "_from", "_until", *columns

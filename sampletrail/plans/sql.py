@@ -57,7 +57,8 @@ def column_counts(rows: str) -> str:
         """
         SELECT column_name, figures.*
         FROM (UNPIVOT (
-            SELECT {'data_type': replace(replace(lower(typeof(min(COLUMNS(*)))), 'varchar', 'string'), 'integer', 'int'),
+            SELECT {'data_type': replace(replace(lower(typeof(min(COLUMNS(*)))), 'varchar', 'string'),
+                                         'integer', 'int'),
                     'row_count': count(*), 'filled_count': count(COLUMNS(*))}
             FROM counted
         ) ON COLUMNS(*) INTO NAME column_name VALUE figures)""",

@@ -204,8 +204,9 @@ class JdbcSource:
         tiles = f"SELECT {column} AS place, NTILE({queries}) OVER (ORDER BY {column}) AS tile FROM {extract.table}"
         starts = self._read(f"(SELECT tile, MIN(place) AS low FROM ({tiles}) tiles GROUP BY tile) starts")
         texts = [text for _, text in sorted(starts.selectExpr("tile", "string(low)").collect())[1:]]
-        # Any of the bounds may be left out, so those are that no two databases would quote alike.
-        return _all_rows_between(column, [text for text in dict.fromkeys(texts) if re.fullmatch(r"[\w .:-]+", text or "")])
+        # Fewer bounds still cover every row, so those that databases would quote differently are left out.
+        plain = [text for text in dict.fromkeys(texts) if re.fullmatch(r"[\w .:-]+", text or "")]
+        return _all_rows_between(column, plain)
 
     def _column(self, table: str, column: str) -> str:
         name = self.extracts[table].source_names.get(column, column)

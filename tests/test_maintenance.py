@@ -142,7 +142,7 @@ def test_a_warning_never_stops_a_run(warehouse, changed):
     assert sorted(statuses) == ["pass"] * 15 + ["warn"]
 
 
-def test_a_repair_finishes_after_a_stop_and_touches_only_outdated_months(spark, warehouse, changed, monkeypatch, capsys):
+def test_a_repair_survives_a_stop_and_touches_only_outdated_months(spark, warehouse, changed, monkeypatch, capsys):
     def february():
         tables = [warehouse.table(name) for name in ("mart_data", "mart_data_agg")]
         return [table.read(*Scope(months="2025-02").aggregate_months()).inputFiles() for table in tables]
@@ -208,10 +208,11 @@ def test_campaign_coverage_fails_on_a_mart_without_the_column(spark, warehouse):
         ("stale_attribution", ["--option", "as_of", "2025-04-01", "--option", "days", "20"], [], []),
         ("video_mart_changes", [], [], [("v1", "reassigned", 7, 9, None, 5, 0)]),
         ("shipment_log_changes", [], ["user_id", "copies_before", "copies_after"], [("7", 1, 0), ("9", 0, 1)]),
-        ("load_reconciliation", [], [], [(day("2025-02-28"), 1, 0, 1, 0, False), (day("2025-03-12"), 1, 1, 0, 0, True)]),
+        ("load_reconciliation", [], ["landed_rows", "source_rows", "in_sync"], [(1, 0, False), (1, 1, True)]),
+        ("load_reconciliation", ["--option", "since", "2025-03-01"], [], [(day("2025-03-12"), 1, 1, 0, 0, True)]),
     ],
 )
-def test_a_warehouse_is_audited_against_its_source(spark, rebuilt, changed, tmp_path, audit, options, columns, expected):
+def test_audits_of_a_warehouse_and_its_source(spark, rebuilt, changed, tmp_path, audit, options, columns, expected):
     source, out = changed(send_sample=EDITED_LOG, performance_list=[snapshot()]), str(tmp_path / "out")
     assert main(["query", str(rebuilt), audit]) == 2
     assert main(["query", str(rebuilt), audit, "--exports", source, "--out", out, *options]) == 0
@@ -222,8 +223,9 @@ def test_what_a_query_hands_out_goes_where_it_is_told_or_into_the_warehouse(spar
     sheet, sketches = str(tmp_path / "sheet"), str(tmp_path / "sketches")
     assert main(["query", warehouse.root, "staff_alias_worksheet", "--option", "sheet_path", sheet]) == 0
     columns = staff_alias_worksheet(spark, warehouse.root).columns
+    row = ("An", "2", "2025-02-01", "2025-03-05", None, None, None, "7")
     for path in (sheet, f"{warehouse.root}/outputs/staff-worksheet-*"):
-        assert bag(read_sheet(spark, path, columns)) == {("An", "2", "2025-02-01", "2025-03-05", None, None, None, "7"): 1}
+        assert bag(read_sheet(spark, path, columns)) == {row: 1}
 
     assert main(["query", warehouse.root, "approx_period_reach", "--option", "summary_path", sketches]) == 0
     assert bag(reach(Table(spark, sketches).read())) == {(2, 2, 2): 1}

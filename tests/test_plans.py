@@ -61,7 +61,8 @@ def test_a_window_of_days_reaches_the_parquet_scan(spark, odd_exports):
 
 def test_windowed_builds_on_exports_read_only_their_days(spark, odd_exports):
     models, months = open_models(spark, odd_exports), [DayRange.month("2025-10"), DayRange.month("2025-12")]
-    for rows, scans in [(models.widen(models.snapshots_in(DayRange(REFRESH_DAY))), 1), (models.wide_mart_in(*months), 2)]:
+    recent = models.widen(models.snapshots_in(DayRange(REFRESH_DAY)))
+    for rows, scans in [(recent, 1), (models.wide_mart_in(*months), 2)]:
         plan = final_plan(rows)
         assert plan.count("FileScan") == scans
         assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(date_file_excel,", plan)) == scans

@@ -58,7 +58,11 @@ EXPECTED = {
     attribution.interval_overlaps: [("1", "kẽm", 2, 0, 1)],
     constraints.staff_id_disagreement: [("Bình", 8, "7", 1, "warn")],
     constraints.unmapped_staff: [("Chi", 2, "warn")],
-    deliveries.metric_cumulative_check: [("vv", 1, 1, 1, 0), ("count_order", 1, 0, 1, 1), ("video_revenue", 1, 0, 1, 1)],
+    deliveries.metric_cumulative_check: [
+        ("vv", 1, 1, 1, 0),
+        ("count_order", 1, 0, 1, 1),
+        ("video_revenue", 1, 0, 1, 1),
+    ],
     deliveries.missing_snapshot_days: [("B", on("03-06"), on("03-19"), 14), ("B", on("03-21"), on("04-11"), 22)],
     deliveries.repeated_snapshot_keys: [("d", on("03-05"), 2, 1, 1)],
     deliveries.unreadable_values: [("performance_list", "ctr", "3%", 1)],
