@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from sampletrail.functions.text import literal
 
-# So many rules are compiled into the plan. More would make a method that is too long for the JVM to optimise.
-_COMPILED_RULES = 40
+# So many rules are spelled out in the plan and tried until one fits. More would make planning slow.
+_SPELLED_OUT = 100
 
 
 class Rule(NamedTuple):
@@ -30,21 +30,17 @@ class Rule(NamedTuple):
 
 def classify(rows: DataFrame, text: str, rules: Sequence[Rule], label: str) -> DataFrame:
     """Add the label of the first rule that fits the expression ``text``, or null. There may be any number of rules."""
-    compiled, rest = rules[:_COMPILED_RULES], rules[_COMPILED_RULES:]
-    branches = " ".join(f"WHEN {rule.fits('_lowered')} THEN {literal(rule.label)}" for rule in compiled)
+    leading, rest = rules[:_SPELLED_OUT], rules[_SPELLED_OUT:]
+    branches = " ".join(f"WHEN {rule.fits('_lowered')} THEN {literal(rule.label)}" for rule in leading)
     otherwise = f"get({_fitting(rest)}, 0).label" if rest else "string(NULL)"
-    first = f"CASE WHEN _lowered IS NULL THEN NULL {branches} ELSE {otherwise} END"
-    return _with_lowered(rows, text).selectExpr("* EXCEPT (_lowered)", f"{first} AS {label}")
+    return rows.selectExpr("*", f"{_on_lowered(text, f'{branches} ELSE {otherwise}')} AS {label}")
 
 
 def fitting_rules(rows: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per input row and rule that fits it, with ``rule_no`` and whether that rule ``wins``."""
-    numbers = f"if(_lowered IS NULL, NULL, {_fitting(rules)}.number)"
-    return (
-        _with_lowered(rows, text)
-        .selectExpr("*", f"posexplode({numbers}) AS (_place, rule_no)")
-        .selectExpr(*rows.columns, "rule_no", "_place = 0 AS wins")
-    )
+    numbers = _on_lowered(text, f"ELSE {_fitting(rules)}.number")
+    fits = rows.selectExpr("*", f"posexplode({numbers}) AS (_place, rule_no)")
+    return fits.selectExpr(*rows.columns, "rule_no", "_place = 0 AS wins")
 
 
 def _fitting(rules: Sequence[Rule]) -> str:
@@ -54,5 +50,10 @@ def _fitting(rules: Sequence[Rule]) -> str:
     return f"filter({array}, r -> contains(_lowered, r.term) AND contains(_lowered, coalesce(r.and_term, '')))"
 
 
-def _with_lowered(rows: DataFrame, text: str) -> DataFrame:
-    return rows.selectExpr("*", f"lower({text}) AS _lowered")
+def _on_lowered(text: str, branches: str) -> str:
+    """The branches of a CASE on ``_lowered``; null for a null text.
+
+    The lambda lowers the text once, and keeps the rules out of the generated code. Inlined, they make the wide
+    mart's method too long for the JVM to compile.
+    """
+    return f"transform(array(lower({text})), _lowered -> CASE WHEN _lowered IS NULL THEN NULL {branches} END)[0]"
