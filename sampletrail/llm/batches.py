@@ -37,8 +37,8 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 
 def text_or_empty(column: str) -> Column:
-    """The named column as text, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The named column as text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def with_computed(

@@ -16,12 +16,15 @@ SMALL_WORDS = ("the", "of", "and", "to", "in", "a")
 def prose(seed, words=200):
     """Sentences of invented words."""
     chance, sentences = random.Random(seed), []
+
+    def word():
+        if chance.random() < 0.3:
+            return chance.choice(SMALL_WORDS)
+        return "".join(chance.sample(SYLLABLES, chance.randint(1, 3)))
+
     while words > 0:
         length = min(words, chance.randint(4, 16))
-        sentence = [
-            chance.choice(SMALL_WORDS) if chance.random() < 0.3 else "".join(chance.sample(SYLLABLES, chance.randint(1, 3)))
-            for _ in range(length)
-        ]
+        sentence = [word() for _ in range(length)]
         sentences.append(" ".join(sentence).capitalize() + chance.choice([". ", ". ", ".\n"]))
         words -= length
     return "".join(sentences).strip()

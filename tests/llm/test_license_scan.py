@@ -67,8 +67,8 @@ def test_spans_point_into_the_original_text(spark):
 
 
 def test_base_phrases_of_odd_texts(spark, tmp_path):
-    texts = [*ODD_TEXTS, *NOTICES, "cc by cc by cc_BY cc", "MIT\x00license, mit licensé, MİT license", "mit\u00a0license"]
-    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    tricky = ["cc by cc by cc_BY cc", "MIT\x00license, mit licensé, MİT license", "mit\u00a0license"]
+    documents(spark, [*ODD_TEXTS, *NOTICES, *tricky]).write.parquet(str(tmp_path / "documents.parquet"))
     result = document_licenses(spark, tmp_path)
     assert_agrees_with_sql(result, tmp_path, BASE_LICENSE_PHRASES)
     assert by_id(result)[len(ODD_TEXTS)]["labels"] == "cc-by,cc-by-nc"

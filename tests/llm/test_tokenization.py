@@ -76,6 +76,12 @@ def test_odd_texts_go_through_spark(spark, model, library):
         assert (result[number]["ids"], result[number]["decoded"]) == (ids, library.decode(ids))
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, model):
+    # The text is corrupted on purpose.
+    rows = spark.sql("SELECT string(X'61FF62') AS text")
+    assert decode(encode(rows, model), model).select("decoded").first().decoded == "a\ufffdb"
+
+
 def test_null_and_foreign_ids_are_unknown_pieces(spark, model, library):
     rows = frame(spark, "doc_id long, ids array<int>, decoded int", [(0, None, 1), (1, [272, None, -5, 32_000], 1)])
     result = by_id(decode(rows, model))

@@ -2,6 +2,7 @@
 
 import random
 from math import log2
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def test_equally_long_rules_and_no_rules(spark):
 def test_the_features_of_a_url(spark):
     url = "http://a-1.test/x/y%20.html?p=1&q=z#top"
     features = spark.range(1).withColumns(lexical_features(F.lit(url))).drop("id").first().asDict()
-    entropy, host_entropy = (-sum(log2(text.count(c) / len(text)) for c in text) / len(text) for text in (url, "a-1.test"))
+    entropy, host_entropy = (-mean(log2(text.count(c) / len(text)) for c in text) for text in (url, "a-1.test"))
     assert features == pytest.approx(
         {"length": 39, "host_length": 8, "path_length": 12, "query_length": 7, "host_depth": 2, "path_depth": 2}
         | {"digit_ratio": 4 / 39, "host_digit_ratio": 1 / 8, "host_vowel_ratio": 2 / 8, "host_hyphens": 1}

@@ -113,7 +113,8 @@ def test_a_revisit_holds_no_payload_and_small_payloads_are_stored_again(spark, t
 
 
 def test_null_ids_odd_urls_repeated_rows_and_clashing_columns(spark, tmp_path):
-    rows = [(None, None, "a"), (-1, "http://x.example/é\r\nPage-ID: 9", "a"), (2, "u", "b"), (2, "u", "b"), (None, "", "c")]
+    rows = [(None, None, "a"), (-1, "http://x.example/é\r\nPage-ID: 9", "a")]
+    rows += [(2, "u", "b"), (2, "u", "b"), (None, "", "c")]
     given = frame(spark, PAGES, rows).withColumns({"payload": F.lit(1), "original": F.lit(2)})
     assert bag(read_archives(write_archives(given, str(tmp_path))), "page_id", "url", "refers_to") == {
         (None, "about:blank", -1): 1,
