@@ -27,8 +27,6 @@ from sampletrail.session import tune
 
 BLOCK_WORDS = 2048
 
-_POINTS_PER_CELL = 64
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -129,15 +127,15 @@ def schedule(sources: DataFrame) -> DataFrame:
     slots = sources.sparkSession.range(1 << bits).select(
         F.col("id").alias("slot"), van_der_corput(F.col("id"), bits).alias("point")
     )
-    # Points and stretches meet in small cells, so that finding a point's source is an even equality join.
+    # Points and stretches meet in cells of equal size, so that finding a point's source is an even equality join.
     stretches = _numbered(
         sources.where("blocks > 0").selectExpr("source_no", "first_point", "first_point + blocks - 1 AS last_point"),
         "cell",
-        F.expr(f"first_point div {_POINTS_PER_CELL}"),
-        F.expr(f"last_point div {_POINTS_PER_CELL}"),
+        F.shiftright("first_point", bits // 3),
+        F.shiftright("last_point", bits // 3),
     )
     owned = (
-        slots.withColumn("cell", F.expr(f"point div {_POINTS_PER_CELL}"))
+        slots.withColumn("cell", F.shiftright("point", bits // 3))
         .join(stretches.hint("shuffle_hash"), "cell")
         .where("point BETWEEN first_point AND last_point")
         .select("slot", "source_no", F.shiftright("slot", bits // 2).alias("chunk"), F.lit(1).alias("one"))
