@@ -23,6 +23,12 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def per_worker[T](spark: SparkSession, helper: T) -> Callable[[], T]:
+    """A function that gives all tasks of a Python worker the same copy of ``helper``, with what it has cached."""
+    shelf = spark.sparkContext.broadcast({})
+    return lambda: shelf.value.setdefault("helper", helper)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a schema such as ``"id long, text string"``."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -75,28 +75,30 @@ class Segmenter:
 
     def __init__(self, scores: dict[str, float]) -> None:
         self._scores = scores
-        self._verdicts: dict[tuple[str, str], bool] = {}
+        self._compatible: dict[tuple[str, str], bool] = {}
         self._matcher = ahocorasick.Automaton()
         for piece in scores:
-            self._matcher.add_word(piece, piece)
+            if len(piece) > 1:
+                self._matcher.add_word(piece, (len(piece) - 1, piece))
         self._matcher.make_automaton()
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``, in time linear in its length."""
-        longest = [*text, ""]
-        for last, piece in self._matcher.iter(text):
-            longest[last + 1 - len(piece)] = piece
+        longest, length, compatible = [*text, ""], len(text), self._compatible
+        for last, (reach, piece) in self._matcher.iter(text) if self._matcher else ():
+            longest[last - reach] = piece
 
         # Only one compatible sequence reaches a position, so a position that failed once fails for good.
-        failed = bytearray(len(text) // 8 + 1)
+        failed = bytearray(length // 8 + 1)
         pieces, start, piece = [""], 0, longest[0]
-        while start < len(text):
-            end = start + len(piece)
+        while start < length:
             if not piece:
                 failed[start >> 3] |= 1 << (start & 7)
                 piece = pieces.pop()
                 start -= len(piece)
-            elif not failed[end >> 3] >> (end & 7) & 1 and self._compatible(pieces[-1], piece):
+            end, pair = start + len(piece), (pieces[-1], piece)
+            fits = not failed[end >> 3] >> (end & 7) & 1 and compatible.get(pair)
+            if fits or fits is None and self._check(pair):
                 pieces.append(piece)
                 start, piece = end, longest[end]
             else:
@@ -109,13 +111,12 @@ class Segmenter:
             piece = piece[:-1]
         return piece
 
-    def _compatible(self, left: str, right: str) -> bool:
-        verdict = self._verdicts.get((left, right))
-        if verdict is None:
-            if len(self._verdicts) >= REMEMBERED_PAIRS:
-                self._verdicts.clear()
-            verdict = self._verdicts[left, right] = self._merged(left + right) == ([left, right] if left else [right])
-        return verdict
+    def _check(self, pair: tuple[str, str]) -> bool:
+        """Whether merging gives the two pieces back. The first is empty at the start of a text."""
+        if len(self._compatible) >= REMEMBERED_PAIRS:
+            self._compatible.clear()
+        self._compatible[pair] = self._merged("".join(pair)) == [piece for piece in pair if piece]
+        return self._compatible[pair]
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-scoring pair of neighbours, the leftmost of equals, until none forms a piece."""

@@ -43,9 +43,8 @@ def corpus_mix(documents: DataFrame) -> Mix:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, giving its number of tokens and digests of the ids and the decoded text."""
-    model = tokenization.default_model()
-    encoded = tokenization.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return tokenization.decode(encoded.drop("text"), model).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return tokenization.encode(documents, tokenization.default_model(), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

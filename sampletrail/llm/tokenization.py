@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampletrail.llm.batches import text_or_empty, with_computed
+from sampletrail.llm.batches import per_worker, text_or_empty, with_computed
 from sampletrail.llm.piece_model import SPACE_MARK, Kind, PieceModel, Segmenter
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -30,14 +30,24 @@ def default_model(folder: str | None = None) -> PieceModel:
     return PieceModel.load(os.path.join(folder, MODEL_FILE))
 
 
-def encode(rows: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(
+    rows: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """Add ``ids`` (``array<int>``) for each whole text, without begin or end ids.
 
+    If ``decoded`` names a column, it gets what ``decode`` makes of the ids, in the same pass.
+
     A null or empty text has no ids. A character outside the vocabulary becomes the ids of its UTF-8 bytes.
     The spelling of a control piece, such as ``</s>``, is ordinary text.
     """
-    codec = PieceCodec(model)
-    return with_computed(rows, lambda texts: [codec.encode(texts)], [text_or_empty(text)], f"`{ids}` array<int>")
+    codec = per_worker(rows.sparkSession, PieceCodec(model))
+
+    def sequences(texts: pa.Array) -> list:
+        encoded = codec().encode(texts)
+        return [encoded, codec().decode_all(encoded)] if decoded else [encoded]
+
+    schema = f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else "")
+    return with_computed(rows, sequences, [text_or_empty(text)], schema)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -46,14 +56,8 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "de
     A null array gives the empty text. Control ids spell nothing, and each byte that is not part of a UTF-8
     character becomes U+FFFD. A null id, or one outside the vocabulary, is read as the unknown piece.
     """
-    codec = PieceCodec(model)
-
-    def texts(sequences: pa.ListArray) -> list[list[str]]:
-        flat = sequences.flatten().fill_null(-1).to_numpy()
-        ends = np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
-        return [[codec.decode(sequence) for sequence in np.split(flat, ends)[:-1]]]
-
-    return with_computed(rows, texts, [F.col(ids)], f"`{text}` string")
+    codec = per_worker(rows.sparkSession, PieceCodec(model))
+    return with_computed(rows, lambda sequences: [codec().decode_all(sequences)], [F.col(ids)], f"`{text}` string")
 
 
 class PieceCodec:
@@ -85,6 +89,12 @@ class PieceCodec:
         id_edges = packed_edges[np.searchsorted(edges, text_edges)] // 4
         return pa.ListArray.from_arrays(id_edges.astype(np.int32), packed.view(np.int32))
 
+    def decode_all(self, sequences: pa.ListArray) -> list[str]:
+        """``decode`` for each of the sequences."""
+        flat = sequences.flatten().fill_null(-1).to_numpy()
+        ends = np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
+        return [self.decode(sequence) for sequence in np.split(flat, ends)[:-1]]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that ``encode`` put in front."""
         ids = np.where((ids < 0) | (ids >= len(self._kinds)), self.model.kinds.index(Kind.UNKNOWN), ids)
@@ -107,7 +117,9 @@ class PieceCodec:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
         packed = ids.tobytes()
         if len(self._remembered) >= REMEMBERED_STRETCHES:
-            self._remembered.clear()
+            # The stretches that were met first are mostly the common ones.
+            for _ in range(REMEMBERED_STRETCHES // 4):
+                self._remembered.popitem()
         if len(stretch) <= LONGEST_REMEMBERED:
             self._remembered[stretch] = packed
         return packed

@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sampletrail.llm import piece_model, tokenization
 from sampletrail.llm.documents import read_table
 from sampletrail.llm.piece_model import Kind, PieceModel, Segmenter
 from sampletrail.llm.queries import token_round_trip
 from sampletrail.llm.tokenization import MODEL_FILE, PieceCodec, decode, encode
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, given_tables
 
 
@@ -59,6 +60,13 @@ def test_strings_of_pieces_and_runs_are_encoded_as_by_the_library(codec, model,
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_forgetting_changes_no_ids(model, library, monkeypatch):
+    monkeypatch.setattr(tokenization, "REMEMBERED_STRETCHES", 8)
+    monkeypatch.setattr(piece_model, "REMEMBERED_PAIRS", 8)
+    codec = PieceCodec(model)
+    assert all(codec.encode(pa.array([prose(n)])).to_pylist() == [library.encode(prose(n))] for n in range(5))
+
+
 def test_any_ids_are_decoded_as_by_the_library(codec, library):
     chance = random.Random(0)
     special = [0, 1, 2, 35, 259, 272, 28705, *(3 + byte for byte in "€▁😀".encode())]
