@@ -29,6 +29,9 @@ def join_documents(documents: DataFrame, key: Column, decisions: DataFrame, deci
     added = [column for column in decisions.columns if column != decision_key]
     documents = documents.drop(*added)
     rest = F.struct(*(F.col("`" + column.replace("`", "``") + "`") for column in documents.columns if column != "text"))
+    # Keys that differ even in nullability would be cast for the join, and the texts shuffled a second time.
+    key_type = decisions.schema[decision_key].dataType.simpleString()
+    key, decided = key.cast(key_type), F.col(decision_key).cast(key_type)
     repeats = Window.partitionBy(name).orderBy(rest.cast("string"))
     distinct = documents.withColumn(name, key).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    return distinct.join(decisions.select(F.col(decision_key).alias(name), *added), name).drop(name, place)
+    return distinct.join(decisions.select(decided.alias(name), *added), name).drop(name, place)

@@ -7,7 +7,6 @@ Cholesky factors. Neither shuffles a text, and nothing but the text enters a sco
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sampletrail.llm.batches import arrow_schema, text_or_empty, with_computed
+from sampletrail.llm.batches import text_or_empty, with_computed
 from sampletrail.operators.materialize import is_small, materialize_as_files
 
 # Lengths and counts enter as logarithms and shares as square roots, which evens out their spread.
@@ -42,7 +41,6 @@ STATISTICS = (
 
 _LETTER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL, _SPACE = range(6)
 _PROSE_PUNCTUATION = ".,;:?'\"()-–—‘’“”«»¿。、，"
-_MOMENTS = "label int, moments array<double>"
 _LEAST_SPREAD = 0.01
 
 
@@ -135,22 +133,13 @@ def discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> Quali
 
 
 def _class_moments(examples: DataFrame) -> np.ndarray:
-    side, schema = len(STATISTICS) + 1, arrow_schema(_MOMENTS)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, side, side))
-        for batch in batches:
-            rows = np.insert(batch["statistics"].flatten().to_numpy().reshape(-1, side - 1), 0, 1.0, axis=1)
-            for label, total in enumerate(sums):
-                own = rows[batch["label"].to_numpy() == label]
-                total += own.T @ own
-        yield pa.record_batch([[0, 1], list(sums.reshape(2, -1))], schema)
-
-    partial = examples.select("label", "statistics").mapInArrow(add_up, _MOMENTS)
-    moments = np.zeros((2, side * side))
-    for label, place, total in partial.select("label", F.posexplode("moments")).groupBy("label", "pos").sum("col").collect():
-        moments[label, place] = total
-    return moments.reshape(2, side, side)
+    side = len(STATISTICS) + 1
+    padded = examples.select("label", F.array_prepend("statistics", 1.0).alias("x"))
+    products = F.array(*(F.sum(F.col("col") * F.col("x")[column]) for column in range(side)))
+    moments = np.zeros((2, side, side))
+    for label, row, sums in padded.select("*", F.posexplode("x")).groupBy("label", "pos").agg(products).collect():
+        moments[label, row] = sums
+    return moments
 
 
 class _Measurer:
