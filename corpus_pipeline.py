@@ -48,9 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ``ids``, none for a null or empty text, and whether they decode to the text again."""
-    model = tokenization.default_model()
-    decoded = tokenization.decode(tokenization.encode(docs.select(*DOCUMENT_COLUMNS), model), model)
-    return decoded.select(
+    return tokenization.encode(docs.select(*DOCUMENT_COLUMNS), tokenization.default_model(), decoded="decoded").select(
         "doc_id",
         "lang",
         "source",
