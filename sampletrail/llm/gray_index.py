@@ -35,7 +35,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segment_size: int
     """Edges ``(a, b)`` that connect the values of ``fingerprint`` just as all pairs within the distance do.
 
     They are a spanning forest of each search and not all pairs, so the ends of an edge may be linked only
-    through others. Null fingerprints are left out. The input is read twice, so pass stored rows.
+    through others. Null fingerprints are left out. Repeated ones only add work, and the input is read several
+    times, so pass distinct, stored rows.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
@@ -117,12 +118,13 @@ def search_segments(sides: list[np.ndarray], key_mask: int, max_distance: int) -
     """Link the close fingerprints of equal key within one segment, or across two.
 
     Returns the leader of each fingerprint's group, as a place in the sides put together. Both indexes are
-    descended at once, depth first and a bounded number of node pairs at a time.
+    descended at once, depth first and a bounded number of node pairs at a time. Nodes that already lie in one
+    group are passed over, so a crowd of near copies does not cost the square of its size.
     """
     is_self_join, height = len(sides) == 1, max(len(side) for side in sides).bit_length()
     left = build_levels(sides[0], height)
     right, right_start = (left, 0) if is_self_join else (build_levels(sides[1], height), len(sides[0]))
-    leaders = np.arange(sum(len(side) for side in sides))
+    groups = _Groups(sum(len(side) for side in sides))
 
     pending = [(height, np.zeros(1, np.intp), np.zeros(1, np.intp))]
     while pending:
@@ -134,25 +136,39 @@ def search_segments(sides: list[np.ndarray], key_mask: int, max_distance: int) -
         close = (np.bitwise_count(differences) <= max_distance) & (differences & np.uint64(key_mask) == 0)
         i, j = i[close], j[close]
         if level == 0:
-            _unite(leaders, i, j + right_start)
+            groups.unite(i, j + right_start)
             continue
-        i, j = (2 * i[:, None] + [0, 0, 1, 1]).ravel(), (2 * j[:, None] + [0, 1, 0, 1]).ravel()
+        ours = groups.of_nodes(i, level, 0, len(sides[0]))
+        theirs = groups.of_nodes(j, level, right_start, len(sides[-1]))
+        apart = (ours != theirs) | (ours < 0)
+        i, j = (2 * i[apart, None] + [0, 0, 1, 1]).ravel(), (2 * j[apart, None] + [0, 1, 0, 1]).ravel()
         for start in range(0, len(i), _NODE_PAIRS_AT_ONCE):
             pending.append((level - 1, i[start : start + _NODE_PAIRS_AT_ONCE], j[start : start + _NODE_PAIRS_AT_ONCE]))
-    return leaders
+    return groups.leaders
 
 
-def _unite(leaders: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Merge the groups of each i and j, in place. Before and after, every entry names its group's least."""
-    while (apart := leaders[i] != leaders[j]).any():
-        i, j = leaders[i[apart]], leaders[j[apart]]
-        np.minimum.at(leaders, np.maximum(i, j), np.minimum(i, j))
-        while not np.array_equal(above := leaders[leaders], leaders):
-            leaders[:] = above
+class _Groups:
+    """Union-find on arrays of places. Every place always names the least of its group."""
+
+    def __init__(self, size: int) -> None:
+        self.leaders, self._runs = np.arange(size), np.arange(size)
+
+    def unite(self, i: np.ndarray, j: np.ndarray) -> None:
+        while (apart := self.leaders[i] != self.leaders[j]).any():
+            i, j = self.leaders[i[apart]], self.leaders[j[apart]]
+            np.minimum.at(self.leaders, np.maximum(i, j), np.minimum(i, j))
+            while not np.array_equal(above := self.leaders[self.leaders], self.leaders):
+                self.leaders = above
+            self._runs = np.cumsum(np.diff(self.leaders, prepend=0) != 0)
+
+    def of_nodes(self, nodes: np.ndarray, level: int, start: int, size: int) -> np.ndarray:
+        """For nodes of a side that has ``size`` places from ``start`` on: the one group of each, or else -1."""
+        first, last = start + (nodes << level), start + np.minimum((nodes + 1) << level, size) - 1
+        return np.where(self._runs[first] == self._runs[last], self.leaders[first], -1)
 
 
 def _segments(fingerprints: DataFrame, masks: list[int], segment_size: int) -> DataFrame:
-    """The index as rows of ``SEGMENTS``, numbered by ``segment``.
+    """The index as rows of ``SEGMENTS``, named by ``segment``.
 
     A segment holds either keys that occur nowhere else, or one ``open_key``, which may go on in others.
     """
@@ -160,7 +176,6 @@ def _segments(fingerprints: DataFrame, masks: list[int], segment_size: int) -> D
     entries = (
         fingerprints.select("fingerprint")
         .dropna()
-        .distinct()
         .select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"), F.explode(signed).alias("key_mask"))
         .orderBy("key_mask", F.col("fingerprint").bitwiseAND(F.col("key_mask")), "rank")
         .select("key_mask", "fingerprint")
@@ -176,7 +191,7 @@ def _segments(fingerprints: DataFrame, masks: list[int], segment_size: int) -> D
                 held = held[:, segment_size:]
         yield pa.RecordBatch.from_pylist(list(_split_run(*held)), schema)
 
-    # Segments of one key mask share no fingerprint, so this name is unique and the same in every attempt.
+    # Unlike a running number, this name does not depend on how a task's attempt saw its batches.
     name = F.struct("key_mask", F.col("fingerprints")[0].alias("first"))
     return entries.mapInArrow(cut, SEGMENTS).withColumn("segment", name)
 

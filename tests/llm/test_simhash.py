@@ -6,12 +6,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from sampletrail.llm import gray_index
 from sampletrail.llm.documents import read_table
 from sampletrail.llm.gray_index import build_levels, gray_rank, hamming_links, key_masks, search_segments
 from sampletrail.llm.queries import near_duplicates
 from sampletrail.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import bag, frame, given_tables
+from tests.support import bag, final_plan, frame, given_tables
 
 
 def plain_simhash(text):
@@ -37,7 +38,8 @@ def least_reachable(nodes, edges):
 
 def all_pairs_groups(fingerprints, distance=4):
     pairs = combinations(fingerprints.items(), 2)
-    return least_reachable(fingerprints, ((i, j) for (i, a), (j, b) in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((i, j) for (i, a), (j, b) in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return least_reachable(fingerprints, close)
 
 
 def planted(seed, distance):
@@ -78,6 +80,16 @@ def test_the_index_alone_finds_every_link():
     assert dict(enumerate(leaders.tolist())) == all_pairs_groups(dict(enumerate(values)))
 
 
+@pytest.mark.parametrize("bits", [12, 18, 24, 28])
+def test_a_search_across_two_segments_of_any_density(bits, monkeypatch):
+    monkeypatch.setattr(gray_index, "_NODE_PAIRS_AT_ONCE", 64)
+    values = sorted(random.Random(bits).sample(range(1 << bits), 700))
+    left, right = values[::3], [value for place, value in enumerate(values) if place % 3]
+    close = [(i, len(left) + j) for i, a in enumerate(left) for j, b in enumerate(right) if (a ^ b).bit_count() <= 4]
+    leaders = search_segments([np.array(side, np.uint64) for side in (left, right)], 0, 4)
+    assert dict(enumerate(leaders.tolist())) == least_reachable(range(700), close)
+
+
 @pytest.mark.parametrize(("distance", "segment_size"), [(4, 32_768), (4, 16), (1, 50), (7, 100), (0, 50)])
 def test_links_connect_what_all_close_pairs_connect(spark, configure, distance, segment_size):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -116,5 +128,11 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert bag(drop_near_duplicates(given)) == {(*row, 1, 2): 1 for row in kept}
 
 
+def test_the_texts_of_kept_documents_are_shuffled_once(spark, nothing_broadcast, tmp_path):
+    documents(spark, ["a", "a", "b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = final_plan(drop_near_duplicates(read_table(spark, tmp_path, "documents")))
+    assert plan.partition("WindowGroupLimit")[0].count("Exchange") == 0 < plan.count("WindowGroupLimit")
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
