@@ -1,9 +1,11 @@
 """Writing pages to WARC archives and reading archives into rows. Executors stream the files themselves.
 
-Folders may be on a mounted file system or any store that ``pyarrow.fs`` opens (HDFS, S3, GCS, Azure).
+Folders may be on a mounted file system or any store that ``pyarrow.fs`` opens (HDFS, S3, GCS, Azure). As
+everywhere in Spark, a path without a scheme lies on the cluster's default file system.
 """
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from sampletrail.llm import warc_format
 from sampletrail.llm.batches import arrow_schema, prepare, text_or_empty
 from sampletrail.operators.materialize import broadcast_if_small, materialize_as_files
+from sampletrail.sources.files import Folder
 
 MANIFEST = "path string, records long, bytes long"
 RECORDS = """
@@ -53,7 +56,7 @@ def write_archives(
     count. A lost executor can so leave an unlisted file, but no missing or doubled record.
     """
     prepare(pages.sparkSession)
-    folder = folder.rstrip("/")
+    folder = Folder(pages.sparkSession, folder).qualified()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = arrow_schema(MANIFEST)
 
@@ -85,12 +88,12 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     """
     spark = archives.sparkSession
     prepare(spark)
-    schema = arrow_schema(RECORDS)
+    schema, root = arrow_schema(RECORDS), Folder(spark, "/").qualified().removesuffix("/")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for archive in (archive for batch in batches for archive in batch.to_pylist()):
-            with io.BytesIO(archive["content"]) if "content" in archive else _open(archive["path"]) as stream:
+            with _open(archive, root) as stream:
                 for record in warc_format.read_records(stream):
                     if record.problem and strict:
                         raise warc_format.DamagedRecord(f"{archive['path']} at {record.offset}: {record.problem}")
@@ -182,13 +185,15 @@ def _write_archive(folder: str, members: Iterator[bytes], archive_bytes: int) ->
     return {"path": f"{folder}/{name}", "records": records, "bytes": size}
 
 
-def _open(path: str) -> io.BufferedReader:
-    store, located = _locate(path)
+def _open(archive: dict, root: str) -> io.BufferedIOBase:
+    if "content" in archive:
+        return io.BytesIO(archive["content"])
+    store, located = _locate(root + archive["path"] if archive["path"].startswith("/") else archive["path"])
     return io.BufferedReader(store.open_input_file(located), _BUFFER_BYTES)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Resolve a path as Hadoop spells it, which is without percent-encoding."""
+    """Resolve a path as Hadoop spells it, which is without percent-encoding and with ``s3a`` for S3."""
     if urlsplit(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), path.removeprefix("file:").removeprefix("//")
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))

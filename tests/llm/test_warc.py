@@ -126,7 +126,7 @@ def test_null_ids_odd_urls_repeated_rows_and_clashing_columns(spark, tmp_path):
 
 def test_a_file_left_by_a_lost_task_does_not_count(spark, tmp_path):
     (archive,) = write_archives(pages(spark, ["a", "b"]).coalesce(1), str(tmp_path)).collect()
-    (tmp_path / "pages-lost.warc.gz").write_bytes(Path(archive.path).read_bytes())
+    (tmp_path / "pages-lost.warc.gz").write_bytes(Path(archive.path.removeprefix("file:")).read_bytes())
     assert read_archives(manifest(spark, str(tmp_path))).count() == archive.records == 2
 
 
