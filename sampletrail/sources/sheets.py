@@ -17,10 +17,13 @@ _DIALECT = {
 def read_sheet(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a sheet as text, so that long ids and leading zeros stay; empty cells are null.
 
-    The header must name ``columns`` in order. It may begin with a byte order mark.
+    The header must name ``columns`` in order. It may begin with a byte order mark. A file is split over many
+    tasks unless a cell holds a line break, which shows as a line with an odd number of quotes.
     """
+    unbalanced = spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
+    options = _DIALECT | {"multiLine": not unbalanced.isEmpty(), "enforceSchema": False, "mode": "FAILFAST"}
     schema = ", ".join(f"`{name}` STRING" for name in columns)
-    cells = spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    cells = spark.read.csv(path, schema, **options)
     return cells.selectExpr(*(f"{empty_as_null(f'`{name}`')} AS `{name}`" for name in columns))
 
 

@@ -91,14 +91,14 @@ REFRESH_COMPLETE_FROM = date(2026, 2, 2)
 class ExportFolder:
     """A folder with one Parquet export, ``<table>.parquet``, for each source table and lookup.
 
-    Keywords replace the default ``Extract`` of the table that they name. Open the folder anew for each run.
+    Keywords replace the default ``Extract`` of the table that they name.
     """
 
     def __init__(self, spark: SparkSession, path: str, **extracts: Extract) -> None:
         self.spark = tune(spark)
         self.path = str(path).rstrip("/")
         self.extracts = {name: Extract(name, columns) for name, columns in RAW_COLUMNS.items()} | extracts
-        self._listed: dict[str, DataFrame] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def refreshed(self, *tables: str) -> ExportFolder:
         """The same folder with the later export of the given tables in place of their first."""
@@ -142,10 +142,10 @@ class ExportFolder:
         return _per_readable_day(texts.where(days.holds_text("day") if days else "true").groupBy("day").count(), days)
 
     def _read(self, table: str) -> DataFrame:
-        """An export's files are listed once, so all the reads of one load see the same rows."""
-        if table not in self._listed:
-            self._listed[table] = self.spark.read.parquet(self.location(table))
-        return self._listed[table]
+        """Finding an export's schema takes a job, so it is done once and not for every chunk."""
+        if table not in self._schemas:
+            self._schemas[table] = self.spark.read.parquet(self.location(table)).schema
+        return self.spark.read.schema(self._schemas[table]).parquet(self.location(table))
 
 
 class JdbcSource:
@@ -253,15 +253,15 @@ def databases(spark: SparkSession, description: Sequence[Mapping[str, Any]]) ->
     """
 
     def extract(name: str, spec: Mapping[str, Any]) -> Extract:
-        columns = (*RAW_COLUMNS[name], *spec.get("extra_columns", ()))
         usual_names = SHIPMENT_SYSTEM_NAMES if name == SHIPMENTS else {}
         splitting = spec.get("split_by", SPLIT_COLUMNS.get(name)), spec.get("rows_per_query", ROWS_PER_QUERY)
-        return Extract(spec.get("table", name), columns, spec.get("source_names", usual_names), *splitting)
+        return Extract(spec.get("table", name), RAW_COLUMNS[name], spec.get("source_names", usual_names), *splitting)
 
     def database(system: Mapping[str, Any]) -> JdbcSource:
         properties = {key: os.path.expandvars(value) for key, value in system.get("properties", {}).items()}
         extracts = {name: extract(name, spec) for name, spec in system["tables"].items()}
-        return JdbcSource(spark, system["url"], properties, **extracts)
+        extra = {name: spec.get("extra_columns", ()) for name, spec in system["tables"].items()}
+        return JdbcSource(spark, system["url"], properties, **extracts).with_columns(extra)
 
     return CombinedSource(*map(database, description))
 

@@ -82,6 +82,9 @@ def keep_intervals(models: Models, feed: Feed, path: str, layout: Layout = Layou
     chain = f"struct({', '.join(CHAIN)}) AS _chain"
 
     def newest(editions: DataFrame) -> DataFrame:
+        """Rows that were stored without an edition count as the oldest."""
+        if "edition" not in editions.columns:
+            return editions
         keyed = editions.fillna(-1, ["edition"]).selectExpr("*", chain)
         latest = summarize(keyed, ["_chain"], edition="max(edition)")
         return look_up(keyed, latest, ["_chain", "edition"], "left_semi").select(*editions.columns)

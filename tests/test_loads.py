@@ -196,6 +196,14 @@ def test_sheets_round_trip_awkward_text(spark, tmp_path):
         assert bag(read_sheet(spark, path, columns)) == dict.fromkeys(rows, 1)
 
 
+def test_a_large_sheet_without_line_breaks_in_its_cells_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "large.csv").write_text("a,b\n" + '"x, ""y""",7\n' * 2000)
+    rows = read_sheet(spark, str(tmp_path / "large.csv"), ["a", "b"])
+    assert bag(rows) == {('x, "y"', "7"): 2000}
+    assert rows.selectExpr("spark_partition_id()", "a").distinct().count() > 4
+
+
 def test_a_sheet_saved_by_a_spreadsheet_loads_without_its_byte_order_mark(warehouse, tmp_path):
     path = tmp_path / "rules.csv"
     path.write_bytes('rule_no,term,and_term,prod_contain\r\n01,"kẽm, sắt","",kẽm\r\n'.encode("utf-8-sig"))

@@ -238,3 +238,4 @@ def test_a_query_takes_dates_and_refuses_what_it_does_not_know(spark, rebuilt, t
     assert main([*forecast, "--option", "aired_from", "soon"]) == 2
     assert main([*forecast, "--option", "colour", "red"]) == 2
     assert main([*forecast, "--exports", out]) == 2
+    assert main(["query", str(rebuilt), "report_export_reconciliation"]) == 2

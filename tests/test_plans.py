@@ -15,7 +15,7 @@ from sampletrail.reports.performance import top_creators
 from sampletrail.schemas import SNAPSHOTS
 from sampletrail.session import checkpoint_folder, scratch_folder, tune
 from sampletrail.sources.systems import REFRESH_DAY, ExportFolder
-from tests.support import day, final_plan, frame
+from tests.support import day, final_plan, frame, given_tables
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +41,13 @@ def test_the_wide_mart_shuffles_nothing_while_its_lookups_are_small(spark, odd_e
     assert plan.count("FileScan") == 1
 
 
+def test_no_generated_method_of_the_wide_mart_is_too_long_to_be_compiled(spark):
+    wide = open_models(spark, given_tables("sf0.001")).wide_mart
+    wide.collect()
+    generated = spark._jvm.PythonSQLUtils.explainString(wide._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 7000
+
+
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_large_lookups_are_joined_by_key_and_never_broadcast(spark, odd_exports):
     plan = final_plan(open_models(spark, odd_exports).wide_mart)
