@@ -6,7 +6,7 @@ host suffixes is small enough to broadcast.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -60,9 +60,8 @@ def apply_rules(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     Of equally long rules the one with the longer host wins, and then one that blocks. A null url is empty.
     """
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != "block"))
-    table = F.arrays_zip(
-        *(F.lit([getattr(rule, name) for rule in ordered]).cast("array<string>").alias(name) for name in UrlRule._fields)
-    )
+    fields = {name: [getattr(rule, name) for rule in ordered] for name in UrlRule._fields}
+    table = F.arrays_zip(*(F.lit(values).cast("array<string>").alias(name) for name, values in fields.items()))
 
     def fits(rule: Column) -> Column:
         within = F.endswith(F.concat(F.lit("."), "host"), F.concat(F.lit("."), rule["host"]))
@@ -127,26 +126,28 @@ def fit_url_model(
     chosen by hash, so the model is the same on every run. A URL labelled both ways is an example of each. If
     the examples are not of both kinds there are no trees, and without any label nothing is blocked.
     """
-    tune(urls.sparkSession)
+    spark = tune(urls.sparkSession)
     urls = urls.select(text_or_empty("url").alias("url"), F.col("blocked").cast("boolean").cast("int").alias("blocked"))
     suffixes = materialize_as_files(
         urls.groupBy(_suffix(F.col("url")).alias("suffix")).agg(
             F.count("*").alias("urls"), F.count("blocked").alias("labelled"), F.sum("blocked").alias("blocked")
         )
     )
-    block_rate = suffixes.agg(F.try_divide(F.sum("blocked"), F.sum("labelled"))).first()[0] or 0.0
-    model = UrlModel(None, broadcast_if_small(suffixes), block_rate)
+    labelled, blocked = suffixes.agg(F.sum("labelled"), F.sum("blocked")).fillna(0).first()
+    model = UrlModel(None, broadcast_if_small(suffixes), blocked / max(labelled, 1))
 
-    order = [F.xxhash64(F.lit(seed), "url"), "url", "blocked"]
-    examples = materialize_as_files(urls.dropna().distinct().orderBy(*order).limit(max_examples))
+    # Only about twice as many URLs as are wanted draw a low enough lot, and only those are shuffled.
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "url"), 11) / 2**53
+    drawn = urls.dropna().where(lot < 2 * max_examples / max(labelled, 1))
+    examples = materialize_as_files(drawn.distinct().orderBy(lot, "url", "blocked").limit(max_examples))
     count, kinds = examples.agg(F.count("*"), F.count_distinct("blocked")).first()
     if kinds < 2:
         return model
     # Boosting passes over its input many times, and its bins depend on the order of the rows.
-    featured = _with_features(examples.repartition("url"), model, "features")
+    featured = _with_features(examples.repartition(spark.sparkContext.defaultParallelism), model, "features")
     featured = featured.repartition(1 + count // _EXAMPLES_PER_TASK, "url").sortWithinPartitions("url", "blocked")
     booster = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
-    return UrlModel(booster.fit(materialize(featured.select("features", "blocked"))), model.suffixes, block_rate)
+    return replace(model, trees=booster.fit(materialize(featured.select("features", "blocked"))))
 
 
 def score_urls(rows: DataFrame, model: UrlModel) -> DataFrame:
