@@ -143,11 +143,12 @@ def fit_url_model(
     count, kinds = examples.agg(F.count("*"), F.count_distinct("blocked")).first()
     if kinds < 2:
         return model
-    # Boosting passes over its input many times, and its bins depend on the order of the rows.
+    # Boosting makes a pass per level of each tree, so it gets few, full tasks. Its bins depend on the rows' order.
+    tasks = 1 + count // _EXAMPLES_PER_TASK
     featured = _with_features(examples.repartition(spark.sparkContext.defaultParallelism), model, "features")
-    featured = featured.repartition(1 + count // _EXAMPLES_PER_TASK, "url").sortWithinPartitions("url", "blocked")
+    ordered = featured.repartition(tasks, "url").sortWithinPartitions("url", "blocked").select("features", "blocked")
     booster = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
-    return replace(model, trees=booster.fit(materialize(featured.select("features", "blocked"))))
+    return replace(model, trees=booster.fit(materialize(ordered).coalesce(tasks)))
 
 
 def score_urls(rows: DataFrame, model: UrlModel) -> DataFrame:
