@@ -191,18 +191,6 @@ def row_counts(warehouse: Warehouse, source: Source, window: DayRange | None = N
     return union_labelled({table: both_sides(table) for table in offered}, "table_name")
 
 
-def _passes(chunks: list[DayRange], sizes: Counter, budget: int) -> Iterator[list[DayRange]]:
-    group, rows = [], 0
-    for chunk in chunks:
-        if rows >= budget:
-            yield group
-            group, rows = [], 0
-        group.append(chunk)
-        rows += sizes[chunk]
-    if group:
-        yield group
-
-
 def _parts_in(parts: Sequence[Part], days: DayRange) -> list[Part]:
     first, last = day_slots(days)
     return [part for part in parts if part.overlaps(first, last)]
