@@ -49,8 +49,8 @@ def write_archives(
     archive is closed once it passes ``archive_bytes``.
 
     The payload is the html in UTF-8, empty for null. A null url is written as ``about:blank``, and what a URI
-    may not hold is percent-encoded. A page without an id is never the one referred to. Repeated rows give
-    repeated records. No pages give no archives.
+    may not hold is percent-encoded. In both, bytes that are not UTF-8 count as U+FFFD. A page without an id is
+    never the one referred to. Repeated rows give repeated records. No pages give no archives.
 
     Each attempt of a task writes files of its own, and Spark commits the manifest that lists those which
     count. A lost executor can so leave an unlisted file, but no missing or doubled record.
@@ -65,8 +65,8 @@ def write_archives(
         for first in members:
             yield pa.RecordBatch.from_pylist([_write_archive(folder, chain([first], members), archive_bytes)], schema)
 
-    payload = text_or_empty("html").cast("binary").alias("payload")
-    captures = _with_originals(pages.select(F.col("page_id").cast("long"), "url", payload), revisit_from_bytes)
+    url, payload = text_or_empty("url").alias("url"), text_or_empty("html").cast("binary").alias("payload")
+    captures = _with_originals(pages.select(F.col("page_id").cast("long"), url, payload), revisit_from_bytes)
     captures.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return manifest(pages.sparkSession, folder)
 
@@ -155,22 +155,18 @@ def _row(path: str, record: warc_format.Record) -> dict:
     headers = record.headers
     size = None if record.problem else len(record.payload)
     if headers.get("warc-type") == "revisit":
-        size = _whole_number(record.http_headers.get("content-length", ""))
+        size = warc_format.whole_number(record.http_headers.get("content-length", ""))
     return record._asdict() | {
         "path": path,
         "record_type": headers.get("warc-type"),
         "url": headers.get("warc-target-uri", "").strip("<>") or None,
-        "page_id": _whole_number(headers.get("page-id", "")),
-        "refers_to": _whole_number(headers.get("refers-to-page-id", "")),
+        "page_id": warc_format.whole_number(headers.get("page-id", "")),
+        "refers_to": warc_format.whole_number(headers.get("refers-to-page-id", "")),
         "payload_digest": headers.get("warc-payload-digest", "").rpartition(":")[2] or None,
         "payload_bytes": size,
     }
 
 
-def _whole_number(text: str) -> int | None:
-    return int(text) if text.removeprefix("-").isdecimal() and -(2**63) <= int(text) < 2**63 else None
-
-
 def _write_archive(folder: str, members: Iterator[bytes], archive_bytes: int) -> dict:
     """Write members until the archive is full. It gets its name only once it is whole."""
     name, records, size = f"pages-{uuid.uuid4().hex}.warc.gz", 0, 0

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -31,6 +32,11 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def whole_number(text: str) -> int | None:
+    """A header's value as a number, or None unless it is decimal and fits a long."""
+    return int(text) if re.fullmatch("-?[0-9]{1,64}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
 def member(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
     """One record as a gzip member of its own, with its block's digest and length added to the headers."""
     headers = {**headers, "WARC-Block-Digest": f"sha1:{digest(block)}", "Content-Length": len(block)}
@@ -97,10 +103,10 @@ class _Member:
 def _parse(content: _Member) -> tuple[dict[str, str], dict[str, str], bytes]:
     head = content.read_head()
     headers = _headers(head)
-    declared = headers.get("content-length", "")
-    if not head.startswith(b"WARC/") or not declared.isdecimal():
+    declared = whole_number(headers.get("content-length", ""))
+    if not head.startswith(b"WARC/") or declared is None or declared < 0:
         raise DamagedRecord("the header lacks the WARC version or a Content-Length")
-    block = content.read(int(declared))
+    block = content.read(declared)
     if content.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
         raise DamagedRecord("the member does not end where its Content-Length says")
     _verify(headers, "warc-block-digest", block)

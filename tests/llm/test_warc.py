@@ -54,11 +54,13 @@ def test_records_are_framed_by_length_wherever_reads_end(stream):
         (resource(b"hello", **{"WARC-Payload-Digest": f"sha1:{digest(b'')}"}), "warc-payload-digest does not match"),
         (rewritten(b"Length: 5", b"Length: 4"), "Content-Length"),
         (rewritten(b"Length: 5", b"Length: 5000000000000"), "Content-Length"),
+        (rewritten(b"Length: 5", b"Length: " + b"9" * 5000), "Content-Length"),
+        (rewritten(b"Length: 5", b"Length: -4"), "Content-Length"),
         (rewritten(b"WARC/1.1", b"HTTP/1.1"), "WARC version"),
         (resource(b"hello")[:-8] + bytes(8), "incorrect data check"),
         (b"\x1f\x8b\x08 no gzip at all " * 3000, ""),
     ],
-    ids=["block", "payload", "short", "long", "version", "checksum", "garbage"],
+    ids=["block", "payload", "short", "long", "endless", "negative", "version", "checksum", "garbage"],
 )
 def test_damage_is_reported_once_and_reading_goes_on(damaged, problem):
     before, broken, after = read_records(io.BytesIO(resource(b"before") + damaged + resource(b"after")))
@@ -124,6 +126,12 @@ def test_null_ids_odd_urls_repeated_rows_and_clashing_columns(spark, tmp_path):
     }
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
+    given = spark.sql("SELECT 1 AS page_id, string(X'75FF') AS url, string(X'FF') AS html")
+    records = read_archives(write_archives(given, str(tmp_path)))
+    assert bag(records, "url", "payload_digest") == {("u%EF%BF%BD", digest("\ufffd".encode())): 1}
+
+
 def test_a_file_left_by_a_lost_task_does_not_count(spark, tmp_path):
     (archive,) = write_archives(pages(spark, ["a", "b"]).coalesce(1), str(tmp_path)).collect()
     (tmp_path / "pages-lost.warc.gz").write_bytes(Path(archive.path.removeprefix("file:")).read_bytes())
