@@ -3,13 +3,15 @@
 A stage takes the session, the documents that the stage before kept, and the folder of the corpus tables. All
 but the last return the columns of ``documents``; other columns are dropped. No documents give no rows.
 
-    spark-submit corpus_pipeline.py TABLES WORK_FOLDER
+    spark-submit corpus_pipeline.py TABLES WORK_FOLDER [--resume]
 """
 
 from argparse import ArgumentParser
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sampletrail.llm import tokenization
 from sampletrail.llm.batches import text_or_empty
@@ -18,6 +20,7 @@ from sampletrail.llm.quality import score_quality
 from sampletrail.llm.queries import QUALITY_THRESHOLD, corpus_mix, corpus_quality_model
 from sampletrail.llm.simhash import drop_near_duplicates
 from sampletrail.session import build_session, scratch_folder
+from sampletrail.sources.files import Folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,17 +69,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the last one's rows.
 
     Each result is written as Parquet to ``<work_folder>/<stage>``, by default in the shared scratch space, and
     read again by the next stage. So a lost executor costs at most some tasks of one stage.
+
+    A finished stage leaves a receipt, ``<stage>.json``, that names its folder. With ``resume``, a run that has
+    stopped goes on after its last receipt; the tables must not have changed meanwhile. What the unfinished stage
+    had written is left alone, and its result goes to a folder beside that.
     """
-    docs, work_folder = read_table(spark, sf_dir, "documents"), work_folder or scratch_folder(spark, "corpus")
+    work = Folder(spark, work_folder or scratch_folder(spark, "corpus"))
+    if not resume and any(work.exists(name) for name, _ in STAGES):
+        raise FileExistsError(f"{work.path} holds an earlier run; resume it or take a new folder")
+    docs, tables = read_table(spark, sf_dir, "documents"), Folder(spark, str(sf_dir)).qualified()
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{work_folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{work_folder}/{name}")
+        if not (resume and work.exists(f"{name}.json")):
+            result, folder = stage(spark, docs, sf_dir), f"{name}-{uuid4().hex}" if work.exists(name) else name
+            result.write.parquet(f"{work.path}/{folder}")
+            work.create_json(f"{name}.json", {"tables": tables, "folder": folder, "schema": result.schema.jsonValue()})
+        receipt = work.read_json(f"{name}.json")
+        if receipt["tables"] != tables:
+            raise ValueError(f"{work.path} holds a run on other tables, {receipt['tables']}")
+        docs = spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(f"{work.path}/{receipt['folder']}")
     return docs
 
 
@@ -84,5 +99,6 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("work_folder", help="a new folder for the stages' results; the last is <work_folder>/tokens")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run has finished")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables, arguments.work_folder)
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.work_folder, arguments.resume)
