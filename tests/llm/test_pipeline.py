@@ -37,6 +37,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tables, libr
     assert all(row.ids == library.encode(CLEAN[row.doc_id]) and row.lossless for row in tokens)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch):
+    def run(first, second, folder=tables, **options):
+        stages = {"first": lambda _, docs, __: docs.where(first), "second": lambda _, docs, __: docs.where(second)}
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+        return corpus_pipeline.run(spark, folder, str(tmp_path / "work"), **options)
+
+    stop = "assert_true(doc_id < 0, 'stopped on purpose') IS NULL"
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run("doc_id < 3", stop)
+    with pytest.raises(FileExistsError):
+        run("true", "true")
+    assert bag(run(stop, "doc_id > 0", resume=True), "doc_id") == {(1,): 1, (2,): 1}
+    assert bag(run(stop, stop, resume=True), "doc_id") == {(1,): 1, (2,): 1}
+
+    documents(spark, ["other"]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="other tables"):
+        run("true", "true", str(tmp_path), resume=True)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_copes_with_odd_rows_other_columns_and_no_rows(spark, tables, name, stage):
     nulls = frame(spark, DOCUMENTS, [(None,) * 5, *[(None, CLEAN[50], None, None, None)] * 3])
