@@ -6,6 +6,7 @@ a model computes for each conversation just what it would compute for that conve
 
 Sorting conversations by the digests of their turns *is* depth-first order. Spark sorts them into ranges of
 equal size, which spreads even a system prompt that all of them share, and each task packs its range in one pass.
+A conversation whose first turn is no other's is a tree by itself, so it is packed where it was gathered.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sampletrail.llm import chat_template as template
-from sampletrail.llm.batches import arrow_schema, prepare, text_or_empty
+from sampletrail.llm.batches import arrow_schema, per_worker, prepare, text_or_empty
 from sampletrail.llm.piece_model import Kind, PieceModel
 from sampletrail.llm.tokenization import PieceCodec
 from sampletrail.operators.materialize import broadcast_if_small, materialize_as_files
@@ -55,33 +56,45 @@ def pack_prefix_trees(
     That bounds what a task holds, and spreads such a conversation over the cluster.
 
     A null text or role is empty. Rows are ordered by turn, null last, then by role and text, and repeated rows
-    are all kept. Rows without a conv_id form one conversation. Other columns are ignored.
+    are all kept. A conversation in which different rows tie for the first turn may get a tree to itself. Rows
+    without a conv_id form one conversation. Other columns are ignored.
     """
     prepare(turns.sparkSession)
+    turns = turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"),
+        "turn",
+        *(text_or_empty(name).alias(name) for name in ("role", "text")),
+    )
+    outlines = materialize_as_files(_outlines(turns, turns_per_part))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
     conversations = (
-        _in_parts(turns, turns_per_part)
-        .groupBy("conv_id", "part", "parts")
+        _in_parts(turns, outlines, turns_per_part)
+        .groupBy(_member(F.col("part")))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    in_tree_order = conversations.withColumn("path", path).orderBy("path", "conv_id", "part").drop("path")
+    sharing, path = _sharing(outlines), F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    alone = conversations.join(sharing, "member", "left_anti")
+    together = conversations.join(sharing, "member", "left_semi")
+    in_tree_order = together.withColumn("path", path).orderBy("path", "member").drop("path")
 
-    encoder, schema = _TurnEncoder(model), arrow_schema(TREES)
+    encoder, schema = per_worker(turns.sparkSession, _TurnEncoder(model)), arrow_schema(TREES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _Tree()
         for batch in batches:
             conversations = batch.to_pylist()
-            for conversation, turns in zip(conversations, encoder.encode(conversations), strict=True):
+            for conversation, turns in zip(conversations, encoder().encode(conversations), strict=True):
                 if tree.members and not tree.has_room(turns, max_tokens, max_conversations):
                     yield tree.row()
                     tree = _Tree()
-                tree.add({name: conversation[name] for name in ("conv_id", "part", "parts")}, turns)
+                tree.add(conversation["member"], turns)
         if tree.members:
             yield tree.row()
 
-    return in_tree_order.mapInArrow(lambda batches: _batched(pack(batches), schema, "input_ids"), TREES)
+    def packed(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _batched(pack(batches), schema, "input_ids"), TREES)
+
+    return packed(alone).unionByName(packed(in_tree_order))
 
 
 def unpack_prefix_trees(trees: DataFrame, model: PieceModel) -> DataFrame:
@@ -91,7 +104,7 @@ def unpack_prefix_trees(trees: DataFrame, model: PieceModel) -> DataFrame:
     the unescaped text under the loss mask. Position ids that do not count up along that path are an error.
     """
     prepare(trees.sparkSession)
-    encoder, schema = _TurnEncoder(model), arrow_schema(UNPACKED)
+    codec, schema = per_worker(trees.sparkSession, PieceCodec(model)), arrow_schema(UNPACKED)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for tree in (tree for batch in batches for tree in batch.to_struct_array()):
@@ -104,28 +117,41 @@ def unpack_prefix_trees(trees: DataFrame, model: PieceModel) -> DataFrame:
                 seen = np.concatenate([np.arange(span["start"], span["end"]) for span in (*last["ancestors"], last)])
                 if not np.array_equal(positions[seen], np.arange(len(seen))):
                     raise ValueError(f"the positions of conversation {member['conv_id']} do not count up")
-                formatted = encoder.spell(ids[seen])
+                formatted = codec().spell(ids[seen], with_controls=True)
                 runs = np.split(ids[seen], np.flatnonzero(np.diff(learned[seen], prepend=False)))
-                loss_text = "".join(template.unescape(encoder.spell(run)) for run in runs[1::2])
+                loss_text = "".join(template.unescape(codec().spell(run)) for run in runs[1::2])
                 yield member | {"formatted": formatted, "turns": template.parse(formatted), "loss_text": loss_text}
 
     columns = arrow_schema(TREES).names
     return trees.select(*columns).mapInArrow(lambda batches: _batched(unpack(batches), schema, "formatted"), UNPACKED)
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns with the ``part``, from 0, that each is in, and their conversation's number of ``parts``."""
-    columns = ["conv_id", "turn", "role", "text"]
-    turns = turns.select(F.col("conv_id").cast("long"), "turn", text_or_empty("role"), text_or_empty("text"))
-    keyed = turns.toDF(*columns).withColumn("key", F.struct("conv_id"))
-    counted = keyed.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
-    divided = broadcast_if_small(materialize_as_files(counted.where("parts > 1")))
+def _member(part: Column) -> Column:
+    """What names a part of a conversation. Its type is fixed, since a cast would cost the join a shuffle."""
+    return F.struct("key.conv_id", part, "parts").cast("struct<conv_id: long, part: long, parts: long>").alias("member")
+
+
+def _outlines(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each conversation's number of ``parts`` and the digest of its ``opening`` turn. No text is shuffled."""
+    first = F.min(F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text").alias("digest")))
+    parts = F.ceil(F.count("*") / turns_per_part)
+    return turns.groupBy("key").agg(parts.alias("parts"), first["digest"].alias("opening"))
 
-    whole = keyed.selectExpr(*columns, "key", "0L AS part", "1L AS parts")
+
+def _sharing(outlines: DataFrame) -> DataFrame:
+    """The first ``member`` of each conversation that opens like another."""
+    common = materialize_as_files(outlines.groupBy("opening").count().where("count > 1").select("opening"))
+    return outlines.join(broadcast_if_small(common), "opening", "left_semi").select(_member(F.lit(0)))
+
+
+def _in_parts(turns: DataFrame, outlines: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with the ``part``, from 0, that each is in, and their conversation's number of ``parts``."""
+    whole, divided = turns.selectExpr("*", "0L AS part", "1L AS parts"), outlines.where("parts > 1").drop("opening")
     if divided.isEmpty():
         return whole
-    numbered = number_in_order(keyed.join(divided, "key"), ["key"], ["turn IS NULL", *columns[1:]], ["turn"])
-    parts = numbered.selectExpr(*columns, "key", f"(place - 1) div {int(turns_per_part)} AS part", "parts")
+    divided = broadcast_if_small(materialize_as_files(divided))
+    numbered = number_in_order(turns.join(divided, "key"), ["key"], ["turn IS NULL", "turn", "role", "text"], ["turn"])
+    parts = numbered.selectExpr(*turns.columns, f"(place - 1) div {int(turns_per_part)} AS part", "parts")
     return whole.join(divided, "key", "left_anti").unionByName(parts)
 
 
@@ -159,11 +185,6 @@ class _TurnEncoder:
         for turns in said:
             yield [tokenised(turn, "" if place else template.BEGIN) for place, turn in enumerate(turns)]
 
-    def spell(self, ids: np.ndarray) -> str:
-        first, *others = np.split(ids, np.flatnonzero(np.isin(ids, list(self._control_ids.values()))))
-        pieces = self._codec.model.pieces
-        return self._codec.spell(first) + "".join(pieces[run[0]] + self._codec.spell(run) for run in others)
-
 
 class _Tree:
     """A tree that grows in depth-first order: a new conversation branches off the path of the last one."""

@@ -104,9 +104,10 @@ class PieceCodec:
             return text.removeprefix(" ")
         return text
 
-    def spell(self, ids: np.ndarray) -> str:
-        """The pieces of valid ids, one after the other."""
-        return b"".join(self._spellings[ids].tolist()).decode(errors=self._replace_each_byte)
+    def spell(self, ids: np.ndarray, with_controls: bool = False) -> str:
+        """The pieces of valid ids, one after the other. Control pieces are left out unless they are asked for."""
+        spellings = self._spellings_with_controls if with_controls else self._spellings
+        return b"".join(spellings[ids].tolist()).decode(errors=self._replace_each_byte)
 
     def _packed_ids(self, stretch: str) -> bytes:
         ids, piece_ids = array("i"), self._piece_ids
@@ -153,8 +154,13 @@ class PieceCodec:
 
     @cached_property
     def _spellings(self) -> np.ndarray:
-        spellings = np.array([piece.encode() for piece in self.model.pieces], object)
+        spellings = self._spellings_with_controls.copy()
         spellings[self._kinds == Kind.CONTROL] = b""
+        return spellings
+
+    @cached_property
+    def _spellings_with_controls(self) -> np.ndarray:
+        spellings = np.array([piece.encode() for piece in self.model.pieces], object)
         spellings[self._kinds == Kind.UNKNOWN] = self.model.unknown_text.encode()
         for byte, number in enumerate(self._byte_ids):
             spellings[number] = bytes([byte])

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sampletrail.llm import chat_template as template
 from sampletrail.llm.chat_tree import pack_prefix_trees, unpack_prefix_trees
 from tests.llm.corpus import ODD_TEXTS, by_id
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
 TRICKY = st.lists(st.sampled_from([*template.CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "a", "\n"])).map("".join)
@@ -68,6 +69,19 @@ def test_shared_turns_are_emitted_once_depth_first(spark, model):
         path.append(number)
 
 
+def test_without_broadcasts_the_trees_are_the_same_and_turns_are_gathered_once(spark, model, request):
+    def sizes():
+        trees = pack_prefix_trees(table(spark, BRANCHING), model)
+        return trees.select(F.size("nodes"), F.size("conversations"), F.xxhash64("input_ids"))
+
+    expected = sorted(sizes().collect())
+    request.getfixturevalue("nothing_broadcast")
+    shuffled = sizes()
+    assert sorted(shuffled.collect()) == expected
+    below_shuffles = re.findall(r"- Exchange hashpartitioning.*\n(.*)", final_plan(shuffled))
+    assert ["partial_collect_list" in node for node in below_shuffles if "collect_list" in node] == [True]
+
+
 def test_a_conversation_sees_in_a_tree_what_it_would_see_alone(spark, model):
     def views(max_conversations):
         seen = {}
