@@ -12,12 +12,13 @@ from typing import Literal, NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sampletrail.llm.batches import spare_name, text_or_empty
 from sampletrail.operators.materialize import broadcast_if_small, materialize, materialize_as_files
 from sampletrail.session import tune
+from sampletrail.sources.files import Folder
 
 MAX_EXAMPLES = 200_000
 
@@ -43,6 +44,22 @@ class UrlModel:
     suffixes: DataFrame
     block_rate: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that holds none yet. Until then its suffixes lie in the scratch space."""
+        target = Folder(spark, folder)
+        self.suffixes.write.parquet(f"{target.path}/suffixes")
+        if self.trees is not None:
+            self.trees.save(f"{target.path}/trees")
+        target.create_json("model.json", {"has_trees": self.trees is not None, "block_rate": self.block_rate})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        """Read a stored model."""
+        source = Folder(spark, folder)
+        stored = source.read_json("model.json")
+        trees = GBTClassificationModel.load(f"{source.path}/trees") if stored["has_trees"] else None
+        return cls(trees, broadcast_if_small(tune(spark).read.parquet(f"{source.path}/suffixes")), stored["block_rate"])
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""

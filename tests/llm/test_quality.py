@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sampletrail.llm.documents import read_table
-from sampletrail.llm.quality import STATISTICS, discriminant, fit_quality_model, score_quality, with_statistics
+from sampletrail.llm.quality import (
+    STATISTICS,
+    QualityModel,
+    discriminant,
+    fit_quality_model,
+    score_quality,
+    with_statistics,
+)
 from sampletrail.llm.queries import is_held_out, quality_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, junk, prose
 from tests.support import frame, given_tables
@@ -57,6 +64,21 @@ def test_unseen_junk_is_told_from_prose(spark, model):
     assert [score >= 0.7 for score in scores(labelled(spark, seeds)[0], model)] == [seed % 5 > 0 for seed in seeds]
 
 
+def test_a_stored_model_scores_the_same_and_is_never_replaced(spark, model, tmp_path):
+    rows = labelled(spark, range(1000, 1020))[0]
+    for name, fitted in {"both": model, "good": QualityModel(None, model.good)}.items():
+        fitted.save(spark, str(tmp_path / name))
+        assert scores(rows, QualityModel.load(spark, str(tmp_path / name))) == scores(rows, fitted)
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path / "good"))
+
+
+def test_a_model_of_other_statistics_is_refused(spark, tmp_path):
+    (tmp_path / "model.json").write_text('{"statistics": ["words"], "classes": [null, null]}')
+    with pytest.raises(ValueError, match="other statistics"):
+        QualityModel.load(spark, str(tmp_path))
+
+
 def test_odd_labels_and_a_shuffled_join_give_the_same_model(spark, nothing_broadcast, model):
     rows, labels = labelled(spark, range(200))
     odd = frame(spark, LABELS, [(None, 1), (0, None), (1, 7), (999, 0)])

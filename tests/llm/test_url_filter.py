@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from sampletrail.llm.queries import URL_RULES, url_verdicts
 from sampletrail.llm.sql import LONGEST_URL_RULES
-from sampletrail.llm.url_filter import UrlRule, apply_rules, fit_url_model, judge_urls, lexical_features, score_urls
+from sampletrail.llm.url_filter import (
+    UrlModel,
+    UrlRule,
+    apply_rules,
+    fit_url_model,
+    judge_urls,
+    lexical_features,
+    score_urls,
+)
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, assert_agrees_with_sql
 from tests.support import bag, final_plan, frame, given_tables
 
@@ -94,6 +102,13 @@ def test_the_model_does_not_depend_on_order_or_plan(spark, nothing_broadcast, mo
     assert bag(score_urls(rows, again)) == bag(score_urls(rows, model))
 
 
+def test_a_stored_model_scores_the_same(spark, model, tmp_path):
+    rows = frame(spark, LABELLED, examples(1, 100))
+    for name, fitted in {"trees": model, "rate": UrlModel(None, model.suffixes.limit(0), 0.25)}.items():
+        fitted.save(spark, str(tmp_path / name))
+        assert bag(score_urls(rows, UrlModel.load(spark, str(tmp_path / name)))) == bag(score_urls(rows, fitted))
+
+
 def test_odd_urls_repeated_rows_and_clashing_columns(spark, model):
     urls = [*ODD_TEXTS, *(f"http://{text}/?{text}" for text in ODD_TEXTS[:-1]), "://", "://", "://..."]
     clashing = {name: F.lit(name) for name in ("host", "verdict", "suffix", "features", "_features", "prediction")}
