@@ -72,23 +72,6 @@ class QualityModel:
         log_odds = self.good.log_density(statistics) - self.bad.log_density(statistics)
         return np.exp(-np.logaddexp(0, -log_odds))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a folder that holds none yet, so that later corpora are judged alike."""
-        classes = [fitted and [np.asarray(value).tolist() for value in fitted] for fitted in (self.bad, self.good)]
-        Folder(spark, folder).create_json("model.json", {"statistics": STATISTICS, "classes": classes})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
-        """Read a stored model. One that was fitted on other statistics is refused."""
-        stored = Folder(spark, folder).read_json("model.json")
-        if tuple(stored["statistics"]) != STATISTICS:
-            raise ValueError(f"the model in {folder} was fitted on other statistics")
-
-        def gaussian(mean: list, whitener: list, log_prior: float) -> Gaussian:
-            return Gaussian(np.array(mean), np.array(whitener), log_prior)
-
-        return cls(*(values and gaussian(*values) for values in stored["classes"]))
-
 
 def with_statistics(rows: DataFrame, text: str = "text") -> DataFrame:
     """Add ``statistics``, the transformed ``STATISTICS`` of each whole text. They are all 0 for null or empty."""
@@ -129,6 +112,24 @@ def score_quality(rows: DataFrame, model: QualityModel, text: str = "text") -> D
     return with_computed(rows, score, [text_or_empty(text)], "quality_score double")
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Store a model in a folder that holds none yet, so that later corpora are judged alike."""
+    classes = [fitted and [np.asarray(value).tolist() for value in fitted] for fitted in (model.bad, model.good)]
+    Folder(spark, folder).create_json("model.json", {"statistics": STATISTICS, "classes": classes})
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Read a stored model. One that was fitted on other statistics is refused."""
+    stored = Folder(spark, folder).read_json("model.json")
+    if tuple(stored["statistics"]) != STATISTICS:
+        raise ValueError(f"the model in {folder} was fitted on other statistics")
+
+    def gaussian(mean: list, whitener: list, log_prior: float) -> Gaussian:
+        return Gaussian(np.array(mean), np.array(whitener), log_prior)
+
+    return QualityModel(*(values and gaussian(*values) for values in stored["classes"]))
+
+
 def discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
     """The model for the bad and the good class's sums of ``outer([1, x], [1, x])``."""
 

@@ -44,22 +44,6 @@ class UrlModel:
     suffixes: DataFrame
     block_rate: float
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a folder that holds none yet. Until then its suffixes lie in the scratch space."""
-        target = Folder(spark, folder)
-        self.suffixes.write.parquet(f"{target.path}/suffixes")
-        if self.trees is not None:
-            self.trees.save(f"{target.path}/trees")
-        target.create_json("model.json", {"has_trees": self.trees is not None, "block_rate": self.block_rate})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
-        """Read a stored model."""
-        source = Folder(spark, folder)
-        stored = source.read_json("model.json")
-        trees = GBTClassificationModel.load(f"{source.path}/trees") if stored["has_trees"] else None
-        return cls(trees, broadcast_if_small(tune(spark).read.parquet(f"{source.path}/suffixes")), stored["block_rate"])
-
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
@@ -184,6 +168,23 @@ def judge_urls(rows: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thres
     return apply_rules(score_urls(rows, model), rules).withColumn("verdict", F.coalesce("verdict", by_model))
 
 
+def save_url_model(spark: SparkSession, model: UrlModel, folder: str) -> None:
+    """Store a model in a folder that holds none yet. Until then its suffixes lie in the scratch space."""
+    target = Folder(spark, folder)
+    model.suffixes.write.parquet(f"{target.path}/suffixes")
+    if model.trees is not None:
+        model.trees.save(f"{target.path}/trees")
+    target.create_json("model.json", {"has_trees": model.trees is not None, "block_rate": model.block_rate})
+
+
+def load_url_model(spark: SparkSession, folder: str) -> UrlModel:
+    """Read a stored model."""
+    source = Folder(tune(spark), folder)
+    stored = source.read_json("model.json")
+    trees = GBTClassificationModel.load(f"{source.path}/trees") if stored["has_trees"] else None
+    return UrlModel(trees, broadcast_if_small(spark.read.parquet(f"{source.path}/suffixes")), stored["block_rate"])
+
+
 def _suffix(url: Column) -> Column:
     return F.substring_index(host_of(url), ".", -1)
 

@@ -11,6 +11,8 @@ from sampletrail.llm.quality import (
     QualityModel,
     discriminant,
     fit_quality_model,
+    load_quality_model,
+    save_quality_model,
     score_quality,
     with_statistics,
 )
@@ -67,16 +69,16 @@ def test_unseen_junk_is_told_from_prose(spark, model):
 def test_a_stored_model_scores_the_same_and_is_never_replaced(spark, model, tmp_path):
     rows = labelled(spark, range(1000, 1020))[0]
     for name, fitted in {"both": model, "good": QualityModel(None, model.good)}.items():
-        fitted.save(spark, str(tmp_path / name))
-        assert scores(rows, QualityModel.load(spark, str(tmp_path / name))) == scores(rows, fitted)
+        save_quality_model(spark, fitted, str(tmp_path / name))
+        assert scores(rows, load_quality_model(spark, str(tmp_path / name))) == scores(rows, fitted)
     with pytest.raises(FileExistsError):
-        model.save(spark, str(tmp_path / "good"))
+        save_quality_model(spark, model, str(tmp_path / "good"))
 
 
 def test_a_model_of_other_statistics_is_refused(spark, tmp_path):
     (tmp_path / "model.json").write_text('{"statistics": ["words"], "classes": [null, null]}')
     with pytest.raises(ValueError, match="other statistics"):
-        QualityModel.load(spark, str(tmp_path))
+        load_quality_model(spark, str(tmp_path))
 
 
 def test_odd_labels_and_a_shuffled_join_give_the_same_model(spark, nothing_broadcast, model):

@@ -16,6 +16,8 @@ from sampletrail.llm.url_filter import (
     fit_url_model,
     judge_urls,
     lexical_features,
+    load_url_model,
+    save_url_model,
     score_urls,
 )
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, assert_agrees_with_sql
@@ -105,8 +107,8 @@ def test_the_model_does_not_depend_on_order_or_plan(spark, nothing_broadcast, mo
 def test_a_stored_model_scores_the_same(spark, model, tmp_path):
     rows = frame(spark, LABELLED, examples(1, 100))
     for name, fitted in {"trees": model, "rate": UrlModel(None, model.suffixes.limit(0), 0.25)}.items():
-        fitted.save(spark, str(tmp_path / name))
-        assert bag(score_urls(rows, UrlModel.load(spark, str(tmp_path / name)))) == bag(score_urls(rows, fitted))
+        save_url_model(spark, fitted, str(tmp_path / name))
+        assert bag(score_urls(rows, load_url_model(spark, str(tmp_path / name)))) == bag(score_urls(rows, fitted))
 
 
 def test_odd_urls_repeated_rows_and_clashing_columns(spark, model):
