@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sampletrail.functions.aggregates import summarize
 from sampletrail.functions.periods import DayRange
-from sampletrail.operators.compare import count_copies
+from sampletrail.operators.compare import differing_groups
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.sources.table import Part, Table, Version, day_slots
 
@@ -106,8 +106,7 @@ def replace_if_changed(table: Table, rows: DataFrame) -> None:
     base = table.require()
     schema = grow_schema(base.schema, rows.schema)
     written = table.write(rows)
-    copies = count_copies(table.scan(base.parts, schema), table.scan(written, schema), schema.names)
-    if not copies.where("left_copies <> right_copies").isEmpty():
+    if not differing_groups(table.scan(base.parts, schema), table.scan(written, schema), []).isEmpty():
         table.commit(base, schema, written)
 
 

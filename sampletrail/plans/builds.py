@@ -74,7 +74,7 @@ def _store_aggregate_mart(table: Table, models: Models, scope: Scope) -> None:
     if months and table.exists() and not scope.full_refresh:
         incremental.replace_partitions(table, marts.aggregate_mart(models.wide_mart_in(*months)))
     else:
-        table.replace(marts.aggregate_mart(models.wide_mart))
+        table.replace(marts.aggregate_mart(models.whole_wide_mart, models.buckets))
 
 
 def _store_video_mart(table: Table, models: Models, _: Scope) -> None:

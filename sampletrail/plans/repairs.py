@@ -8,13 +8,17 @@ from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sampletrail.functions.aggregates import summarize, totals
-from sampletrail.functions.periods import DayRange, month_label
+from sampletrail.functions.digests import DIGEST, with_digest
+from sampletrail.functions.periods import month_label
 from sampletrail.models import marts
+from sampletrail.models.attribution import AIRING_KEY
 from sampletrail.operators import incremental
-from sampletrail.operators.compare import count_copies
-from sampletrail.operators.materialize import materialize
+from sampletrail.operators.as_of import AsOfIndex
+from sampletrail.operators.compare import count_copies_by_digest, differing_groups
+from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.operators.unions import union_labelled
 from sampletrail.plans.catalog import republish
 from sampletrail.plans.graph import StoredModels
@@ -25,6 +29,9 @@ from sampletrail.schemas import SHIPMENTS, SNAPSHOT_DAY
 from sampletrail.sources.systems import Source
 from sampletrail.sources.table import Table, Version
 
+# Airings that share a hash are attributed anew together, which does no harm to one that was up to date.
+_AIRING = f"xxhash64({', '.join(AIRING_KEY)}) AS _airing"
+
 
 def repair_attribution(warehouse: Warehouse, source: Source) -> DataFrame:
     """Land the source's shipment log and repair the four marts. Snapshots, name map and lookups stay.
@@ -49,26 +56,37 @@ def repair_attribution(warehouse: Warehouse, source: Source) -> DataFrame:
 
 
 def _repair_wide_mart(table: Table, models: StoredModels) -> None:
-    """Outdated rows are found from the columns of attribution alone, and only their folders are rewritten."""
-    version, attribution = table.current(), f"struct({', '.join(marts.ATTRIBUTION_COLUMNS)})"
-    stored = table.read().selectExpr(*marts.ATTRIBUTION_INPUT, f"{attribution} AS stored")
-    outdated = marts.wide_mart(stored, models.timeline).selectExpr(SNAPSHOT_DAY, f"stored <> {attribution} AS differs")
-    days = summarize(outdated, [SNAPSHOT_DAY], differs="any(differs)").where("differs")
-    if parts := incremental.touched_parts(table, version.parts, days):
-        tagged = table.scan(parts, version.schema).drop(*marts.ATTRIBUTION_COLUMNS)
-        incremental.replace_parts(table, parts, marts.wide_mart(tagged, models.timeline))
+    """Only folders with an outdated airing are rewritten, and only its rows are joined with the timeline again."""
+    version, outdated = table.current(), materialize(_outdated_airings(table.read(), models.timeline))
+    if parts := incremental.touched_parts(table, version.parts, outdated):
+        airings = broadcast_if_small(materialize(outdated.select("_airing").distinct()))
+        stored = table.scan(parts, version.schema).selectExpr("*", _AIRING)
+        tagged = stored.join(airings, "_airing", "left_semi").drop(*marts.ATTRIBUTION_COLUMNS)
+        rows = stored.join(airings, "_airing", "left_anti").unionByName(marts.wide_mart(tagged, models.timeline))
+        incremental.replace_parts(table, parts, rows.drop("_airing"))
+
+
+def _outdated_airings(stored: DataFrame, timeline: AsOfIndex) -> DataFrame:
+    """Each airing whose stored attribution is not the timeline's, with one of its days from each file that has it."""
+    inputs = [name for name in marts.ATTRIBUTION_INPUT if name != SNAPSHOT_DAY]
+    credited = [name for name in marts.ATTRIBUTION_COLUMNS if name != "range_date"]
+    variants = summarize(
+        with_digest(stored, credited).selectExpr("*", "xxhash64(input_file_name()) AS _file"),
+        ["_file", *inputs, *DIGEST],
+        **{SNAPSHOT_DAY: f"min({SNAPSHOT_DAY})"},
+        _misaged=f"any(range_date IS DISTINCT FROM {marts.age_bucket()})",
+    ).withColumnsRenamed({half: f"_stored{half}" for half in DIGEST})
+    differs = " OR ".join(["_misaged", *(f"{half} <> _stored{half}" for half in DIGEST)])
+    return with_digest(marts.wide_mart(variants, timeline), credited).where(differs).selectExpr(_AIRING, SNAPSHOT_DAY)
 
 
 def _repair_aggregate_mart(table: Table, models: StoredModels) -> None:
-    """Stored cells are subtracted from the wide mart's rows in one aggregation; months with a remainder are redone."""
-    wanted = marts.reporting_rows(models.wide_mart)
-    signed = wanted.selectExpr("*", "1 AS sign").unionByName(table.read().selectExpr(*wanted.columns, "-1 AS sign"))
-    remainder = " OR ".join(["min(sign) = max(sign)", *(f"sum(sign * {name}) <> 0" for name in marts.MEASURES)])
-    cells = summarize(signed, ["thang", "tuan", *marts.AGGREGATE_DIMENSIONS], differs=f"({remainder})")
-    months = materialize(cells.where("differs").select("thang").distinct())
-    if days := [label and DayRange.month(label) for (label,) in months.collect()]:
+    """The stored cells are held against the wide mart's sums month by month; months that differ are redone."""
+    wanted = marts.aggregate_mart(models.wide_mart, models.buckets)
+    months = materialize(differing_groups(wanted, table.read(), ["thang"]))
+    if labels := [label or "" for (label,) in months.collect()]:
         parts = incremental.touched_parts(table, table.current().parts, months)
-        incremental.replace_parts(table, parts, marts.aggregate_mart(models.wide_mart_in(*days)))
+        incremental.replace_parts(table, parts, wanted.where(F.coalesce("thang", F.lit("")).isin(labels)))
 
 
 def _repair_video_mart(table: Table, models: StoredModels) -> None:
@@ -89,20 +107,29 @@ _REPAIRS: dict[str, tuple[Callable[[Table, StoredModels], None], str]] = {
 
 
 def _monthly_changes(table: Table, before: Version, month: str) -> DataFrame:
-    """Only the folders that were replaced are compared row by row; the others are counted."""
+    """Only replaced folders are compared, by video and then, where those differ, row by row. The rest is counted."""
     after = table.current()
     kept = set(before.parts) & set(after.parts)
-    old, new = (table.scan([p for p in version.parts if p not in kept], after.schema) for version in (before, after))
-    unchanged = table.scan(list(kept), after.schema).selectExpr("*", "1L AS left_copies", "1L AS right_copies")
+    group = f"hash({'video_id' if 'video_id' in after.schema.names else 'koc_kol'}) AS _group"
+    old, new = (
+        table.scan([part for part in version.parts if part not in kept], after.schema).selectExpr("*", group)
+        for version in (before, after)
+    )
+    changed = broadcast_if_small(materialize(differing_groups(old, new, ["_group"])))
+    unchanged = table.scan(list(kept), after.schema).unionByName(new.join(changed, "_group", "anti").drop("_group"))
+    old, new = (rows.join(changed, "_group", "semi") for rows in (old, new))
+
+    shown = {"_month": month, "_staffed": "pic_user_id IS NOT NULL", "_in_campaign": "campaign_id IS NOT NULL"}
+    paired = [*(f"{value} AS {name}" for name, value in shown.items()), "1L AS left_copies", "1L AS right_copies"]
     return summarize(
-        count_copies(old, new, after.schema.names).unionByName(unchanged).selectExpr("*", f"{month} AS _month"),
+        count_copies_by_digest(old, new, after.schema.names, **shown).unionByName(unchanged.selectExpr(*paired)),
         ["_month"],
         **totals(
             rows_before="left_copies",
             rows_after="right_copies",
             rows_removed="greatest(left_copies - right_copies, 0)",
             rows_added="greatest(right_copies - left_copies, 0)",
-            with_staff="if(pic_user_id IS NULL, 0, right_copies)",
-            with_campaign="if(campaign_id IS NULL, 0, right_copies)",
+            with_staff="if(_staffed, right_copies, 0)",
+            with_campaign="if(_in_campaign, right_copies, 0)",
         ),
     ).withColumnRenamed("_month", "thang")

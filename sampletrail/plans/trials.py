@@ -49,17 +49,19 @@ def running_warehouse(
     """A warehouse whose raw layer, name map, wide mart and further tables hold the first export, and the exports."""
     warehouse, exports = scratch_warehouse(spark, export_dir)
 
-    def build_wide_mart() -> None:
-        names = build(warehouse, "creator_name_map", Models(exports)).read()
-        build(warehouse, "mart_data", Models(exports, name_map=names))
+    def build_wide_mart() -> Models:
+        models = Models(exports, name_map=build(warehouse, "creator_name_map", Models(exports)).read())
+        build(warehouse, "mart_data", models)
+        return models
 
-    side_by_side(
+    derived, *_ = side_by_side(
         spark,
         build_wide_mart,
         partial(loads.load_raw, warehouse, exports),
         partial(loads.load_lookups, warehouse, exports),
     )
     stored = StoredModels(warehouse)
+    stored.intervals, stored.timeline = derived.intervals, derived.timeline
     for name in above_wide_mart:
         build(warehouse, name, stored)
     return warehouse, exports

@@ -76,3 +76,17 @@ def test_rows_are_not_sorted_on_their_way_into_folders(spark, tmp_path):
     (plan,) = spark.sql("EXPLAIN INSERT INTO unsorted SELECT id, id % 20 FROM range(100)").first()
     spark.sql("DROP TABLE unsorted")
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_a_repair_attributes_only_outdated_rows_anew(spark, tmp_path, monkeypatch):
+    others = [snapshot(creator_id="2", creator_name="mai", video_id="v2", vv=str(views)) for views in range(9)]
+    outdated = [snapshot(), snapshot(date_file_excel="2025-05-01"), snapshot(video_id=None, date_file_excel=None)]
+    logs = {"send_sample": [shipment(user_id="7")], "send_sample_refresh": [shipment(user_id="9")]}
+    exports = write_exports(tmp_path, performance_list=others + outdated, product_rules=RULES, **logs)
+    attributed, wide_mart = [], marts.wide_mart
+    monkeypatch.setattr(marts, "wide_mart", lambda rows, timeline: attributed.append(rows) or wide_mart(rows, timeline))
+
+    result = trials.attribution_repair(spark, exports)
+    assert attributed[-1].count() == len(outdated)
+    assert "video_id" not in shuffle_keys(result)
+    assert_matches_sql(result, exports, plan_sql.ATTRIBUTION_REPAIR)
