@@ -90,3 +90,12 @@ def test_a_repair_attributes_only_outdated_rows_anew(spark, tmp_path, monkeypatc
     assert attributed[-1].count() == len(outdated)
     assert "video_id" not in shuffle_keys(result)
     assert_matches_sql(result, exports, plan_sql.ATTRIBUTION_REPAIR)
+
+
+def test_drift_shuffles_digests_that_tell_where_a_null_stands(spark):
+    schema, seen = "date_file_excel date, video_revenue bigint, pic string, vi_tri string", day("2025-03-12")
+    stored = frame(spark, schema, [(seen, 5, "x", None), (seen, 1, "ab", "c"), (None, 2, "", ""), (None, 2, "", "")])
+    refreshed = frame(spark, schema, [(seen, 5, None, "x"), (seen, 1, "a", "bc"), (None, 2, "", "")])
+    drift = mart_audits.drift_by_day(stored, refreshed)
+    assert bag(drift) == {(seen, 2, 2, 2, 6, 0): 1, (None, 2, 1, 0, 2, 2): 1}
+    assert shuffle_keys(drift).isdisjoint({"pic", "vi_tri"})
