@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sampletrail.functions.aggregates import summarize
+from sampletrail.functions.digests import DIGEST, with_digest
 from sampletrail.functions.periods import DayRange
+from sampletrail.operators.buckets import bucket_count, bucketed
 from sampletrail.operators.compare import differing_groups
-from sampletrail.operators.materialize import broadcast_if_small, materialize
+from sampletrail.operators.materialize import broadcast_if_small, is_small, materialize
 from sampletrail.sources.table import Part, Table, Version, day_slots
 
 log = logging.getLogger(__name__)
@@ -39,7 +42,14 @@ def grow_schema(stored: StructType, batch: StructType, allow_missing: bool = Fal
 
 def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in the batch. A key with a null matches nothing."""
-    replaced = broadcast_if_small(materialize(batch.select(*keys).distinct()))
+    replaced = materialize(batch.select(*keys).where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).distinct())
+    if is_small(replaced):
+        replaced = F.broadcast(replaced)
+    elif buckets := bucket_count(rows):
+        alike = replaced.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        digests = with_digest(alike, keys).select(*DIGEST).hint("shuffle_hash")
+        placed = bucketed(with_digest(rows, keys), DIGEST, buckets)
+        return placed.join(digests, list(DIGEST), "left_anti").select(*rows.columns)
     return rows.join(replaced, list(keys), "left_anti").select(*rows.columns)
 
 

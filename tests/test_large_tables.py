@@ -99,3 +99,11 @@ def test_drift_shuffles_digests_that_tell_where_a_null_stands(spark):
     drift = mart_audits.drift_by_day(stored, refreshed)
     assert bag(drift) == {(seen, 2, 2, 2, 6, 0): 1, (None, 2, 1, 0, 2, 2): 1}
     assert shuffle_keys(drift).isdisjoint({"pic", "vi_tri"})
+
+
+@pytest.mark.usefixtures("large")
+def test_many_keys_are_removed_without_shuffling_the_stored_rows(spark):
+    rows = spark.range(300).selectExpr("nullif(id % 150, 0) AS key", "id")
+    kept = incremental.without_keys(rows, spark.range(149).selectExpr("int(nullif(id, 0)) AS key"), ["key"])
+    assert bag(kept) == {(None, 0): 1, (None, 150): 1, (149, 149): 1, (149, 299): 1}
+    assert final_plan(kept).count("Exchange hashpartitioning") == 1
