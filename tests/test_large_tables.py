@@ -107,3 +107,8 @@ def test_many_keys_are_removed_without_shuffling_the_stored_rows(spark):
     kept = incremental.without_keys(rows, spark.range(149).selectExpr("int(nullif(id, 0)) AS key"), ["key"])
     assert bag(kept) == {(None, 0): 1, (None, 150): 1, (149, 149): 1, (149, 299): 1}
     assert final_plan(kept).count("Exchange hashpartitioning") == 1
+
+
+def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets):
+    assert_matches_sql(trials.publish_marts(spark, odd_exports, "large"), odd_exports, plan_sql.PUBLISH_MARTS)
+    assert from_buckets == {"mart_data", "mart_data_agg"}
