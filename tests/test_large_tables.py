@@ -112,3 +112,8 @@ def test_many_keys_are_removed_without_shuffling_the_stored_rows(spark):
 def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets):
     assert_matches_sql(trials.publish_marts(spark, odd_exports, "large"), odd_exports, plan_sql.PUBLISH_MARTS)
     assert from_buckets == {"mart_data", "mart_data_agg"}
+
+
+def test_a_large_warehouse_runs_a_day_like_a_small_one(spark, odd_exports, from_buckets):
+    assert_matches_sql(trials.daily_run(spark, odd_exports), odd_exports, plan_sql.DAILY_RUN)
+    assert from_buckets == {"mart_data", "mart_data_agg"}
