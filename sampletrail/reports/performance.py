@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sampletrail.functions.aggregates import ratio, summarize, totals
 from sampletrail.functions.periods import each_period, month_label, quarter_label
 from sampletrail.models.marts import HEADLINE_MEASURES, MEASURES
+from sampletrail.operators.materialize import materialize_as_files
 from sampletrail.plans.graph import open_models
 
 _VIDEOS = "count(DISTINCT video_id)"
@@ -14,20 +15,28 @@ _CREATORS = "count(DISTINCT creator_id)"
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's figures per week, month, quarter and all time, counting a video once at every level."""
-    weekly = summarize(
-        open_models(spark, data_dir).reporting_rows,
-        ["thang", "tuan", "brand", "creator_id", "video_id"],
-        **totals(*MEASURES),
-    )
+    """Each brand's figures per week, month, quarter and all time, counting a video once at every level.
+
+    Sums, videos and creators are rolled up apart. An id's weeks are brought together before they fan out into
+    periods, so a task holds each of its ids once per period, and without any sums.
+    """
+    week, keys = ["thang", "tuan", "brand"], ["grain", "period", "brand"]
+    rows = open_models(spark, data_dir).reporting_rows
+    weekly = materialize_as_files(summarize(rows, [*week, "creator_id", "video_id"], **totals(*MEASURES)))
     periods = each_period(week="tuan", month="thang", quarter=quarter_label("thang"), all="'all'")
-    return summarize(
-        weekly.selectExpr("*", periods).where("period IS NOT NULL"),
-        ["grain", "period", "brand"],
-        videos=_VIDEOS,
-        creators=_CREATORS,
-        **totals(*MEASURES),
+
+    def rolled_up(weeks: DataFrame, **figures: str) -> DataFrame:
+        return summarize(weeks.selectExpr("*", periods).where("period IS NOT NULL"), keys, **figures)
+
+    def weeks_of(name: str) -> DataFrame:
+        return weekly.select(*week, name).distinct().repartition(name)
+
+    figures = (
+        rolled_up(summarize(weekly, week, **totals(*MEASURES)), **totals(*MEASURES))
+        .unionByName(rolled_up(weeks_of("video_id"), videos=_VIDEOS), allowMissingColumns=True)
+        .unionByName(rolled_up(weeks_of("creator_id"), creators=_CREATORS), allowMissingColumns=True)
     )
+    return summarize(figures, keys, **totals("videos", "creators", *MEASURES))
 
 
 def staff_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,10 @@ def test_many_keys_are_removed_without_shuffling_the_stored_rows(spark):
     assert final_plan(kept).count("Exchange hashpartitioning") == 1
 
 
+def test_periods_are_rolled_up_without_a_copy_of_each_row_per_distinct_count(spark, odd_exports):
+    assert "Expand" not in final_plan(performance.period_rollup(spark, odd_exports))
+
+
 def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets):
     assert_matches_sql(trials.publish_marts(spark, odd_exports, "large"), odd_exports, plan_sql.PUBLISH_MARTS)
     assert from_buckets == {"mart_data", "mart_data_agg"}
