@@ -113,6 +113,10 @@ def test_periods_are_rolled_up_without_a_copy_of_each_row_per_distinct_count(spa
     assert "Expand" not in final_plan(performance.period_rollup(spark, odd_exports))
 
 
+def test_a_daily_load_stores_compact_files(spark, odd_exports, monkeypatch):
+    assert stored_codecs(spark, monkeypatch, trials.load_raw_days, odd_exports) == {"ZSTD"}
+
+
 def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets):
     assert_matches_sql(trials.publish_marts(spark, odd_exports, "large"), odd_exports, plan_sql.PUBLISH_MARTS)
     assert from_buckets == {"mart_data", "mart_data_agg"}
