@@ -117,6 +117,11 @@ def test_a_daily_load_stores_compact_files(spark, odd_exports, monkeypatch):
     assert stored_codecs(spark, monkeypatch, trials.load_raw_days, odd_exports) == {"ZSTD"}
 
 
+def test_a_large_wide_mart_is_built_in_buckets(spark, odd_exports, from_buckets):
+    assert_matches_sql(trials.mart_data(spark, odd_exports), odd_exports, model_sql.MART_DATA)
+    assert from_buckets == {"mart_data"}
+
+
 def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets):
     assert_matches_sql(trials.publish_marts(spark, odd_exports, "large"), odd_exports, plan_sql.PUBLISH_MARTS)
     assert from_buckets == {"mart_data", "mart_data_agg"}
