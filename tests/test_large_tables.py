@@ -122,6 +122,11 @@ def test_a_large_wide_mart_is_built_in_buckets(spark, odd_exports, from_buckets)
     assert from_buckets == {"mart_data"}
 
 
+def test_a_large_wide_mart_is_updated_like_a_small_one(spark, odd_exports, from_buckets):
+    assert_matches_sql(trials.mart_data_incremental(spark, odd_exports), odd_exports, plan_sql.MART_DATA_INCREMENTAL)
+    assert from_buckets == {"mart_data"}
+
+
 def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets):
     assert_matches_sql(trials.publish_marts(spark, odd_exports, "large"), odd_exports, plan_sql.PUBLISH_MARTS)
     assert from_buckets == {"mart_data", "mart_data_agg"}
