@@ -135,3 +135,8 @@ def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, fro
 def test_a_large_warehouse_runs_a_day_like_a_small_one(spark, odd_exports, from_buckets):
     assert_matches_sql(trials.daily_run(spark, odd_exports), odd_exports, plan_sql.DAILY_RUN)
     assert from_buckets == {"mart_data", "mart_data_agg"}
+
+
+def test_a_large_warehouse_is_rebuilt_like_a_small_one(spark, odd_exports, from_buckets):
+    assert_matches_sql(trials.full_rebuild(spark, odd_exports), odd_exports, plan_sql.FULL_REBUILD)
+    assert from_buckets == {"mart_data", "mart_data_agg"}
