@@ -144,3 +144,7 @@ def test_a_large_warehouse_is_rebuilt_like_a_small_one(spark, odd_exports, from_
 
 def test_a_chunked_load_stores_compact_files(spark, odd_exports, monkeypatch):
     assert stored_codecs(spark, monkeypatch, trials.load_raw_chunked, odd_exports) == {"ZSTD"}
+
+
+def test_a_full_load_stores_compact_files(spark, odd_exports, monkeypatch):
+    assert stored_codecs(spark, monkeypatch, trials.load_raw_full, odd_exports) == {"ZSTD"}
