@@ -148,3 +148,7 @@ def test_a_chunked_load_stores_compact_files(spark, odd_exports, monkeypatch):
 
 def test_a_full_load_stores_compact_files(spark, odd_exports, monkeypatch):
     assert stored_codecs(spark, monkeypatch, trials.load_raw_full, odd_exports) == {"ZSTD"}
+
+
+def test_a_range_reload_stores_compact_files(spark, odd_exports, monkeypatch):
+    assert stored_codecs(spark, monkeypatch, trials.load_raw_range, odd_exports) == {"ZSTD"}
