@@ -9,7 +9,7 @@ from sampletrail.functions.parsing import read_date
 from sampletrail.functions.periods import DayRange
 from sampletrail.models.staging import unreadable_cells
 from sampletrail.operators.checks import repeated_keys
-from sampletrail.operators.compare import count_copies
+from sampletrail.operators.compare import count_copies, count_copies_by_digest
 from sampletrail.operators.materialize import broadcast_if_small, materialize
 from sampletrail.operators.unions import union_labelled
 from sampletrail.plans.graph import open_models
@@ -103,9 +103,8 @@ def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_days(landed: DataFrame, source: DataFrame) -> DataFrame:
     """Per snapshot day, the raw rows of each side, and those left once equal rows are paired off."""
-    copies = count_copies(landed, source, list(SNAPSHOT_TYPES))
     return summarize(
-        copies.selectExpr("*", f"{read_date(SNAPSHOT_DAY)} AS snapshot_date"),
+        count_copies_by_digest(landed, source, list(SNAPSHOT_TYPES), snapshot_date=read_date(SNAPSHOT_DAY)),
         ["snapshot_date"],
         **totals(
             landed_rows="left_copies",

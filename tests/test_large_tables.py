@@ -152,3 +152,7 @@ def test_a_full_load_stores_compact_files(spark, odd_exports, monkeypatch):
 
 def test_a_range_reload_stores_compact_files(spark, odd_exports, monkeypatch):
     assert stored_codecs(spark, monkeypatch, trials.load_raw_range, odd_exports) == {"ZSTD"}
+
+
+def test_loads_are_reconciled_without_grouping_by_their_texts(spark, odd_exports):
+    assert shuffle_keys(deliveries.load_reconciliation(spark, odd_exports)).isdisjoint({"video_id", "product_name"})
