@@ -156,3 +156,8 @@ def test_a_range_reload_stores_compact_files(spark, odd_exports, monkeypatch):
 
 def test_loads_are_reconciled_without_grouping_by_their_texts(spark, odd_exports):
     assert shuffle_keys(deliveries.load_reconciliation(spark, odd_exports)).isdisjoint({"video_id", "product_name"})
+
+
+def test_a_large_aggregate_is_updated_like_a_small_one(spark, odd_exports, from_buckets):
+    assert_matches_sql(trials.mart_data_agg_recent(spark, odd_exports), odd_exports, plan_sql.MART_DATA_AGG_RECENT)
+    assert "mart_data_agg" in from_buckets
