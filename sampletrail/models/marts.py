@@ -84,6 +84,10 @@ VIDEO_ATTRIBUTES = (
     "koc_booking_content_id",
 )
 
+# The column by which wide rows lie in buckets, if they do. Rows that the aggregate adds up always share it.
+PLACE = "_place"
+PLACE_OF_ROW = "hash(video_id, creator_id, time, if(video_id IS NULL, product_name, NULL))"
+
 # What ties a video to a shipment that has no booking id.
 VIDEO_MATCH = (*SAMPLE_KEY, "pic_user_id")
 
@@ -154,6 +158,7 @@ def reporting_rows(wide: DataFrame) -> DataFrame:
         f"{month_label('date_file_excel')} AS thang",
         f"{week_label('date_file_excel')} AS tuan",
         *AGGREGATE_DIMENSIONS,
+        *_place(wide),
         *(f"coalesce({source}, 0) AS {name}" for name, source in MEASURES.items()),
     )
 
@@ -162,11 +167,12 @@ def aggregate_mart(wide: DataFrame, buckets: int = 0) -> DataFrame:
     """Add the ``MEASURES`` up per month, ISO week and ``AGGREGATE_DIMENSIONS``.
 
     Weekly sums hardly shrink daily rows, so a large mart is grouped in ``buckets`` and not by a shuffle.
+    Rows that have a ``PLACE`` are added up where they lie.
     """
-    rows = reporting_rows(wide)
-    if buckets:
+    rows, place = reporting_rows(wide), _place(wide)
+    if buckets and not place:
         rows = bucketed(rows, ["thang", "video_id"], buckets)
-    return summarize(rows, ["thang", "tuan", *AGGREGATE_DIMENSIONS], **totals(*MEASURES))
+    return summarize(rows, ["thang", "tuan", *AGGREGATE_DIMENSIONS, *place], **totals(*MEASURES)).drop(PLACE)
 
 
 def video_states(wide: DataFrame) -> DataFrame:
@@ -180,9 +186,10 @@ def video_states(wide: DataFrame) -> DataFrame:
         "video_id",
         *(f"if(duration_date = 1, {name}, NULL) AS {name}" for name in described),
         *HEADLINE_MEASURES.values(),
+        *_place(wide),
     )
     sums = {name: f"sum({source})" for name, source in HEADLINE_MEASURES.items()}
-    return fold_video_states(summarize(masked, ["video_id", *described], **sums))
+    return fold_video_states(summarize(masked, ["video_id", *described, *_place(wide)], **sums))
 
 
 def fold_video_states(states: DataFrame) -> DataFrame:
@@ -232,3 +239,7 @@ def shipment_mart(videos: DataFrame, intervals: DataFrame, timeline: AsOfIndex)
         f"if({method} IS NULL, NULL, coalesce(videos, 0)) AS so_video_ket_qua",
         f"{method} AS cach_tinh_so_video",
     )
+
+
+def _place(wide: DataFrame) -> list[str]:
+    return [PLACE] if PLACE in wide.columns else []

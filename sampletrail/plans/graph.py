@@ -34,6 +34,8 @@ class Models:
 
     Lookups are computed and measured on first use. Whatever has a row per snapshot stays lazy, so a
     consumer reads and types only the columns that it needs.
+
+    ``placed_wide_mart`` is None until all snapshots have gone to buckets. It is then the wide mart with its ``PLACE``.
     """
 
     def __init__(self, tables: ExportFolder | Warehouse, options: Options = Options(), **ready: Any) -> None:
@@ -41,6 +43,7 @@ class Models:
         self.spark = tables.spark
         self.raw = tables.raw
         self.options = options
+        self.placed_wide_mart: DataFrame | None = None
         self._supplied = set(ready)
         for name, model in ready.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
@@ -147,16 +150,32 @@ class Models:
         Lookups that are too large to broadcast would each shuffle the whole rows. Many snapshots are then put into
         buckets once, and only their distinct listings travel to the lookups and back.
         """
+        return self._widen(snapshots).drop(marts.PLACE)
+
+    def widen_all(self) -> DataFrame:
+        """``widen`` every snapshot, and keep any buckets for the marts above."""
+        wide = self._widen(self.snapshots)
+        if marts.PLACE in wide.columns and not self._supplied & {"wide_mart", "tagged_snapshots"}:
+            self.placed_wide_mart = wide
+        return wide.drop(marts.PLACE)
+
+    def _widen(self, snapshots: DataFrame) -> DataFrame:
         _, notes, timeline = self.together("rules", "video_notes", "timeline")
         in_place = snapshots.isStreaming or (timeline.is_broadcast and is_small(notes))
         if in_place or not (buckets := bucket_count(snapshots)):
             return marts.wide_mart(self.tag(snapshots), timeline)
 
-        placed = bucketed(with_digest(snapshots, _LISTING), DIGEST, buckets)
-        listings = placed.select(*DIGEST, *_LISTING).distinct().selectExpr("*", f"date(NULL) AS {SNAPSHOT_DAY}")
-        found = marts.wide_mart(self.tag(listings), timeline).drop(*_LISTING, SNAPSHOT_DAY)
-        wide = placed.join(found.hint("shuffle_hash"), list(DIGEST), "left")
-        return wide.withColumn("range_date", F.expr(marts.age_bucket())).drop(*DIGEST)
+        place = marts.PLACE
+        placed = bucketed(snapshots.withColumn(place, F.expr(marts.PLACE_OF_ROW)), [place], buckets)
+        listings = placed.select(place, *_LISTING).distinct().selectExpr("*", f"date(NULL) AS {SNAPSHOT_DAY}")
+        found = marts.wide_mart(self.tag(with_digest(listings, _LISTING)), timeline).drop(*_LISTING, SNAPSHOT_DAY)
+        keys = {name: f"_found{name}" for name in (place, *DIGEST)}
+        found = bucketed(found.withColumnsRenamed(keys), [keys[place]], buckets).hint("shuffle_hash")
+        # Compared by "=", the digests would be join keys, and Spark would shuffle both sides by them.
+        differences = " | ".join(f"({half} ^ {keys[half]})" for half in DIGEST)
+        same_listing = F.expr(f"{place} = {keys[place]} AND ({differences}) = 0")
+        wide = with_digest(placed, _LISTING).join(found, same_listing, "left")
+        return wide.withColumn("range_date", F.expr(marts.age_bucket())).drop(*DIGEST, *keys.values())
 
     @cached_property
     def wide_mart(self) -> DataFrame:
@@ -168,7 +187,7 @@ class Models:
         """The rows of ``wide_mart``, for a consumer that reads most of their columns."""
         if self._supplied & {"wide_mart", "tagged_snapshots"}:
             return self.wide_mart
-        return self.widen(self.snapshots)
+        return self.widen_all()
 
     @cached_property
     def buckets(self) -> int:

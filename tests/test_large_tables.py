@@ -12,9 +12,12 @@ from sampletrail.audits import sql as audit_sql
 from sampletrail.models import marts
 from sampletrail.models import sql as model_sql
 from sampletrail.operators import compare, incremental
+from sampletrail.operators.buckets import bucketed
 from sampletrail.plans import sql as plan_sql
 from sampletrail.plans import trials
+from sampletrail.plans.graph import Models
 from sampletrail.reports import performance
+from sampletrail.sources.systems import ExportFolder
 from sampletrail.sources.table import Table
 from tests.support import RULES, assert_matches_sql, bag, day, final_plan, frame, shipment, snapshot, write_exports
 
@@ -39,6 +42,19 @@ def from_buckets(large, monkeypatch):
     return names
 
 
+@pytest.fixture
+def copied_months(large, monkeypatch):
+    """For each time that wide rows are copied into buckets to be added up, their earliest month."""
+    months = []
+
+    def noting(rows, *arguments):
+        months.append(rows.selectExpr("min(thang)").first()[0])
+        return bucketed(rows, *arguments)
+
+    monkeypatch.setattr(marts, "bucketed", noting)
+    return months
+
+
 def shuffle_keys(result):
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange hashpartitioning.*", final_plan(result)))))
 
@@ -161,3 +177,22 @@ def test_loads_are_reconciled_without_grouping_by_their_texts(spark, odd_exports
 def test_a_large_aggregate_is_updated_like_a_small_one(spark, odd_exports, from_buckets):
     assert_matches_sql(trials.mart_data_agg_recent(spark, odd_exports), odd_exports, plan_sql.MART_DATA_AGG_RECENT)
     assert "mart_data_agg" in from_buckets
+
+
+@pytest.mark.usefixtures("large")
+def test_retitled_videos_are_added_up_in_the_wide_marts_own_buckets(spark, tmp_path):
+    rows = [
+        snapshot(video_id=video, product_name=title, time=aired)
+        for video in (None, *"abcdefgh")
+        for title in ("Viên KẼM", "Kẽm mới", "Trà", None)
+        for aired in ("2025-03-10", None)
+    ]
+    exports = write_exports(tmp_path, performance_list=rows * 2, send_sample=[shipment()], product_rules=RULES)
+    models = Models(ExportFolder(spark, exports))
+    assert_matches_sql(models.whole_wide_mart, exports, model_sql.MART_DATA)
+    assert shuffle_keys(models.whole_wide_mart) == set()
+
+    sums, videos = marts.aggregate_mart(models.placed_wide_mart), marts.video_mart(models.placed_wide_mart)
+    assert_matches_sql(sums, exports, model_sql.MART_DATA_AGG)
+    assert_matches_sql(videos, exports, model_sql.MART_NEW_VIDEO)
+    assert (shuffle_keys(sums), shuffle_keys(videos)) == (set(), {"video_id"})
