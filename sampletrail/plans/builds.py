@@ -64,9 +64,10 @@ def _store_wide_mart(table: Table, models: Models, scope: Scope) -> None:
     """
     days = scope.recent_days()
     if days and table.exists() and not scope.full_refresh:
+        models.placed_wide_mart = None
         incremental.replace_keys(table, models.widen(models.snapshots_in(days)), SNAPSHOT_KEY)
     else:
-        table.replace(models.widen(models.snapshots))
+        table.replace(models.widen_all())
 
 
 def _store_aggregate_mart(table: Table, models: Models, scope: Scope) -> None:
@@ -74,12 +75,12 @@ def _store_aggregate_mart(table: Table, models: Models, scope: Scope) -> None:
     if months and table.exists() and not scope.full_refresh:
         incremental.replace_partitions(table, marts.aggregate_mart(models.wide_mart_in(*months)))
     else:
-        table.replace(marts.aggregate_mart(models.whole_wide_mart, models.buckets))
+        table.replace(models.whole_aggregate())
 
 
 def _store_video_mart(table: Table, models: Models, _: Scope) -> None:
     """A video's totals depend on all of its history, so no window applies."""
-    table.replace(marts.video_mart(models.wide_mart))
+    table.replace(marts.video_mart(models.placed_wide_mart or models.wide_mart))
 
 
 def _store_shipment_mart(table: Table, models: Models, _: Scope) -> None:

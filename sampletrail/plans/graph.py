@@ -194,6 +194,13 @@ class Models:
         """The buckets that a table with a row per snapshot needs."""
         return bucket_count(self.wide_mart if "wide_mart" in self._supplied else self.snapshots)
 
+    def whole_aggregate(self) -> DataFrame:
+        """The aggregate of all wide rows, added up in their own buckets if they have any."""
+        wide = self.placed_wide_mart or self.whole_wide_mart
+        if self.placed_wide_mart is None:
+            return marts.aggregate_mart(wide, self.buckets)
+        return marts.aggregate_mart(self.placed_wide_mart)
+
     def wide_mart_in(self, *days: DayRange) -> DataFrame:
         """The wide rows of one or more ranges of days that do not overlap, from those days' snapshots alone."""
         return self.widen(union_all(self.snapshots_in(window) for window in dict.fromkeys(days)))

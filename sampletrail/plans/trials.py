@@ -62,6 +62,7 @@ def running_warehouse(
     )
     stored = StoredModels(warehouse)
     stored.intervals, stored.timeline = derived.intervals, derived.timeline
+    stored.placed_wide_mart = derived.placed_wide_mart
     for name in above_wide_mart:
         build(warehouse, name, stored)
     return warehouse, exports

@@ -196,3 +196,9 @@ def test_retitled_videos_are_added_up_in_the_wide_marts_own_buckets(spark, tmp_p
     assert_matches_sql(sums, exports, model_sql.MART_DATA_AGG)
     assert_matches_sql(videos, exports, model_sql.MART_NEW_VIDEO)
     assert (shuffle_keys(sums), shuffle_keys(videos)) == (set(), {"video_id"})
+
+
+def test_a_large_warehouse_starts_with_one_copy_of_its_snapshots(spark, odd_exports, copied_months):
+    warehouse, _ = trials.running_warehouse(spark, odd_exports)
+    assert copied_months == []
+    assert_matches_sql(warehouse.table("mart_data_agg").read(), odd_exports, model_sql.MART_DATA_AGG)
