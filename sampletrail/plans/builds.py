@@ -73,7 +73,8 @@ def _store_wide_mart(table: Table, models: Models, scope: Scope) -> None:
 def _store_aggregate_mart(table: Table, models: Models, scope: Scope) -> None:
     months = scope.aggregate_months()
     if months and table.exists() and not scope.full_refresh:
-        incremental.replace_partitions(table, marts.aggregate_mart(models.wide_mart_in(*months)))
+        wide = models.wide_mart_in(*months)
+        incremental.replace_partitions(table, marts.aggregate_mart(wide, models.buckets_in(*months)))
     else:
         table.replace(models.whole_aggregate())
 

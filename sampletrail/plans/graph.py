@@ -194,9 +194,14 @@ class Models:
         """The buckets that a table with a row per snapshot needs."""
         return bucket_count(self.wide_mart if "wide_mart" in self._supplied else self.snapshots)
 
+    def buckets_in(self, *days: DayRange) -> int:
+        """The buckets that the wide rows of one or more ranges of days need."""
+        return bucket_count(union_all(self.snapshots_in(window) for window in dict.fromkeys(days)))
+
     def whole_aggregate(self) -> DataFrame:
         """The aggregate of all wide rows, added up in their own buckets if they have any."""
         wide = self.placed_wide_mart or self.whole_wide_mart
+        # Deriving the whole wide mart may just have put it into buckets.
         if self.placed_wide_mart is None:
             return marts.aggregate_mart(wide, self.buckets)
         return marts.aggregate_mart(self.placed_wide_mart)
@@ -262,6 +267,10 @@ class StoredModels(Models):
         """The stored mart may hold history that the raw layer lacks."""
         return bucket_count(self.wide_mart)
 
+    def buckets_in(self, *days: DayRange) -> int:
+        """The buckets that the stored wide rows of one or more ranges of days need."""
+        return bucket_count(self.wide_mart_in(*days))
+
     def pinned(self, name: str, *columns: str) -> DataFrame:
         """A stored table is computed already, so only the derived models need a copy."""
         if name in vars(StoredModels):

@@ -15,7 +15,8 @@ from sampletrail.operators import compare, incremental
 from sampletrail.operators.buckets import bucketed
 from sampletrail.plans import sql as plan_sql
 from sampletrail.plans import trials
-from sampletrail.plans.graph import Models
+from sampletrail.plans.builds import Scope, build
+from sampletrail.plans.graph import Models, StoredModels
 from sampletrail.reports import performance
 from sampletrail.sources.systems import ExportFolder
 from sampletrail.sources.table import Table
@@ -202,3 +203,15 @@ def test_a_large_warehouse_starts_with_one_copy_of_its_snapshots(spark, odd_expo
     warehouse, _ = trials.running_warehouse(spark, odd_exports)
     assert copied_months == []
     assert_matches_sql(warehouse.table("mart_data_agg").read(), odd_exports, model_sql.MART_DATA_AGG)
+
+
+def test_large_months_are_added_up_again_in_buckets(spark, tmp_path, copied_months):
+    rows = [snapshot(video_id=f"v{n % 90}", date_file_excel=f"2025-0{3 + n % 2}-12") for n in range(300)]
+    folder = write_exports(tmp_path, performance_list=rows, send_sample=[shipment()], product_rules=RULES)
+    warehouse, exports = trials.scratch_warehouse(spark, folder)
+    models = Models(exports)
+    build(warehouse, "mart_data", models)
+    build(warehouse, "mart_data_agg", models)
+    sums = build(warehouse, "mart_data_agg", StoredModels(warehouse), Scope(months="2025-04"))
+    assert copied_months == ["2025-04"]
+    assert_matches_sql(sums.read(), folder, model_sql.MART_DATA_AGG)
