@@ -144,9 +144,10 @@ def test_a_large_wide_mart_is_updated_like_a_small_one(spark, odd_exports, from_
     assert from_buckets == {"mart_data"}
 
 
-def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets):
+def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, from_buckets, copied_months):
     assert_matches_sql(trials.publish_marts(spark, odd_exports, "large"), odd_exports, plan_sql.PUBLISH_MARTS)
     assert from_buckets == {"mart_data", "mart_data_agg"}
+    assert set(copied_months) <= {"2026-02"}
 
 
 def test_a_large_warehouse_runs_a_day_like_a_small_one(spark, odd_exports, from_buckets):
