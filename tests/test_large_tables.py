@@ -150,9 +150,10 @@ def test_a_large_warehouse_is_published_like_a_small_one(spark, odd_exports, fro
     assert set(copied_months) <= {"2026-02"}
 
 
-def test_a_large_warehouse_runs_a_day_like_a_small_one(spark, odd_exports, from_buckets):
+def test_a_large_warehouse_runs_a_day_like_a_small_one(spark, odd_exports, from_buckets, copied_months):
     assert_matches_sql(trials.daily_run(spark, odd_exports), odd_exports, plan_sql.DAILY_RUN)
     assert from_buckets == {"mart_data", "mart_data_agg"}
+    assert set(copied_months) <= {"2026-02"}
 
 
 def test_a_large_warehouse_is_rebuilt_like_a_small_one(spark, odd_exports, from_buckets):
