@@ -9,6 +9,7 @@ import pytest
 from sampletrail.audits import deliveries
 from sampletrail.audits import marts as mart_audits
 from sampletrail.audits import sql as audit_sql
+from sampletrail.functions.digests import DIGEST
 from sampletrail.models import marts
 from sampletrail.models import sql as model_sql
 from sampletrail.operators import compare, incremental
@@ -217,3 +218,11 @@ def test_large_months_are_added_up_again_in_buckets(spark, tmp_path, copied_mont
     sums = build(warehouse, "mart_data_agg", StoredModels(warehouse), Scope(months="2025-04"))
     assert copied_months == ["2025-04"]
     assert_matches_sql(sums.read(), folder, model_sql.MART_DATA_AGG)
+
+
+@pytest.mark.usefixtures("large")
+def test_bucketed_snapshots_are_stored_without_digests(spark, odd_exports):
+    wide = Models(ExportFolder(spark, odd_exports)).whole_wide_mart
+    schemas = {frozenset(pq.read_schema(file.removeprefix("file://")).names) for file in wide.inputFiles()}
+    (snapshots,) = [names for names in schemas if "vv" in names]
+    assert snapshots.isdisjoint(DIGEST)
