@@ -18,6 +18,7 @@ from sampletrail.plans import sql as plan_sql
 from sampletrail.plans import trials
 from sampletrail.plans.builds import Scope, build
 from sampletrail.plans.graph import Models, StoredModels
+from sampletrail.plans.loads import load_lookups, load_raw
 from sampletrail.reports import performance
 from sampletrail.sources.systems import ExportFolder
 from sampletrail.sources.table import Table
@@ -226,3 +227,20 @@ def test_bucketed_snapshots_are_stored_without_digests(spark, odd_exports):
     schemas = {frozenset(pq.read_schema(file.removeprefix("file://")).names) for file in wide.inputFiles()}
     (snapshots,) = [names for names in schemas if "vv" in names]
     assert snapshots.isdisjoint(DIGEST)
+
+
+@pytest.mark.usefixtures("large")
+def test_an_updated_wide_mart_is_added_up_from_its_stored_rows(spark, tmp_path):
+    rows = [snapshot(video_id=None), *(snapshot(video_id=f"v{n}", date_file_excel="2025-01-12") for n in range(120))]
+    folder = write_exports(tmp_path, performance_list=rows, send_sample=[shipment()], product_rules=RULES)
+    warehouse, exports = trials.scratch_warehouse(spark, folder)
+    load_raw(warehouse, exports)
+    load_lookups(warehouse, exports)
+    models = StoredModels(warehouse)
+    build(warehouse, "creator_name_map", models)
+    build(warehouse, "mart_data", models)
+    assert models.placed_wide_mart is not None
+
+    build(warehouse, "mart_data", models, Scope(day("2025-03-12"), 7))
+    videos = build(warehouse, "mart_new_video", models).read()
+    assert bag(videos.where("video_id IS NULL"), "so_view") == {(2,): 1}
