@@ -158,9 +158,10 @@ def test_a_large_warehouse_runs_a_day_like_a_small_one(spark, odd_exports, from_
     assert set(copied_months) <= {"2026-02"}
 
 
-def test_a_large_warehouse_is_rebuilt_like_a_small_one(spark, odd_exports, from_buckets):
+def test_a_large_warehouse_is_rebuilt_like_a_small_one(spark, odd_exports, from_buckets, copied_months):
     assert_matches_sql(trials.full_rebuild(spark, odd_exports), odd_exports, plan_sql.FULL_REBUILD)
     assert from_buckets == {"mart_data", "mart_data_agg"}
+    assert copied_months == []
 
 
 def test_a_chunked_load_stores_compact_files(spark, odd_exports, monkeypatch):
