@@ -180,9 +180,10 @@ def test_loads_are_reconciled_without_grouping_by_their_texts(spark, odd_exports
     assert shuffle_keys(deliveries.load_reconciliation(spark, odd_exports)).isdisjoint({"video_id", "product_name"})
 
 
-def test_a_large_aggregate_is_updated_like_a_small_one(spark, odd_exports, from_buckets):
+def test_a_large_aggregate_is_updated_like_a_small_one(spark, odd_exports, from_buckets, copied_months):
     assert_matches_sql(trials.mart_data_agg_recent(spark, odd_exports), odd_exports, plan_sql.MART_DATA_AGG_RECENT)
     assert "mart_data_agg" in from_buckets
+    assert set(copied_months) <= {"2026-02"}
 
 
 @pytest.mark.usefixtures("large")
@@ -243,5 +244,6 @@ def test_an_updated_wide_mart_is_added_up_from_its_stored_rows(spark, tmp_path):
     assert models.placed_wide_mart is not None
 
     build(warehouse, "mart_data", models, Scope(day("2025-03-12"), 7))
+    assert models.placed_wide_mart is None
     videos = build(warehouse, "mart_new_video", models).read()
     assert bag(videos.where("video_id IS NULL"), "so_view") == {(2,): 1}
