@@ -20,10 +20,18 @@ from pyspark.sql.types import StructType
 from sampletrail.functions.periods import DayRange
 from sampletrail.sources.files import Folder
 
-# A folder of a small table may be a single file. Short row groups still let several tasks read it.
-_SMALL_ROW_GROUP = 100_000
-_SMALL_ROW_GROUP_BYTES = 16 * 1024**2
-_COMPRESSION = "zstd"
+# Parquet stores a repeated text once per row group, until the column's dictionary is full. The default of 1 MiB
+# holds some ten thousand titles, so rows would get larger as a table gains videos.
+COMPACT_FILES = {"compression": "zstd", "parquet.dictionary.page.size": 8 * 1024**2}
+
+# A folder of a small table may be a single file. Short row groups still let several tasks read it. They must span
+# some days for videos to repeat, and Parquet drops a dictionary that does not pay off within the first page.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.row.count.limit": 500_000,
+    "parquet.block.size": 32 * 1024**2,
+    "parquet.page.row.count.limit": 50_000,
+    "parquet.page.size": 2 * 1024**2,
+}
 _EPOCH = date(1970, 1, 1)
 
 
@@ -138,7 +146,7 @@ class Table:
         """Write rows without committing them. No folder will cross an end of the given slot ``spans``."""
         name = uuid.uuid4().hex
         if self.partitioning is None:
-            rows.write.parquet(f"{self._data.path}/{name}", compression=_COMPRESSION)
+            rows.write.options(**COMPACT_FILES).parquet(f"{self._data.path}/{name}")
             return [Part(name)]
 
         layout = self.partitioning
@@ -150,9 +158,8 @@ class Table:
         if layout.gather:
             writer = placed.hint("rebalance", "from_slot").write
         else:
-            limits = {"parquet.block.row.count.limit": _SMALL_ROW_GROUP, "parquet.block.size": _SMALL_ROW_GROUP_BYTES}
-            writer = placed.write.options(**limits)
-        writer.partitionBy("from_slot").parquet(f"{self._data.path}/{name}", compression=_COMPRESSION)
+            writer = placed.write.options(**_SMALL_ROW_GROUPS)
+        writer.options(**COMPACT_FILES).partitionBy("from_slot").parquet(f"{self._data.path}/{name}")
 
         def describe(folder: str) -> Part:
             value = folder.removeprefix("from_slot=")

@@ -22,7 +22,18 @@ from sampletrail.plans.loads import load_lookups, load_raw
 from sampletrail.reports import performance
 from sampletrail.sources.systems import ExportFolder
 from sampletrail.sources.table import Table
-from tests.support import RULES, assert_matches_sql, bag, day, final_plan, frame, shipment, snapshot, write_exports
+from tests.support import (
+    FEW_FOLDERS,
+    RULES,
+    assert_matches_sql,
+    bag,
+    day,
+    final_plan,
+    frame,
+    shipment,
+    snapshot,
+    write_exports,
+)
 
 
 @pytest.fixture
@@ -62,6 +73,17 @@ def shuffle_keys(result):
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange hashpartitioning.*", final_plan(result)))))
 
 
+def daily_titles(spark, days, videos=50_000):
+    """A row per video and day. The titles are made up for the test; two videos share each, and all take 3 MB."""
+    return spark.range(0, days * videos, 1, 1).selectExpr(
+        f"date_add(DATE'2025-03-01', int(id DIV {videos})) AS seen", f"sha2(string(id % {videos} DIV 2), 512) AS title"
+    )
+
+
+def stored_bytes(rows):
+    return sum(Path(file.removeprefix("file://")).stat().st_size for file in rows.inputFiles())
+
+
 def stored_codecs(spark, monkeypatch, trial, export_dir):
     """Run a trial, and give the codecs of all files that it stored."""
     paths, write = set(), Table.write
@@ -247,3 +269,12 @@ def test_an_updated_wide_mart_is_added_up_from_its_stored_rows(spark, tmp_path):
     assert models.placed_wide_mart is None
     videos = build(warehouse, "mart_new_video", models).read()
     assert bag(videos.where("video_id IS NULL"), "so_view") == {(2,): 1}
+
+
+def test_a_table_stores_the_titles_of_many_videos_once_for_several_days(spark, tmp_path):
+    table, sizes = Table(spark, str(tmp_path), FEW_FOLDERS.by_day("seen")), {}
+    for days in (1, 5):
+        table.replace(daily_titles(spark, days))
+        sizes[days] = stored_bytes(table.read())
+    assert bag(table.read().groupBy("title").count(), "count") == {(10,): 25_000}
+    assert sizes[5] < 1.5 * sizes[1]
