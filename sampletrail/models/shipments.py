@@ -39,12 +39,12 @@ def describe_shipments(
     )
 
 
-def chain_shipments(described: DataFrame, chain: Sequence[str] = CHAIN) -> DataFrame:
-    """Set ``ngay_ket_thuc``, the last valid day, anew.
+def chain_shipments(described: DataFrame, chain: Sequence[str] = CHAIN, hot: bool = True) -> DataFrame:
+    """Set ``ngay_ket_thuc``, the last valid day, anew. It saves a shuffle to know that no chain is ``hot``.
 
     Of a day's shipments the one with the greatest quantity stays valid. The other columns settle remaining
     ties, so the outcome never depends on the order of rows.
     """
     rows = described.drop("ngay_ket_thuc")
     ties = ["sl", *sorted(set(rows.columns) - {"ngay_duyet_mau", "sl"})]
-    return close_intervals(rows, chain, "ngay_duyet_mau", ties, "ngay_ket_thuc")
+    return close_intervals(rows, chain, "ngay_duyet_mau", ties, "ngay_ket_thuc", hot)

@@ -9,11 +9,20 @@ from sampletrail.functions.aggregates import summarize
 
 OPEN_END = date(2099, 12, 31)
 
+# A chain of up to so many events is no burden for one task.
+SHORT_CHAIN = 50_000
+
 _SLICES = 1024
 
 
+def has_hot_chain(events: DataFrame, chain: Sequence[str]) -> bool:
+    """Measure whether any chain is longer than ``SHORT_CHAIN``. This scans the events, so materialize them first."""
+    lengths = events.selectExpr(f"hash({', '.join(chain)}) AS chain").groupBy("chain").count()
+    return not lengths.where(f"count > {SHORT_CHAIN}").isEmpty()
+
+
 def close_intervals(
-    events: DataFrame, chain: Sequence[str], start: str, ties: Sequence[str], end: str
+    events: DataFrame, chain: Sequence[str], start: str, ties: Sequence[str], end: str, hot: bool = True
 ) -> DataFrame:
     """Add the column ``end``: the day before the next event of the same ``chain``, else ``OPEN_END``.
 
@@ -22,16 +31,20 @@ def close_intervals(
 
     One window over the chain would put all of a hot chain into one task. So the events of a day first
     compete within slices that follow the input partitions, which also splits masses of identical rows.
-    Only the last event of each slice and day goes on to meet the rest of its chain.
+    Only the last event of each slice and day goes on to meet the rest of its chain. That shuffles all events
+    twice; a caller who knows that no chain is ``hot`` gets the same rows from one shuffle.
     """
     keys, order = ", ".join(chain), ", ".join([start, *ties])
+    if not hot:
+        following = f"if({start} IS NULL, NULL, lead({start}) OVER (PARTITION BY {keys} ORDER BY {order}))"
+        return events.selectExpr("*", f"{_day_before(following)} AS {end}")
     same_day = f"PARTITION BY {keys}, {start}, _slice ORDER BY {order}"
     contenders = f"PARTITION BY {keys}, if(_settled, hash({start}, _slice), NULL) ORDER BY {order}"
     following = f"if(_settled, {start}, lead({start}) OVER ({contenders}))"
     return (
         events.selectExpr("*", f"spark_partition_id() % {_SLICES} AS _slice")
         .selectExpr("*", f"{start} IS NULL OR lead({start}) OVER ({same_day}) IS NOT NULL AS _settled")
-        .selectExpr("*", f"coalesce(date_sub({following}, 1), DATE'{OPEN_END}') AS {end}")
+        .selectExpr("*", f"{_day_before(following)} AS {end}")
         .drop("_slice", "_settled")
     )
 
@@ -56,3 +69,7 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     )
     pairs = "coalesce(sum(opened * running + opened * (opened - 1) DIV 2), 0)"
     return summarize(swept, keys, intervals="sum(intervals)", pairs=pairs)
+
+
+def _day_before(following: str) -> str:
+    return f"coalesce(date_sub({following}, 1), DATE'{OPEN_END}')"

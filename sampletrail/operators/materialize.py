@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sampletrail.session import checkpoint_folder, scratch_folder
+from sampletrail.sources.table import COMPACT_FILES
 
 BROADCAST_LIMIT_SETTING = "spark.sampletrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -26,7 +27,7 @@ def materialize_as_files(rows: DataFrame) -> DataFrame:
     the planner spends minutes on numbers with millions of digits.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**COMPACT_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,11 +14,12 @@ from sampletrail.functions.digests import DIGEST, with_digest
 from sampletrail.functions.periods import DayRange
 from sampletrail.models import attribution, identity, marts, products, staging
 from sampletrail.models.options import Options
-from sampletrail.models.shipments import chain_shipments, describe_shipments
+from sampletrail.models.shipments import CHAIN, chain_shipments, describe_shipments
 from sampletrail.operators.as_of import AsOfIndex
 from sampletrail.operators.buckets import bucket_count, bucketed
 from sampletrail.operators.classify import Rule
-from sampletrail.operators.materialize import is_small, materialize
+from sampletrail.operators.intervals import SHORT_CHAIN, has_hot_chain
+from sampletrail.operators.materialize import is_small, materialize, materialize_as_files
 from sampletrail.operators.unions import union_all
 from sampletrail.plans.warehouse import Warehouse
 from sampletrail.schemas import SHIPMENTS, SNAPSHOT_DAY, SNAPSHOTS
@@ -124,7 +125,11 @@ class Models:
     @cached_property
     def intervals(self) -> DataFrame:
         """Shipments with creator, product and validity."""
-        return materialize(chain_shipments(self.describe(self.shipments)))
+        described, hot = self.describe(self.shipments), False
+        if self.shipments.count() > SHORT_CHAIN:
+            described = materialize_as_files(described)
+            hot = has_hot_chain(described, CHAIN)
+        return materialize(chain_shipments(described, hot=hot))
 
     def describe(self, shipments: DataFrame) -> DataFrame:
         """Give any typed shipments their creator, product and staff name."""

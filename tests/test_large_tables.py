@@ -14,8 +14,8 @@ from sampletrail.models import marts
 from sampletrail.models import sql as model_sql
 from sampletrail.operators import compare, incremental
 from sampletrail.operators.buckets import bucketed
+from sampletrail.plans import graph, trials
 from sampletrail.plans import sql as plan_sql
-from sampletrail.plans import trials
 from sampletrail.plans.builds import Scope, build
 from sampletrail.plans.graph import Models, StoredModels
 from sampletrail.plans.loads import load_lookups, load_raw
@@ -278,3 +278,21 @@ def test_a_table_stores_the_titles_of_many_videos_once_for_several_days(spark, t
         sizes[days] = stored_bytes(table.read())
     assert bag(table.read().groupBy("title").count(), "count") == {(10,): 25_000}
     assert sizes[5] < 1.5 * sizes[1]
+
+
+@pytest.mark.parametrize(("count", "creators", "shuffles"), [(600, 10, 1), (60_000, 1000, 1), (60_000, 1, 2)])
+def test_shipments_are_shuffled_twice_only_for_a_hot_chain(spark, tmp_path, monkeypatch, count, creators, shuffles):
+    days = ["2025-03-05", "2025-03-09", None]
+    log = [shipment(koc_kol=f"lan{n % creators}", ngay_duyet_mau=days[n % 3]) for n in range(count)]
+    exports = write_exports(tmp_path, send_sample=log, product_rules=RULES)
+    monkeypatch.setattr(graph, "materialize", lambda rows: rows)
+
+    intervals = Models(ExportFolder(spark, exports)).intervals.select("ngay_duyet_mau", "ngay_ket_thuc")
+    assert len(re.findall(r"Exchange hashpartitioning.*prod_contain", final_plan(intervals))) == shuffles
+    assert bag(intervals) == {
+        (day("2025-03-05"), day("2025-03-04")): count // 3 - creators,
+        (day("2025-03-05"), day("2025-03-08")): creators,
+        (day("2025-03-09"), day("2025-03-08")): count // 3 - creators,
+        (day("2025-03-09"), day("2099-12-31")): creators,
+        (None, day("2099-12-31")): count // 3,
+    }
