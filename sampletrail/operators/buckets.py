@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from sampletrail.session import scratch_folder, tune
 from sampletrail.sources.files import Folder
+from sampletrail.sources.table import COMPACT_FILES
 
 BUCKET_ROWS_SETTING = "spark.sampletrail.rowsPerBucket"
 DEFAULT_BUCKET_ROWS = 2_000_000
@@ -36,10 +37,9 @@ def bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     Spark learns of buckets only through its catalog, so the files are an external table for a moment.
     """
     spark, name = tune(rows.sparkSession), f"sampletrail_buckets_{uuid.uuid4().hex}"
-    options = {
+    options = COMPACT_FILES | {
         "path": Folder(spark, scratch_folder(spark, "buckets")).qualified(),
-        "compression": "zstd",
-        "parquet.block.size": 8 * 1024**2,
+        "parquet.block.size": 16 * 1024**2,
         "parquet.block.row.count.limit": max(_BUFFERED_ROWS // buckets, _LEAST_ROW_GROUP),
     }
     rows.write.format("parquet").options(**options).bucketBy(buckets, *keys).saveAsTable(name)

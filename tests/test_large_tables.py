@@ -296,3 +296,9 @@ def test_shipments_are_shuffled_twice_only_for_a_hot_chain(spark, tmp_path, monk
         (day("2025-03-09"), day("2099-12-31")): creators,
         (None, day("2099-12-31")): count // 3,
     }
+
+
+def test_a_bucket_stores_the_titles_of_many_videos_once_for_several_days(spark):
+    one_day, five_days = (bucketed(daily_titles(spark, days), ["title"], 1) for days in (1, 5))
+    assert bag(five_days.groupBy("title").count(), "count") == {(10,): 25_000}
+    assert stored_bytes(five_days) < 1.5 * stored_bytes(one_day)
