@@ -41,16 +41,25 @@ def grow_schema(stored: StructType, batch: StructType, allow_missing: bool = Fal
 
 
 def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in the batch. A key with a null matches nothing."""
+    """The rows whose key does not occur in the batch. A key with a null matches nothing.
+
+    If the keys are too many to broadcast, only the rows within their bounds are moved to meet them.
+    """
     replaced = materialize(batch.select(*keys).where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).distinct())
     if is_small(replaced):
-        replaced = F.broadcast(replaced)
-    elif buckets := bucket_count(rows):
+        return rows.join(F.broadcast(replaced), list(keys), "left_anti").select(*rows.columns)
+
+    bounds = replaced.selectExpr(*(f"{end}({key}) AS _{end}_{key}" for key in keys for end in ("min", "max")))
+    bounded = rows.crossJoin(F.broadcast(materialize(bounds)))
+    within = " AND ".join(f"{key} >= _min_{key} AND {key} <= _max_{key}" for key in keys)
+    near, far = (bounded.where(side).select(*rows.columns) for side in (within, f"({within}) IS NOT TRUE"))
+    if buckets := bucket_count(near):
         alike = replaced.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         digests = with_digest(alike, keys).select(*DIGEST).hint("shuffle_hash")
-        placed = bucketed(with_digest(rows, keys), DIGEST, buckets)
-        return placed.join(digests, list(DIGEST), "left_anti").select(*rows.columns)
-    return rows.join(replaced, list(keys), "left_anti").select(*rows.columns)
+        kept = bucketed(with_digest(near, keys), DIGEST, buckets).join(digests, list(DIGEST), "left_anti")
+    else:
+        kept = near.join(replaced, list(keys), "left_anti")
+    return far.unionByName(kept.select(*rows.columns))
 
 
 def append(table: Table, batch: DataFrame, batch_id: int | None = None) -> None:

@@ -302,3 +302,19 @@ def test_a_bucket_stores_the_titles_of_many_videos_once_for_several_days(spark):
     one_day, five_days = (bucketed(daily_titles(spark, days), ["title"], 1) for days in (1, 5))
     assert bag(five_days.groupBy("title").count(), "count") == {(10,): 25_000}
     assert stored_bytes(five_days) < 1.5 * stored_bytes(one_day)
+
+
+@pytest.mark.usefixtures("large")
+def test_an_update_copies_no_rows_of_other_days_into_buckets(spark, tmp_path, monkeypatch):
+    copied = []
+    monkeypatch.setattr(incremental, "bucketed", lambda rows, *rest: copied.append(rows) or bucketed(rows, *rest))
+    schema, older, latest = "id int, seen date, edition int", day("2025-03-01"), day("2025-03-20")
+    stored = [(video, seen, 1) for video in (None, *range(150)) for seen in (older, latest, None)]
+    batch = [(video, latest, 2) for video in (None, *range(150)) if video != 70]
+    table = Table(spark, str(tmp_path), FEW_FOLDERS.by_day("seen"))
+    table.replace(frame(spark, schema, stored))
+
+    incremental.replace_keys(table, frame(spark, schema, batch), ["id", "seen"])
+    assert [bag(rows, "seen") for rows in copied] == [{(latest,): 150}]
+    kept = [(video, seen, 1) for video, seen, _ in stored if seen != latest or video in (None, 70)]
+    assert bag(table.read()) == dict.fromkeys(kept + batch, 1)
