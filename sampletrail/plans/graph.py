@@ -212,7 +212,12 @@ class Models:
         return marts.aggregate_mart(self.placed_wide_mart)
 
     def wide_mart_in(self, *days: DayRange) -> DataFrame:
-        """The wide rows of one or more ranges of days that do not overlap, from those days' snapshots alone."""
+        """The wide rows of one or more ranges of days that do not overlap, from those days' snapshots alone.
+
+        Snapshots that have gone to buckets are read there, and not copied and attributed a second time.
+        """
+        if self.placed_wide_mart is not None:
+            return self.placed_wide_mart.where(_dated_in(days)).drop(marts.PLACE)
         return self.widen(union_all(self.snapshots_in(window) for window in dict.fromkeys(days)))
 
     @cached_property

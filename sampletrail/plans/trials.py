@@ -206,7 +206,7 @@ def mart_data_agg_recent(
     warehouse, exports = scratch_warehouse(spark, export_dir)
     scope = Scope(as_of, days)
     before, after = _before_and_after_daily_load(exports, scope)
-    side_by_side(spark, lambda: before.timeline, lambda: after.timeline)
+    side_by_side(spark, lambda: before.whole_wide_mart, lambda: after.timeline)
 
     def update_wide_mart() -> None:
         # The aggregate's update reads no other months, so the trial stores none.

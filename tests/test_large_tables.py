@@ -318,3 +318,17 @@ def test_an_update_copies_no_rows_of_other_days_into_buckets(spark, tmp_path, mo
     assert [bag(rows, "seen") for rows in copied] == [{(latest,): 150}]
     kept = [(video, seen, 1) for video, seen, _ in stored if seen != latest or video in (None, 70)]
     assert bag(table.read()) == dict.fromkeys(kept + batch, 1)
+
+
+@pytest.mark.usefixtures("large")
+def test_recent_months_are_read_from_the_buckets_of_all_snapshots(spark, tmp_path, monkeypatch):
+    copied = []
+    monkeypatch.setattr(graph, "bucketed", lambda rows, *rest: copied.append(rows) or bucketed(rows, *rest))
+    days = ("2026-01-31", "2026-02-01", "2026-03-01", None)
+    rows = [snapshot(video_id=f"v{n}", date_file_excel=seen) for n in range(60) for seen in days]
+    snapshots = {"performance_list": rows, "performance_refresh": [snapshot(date_file_excel="2026-03-01", vv="5")]}
+    logs = {"send_sample": [shipment(user_id="7")], "send_sample_refresh": [shipment(user_id="9")]}
+    exports = write_exports(tmp_path, product_rules=RULES, **snapshots, **logs)
+
+    assert_matches_sql(trials.mart_data_agg_recent(spark, exports), exports, plan_sql.MART_DATA_AGG_RECENT)
+    assert [copy.count() for copy in copied if "vv" in copy.columns] == [len(rows)]
